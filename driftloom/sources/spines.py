@@ -1,0 +1,43 @@
+"""Evenly spaced numbers and times, generated in parallel, to join sparse data onto."""
+
+import math
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from driftloom.functions.dates import instant
+
+
+def number_range(
+    spark: SparkSession, start: float, stop: float, step: float = 1, name: str = "value"
+) -> DataFrame:
+    """Return the numbers from ``start`` up to but not including ``stop``."""
+    count = max(0, math.ceil((stop - start) / step))
+    return spark.range(count).select((start + F.col("id") * step).alias(name))
+
+
+def evenly_spaced(
+    spark: SparkSession, first: float, last: float, count: int, name: str = "value"
+) -> DataFrame:
+    """Return ``count`` numbers from ``first`` to exactly ``last``."""
+    steps, position = max(count - 1, 1), F.col("id")
+    value = F.when(position == steps, float(last)).otherwise(first + position * ((last - first) / steps))
+    return spark.range(count).select(value.alias(name))
+
+
+def time_range(
+    spark: SparkSession,
+    first: datetime,
+    step: timedelta,
+    *,
+    last: datetime | None = None,
+    count: int | None = None,
+    name: str = "ts",
+) -> DataFrame:
+    """Return times ``step`` apart: ``count`` of them, or all up to and including ``last``."""
+    if (last is None) == (count is None):
+        raise ValueError("give either last or count")
+    if count is None:
+        count = max(0, (last - first) // step + 1)
+    return spark.range(count).select((instant(first) + F.lit(step) * F.col("id")).alias(name))
