@@ -47,8 +47,10 @@ def lookup(column: ColumnOrName, mapping: Mapping[Any, Any], default: Any = None
 
     Pass the column itself as ``default`` to replace aliases and keep everything else.
     """
-    value = as_column(column)
-    return first_match(((value == old, new) for old, new in mapping.items()), default)
+    if not mapping:
+        return F.lit(default)
+    table = F.create_map(*(F.lit(side) for entry in mapping.items() for side in entry))
+    return F.coalesce(table[as_column(column)], F.lit(default))
 
 
 def names_where(conditions: Mapping[str, Condition]) -> Column:

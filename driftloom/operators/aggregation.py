@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftloom.operators.joins import join_lookup, join_null_safe, stack
+from driftloom.operators.joins import join_lookup, join_null_safe, stack, with_single_row
 from driftloom.operators.quantiles import Quantile, aggregate_with_quantiles
 from driftloom.session import TASK_ROWS_SETTING, task_rows
 
@@ -61,10 +61,7 @@ def summarize(
         counts = with_keys(df, [mode.column]).groupBy(*by, mode.column).agg(F.count("*").alias("_n"))
         commonest = F.min_by(mode.column, F.struct(-F.col("_n"), mode.column))
         top = counts.groupBy(*by).agg(commonest.alias(name))
-        if by:
-            groups = join_null_safe(groups, top, by, "left")
-        else:
-            groups = groups.withColumn(name, top.scalar())
+        groups = join_null_safe(groups, top, by, "left") if by else with_single_row(groups, top)
     return groups.select(*by, *aggregates)
 
 
@@ -85,8 +82,7 @@ def with_group_statistics(
     groups = summarize(df, by, aggregates)
     if by:
         return join_lookup(df, groups, by).select(*df.columns, *aggregates)
-    packed = df.withColumn("_statistics", groups.select(F.struct("*")).scalar())
-    return packed.select(*df.columns, "_statistics.*")
+    return with_single_row(df, groups)
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:

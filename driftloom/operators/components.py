@@ -1,9 +1,14 @@
 """Connected components of a table of links."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftloom.scratch import checkpoint, materialize
+from driftloom.session import task_rows
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -12,24 +17,25 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Uses randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node joins the neighbour, or itself, that a fresh hash
     ranks first, and the links are restated between these leaders. Whatever its shape, the graph
-    shrinks by a constant factor per pass, so even a long chain takes logarithmically few.
+    shrinks by a constant factor per pass, until what is left is small enough for one task.
     """
     edges = _distinct_edges(links, left, right)
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while edges.count() > task_rows(links.sparkSession):
         leaders = checkpoint(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         for end in ("a", "b"):
             edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
         edges = _distinct_edges(edges, "leader_a", "leader_b")
 
+    roots = checkpoint(_lowest_reachable(edges))
+    if not passes:
+        return roots.withColumnRenamed("leader", "component")
     # Later passes are the smallest, so the chain of leaders is resolved from its end.
-    roots = passes.pop()
     for leaders in reversed(passes):
         joined = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = joined.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots)
-    lowest = checkpoint(roots.groupBy("leader").agg(F.min("node").alias("component")))
+        roots = materialize(joined.select("node", F.coalesce("root", "leader").alias("leader")))
+    lowest = materialize(roots.groupBy("leader").agg(F.min("node").alias("component")))
     return roots.join(lowest, "leader").select("node", "component")
 
 
@@ -47,3 +53,21 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         "explode(array(a, b)) AS node", f"IF({rank('a')} <= {rank('b')}, a, b) AS offer"
     )
     return offers.groupBy("node").agg(F.min_by("offer", F.expr(rank("offer"))).alias("leader"))
+
+
+def _lowest_reachable(edges: DataFrame) -> DataFrame:
+    """Finish a remainder that has been counted and found to fit one task."""
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
+        if not ends:
+            return
+        nodes, places = np.unique(np.hstack(ends), return_inverse=True)
+        places, root = places.reshape(2, -1), np.arange(len(nodes))
+        while np.any((tops := root[places])[0] != tops[1]):
+            np.minimum.at(root, tops.max(axis=0), tops.min(axis=0))
+            while np.any(root != root[root]):
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "leader": nodes[root]})
+
+    return edges.coalesce(1).mapInArrow(resolve, edges.toDF("node", "leader").schema)

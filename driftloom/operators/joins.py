@@ -81,6 +81,11 @@ def join_lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame
     return df.join(materialize(table), list(on), "left")
 
 
+def with_single_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Give every row the columns of a one-row table, through a scalar subquery and not a join."""
+    return df.withColumn("_row", row.select(F.struct("*")).scalar()).select(*df.columns, "_row.*")
+
+
 def flag_matches(df: DataFrame, other: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a boolean that says whether the row's key occurs in ``other``."""
     keys = other.select(*on).distinct().withColumn(name, F.lit(True))

@@ -15,10 +15,7 @@ from driftloom.operators.aggregation import with_keys
 from driftloom.operators.components import connected_components
 from driftloom.operators.joins import join_many_to_many, stack
 from driftloom.scratch import checkpoint, materialize
-
-# Longer deletions are replaced by their SHA-256, so that a long text is not shuffled once per
-# character. The digest has this many digits and so cannot equal a text that is left as it is.
-DIGEST_LENGTH = 64
+from driftloom.session import spread
 
 
 def near_duplicate_pairs(df: DataFrame, key: str, text: str, block: Sequence[str]) -> DataFrame:
@@ -29,7 +26,7 @@ def near_duplicate_pairs(df: DataFrame, key: str, text: str, block: Sequence[str
     :func:`near_duplicate_groups` where such groups can be large.
     """
     spellings = _spellings(df, key, text, block)
-    deletions = _deletions(spellings, text, block)
+    deletions = _shared_deletions(spellings, text, block)
     first, second = (
         deletions.withColumnsRenamed({"_spelling": f"_{side}", "_cut": f"_{side}_cut"})
         for side in ("first", "second")
@@ -37,8 +34,7 @@ def near_duplicate_pairs(df: DataFrame, key: str, text: str, block: Sequence[str
     replaced = "_first_cut = _second_cut AND _first < _second"
     inserted = "_first_cut = 0 AND _second_cut > 0"
     one_edit = (
-        first.hint("merge")
-        .join(second, [*block, "_rest"])
+        first.join(second, [*block, "_rest"])
         .where(f"({replaced}) OR ({inserted})")
         .selectExpr("_first", "_second", "1 AS distance")
         .distinct()
@@ -73,7 +69,7 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str, block: Sequence[st
     replaced = F.min("_spelling").over(Window.partitionBy(*bucket, "_cut"))
     shorter = F.min(F.when(F.col("_cut") == 0, F.col("_spelling"))).over(Window.partitionBy(*bucket))
     links = (
-        _deletions(spellings, text, block)
+        _shared_deletions(spellings, text, block)
         .withColumn("_shorter", shorter)
         .withColumn("_replaced", replaced)
         .select("_spelling", F.explode(F.array("_shorter", "_replaced")).alias("_other"))
@@ -81,11 +77,13 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str, block: Sequence[st
     components = connected_components(links, "_spelling", "_other")
 
     kept = f"kept_{key}"
-    grouped = spellings.join(components, F.col("_spelling") == F.col("node"), "left").select(
-        *block, text, "_records", F.coalesce("component", "_spelling").alias(kept)
+    grouped = checkpoint(
+        spellings.join(components, F.col("_spelling") == F.col("node"), "left")
+        .where("component IS NOT NULL OR _records > 1")
+        .select(*block, text, "_records", F.coalesce("component", "_spelling").alias(kept))
     )
-    sizes = grouped.groupBy(kept).agg(F.sum("_records").alias("group_size"))
-    resolved = checkpoint(grouped.join(checkpoint(sizes), kept))
+    sizes = checkpoint(grouped.groupBy(kept).agg(F.sum("_records").alias("group_size")))
+    resolved = grouped.join(sizes, kept)
     return df.join(resolved, [*block, text], "left").select(
         key,
         F.coalesce(kept, key).alias(kept),
@@ -99,10 +97,20 @@ def _spellings(df: DataFrame, key: str, text: str, block: Sequence[str]) -> Data
     return materialize(equal.agg(F.min(key).alias("_spelling"), F.count("*").alias("_records")))
 
 
-def _deletions(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
-    """List each spelling whole (``_cut`` 0) and without each of its characters in turn."""
-    cuts = spellings.withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+def _shared_deletions(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
+    """List spellings whole (``_cut`` 0) and without each character, where that ``_rest`` recurs.
+
+    Nearly all deletions are unique. A short hash sifts them out cheaply, and those left are told
+    apart by their SHA-256, so that a long text is never shuffled once per character.
+    """
     without = F.overlay(text, F.lit(""), F.col("_cut"), 1)
-    rests = cuts.withColumn("_rest", F.when(F.col("_cut") > 0, without).otherwise(F.col(text)))
-    short = F.when(F.length("_rest") < DIGEST_LENGTH, F.col("_rest")).otherwise(F.sha2("_rest", 256))
-    return rests.select(*block, short.alias("_rest"), "_cut", "_spelling")
+    rest = F.when(F.col("_cut") > 0, without).otherwise(F.col(text))
+    recurring = (
+        spread(spellings, "_spelling")
+        .withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select("_spelling", "_cut", F.xxhash64(*block, rest).alias("_hash"))
+        .withColumn("_uses", F.count("*").over(Window.partitionBy("_hash")))
+        .where("_uses > 1")
+    )
+    texts = recurring.join(spellings, "_spelling")
+    return checkpoint(texts.select(*block, F.sha2(rest, 256).alias("_rest"), "_cut", "_spelling"))

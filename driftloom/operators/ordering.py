@@ -56,13 +56,11 @@ class Running:
 
     def over(self, by: Sequence[str], order_by: Sequence[str]) -> Column:
         """Return the aggregate as a plain window expression."""
-        window = Window.partitionBy(*by)
-        if self.span != "all":
-            # Spark recomputes a frame that ends at the last row for every row; a reversed order
-            # makes it one that only grows.
-            order = map(F.desc if self.backward else F.asc, order_by)
-            end = -1 if self.span in ("before", "after") else Window.currentRow
-            window = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        # Spark recomputes a frame that starts at the row for every row; in the reversed order it
+        # is a frame that only grows.
+        order = map(F.desc if self.backward else F.asc, order_by)
+        end = {"before": -1, "after": -1, "all": Window.unboundedFollowing}.get(self.span, 0)
+        window = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
         if self.function == "nearest":
             return F.last(self.value, ignorenulls=True).over(window)
         return getattr(F, self.function)(self.value).over(window)
@@ -136,12 +134,12 @@ class Ordering:
                 {name: column.over(self.by, self.order_by) for name, column in columns.items()}
             )
         block = [*self.by, BLOCK]
-        carried = self.carried(df, {f"_carried_{name}": column for name, column in columns.items()})
+        carried = self._carried(df, {f"_carried_{name}": column for name, column in columns.items()})
         results = {
             name: column.combine(column.over(block, self.order_by), F.col(f"_carried_{name}"))
             for name, column in columns.items()
         }
-        joined = join_null_safe(self.with_block(df), F.broadcast(carried), block, "left")
+        joined = join_null_safe(self._with_block(df), F.broadcast(carried), block, "left")
         return joined.withColumns(results).drop(BLOCK, *(f"_carried_{name}" for name in columns))
 
     def sliding(
@@ -174,7 +172,7 @@ class Ordering:
         is_own_page = F.col("_page") == page(0)
         return paged.withColumns(dict(columns(window))).where(is_own_page).drop("_page", "_position")
 
-    def with_block(self, df: DataFrame) -> DataFrame:
+    def _with_block(self, df: DataFrame) -> DataFrame:
         """Add the number of fences at or before each row, found by binary search."""
         place = df.select(*self.by, *self.order_by).schema
         df = df.withColumns({"_place": F.struct(*place.names), BLOCK: F.lit(0)})
@@ -186,7 +184,7 @@ class Ordering:
             df = df.withColumn(BLOCK, 2 * F.col(BLOCK) + passed)
         return df.drop("_place")
 
-    def carried(self, df: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+    def _carried(self, df: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """Return what the other blocks contribute to each block of the groups that are cut.
 
         A fence lies in one group, so the result has at most two rows per fence.
@@ -194,7 +192,7 @@ class Ordering:
         hashes = ", ".join(map(str, sorted({fence.group_hash for fence in self.fences})))
         cut = df.withColumn("_group", _group_hash(self.by)).where(f"_group IN ({hashes})")
         totals = (
-            self.with_block(cut)
+            self._with_block(cut)
             .groupBy(*self.by, BLOCK)
             .agg(*(each.block_total(self.order_by).alias(name) for name, each in columns.items()))
         )

@@ -1,7 +1,7 @@
 """Summaries with one row per column, or per pair of columns."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from driftloom.functions.aggregates import sample_skew, sample_std
 from driftloom.functions.columns import quoted
+from driftloom.functions.numeric import clip, ratio
 from driftloom.operators.aggregation import Aggregate, summarize, value_counts
 from driftloom.operators.joins import stack
 from driftloom.operators.missing import missing_report
@@ -38,11 +39,10 @@ def summarize_columns(
     df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, Aggregate]
 ) -> DataFrame:
     """Apply aggregates, written for a column called ``value``, to each of the numeric columns."""
-    numbers = ", ".join(f"double({quoted(name)})" for name in columns)
-    names = F.lit(list(columns)).cast("array<string>")
-    cells = F.map_from_arrays(names, F.expr(f"CAST(array({numbers}) AS array<double>)"))
-    values = df.select(F.explode(cells).alias("column_name", "value"))
-    return summarize(values, ["column_name"], aggregates)
+    numbers = F.array(*(F.col(name).cast("double") for name in columns)).cast("array<double>")
+    values = _never_empty(df).select(F.posexplode(numbers).alias("_column", "value"))
+    name = F.get(F.lit(list(columns)).cast("array<string>"), "_column").alias("column_name")
+    return summarize(values, ["_column"], aggregates).select(name, *aggregates)
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -133,28 +133,27 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A pair uses the rows that have both values. Correlation is null where either is constant.
     """
-
-    def moments(first: str, second: str) -> Column:
-        a, b = quoted(first), quoted(second)
-        paired_a, paired_b = f"nvl2({b}, {a}, NULL)", f"nvl2({a}, {b}, NULL)"
-        varies = f"min({paired_a}) < max({paired_a}) AND min({paired_b}) < max({paired_b})"
-        spread = f"stddev_samp({paired_a}) * stddev_samp({paired_b})"
-        pearson = "1D" if first == second else f"try_divide(covar_samp({a}, {b}), {spread})"
-        return F.expr(
-            f"struct(count({paired_a}) AS n, covar_samp({a}, {b}) AS covariance, "
-            f"IF({varies}, {pearson}, NULL) AS correlation)"
-        )
-
-    unordered = list(combinations_with_replacement(columns, 2))
-    slots = {frozenset(pair): f"_pair_{i}" for i, pair in enumerate(unordered)}
-    pairs = df.agg(*(moments(*pair).alias(slots[frozenset(pair)]) for pair in unordered))
-    cells = [
-        value
-        for a, b in product(columns, repeat=2)
-        for value in (F.lit(a), F.lit(b), F.col(slots[frozenset((a, b))]))
+    pairs = [
+        part
+        for a, b in combinations_with_replacement(columns, 2)
+        for part in (F.lit(a), F.lit(b), F.col(a).cast("double"), F.col(b).cast("double"))
     ]
-    matrix = F.stack(F.lit(len(columns) ** 2), *cells).alias("feature_a", "feature_b", "_moments")
-    return pairs.select(matrix).select("feature_a", "feature_b", "_moments.*")
+    long = F.stack(F.lit(len(pairs) // 4), *pairs).alias("first", "second", "_a", "_b")
+    paired = _never_empty(df).select(long)
+    paired = paired.selectExpr("*", "nvl2(_b, _a, NULL) AS a", "nvl2(_a, _b, NULL) AS b")
+    pearson = ratio(F.covar_samp("a", "b"), sample_std("a") * sample_std("b"))
+    half = paired.groupBy("first", "second").agg(
+        F.count("a").alias("n"),
+        F.covar_samp("a", "b").alias("covariance"),
+        clip(pearson, -1, 1).alias("correlation"),
+    )
+    return half.selectExpr("*", "explode(array_distinct(array(first, second))) AS name").selectExpr(
+        "name AS feature_a",
+        "IF(name = first, second, first) AS feature_b",
+        "n",
+        "covariance",
+        "IF(first = second, signum(correlation), correlation) AS correlation",
+    )
 
 
 def training_set_reports(df: DataFrame, features: Sequence[str], label: str) -> dict[str, DataFrame]:
@@ -174,3 +173,8 @@ def training_set_reports(df: DataFrame, features: Sequence[str], label: str) ->
         "label_shares": value_counts(df, label),
         "feature_summary": summarize_columns(df, numeric, spread),
     }
+
+
+def _never_empty(df: DataFrame) -> DataFrame:
+    """Add a row of nulls, which aggregates skip, so that an empty table still gets its summary."""
+    return stack([df, df.sparkSession.range(1, numPartitions=1).drop("id")])

@@ -1,22 +1,28 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Groups are sorted
-in memory here only after they have been measured to be small. A large group is cut into value
-blocks; block sizes tell which blocks hold the wanted ranks, and only those are shuffled.
+in memory here only after they have been counted and found small. Large groups are searched
+instead: a histogram tells which value ranges hold the wanted ranks, and only those ranges are
+looked at more closely. Nothing but counters is shuffled, and two or three scans usually suffice.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftloom.functions.columns import quoted
-from driftloom.operators.joins import join_null_safe
-from driftloom.operators.ordering import BLOCK, Ordering, Running
+from driftloom.operators.joins import join_null_safe, stack, with_single_row
+from driftloom.scratch import checkpoint
 from driftloom.session import task_rows
 
+# The first histogram needs no knowledge of the data: its bins are each 0.4% wide, and their numbers
+# rise with the value. The logarithm of any positive double lies above -750.
+COARSE_BIN = "IF(_value = 0, 0, signum(_value) * rint(250 * (ln(abs(_value)) + 750)))"
+FINE_BINS = 4096
+
 
 @dataclass(frozen=True)
 class Quantile:
@@ -32,7 +38,7 @@ class Quantile:
     def rank_sql(self, n: str) -> str:
         """Return the fractional rank; a rank that should be whole comes out exactly whole."""
         exact = Fraction(self.fraction).limit_denominator(10**9)
-        return f"(({n} - 1) * {exact.numerator}D / {exact.denominator})"
+        return f"(({n} - 1) * {exact.numerator}D / {exact.denominator}D)"
 
 
 def median(column: str) -> Quantile:
@@ -48,36 +54,28 @@ def aggregate_with_quantiles(
 ) -> DataFrame:
     """Return one row per group with both ordinary aggregates and quantiles."""
     plain = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    n_rows = df.count()
-    if n_rows <= task_rows(df.sparkSession):
-        return _in_memory(df, by, plain, columns, quantiles)
-
-    numbers = F.posexplode(F.array(*map(_number, columns))).alias("_slot", "_value")
-    values = df.select(*by, numbers).where(F.isnotnull("_value"))
-    order = Ordering.measure(values, ["_value"], [*by, "_slot"], n_rows * len(columns))
-    if not order.fences:
-        return _in_memory(df, by, plain, columns, quantiles)
-
-    picks = [_pick(each, columns.index(each.column)).alias(name) for name, each in quantiles.items()]
-    found = _rank_near(values, order, quantiles.values()).groupBy(*by).agg(*picks)
-    groups = df.groupBy(*by).agg(F.count("*").alias("_rows"), *plain).drop("_rows")
-    if by:
-        return join_null_safe(groups, found, by, "left")
-    packed = groups.withColumn("_found", found.select(F.struct("*")).scalar())
-    return packed.select(*aggregates, "_found.*")
-
-
-def _in_memory(
+    limit = task_rows(df.sparkSession)
+    if df.count() <= limit:
+        return _by_sorting(df, by, quantiles, plain)
+    if not by:
+        found = _by_searching(df, by, quantiles)
+        return with_single_row(df.agg(*plain), found) if plain else found
+
+    groups = checkpoint(df.groupBy(*by).agg(F.count("*").alias("_rows"), *plain))
+    all_small = groups.where(F.col("_rows") > limit).isEmpty()
+    found = (_by_sorting if all_small else _by_searching)(df, by, quantiles)
+    return join_null_safe(groups.drop("_rows"), found, by, "left")
+
+
+def _by_sorting(
     df: DataFrame,
     by: Sequence[str],
-    plain: Sequence[Column],
-    columns: list[str],
     quantiles: Mapping[str, Quantile],
+    plain: Sequence[Column] = (),
 ) -> DataFrame:
     """Sort each group's values in the aggregation itself, for groups known to be small."""
-    lists = {column: f"_sorted_{slot}" for slot, column in enumerate(columns)}
-    sorted_values = [F.sort_array(F.collect_list(_number(c))).alias(lists[c]) for c in columns]
+    lists = {column: f"_sorted_{slot}" for column, slot in _slots(quantiles.values()).items()}
+    sorting = [F.sort_array(F.collect_list(_number(c))).alias(name) for c, name in lists.items()]
 
     def read_off(quantile: Quantile) -> Column:
         values = lists[quantile.column]
@@ -85,45 +83,87 @@ def _in_memory(
         lower, upper = (f"get({values}, int({side}({rank})))" for side in ("floor", "ceil"))
         return _interpolate(lower, upper, rank)
 
-    grouped = df.groupBy(*by).agg(*plain, *sorted_values)
     results = {name: read_off(quantile) for name, quantile in quantiles.items()}
-    return grouped.withColumns(results).drop(*lists.values())
+    return df.groupBy(*by).agg(*plain, *sorting).withColumns(results).drop(*lists.values())
 
 
-def _rank_near(values: DataFrame, order: Ordering, quantiles: Iterable[Quantile]) -> DataFrame:
-    """Return the distinct values near the wanted ranks.
+def _by_searching(df: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """Narrow value ranges down until each wanted rank lies in a range of a single value.
 
-    ``_through`` counts the group's values up to and including each, and ``_n`` all of them.
+    A range runs from ``_low`` to ``_high`` and holds ``_count`` values; ``_before`` of the ``_n``
+    values of its group and column are smaller.
     """
-    block, one = [*order.by, BLOCK], F.lit(1)
-    spans = {"_before": "before", "_after": "after", "_n": "all"}
-    sizes = order.carried(values, {name: Running("sum", one, span) for name, span in spans.items()})
-    ranks = sorted({quantile.rank_sql("_n") for quantile in quantiles})
-    wanted = " OR ".join(f"(ceil({r}) >= _before AND floor({r}) < _n - _after)" for r in ranks)
-    sizes = F.broadcast(sizes.withColumn("_wanted", F.expr(wanted)))
-    counts = (
-        join_null_safe(order.with_block(values), sizes, block, "left")
-        .where("_wanted IS NOT FALSE")
-        .groupBy(*block, "_before", "_n", "_value")
-        .agg(F.count("*").alias("_count"))
+    limit, slots = task_rows(df.sparkSession), _slots(quantiles.values())
+    series = [*by, "_slot"]
+    values = (
+        df.select(*by, F.posexplode(F.array(*map(_number, slots))).alias("_slot", "_value"))
+        .where(F.isnotnull("_value"))
+        .withColumn("_bin", F.expr(COARSE_BIN))
+    )
+    ranks = sorted({quantile.rank_sql("_n") for quantile in quantiles.values()})
+    wanted = f"exists(array({', '.join(ranks)}), r -> r > _before - 1 AND r < _before + _count)"
+
+    ranges = _histogram(values, series, "_bin").withColumnsRenamed(
+        {"_below": "_before", "_total": "_n"}
+    )
+    settled = []
+    while True:
+        ranges = checkpoint(ranges.where(wanted))
+        settled.append(ranges.where("_low = _high"))
+        unsettled = ranges.where("_low < _high")
+        n_unsettled = unsettled.count()
+        if n_unsettled == 0:
+            return _read_ranks(stack(settled), by, quantiles)
+        if n_unsettled <= limit:
+            unsettled = F.broadcast(unsettled)
+        part = f"IF(_count <= {limit}, _value, rint((_value - _low) / (_high - _low) * {FINE_BINS}))"
+        inside = (
+            join_null_safe(values, unsettled, [*series, "_bin"])
+            .where("_value BETWEEN _low AND _high")
+            .withColumn("_part", F.expr(part))
+        )
+        parts = _histogram(inside, [*series, "_bin", "_before", "_n"], "_part")
+        ranges = parts.withColumn("_before", F.expr("_before + _below")).select(*ranges.columns)
+
+
+def _histogram(values: DataFrame, whole: Sequence[str], part: str) -> DataFrame:
+    """Count the values of each part, with how many of the whole's ``_total`` lie ``_below`` it."""
+    parts = values.groupBy(*whole, part).agg(
+        F.count("*").alias("_count"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
-    through, whole = Running("sum", "_count"), Running("sum", "_count", "all")
-    return counts.withColumns(
+    ascending = Window.partitionBy(*whole).orderBy(part)
+    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return parts.withColumns(
         {
-            "_through": through.combine(through.over(block, ["_value"]), F.col("_before")),
-            "_n": whole.combine(whole.over(block, ["_value"]), F.col("_n")),
+            "_below": F.sum("_count").over(ascending) - F.col("_count"),
+            "_total": F.sum("_count").over(everything),
         }
     )
 
 
-def _pick(quantile: Quantile, slot: int) -> Column:
-    """Return the aggregate that reads one quantile off the ranked values."""
-    rank = quantile.rank_sql("_n")
-    lower, upper = (
-        f"min(IF(_slot = {slot} AND _through > {side}({rank}), _value, NULL))"
-        for side in ("floor", "ceil")
+def _read_ranks(ranges: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """Interpolate the quantiles from single-valued ranges, at most two per group and quantile."""
+    slots = _slots(quantiles.values())
+    asked = ", ".join(
+        f"struct({slots[each.column]} AS _of_slot, {each.rank_sql('_n')} AS _rank)"
+        for each in quantiles.values()
+    )
+    near = (
+        ranges.selectExpr("*", f"posexplode(array({asked})) AS (_quantile, _asked)")
+        .select("*", "_asked.*")
+        .where("_of_slot = _slot AND _rank > _before - 1 AND _rank < _before + _count")
     )
-    return _interpolate(lower, upper, f"max(IF(_slot = {slot}, {rank}, NULL))")
+    value = _interpolate("min(_low)", "max(_low)", "max(_rank)").alias("_value")
+    wide = [
+        F.expr(f"max(IF(_quantile = {number}, _value, NULL))").alias(name)
+        for number, name in enumerate(quantiles)
+    ]
+    return near.groupBy(*by, "_quantile").agg(value).groupBy(*by).agg(*wide)
+
+
+def _slots(quantiles: Collection[Quantile]) -> dict[str, int]:
+    columns = dict.fromkeys(quantile.column for quantile in quantiles)
+    return {column: slot for slot, column in enumerate(columns)}
 
 
 def _interpolate(lower: str, upper: str, rank: str) -> Column:

@@ -7,10 +7,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftloom.functions.columns import ColumnOrName
 from driftloom.functions.dates import epoch_micros, micros
 from driftloom.functions.numeric import floor_divide, ratio
-from driftloom.operators.joins import join_null_safe
 from driftloom.operators.ordering import Ordering, Running
 
 
@@ -49,50 +47,46 @@ def fill_gaps(
     )
 
 
-def trailing_aggregate(
+def trailing_extreme(
     df: DataFrame,
-    function: Literal["sum", "min", "max"],
-    value: ColumnOrName,
+    function: Literal["min", "max"],
+    column: str,
     time: str,
     length: timedelta,
     name: str,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate over the times in ``(t - length, t]``, for every distinct group and time t.
+    """Give each distinct row the extreme of its group's values at times in ``(t - length, t]``.
 
     A range frame would rescan the window for each row. Instead, time is cut into tiles as long as
     the window, so that a window is the start of its own tile plus the end of the tile before.
-    Each value is therefore listed a second time, when it expires. A running aggregate of the
-    values and one of the expiries still to come in the tile give the result in linear time.
+    Each value is therefore listed a second time, when it expires. A running extreme of the values
+    and one of the expiries still to come in the tile give the result in linear time.
     """
-    span = micros(length)
-    timed = df.where(F.isnotnull(time))
-    instants = timed.groupBy(*by, time).agg(getattr(F, function)(value).alias("_value"))
+    span, arrives, value = micros(length), F.col("_arrives"), F.col(column)
 
-    def with_events(rows: DataFrame) -> DataFrame:
-        # An expiry sorts before an arrival at the same time, and so is outside its window.
-        rows = rows.withColumn("_arrives", F.explode(F.array(F.lit(False), F.lit(True))))
-        at = epoch_micros(time) + F.when(F.col("_arrives"), 0).otherwise(span)
-        return rows.withColumn("_at", at).withColumn("_tile", floor_divide("_at", span))
+    def events(rows: DataFrame) -> DataFrame:
+        timed = rows.withColumn("_time", epoch_micros(time))
+        twice = timed.withColumn("_arrives", F.explode(F.lit([False, True])))
+        at = F.col("_time") + F.when(arrives, 0).otherwise(span)
+        return twice.select(
+            *by,
+            floor_divide(at, span).alias("_tile"),
+            at.alias("_at"),
+            arrives,
+            F.when(at.isNotNull(), -value if function == "max" else value).alias("_cost"),
+            F.when(arrives, F.struct(*rows.columns)).alias("_row"),
+        ).withColumns({"_unknown": F.isnull("_cost"), "_tie": F.hash("_row")})
 
-    arrives = F.col("_arrives")
-    this_tile = Running(function, F.when(arrives, F.col("_value")))
-    last_tile = Running(function, F.when(~arrives, F.col("_value")), "onward")
-    order = Ordering.measure(with_events(timed), ["_at", "_arrives"], [*by, "_tile"])
-    events = order.running(with_events(instants), {"_new": this_tile, "_old": last_tile})
-    result = this_tile.combine(F.col("_new"), F.col("_old"))
-    return events.where(arrives).select(*by, time, result.alias(name))
-
-
-def rolling_by_time(
-    df: DataFrame,
-    function: Literal["sum", "min", "max"],
-    value: ColumnOrName,
-    time: str,
-    length: timedelta,
-    name: str,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Give every row its :func:`trailing_aggregate`; rows of one group and time share it."""
-    windows = trailing_aggregate(df, function, value, time, length, name, by)
-    return join_null_safe(df, windows, [*by, time], "left")
+    # At one instant the expiries come first, and so are outside the window. The arrivals follow,
+    # the extreme one first, so that all of them see it.
+    order = Ordering.measure(
+        events(df), ["_at", "_arrives", "_unknown", "_cost", "_tie"], [*by, "_tile"], 2 * df.count()
+    )
+    extremes = {
+        "_new": Running("min", F.when(arrives, F.col("_cost"))),
+        "_old": Running("min", F.when(~arrives, F.col("_cost")), "onward"),
+    }
+    best = F.least("_new", "_old")
+    arrivals = order.running(events(df.distinct()), extremes).where(arrives)
+    return arrivals.select("_row.*", (-best if function == "max" else best).alias(name))

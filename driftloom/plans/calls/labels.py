@@ -35,12 +35,13 @@ def newest_labels(feedback: DataFrame) -> DataFrame:
 def merge_predictions(store: KeyedTable, logs: DataFrame) -> None:
     """Add logged calls to the store, leaving the feedback that it already holds in place."""
     unversioned = "CAST(NULL AS timestamp_ntz) AS labeled_at", "bigint(NULL) AS feedback_id"
-    store.merge(logs.selectExpr(*CALL_COLUMNS, "true_label", *unversioned))
+    store.merge(logs.selectExpr(*CALL_COLUMNS, "true_label", *unversioned).distinct())
 
 
 def merge_feedback(store: KeyedTable, feedback: DataFrame) -> None:
     """Apply one batch of feedback to the predictions that the store knows."""
-    store.merge(store.read().select(*CALL_COLUMNS).join(newest_labels(feedback), "prediction_id"))
+    calls = store.rows_for(feedback).select(*CALL_COLUMNS)
+    store.merge(calls.join(newest_labels(feedback), "prediction_id"))
 
 
 def unusable_feedback(feedback: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ from driftloom.operators.profiling import sketch_percentiles
 from driftloom.operators.quantiles import Quantile
 from driftloom.operators.resampling import resample
 from driftloom.operators.selection import mark_highest, top_per_group
-from driftloom.operators.windows import trailing_aggregate
+from driftloom.operators.windows import trailing_extreme
 from driftloom.scratch import checkpoint, materialize
 from driftloom.sources.outputs import output_folder, write_outputs
-from driftloom.sources.tables import read_distinct, read_table
+from driftloom.sources.tables import read_table
 
 LATENCY = "latency_ms"
 
@@ -109,10 +109,10 @@ def slowest_predictions(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
 @job
 def rolling_day_max_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every call the highest latency that its model saw in the 24 hours up to it."""
-    logs, day = read_table(spark, data_dir, "prediction_logs"), timedelta(hours=24)
-    peaks = trailing_aggregate(logs, "max", LATENCY, "ts", day, "max_latency_24h", ["model"])
-    calls = read_distinct(spark, data_dir, "prediction_logs", "model", "ts")
-    return calls.join(peaks, ["model", "ts"]).select(*calls.columns, "max_latency_24h")
+    logs = read_table(spark, data_dir, "prediction_logs")
+    calls, day = logs.select("prediction_id", "model", "ts", LATENCY), timedelta(hours=24)
+    peaks = trailing_extreme(calls, "max", LATENCY, "ts", day, "max_latency_24h", ["model"])
+    return peaks.drop(LATENCY)
 
 
 @job

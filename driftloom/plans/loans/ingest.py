@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from driftloom.catalog import job
 from driftloom.plans.loans.rules import RECORD_FIELDS, REQUIRED_FIELDS
+from driftloom.session import spread
 from driftloom.sources.delimited import Dialect, check_delimited_schema, parse_delimited
-from driftloom.sources.deliveries import quarantined_records, read_deliveries, sound_records
+from driftloom.sources.deliveries import read_deliveries, store_records
 from driftloom.sources.json_records import parse_json_records
-from driftloom.sources.outputs import output_folder, write_outputs
+from driftloom.sources.outputs import output_folder
 from driftloom.sources.tables import read_table
 
 EXTRACT_DIALECT = Dialect(separator=";", skip_lines=2, names=tuple(RECORD_FIELDS))
@@ -22,13 +23,7 @@ EXTRACT_DIALECT = Dialect(separator=";", skip_lines=2, names=tuple(RECORD_FIELDS
 
 def _delivered(spark: SparkSession, data_dir: str, folder: str | None, *formats: str) -> DataFrame:
     files = read_deliveries(spark, folder) if folder else read_table(spark, data_dir, "loan_files")
-    return files.where(F.col("file_format").isin(*formats))
-
-
-def _store(parsed: DataFrame, out_dir: str | None, name: str, **options: str) -> DataFrame:
-    """Write the sound records and the quarantine side by side, and return the former."""
-    tables = {name: sound_records(parsed), f"{name}_quarantine": quarantined_records(parsed)}
-    return write_outputs(output_folder(parsed.sparkSession, out_dir), tables, **options)[name]
+    return spread(files.where(F.col("file_format").isin(*formats)), "file_id")
 
 
 @job
@@ -37,7 +32,8 @@ def csv_loan_ingest(
 ) -> DataFrame:
     """Load CSV files, whatever their column order, into one typed table; quarantine broken lines."""
     files = _delivered(spark, data_dir, folder, "csv")
-    return _store(parse_delimited(files, RECORD_FIELDS), out_dir, "csv_loans")
+    parsed = parse_delimited(files, RECORD_FIELDS)
+    return store_records(parsed, output_folder(spark, out_dir), "csv_loans")
 
 
 @job
@@ -51,7 +47,8 @@ def headerless_loan_ingest(
 ) -> DataFrame:
     """Load semicolon files with title lines and no header, and store them compressed."""
     parsed = parse_delimited(_delivered(spark, data_dir, folder, "txt"), RECORD_FIELDS, dialect)
-    return _store(parsed, out_dir, "headerless_loans", compression=compression)
+    target = output_folder(spark, out_dir)
+    return store_records(parsed, target, "headerless_loans", compression=compression)
 
 
 @job
@@ -63,7 +60,8 @@ def json_loan_ingest(
     columns = {**RECORD_FIELDS, "review.remark": "string"}
     parsed = parse_json_records(files, columns, keep=["file_id", "file_format"])
     key = ["file_id", "record_no"]
-    return _store(parsed.select(*key, *parsed.drop(*key).columns), out_dir, "json_loans")
+    loans = store_records(parsed, output_folder(spark, out_dir), "json_loans")
+    return loans.select(*key, *loans.drop(*key).columns)
 
 
 @job

@@ -21,7 +21,7 @@ WITH records AS (
            count(if(c[3], 1, NULL)) AS n_bad, count(*) AS n_rows,
            list_sort(list_distinct(list(if(c[3], c[4], NULL)))) AS unexpected
     FROM checks
-    GROUP BY ALL
+    GROUP BY feed, load_date, column_name, rule
     HAVING n_bad > 0 AND (rule <> 'null_share' OR 10 * n_bad > n_rows)
 )
 SELECT * FROM broken

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftloom.catalog import job
 from driftloom.operators.conversion import NARROWING_SCHEMA, cast_columns, plan_narrowing
+from driftloom.operators.duplicates import keep_last
 from driftloom.operators.joins import stack_labelled
 from driftloom.operators.selection import cut_into_batches
 from driftloom.plans.loans.rules import APPLICATION_GATE
@@ -31,7 +32,7 @@ def loan_store_upsert(
     """
     store = current_loans(spark, f"{output_folder(spark, out_dir)}/current_loans")
     for batch in cut_into_batches(read_table(spark, data_dir, "raw_loans"), "line_no", batches):
-        store.merge(APPLICATION_GATE.accepted(batch))
+        store.merge(keep_last(APPLICATION_GATE.accepted(batch), store.key, store.version))
     loans = store.read()
     return loans.select("loan_id", *loans.drop("loan_id").columns)
 

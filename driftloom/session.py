@@ -1,8 +1,8 @@
-"""Session defaults and the library's one tuning setting."""
+"""Session defaults, and how much work a task is given."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.driftloom.taskRows"
 DEFAULT_TASK_ROWS = 250_000
@@ -37,3 +37,9 @@ def task_rows(spark: SparkSession) -> int:
     The setting only chooses between physical strategies; results never depend on it.
     """
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan of few files out to all cores, ahead of work that is heavy for its bytes."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan

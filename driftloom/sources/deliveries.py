@@ -4,11 +4,11 @@ Such files differ in their headers and may be broken, so each is parsed on its o
 parser gives one row per record, with a ``problem`` that is null if the record is sound.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftloom.sources.outputs import write_output
+
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder as one row per file, in the shape of the table ``loan_files``.
@@ -30,11 +30,18 @@ def content_lines(skip: int = 0) -> Column:
     return F.array_remove(F.slice(lines, skip + 1, F.size(lines)) if skip else lines, "")
 
 
-def sound_records(parsed: DataFrame) -> DataFrame:
-    """Return the typed rows of the records that could be read."""
-    return parsed.where(F.isnull("problem")).drop("problem", "text")
-
+def store_records(parsed: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
+    """Write parsed records as Parquet, in one pass, and return the sound ones as stored.
 
-def quarantined_records(parsed: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """Return where each unreadable record was, what is wrong with it and its text."""
-    return parsed.where(F.isnotnull("problem")).select(*keep, "record_no", "problem", "text")
+    They go to ``name/status=loaded``. The others go to ``name/status=quarantined``, with their
+    file, record number, problem and original text.
+    """
+    is_sound = F.isnull("problem")
+    sorted_out = parsed.withColumns(
+        {
+            "text": F.when(~is_sound, F.col("text")),
+            "status": F.when(is_sound, "loaded").otherwise("quarantined"),
+        }
+    )
+    stored = write_output(folder, name, sorted_out, partition_by=["status"], **options)
+    return stored.where("status = 'loaded'").drop("problem", "text", "status")

@@ -75,28 +75,35 @@ class KeyedTable:
     max_pending: int = 32
 
     def merge(self, df: DataFrame) -> None:
-        """Apply a batch of whole rows."""
-        winners = keep_last(df, self.key, self.version)
+        """Apply a batch of whole rows, at most one per key."""
         snapshot, pending = self._state()
         if snapshot is None:
-            self._snapshots.write(winners, 0)
+            self._snapshots.write(df, 0)
             return
         number = max(pending, default=snapshot) + 1
-        self._changes.write(winners, number)
+        self._changes.write(df, number)
         if len(pending) + 1 >= self.max_pending:
             self._snapshots.write(self.read(), number)
 
     def read(self) -> DataFrame:
         """Return the current rows. Only the keys that have changes are aggregated."""
+        base, changes = self._parts()
+        if changes is None:
+            return base
+        untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(self.rows_for(changes))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """Return the current rows of just the keys that occur in another table."""
+        base, changes = self._parts()
+        versions = base if changes is None else base.unionByName(changes)
+        matching = join_null_safe(versions, keys.select(*self.key), self.key, "left_semi")
+        return matching if changes is None else keep_last(matching, self.key, self.version)
+
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         snapshot, pending = self._state()
         base = self._snapshots.read([] if snapshot is None else [snapshot])
-        if not pending:
-            return base
-        changes = self._changes.read(pending)
-        changed_keys = changes.select(*self.key)
-        untouched = join_null_safe(base, changed_keys, self.key, "left_anti")
-        touched = join_null_safe(base, changed_keys, self.key, "left_semi")
-        return untouched.unionByName(keep_last(touched.unionByName(changes), self.key, self.version))
+        return base, self._changes.read(pending) if pending else None
 
     @property
     def _snapshots(self) -> BatchLog:
