@@ -43,6 +43,11 @@ def quantile_edges(df: DataFrame, bins: Mapping[str, int]) -> dict[str, list[flo
     return {name: [found[name, k] for k in range(count + 1)] for name, count in bins.items()}
 
 
+def quantile_labels(bins: int) -> list[str]:
+    """Return the customary names of quantile bins, ``Q1`` being the lowest."""
+    return [f"Q{number}" for number in range(1, bins + 1)]
+
+
 def bin_counts(column: str, edges: Sequence[float]) -> Column:
     """Return the aggregate that lists how many values each left-closed bin holds.
 

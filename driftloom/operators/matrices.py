@@ -13,6 +13,7 @@ from driftloom.operators.ordering import Ordering
 from driftloom.operators.positions import POSITION, ROW_COUNT, with_position
 
 AXES = ("i", "j")
+Axis = Literal["i", "j"]
 IndexRange = tuple[int | None, int | None]
 
 
@@ -69,9 +70,21 @@ def reshape(cells: DataFrame, columns: int, new_columns: int) -> DataFrame:
 def combine_along(
     cells: DataFrame,
     vector: DataFrame,
-    axis: Literal["i", "j"],
+    axis: Axis,
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Combine each listed cell with its row's or column's entry of a vector ``(axis, v)``."""
     joined = join_lookup(cells, vector.select(axis, F.col("v").alias("_operand")), [axis])
     return joined.select(*AXES, combine(F.col("v"), F.col("_operand")).alias("v"))
+
+
+def reduce_along(cells: DataFrame, axis: Axis, aggregate: Callable[[str], Column]) -> DataFrame:
+    """Aggregate the listed cells of each row (``i``) or column (``j``) to a vector ``(axis, v)``."""
+    return cells.groupBy(axis).agg(aggregate("v").alias("v"))
+
+
+def softmax_along(cells: DataFrame, axis: Axis) -> DataFrame:
+    """Turn the listed cells of each row or column into shares that sum to 1, without overflow."""
+    peaks = reduce_along(cells, axis, F.max)
+    powers = combine_along(cells, peaks, axis, lambda value, peak: F.exp(value - peak))
+    return combine_along(powers, reduce_along(powers, axis, F.sum), axis, F.try_divide)

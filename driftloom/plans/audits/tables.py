@@ -9,9 +9,10 @@ from driftloom.catalog import job
 from driftloom.operators.integrity import join_cardinality, orphan_keys
 from driftloom.operators.joins import stack, stack_labelled
 from driftloom.operators.missing import drop_sparse_columns, missing_report
+from driftloom.operators.profiling import table_info
 from driftloom.scratch import checkpoint
 from driftloom.sources.outputs import output_folder, write_outputs
-from driftloom.sources.tables import read_table
+from driftloom.sources.tables import SCHEMAS, read_table
 
 
 class Link(NamedTuple):
@@ -39,6 +40,13 @@ FOREIGN_KEYS = (
 )
 
 
+@job
+def raw_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every column of every raw table with its type, its table's rows and its nulls."""
+    tables = {name: table_info(read_table(spark, data_dir, name)) for name in SCHEMAS}
+    return stack_labelled(tables, "table_name")
+
+
 @job
 def missing_value_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

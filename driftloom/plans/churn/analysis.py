@@ -7,16 +7,20 @@ from driftloom.catalog import job
 from driftloom.functions.aggregates import sample_skew
 from driftloom.functions.conditions import lookup
 from driftloom.operators.aggregation import summarize
-from driftloom.operators.binning import cut, quantile_edges
-from driftloom.operators.profiling import correlations, summarize_columns
-from driftloom.plans.churn.features import NUMERIC_FEATURES
+from driftloom.operators.binning import cut, quantile_edges, quantile_labels
+from driftloom.operators.profiling import correlations, describe, summarize_columns
+from driftloom.plans.churn.features import AGE_EDGES, AGE_LABELS, NUMERIC_FEATURES
 from driftloom.sources.tables import read_table
 
-AGE_EDGES = (18, 30, 45, 60, 75)
-AGE_LABELS = ("18-30", "30-45", "45-60", "60-75")
 QUANTILE_BINS = {"monthly_charge": 4, "tenure_months": 5}
 
 
+@job
+def subscriber_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every numeric column of the subscribers: moments, extremes and exact quartiles."""
+    return describe(read_table(spark, data_dir, "subscribers").drop("customer_id"))
+
+
 @job
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the covariance and correlation of every pair of numeric features."""
@@ -43,7 +47,7 @@ def churn_rate_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers, labels = [cut("age", AGE_EDGES).alias("age")], {"age": F.lit(list(AGE_LABELS))}
     for name, edges in quantile_edges(subscribers, QUANTILE_BINS).items():
         numbers.append(cut(name, edges, include_lowest=True).alias(name))
-        labels[name] = F.lit([f"Q{k}" for k in range(1, len(edges))])
+        labels[name] = F.lit(quantile_labels(QUANTILE_BINS[name]))
 
     binned = subscribers.select("churn", *numbers).unpivot("churn", None, "binning", "bin_no")
     bins = summarize(binned, ["binning", "bin_no"], {"n": F.count("*"), "churn_rate": F.avg("churn")})

@@ -11,6 +11,7 @@ from driftloom.functions.conditions import first_match, flag, lookup
 from driftloom.functions.dates import instant, is_weekend, whole_days_between
 from driftloom.functions.numeric import floored_ratio, ratio
 from driftloom.operators.aggregation import summarize, with_group_statistics
+from driftloom.operators.binning import cut, quantile_edges, quantile_labels
 from driftloom.operators.encoding import fit_levels, one_hot_columns, one_hot_vector, target_means
 from driftloom.operators.profiling import training_set_reports
 from driftloom.operators.quantiles import Quantile
@@ -42,6 +43,8 @@ SNAPSHOT = date(2024, 1, 1)
 PLAN_RANKS = {"basic": 0, "standard": 1, "premium": 2}
 # "month-to-month" is the level left out.
 CONTRACT_LEVELS = ("one-year", "two-year")
+AGE_EDGES = (18, 30, 45, 60, 75)
+AGE_LABELS = ("18-30", "30-45", "45-60", "60-75")
 HIGH_VALUE_QUANTILE = 0.75
 VETERAN_MONTHS = 24
 AT_RISK_SUPPORT_CALLS = 5
@@ -107,6 +110,22 @@ def churn_feature_matrix(
     return stored
 
 
+@job
+def churn_candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive features to try beside the matrix's: an interaction, a square, bins and login time."""
+    subscribers = read_table(spark, data_dir, "subscribers")
+    quartiles = quantile_edges(subscribers, {"monthly_charge": 4})["monthly_charge"]
+    candidates = {
+        "age_x_tenure": F.col("age").cast("bigint") * F.col("tenure_months"),
+        "monthly_charge_squared": F.pow("monthly_charge", 2),
+        "age_band": cut("age", AGE_EDGES, AGE_LABELS),
+        "charge_band": cut("monthly_charge", quartiles, quantile_labels(4), include_lowest=True),
+        "login_hour": F.hour("last_login"),
+        "login_weekday": F.weekday("last_login"),
+    }
+    return subscribers.withColumns(candidates).select("customer_id", *candidates)
+
+
 @job
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each numeric feature three ways: min-max, standard and robust."""

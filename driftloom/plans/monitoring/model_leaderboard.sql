@@ -1,5 +1,6 @@
 WITH board AS (
-    SELECT model_id, version, deployed, r.accuracy AS declared_accuracy,
+    SELECT model_id, version, deployed,
+           if(isnan(r.accuracy), NULL, r.accuracy) AS declared_accuracy,
            count(prediction_id) AS n_predictions,
            avg((pred_label = true_label)::INT)
                FILTER (pred_label IN (0, 1) AND true_label IN (0, 1)) AS observed_accuracy,

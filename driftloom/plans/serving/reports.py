@@ -17,7 +17,7 @@ from driftloom.functions.aggregates import (
 )
 from driftloom.functions.conditions import holds
 from driftloom.functions.dates import DateSpan
-from driftloom.functions.numeric import ratio, round_half_even
+from driftloom.functions.numeric import natural_log, ratio, round_half_even
 from driftloom.operators.aggregation import (
     Aggregate,
     GroupFunction,
@@ -27,6 +27,7 @@ from driftloom.operators.aggregation import (
     with_group_statistics,
     with_keys,
 )
+from driftloom.operators.conversion import round_columns
 from driftloom.operators.joins import merge, stack_labelled
 from driftloom.operators.monitoring import SERVICE_LEVEL_MS
 from driftloom.operators.pivoting import crosstab, pivot_table
@@ -115,6 +116,13 @@ def serving_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_table(reports, "model", "env", ENVIRONMENTS, ["latency_ms", "accuracy"], margins=True)
 
 
+@job
+def region_env_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count reports in a wide table of regions by environments, with margins."""
+    reports = read_table(spark, data_dir, "serving_stats").withColumnRenamed("report_id", "n")
+    return pivot_table(reports, "region", "env", ENVIRONMENTS, ["n"], F.count, margins=True)
+
+
 @job
 def model_region_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reports for every model and region, with row percentages and the fullest cell."""
@@ -194,3 +202,17 @@ def label_range_lookup(
         "range": rows_in_label_range(reports, label, *label_range, columns),
     }
     return stack_labelled(selections, "selector")
+
+
+@job
+def serving_report_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive each report's display columns: deployment, day, error rate and log latency."""
+    scores = read_table(spark, data_dir, "serving_stats").select(
+        "report_id",
+        F.upper(F.concat("model", F.lit("/"), "env")).alias("deployment"),
+        F.date_format(F.to_date("ts"), "MM-dd").alias("day"),
+        ratio(1000.0 * F.col("error_count"), "requests").alias("errors_per_thousand"),
+        natural_log("latency_ms").alias("log_latency"),
+        holds(F.col("latency_ms") <= SERVICE_LEVEL_MS).alias("within_service_level"),
+    )
+    return round_columns(scores, 3)

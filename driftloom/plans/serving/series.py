@@ -1,14 +1,21 @@
 """Serving statistics over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftloom.catalog import job
 from driftloom.functions.aggregates import steady_mean
 from driftloom.functions.dates import DAY, WEEK
-from driftloom.functions.series import rows_since
+from driftloom.functions.series import (
+    difference,
+    percent_change,
+    rolling_mean,
+    rolling_std,
+    rows_since,
+)
 from driftloom.operators.aggregation import summarize, with_keys
 from driftloom.operators.monitoring import DATE, MAX_DAILY_ERRORS, degradation_periods
+from driftloom.operators.ordering import Ordering
 from driftloom.operators.resampling import resample
 from driftloom.operators.windows import fill_gaps
 from driftloom.sources.tables import read_table
@@ -47,3 +54,21 @@ def days_since_high_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     days = resample(reports, "ts", DAY, "report_date", errors, ["replica_id"], zero_when_empty=errors)
     history = Window.partitionBy("replica_id").orderBy("report_date")
     return days.withColumn("days_since", rows_since(F.col("daily_errors") > MAX_DAILY_ERRORS, history))
+
+
+@job
+def replica_latency_changes(spark: SparkSession, data_dir: str, window: int = 4) -> DataFrame:
+    """Follow each replica's latency from report to report: change, rolling mean and deviation."""
+    reports = read_table(spark, data_dir, "serving_stats")
+    series = reports.select("report_id", "replica_id", "ts", "latency_ms")
+
+    def changes(order: WindowSpec) -> dict[str, Column]:
+        return {
+            "change": difference("latency_ms", order),
+            "pct_change": percent_change("latency_ms", order),
+            "rolling_mean": rolling_mean("latency_ms", order, window),
+            "rolling_std": rolling_std("latency_ms", order, window),
+        }
+
+    by_replica = Ordering.measure(series, ["ts", "report_id"], ["replica_id"])
+    return by_replica.sliding(series, changes, before=max(window - 1, 1))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftloom.catalog import job
-from driftloom.functions.aggregates import last_known
+from driftloom.functions.aggregates import last_known, total
+from driftloom.functions.numeric import round_half_even
 from driftloom.functions.series import rolling_mean
-from driftloom.operators.aggregation import summarize, with_keys
+from driftloom.operators.aggregation import summarize, value_counts, with_keys
 from driftloom.operators.joins import flag_matches, merge
 from driftloom.operators.ordering import Ordering, Running
 from driftloom.operators.positions import POSITION, ROW_COUNT, in_slice, with_position
@@ -105,3 +106,18 @@ def positional_event_slice(
     from_end = (F.col(POSITION) - F.col(ROW_COUNT)).alias("position_from_end")
     chosen = positioned.where(in_slice(start, stop, step))
     return chosen.select("event_id", POSITION, from_end, "user_id", "ts", "event")
+
+
+@job
+def event_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the events of each type, whatever its case, and give each type's share."""
+    events = read_distinct(spark, data_dir, "user_events", "event")
+    return value_counts(events.withColumn("event", F.lower("event")), "event")
+
+
+@job
+def top_spenders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """List the users with the highest spend after refunds; a tie goes to the lower id."""
+    events = read_distinct(spark, data_dir, "user_events", "user_id", "amount")
+    spend = summarize(events, ["user_id"], {"net_spend": round_half_even(total("amount"), 2)})
+    return spend.orderBy(F.desc("net_spend"), "user_id").limit(k)

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftloom.catalog import job
+from driftloom.operators.aggregation import statistics
 from driftloom.operators.matrices import (
     IndexRange,
     block,
     consolidate,
     middle_indexes,
     multiply,
+    reshape,
+    softmax_along,
     transpose,
 )
+from driftloom.scratch import materialize
 from driftloom.sources.tables import read_table
 
 
@@ -39,3 +43,17 @@ def matrix_block_transpose(
         middle = middle_indexes(entries)
         rows, columns = rows or (middle["i"], None), columns or (middle["j"], None)
     return transpose(consolidate(block(entries, rows, columns)))
+
+
+@job
+def matrix_row_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each sample's non-zero feature values in matrix a into weights that sum to 1."""
+    return softmax_along(materialize(consolidate(_entries(spark, data_dir, "a"))), "i")
+
+
+@job
+def matrix_reshape(spark: SparkSession, data_dir: str, columns: int = 64) -> DataFrame:
+    """Lay matrix a out again, row after row, in rows of a fixed number of columns."""
+    entries = _entries(spark, data_dir, "a")
+    last_column = statistics(entries, {"j": F.max("j")})["j"] or 0
+    return reshape(consolidate(entries), last_column + 1, columns)

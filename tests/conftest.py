@@ -1,9 +1,13 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from driftloom.session import TASK_ROWS_SETTING, build_session
+from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -14,6 +18,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -37,6 +43,26 @@ def sample_data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a table of several partitions from a schema and rows; a lone value is a row."""
+
+    def build(ddl, rows):
+        schema = StructType.fromDDL(ddl)
+        tuples = (row if isinstance(row, tuple) else (row,) for row in rows)
+        records = [dict(zip(schema.names, row, strict=True)) for row in tuples]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return build
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

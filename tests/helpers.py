@@ -1,6 +1,8 @@
 """Comparing tables regardless of row order and of rounding in the last digits."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,18 @@ def rows_of(df):
     return [tuple(row) for row in df.collect()]
 
 
+def values_of(df, column):
+    """Evaluate one expression on every row, in the table's order."""
+    return [row[0] for row in df.select(column).collect()]
+
+
+def plan_of(df):
+    """Return the physical plan, which is the final one if the table has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def same(found, expected):
     if isinstance(found, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(found) == len(expected) and all(map(same, found, expected))
@@ -51,3 +65,14 @@ def assert_matches_sql(df, data_dir, statement):
     columns, expected = run_sql(data_dir, statement)
     assert df.columns == columns
     assert_rows(df, expected)
+
+
+def within_rank_error(estimate, values, fraction, error=0.001):
+    """Return whether an estimated percentile lies that close, in rank, to the true one."""
+    ordered = sorted(values)
+    if not ordered:
+        return estimate is None
+    n = len(ordered)
+    ranks = math.floor((fraction - error) * n), math.ceil((fraction + error) * n) + 1
+    low, high = (ordered[min(max(rank, 1), n) - 1] for rank in ranks)
+    return low <= estimate <= high
