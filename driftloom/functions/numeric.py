@@ -66,3 +66,11 @@ def natural_log(column: ColumnOrName) -> Column:
     """Return ln(x): minus infinity at 0 and null below it."""
     value = as_column(column)
     return F.when(value == 0, float("-inf")).otherwise(F.ln(value))
+
+
+def magnitude_bin(column: ColumnOrName) -> Column:
+    """Number bins of 0.4% width in the order of their values, without knowing the range."""
+    value = as_column(column)
+    # The logarithm of every positive double lies above -750.
+    steps = F.rint(250 * (F.ln(F.abs(value)) + 750))
+    return F.when(value == 0, 0.0).otherwise(F.signum(value) * steps)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from driftloom.operators.joins import join_lookup, join_null_safe, stack, with_single_row
 from driftloom.operators.quantiles import Quantile, aggregate_with_quantiles
+from driftloom.operators.selection import where_known
 from driftloom.session import TASK_ROWS_SETTING, task_rows
 
 if TYPE_CHECKING:
@@ -28,13 +29,6 @@ class Mode:
 Aggregate = Column | Quantile | Mode
 
 
-def with_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows in which none of the keys is null."""
-    for key in keys:
-        df = df.where(F.isnotnull(key))
-    return df
-
-
 def summarize(
     df: DataFrame,
     by: Sequence[str],
@@ -47,7 +41,7 @@ def summarize(
     with a null key belong to no group unless ``keep_null_keys`` is set.
     """
     if not keep_null_keys:
-        df = with_keys(df, by)
+        df = where_known(df, by)
     plain, quantiles, modes = (
         {name: each for name, each in aggregates.items() if isinstance(each, kind)}
         for kind in (Column, Quantile, Mode)
@@ -58,7 +52,8 @@ def summarize(
         named = [each.alias(name) for name, each in plain.items()]
         groups = df.groupBy(*by).agg(*named or [F.count("*")])
     for name, mode in modes.items():
-        counts = with_keys(df, [mode.column]).groupBy(*by, mode.column).agg(F.count("*").alias("_n"))
+        known = where_known(df, [mode.column])
+        counts = known.groupBy(*by, mode.column).agg(F.count("*").alias("_n"))
         commonest = F.min_by(mode.column, F.struct(-F.col("_n"), mode.column))
         top = counts.groupBy(*by).agg(commonest.alias(name))
         groups = join_null_safe(groups, top, by, "left") if by else with_single_row(groups, top)
@@ -107,7 +102,7 @@ def drill_down(df: DataFrame, levels: Sequence[str], aggregates: Mapping[str, Co
         F.when(F.col("depth") > i, F.col(level).cast("string")).otherwise(TOTAL_LABEL).alias(level)
         for i, level in enumerate(levels)
     ]
-    return with_keys(rows.select("depth", *labels, *aggregates), levels)
+    return where_known(rows.select("depth", *labels, *aggregates), levels)
 
 
 @dataclass(frozen=True)
@@ -148,4 +143,4 @@ class GroupFunction:
                 "raise the setting or express the function with aggregates"
             )
         schema = StructType([*df.select(*kept).schema, *StructType.fromDDL(self.returns)])
-        return with_keys(df, by).groupBy(*by).applyInPandas(function, schema)
+        return where_known(df, by).groupBy(*by).applyInPandas(function, schema)

@@ -37,7 +37,9 @@ def quantile_edges(df: DataFrame, bins: Mapping[str, int]) -> dict[str, list[flo
     Use them in :func:`cut` with ``include_lowest``. A column without values has null edges.
     """
     wanted = {
-        (name, k): Quantile(name, k / count) for name, count in bins.items() for k in range(count + 1)
+        (name, k): Quantile(name, k / count)
+        for name, count in bins.items()
+        for k in range(count + 1)
     }
     found = statistics(df, wanted)
     return {name: [found[name, k] for k in range(count + 1)] for name, count in bins.items()}

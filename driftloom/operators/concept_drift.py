@@ -48,7 +48,9 @@ def concept_drift(
     comparable = label_variance * weight >= MIN_CELL_VARIANCE
     cells = cells.withColumns(
         {
-            "_moved": F.abs(ratio(n1, F.sum(n1).over(group)) - ratio(n0, F.sum(n0).over(group))) / 2,
+            "_moved": F.abs(
+                ratio(n1, F.sum(n1).over(group)) - ratio(n0, F.sum(n0).over(group))
+            ) / 2,
             "_change": F.when(comparable, F.pow(ratio(y1, n1) - ratio(y0, n0), 2)),
             "_noise": F.when(comparable, ratio(label_variance, weight)),
         }

@@ -3,18 +3,19 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftloom.functions.aggregates import population_std
+from driftloom.functions.aggregates import population_std, total
 from driftloom.functions.columns import ColumnOrName, as_column
 from driftloom.functions.conditions import holds
-from driftloom.functions.numeric import floor_divide, ratio
-from driftloom.operators.aggregation import statistics, summarize, with_keys
+from driftloom.functions.numeric import floor_divide, magnitude_bin, ratio
+from driftloom.operators.aggregation import statistics, summarize
 from driftloom.operators.binning import bin_counts, quantile_edges
 from driftloom.operators.ordering import Ordering, Running
 from driftloom.operators.pivoting import feature_values
-from driftloom.scratch import checkpoint
+from driftloom.operators.selection import where_known
+from driftloom.scratch import checkpoint, materialize
 
 # The customary limits of the population stability index, and the share added to every bin so
 # that an empty one has a logarithm.
@@ -50,12 +51,16 @@ class BinProfile:
         return F.when(n_values > 0, F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
 
 
-def fit_bin_profiles(baseline: DataFrame, features: Sequence[str], bins: int = 10) -> list[BinProfile]:
+def fit_bin_profiles(
+    baseline: DataFrame, features: Sequence[str], bins: int = 10
+) -> list[BinProfile]:
     """Cut each feature at its distinct baseline quantiles and record the share of every bin."""
     quantiles = quantile_edges(baseline, dict.fromkeys(features, bins))
     edges = {name: sorted(set(quantiles[name]) - {None}) for name in features}
     found = statistics(
-        baseline, {name: F.struct(F.count(name), bin_counts(name, edges[name])) for name in features}
+        baseline, {
+            name: F.struct(F.count(name), bin_counts(name, edges[name])) for name in features
+        }
     )
     return [
         BinProfile(name, n, edges[name], [count / n for count in counts])
@@ -67,7 +72,9 @@ def stability_status(psi: ColumnOrName) -> Column:
     """Classify a stability index as ``OK``, ``WARNING`` or ``DRIFT``."""
     psi = as_column(psi)
     return (
-        F.when(psi < PSI_WARNING, "OK").when(psi < PSI_DRIFT, "WARNING").when(psi.isNotNull(), "DRIFT")
+        F.when(psi < PSI_WARNING, "OK")
+        .when(psi < PSI_DRIFT, "WARNING")
+        .when(psi.isNotNull(), "DRIFT")
     )
 
 
@@ -97,25 +104,37 @@ def ks_statistic(
 ) -> DataFrame:
     """Return the exact two-sample Kolmogorov-Smirnov ``ks`` per group and ``feature``.
 
-    ``is_baseline`` tells the two samples apart. A group that lacks either gives no row.
+    ``is_baseline`` tells the two samples apart. A group that lacks either gives no row. A
+    histogram first rules out the bins in which the gap cannot peak, so that only the values of
+    the others are shuffled and ranked.
     """
-    sample = [*by, "feature"]
+    sample, cell = [*by, "feature"], [*by, "feature", "_bin"]
+    sides = {"_a": F.count_if("_old"), "_b": F.count_if(~F.col("_old"))}
     values = feature_values(df.withColumn("_old", holds(is_baseline)), features, [*by, "_old"])
-    counts = values.groupBy(*sample, "value").agg(
-        F.count_if("_old").alias("_baseline"), F.count_if(~F.col("_old")).alias("_current")
+    values = values.withColumn("_bin", magnitude_bin("value"))
+    so_far = {"_a_so_far": Running("sum", "_a"), "_b_so_far": Running("sum", "_b")}
+    sizes = {"n_baseline": Running("sum", "_a", "all"), "n_current": Running("sum", "_b", "all")}
+
+    def lead(baseline: str, current: str) -> Column:
+        return F.expr(f"try_divide({baseline}, n_baseline) - try_divide({current}, n_current)")
+
+    # The range of doubles bounds the number of bins, so they need no fences.
+    bins = Ordering(["_bin"], sample).running(summarize(values, cell, sides), so_far | sizes)
+    bins = bins.selectExpr("*", "_a_so_far - _a AS _a_below", "_b_so_far - _b AS _b_below")
+    reached = F.max(F.abs(lead("_a_so_far", "_b_so_far"))).over(Window.partitionBy(*sample))
+    possible = F.greatest(lead("_a_so_far", "_b_below"), -lead("_a_below", "_b_so_far"))
+    candidates = materialize(
+        bins.withColumn("_open", possible >= reached)
+        .where("_open")
+        .select(*cell, *sizes, "_a_below", "_b_below", F.expr("_a + _b AS _rows"))
     )
-    steps = Ordering.measure(values, ["value"], sample).running(
-        counts,
-        {
-            "_baseline_so_far": Running("sum", "_baseline"),
-            "_current_so_far": Running("sum", "_current"),
-            "n_baseline": Running("sum", "_baseline", "all"),
-            "n_current": Running("sum", "_current", "all"),
-        },
-    )
-    gap = F.abs(ratio("_baseline_so_far", "n_baseline") - ratio("_current_so_far", "n_current"))
-    largest = steps.groupBy(*sample, "n_baseline", "n_current").agg(F.max(gap).alias("ks"))
-    return largest.where(F.isnotnull("ks"))
+
+    inside = values.join(candidates, cell)
+    n_inside = statistics(candidates, {"rows": total("_rows")})["rows"]
+    counts = summarize(inside, [*cell, *sizes, "_a_below", "_b_below", "value"], sides)
+    steps = Ordering.measure(inside, ["value"], cell, n_inside).running(counts, so_far)
+    gap = F.abs(lead("_a_below + _a_so_far", "_b_below + _b_so_far"))
+    return steps.groupBy(*sample, *sizes).agg(F.max(gap).alias("ks"))
 
 
 def interpolated_gap(df: DataFrame, column: str, group: str, baseline: str) -> DataFrame:
@@ -160,7 +179,7 @@ def mean_shift(
     by: Sequence[str] = (),
     limit: float = 0.5,
 ) -> DataFrame:
-    """Return how many baseline deviations each group's mean has moved, and ``alert`` over ``limit``."""
+    """Return by how many baseline deviations each group's mean has moved, with an ``alert``."""
 
     def moments(side: str) -> Mapping[str, Column]:
         return {f"{side}_mean": F.avg("value"), f"{side}_std": population_std("value")}
@@ -190,7 +209,7 @@ def _ranked_stretches(
     groups' values, each with the ``_rank`` of baseline values below it, its own rank ``_k`` out
     of ``_m``, and the ``_next`` value of its group.
     """
-    values = with_keys(df, [group, column]).select(
+    values = where_known(df, [group, column]).select(
         group, F.col(column).alias("value"), (F.col(group) == baseline).alias("_old")
     )
     n_values = values.count()

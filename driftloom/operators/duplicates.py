@@ -29,7 +29,8 @@ def repeated_rows(df: DataFrame, key: Sequence[str], sequence: str) -> DataFrame
         "occurrence": Running("sum", F.lit(1)),
         f"first_{sequence}": Running("min", sequence),
     }
-    repeats = cumulative(df.select(sequence, *key), history, [sequence], key).where("occurrence > 1")
+    numbered = cumulative(df.select(sequence, *key), history, [sequence], key)
+    repeats = numbered.where("occurrence > 1")
     content = [name for name in df.columns if name != sequence]
     originals = df.groupBy(*content).agg(F.min(sequence).alias("_original")).select("_original")
     compared = repeats.join(originals, F.col(sequence) == F.col("_original"), "left")

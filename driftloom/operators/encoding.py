@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftloom.functions.columns import ColumnOrName, as_column
-from driftloom.operators.aggregation import summarize, with_keys
+from driftloom.operators.aggregation import summarize
 from driftloom.operators.ordering import Ordering, Running
+from driftloom.operators.selection import where_known
 from driftloom.scratch import checkpoint
 
 MAX_ONE_HOT_LEVELS = 10_000
@@ -19,7 +20,7 @@ def fit_levels(df: DataFrame, column: str, drop_first: bool = False) -> list[Any
 
     Every level widens every encoded row, so a column with too many is refused, never cut short.
     """
-    distinct = with_keys(df.select(column), [column]).distinct()
+    distinct = where_known(df.select(column), [column]).distinct()
     levels = [row[0] for row in distinct.orderBy(column).take(MAX_ONE_HOT_LEVELS + 1)]
     if len(levels) > MAX_ONE_HOT_LEVELS:
         raise ValueError(f"{column} has over {MAX_ONE_HOT_LEVELS} levels; use target encoding")

@@ -38,7 +38,9 @@ def score_quality(df: DataFrame, score: str, label: str, by: Sequence[str] = ())
     )
 
 
-def confusion_matrix(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+def confusion_matrix(
+    df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Return every cell's count ``n``, with its true class's ``n_true`` and ``class_accuracy``."""
     cells = checkpoint(crosstab(df, actual, predicted, by).withColumnRenamed("row_total", "n_true"))
     correct = F.when(F.col(actual) == F.col(predicted), F.col("n"))

@@ -41,7 +41,9 @@ class Gate:
         """Count in one aggregation, which unlike an accumulator stays exact when tasks rerun."""
         passes = self._reason().isNull()
         nulls = (F.count_if(passes & F.isnull(name)) for name in df.columns)
-        [(n_rows, n_accepted, *n_nulls)] = df.agg(F.count("*"), F.count_if(passes), *nulls).collect()
+        [(n_rows, n_accepted, *n_nulls)] = df.agg(
+            F.count("*"), F.count_if(passes), *nulls
+        ).collect()
         warnings = [
             f"{name} is null in {n_null / n_accepted:.1%} of the accepted rows"
             for name, n_null in zip(df.columns, n_nulls, strict=True)

@@ -88,8 +88,9 @@ def with_single_row(df: DataFrame, row: DataFrame) -> DataFrame:
 
 def flag_matches(df: DataFrame, other: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a boolean that says whether the row's key occurs in ``other``."""
-    keys = other.select(*on).distinct().withColumn(name, F.lit(True))
-    return df.join(keys, list(on), "left").withColumn(name, holds(F.col(name)))
+    shared = key_counts(df, other, on).where("left_rows > 0 AND right_rows > 0")
+    flagged = join_lookup(df, shared.select(*on, F.lit(True).alias(name)), on)
+    return flagged.withColumn(name, holds(F.col(name)))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

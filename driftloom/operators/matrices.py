@@ -79,7 +79,7 @@ def combine_along(
 
 
 def reduce_along(cells: DataFrame, axis: Axis, aggregate: Callable[[str], Column]) -> DataFrame:
-    """Aggregate the listed cells of each row (``i``) or column (``j``) to a vector ``(axis, v)``."""
+    """Aggregate the listed cells of each row (``i``) or column (``j``) to ``(axis, v)``."""
     return cells.groupBy(axis).agg(aggregate("v").alias("v"))
 
 

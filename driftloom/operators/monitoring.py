@@ -63,7 +63,7 @@ class RetrainingPolicy:
 
 
 def prediction_counters() -> dict[str, Column]:
-    """Return the aggregates of a prediction log that need only counters, so streams can use them."""
+    """Return the aggregates of a prediction log that need only counters, as a stream does."""
     return {
         "n_predictions": F.count("*"),
         **binary_metrics("pred_label", "true_label"),
@@ -79,7 +79,9 @@ def daily_metrics(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summarize(dated, [*by, DATE], {**prediction_counters(), **latencies})
 
 
-def with_alerts(daily: DataFrame, by: Sequence[str], policy: AlertPolicy = AlertPolicy()) -> DataFrame:
+def with_alerts(
+    daily: DataFrame, by: Sequence[str], policy: AlertPolicy = AlertPolicy()
+) -> DataFrame:
     """Add rolling means, thresholds from each series' first days, and the two alert flags."""
     order, whole, days = _by_date(by), Window.partitionBy(*by), policy.recent_days
     accuracy, latency = _baseline("accuracy", policy), _baseline("p95_latency", policy)
@@ -110,7 +112,9 @@ def alert_summary(alerts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def current_state(alerts: DataFrame, by: Sequence[str], policy: AlertPolicy = AlertPolicy()) -> DataFrame:
+def current_state(
+    alerts: DataFrame, by: Sequence[str], policy: AlertPolicy = AlertPolicy()
+) -> DataFrame:
     """Return each series' recent mean metrics, its accuracy trend and its last day's alerts."""
     in_trend = F.when(F.col("_days_left") <= policy.trend_days, F.struct(DATE, "accuracy"))
     trend = F.sort_array(F.collect_list(in_trend))
@@ -159,7 +163,7 @@ def retraining_scores(
 def degradation_periods(
     daily: DataFrame, metric: str, by: Sequence[str], policy: AlertPolicy = AlertPolicy()
 ) -> DataFrame:
-    """Say, per series, on how many days and when a full rolling mean lay below the baseline band."""
+    """Say, per series, how often and when a full rolling mean lay below the baseline band."""
     whole, baseline = Window.partitionBy(*by), _baseline(metric, policy)
     mean, std = steady_mean(baseline, whole), sample_std(baseline, whole)
     band = {

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftloom.operators.aggregation import with_keys
 from driftloom.operators.components import connected_components
 from driftloom.operators.joins import join_many_to_many, stack
+from driftloom.operators.selection import where_known
 from driftloom.scratch import checkpoint, materialize
 from driftloom.session import spread
 
@@ -58,7 +58,7 @@ def near_duplicate_pairs(df: DataFrame, key: str, text: str, block: Sequence[str
 
 
 def near_duplicate_groups(df: DataFrame, key: str, text: str, block: Sequence[str]) -> DataFrame:
-    """Give every key ``kept_<key>``, the lowest that a chain of matches reaches, and ``group_size``.
+    """Give every key its ``group_size`` and ``kept_<key>``, the lowest that matches lead to.
 
     Matches are those of :func:`near_duplicate_pairs`, but they are never listed: spellings that
     all match one another are linked only to the lowest of them, so the work stays linear.
@@ -67,7 +67,8 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str, block: Sequence[st
     # A bucket holds distinct spellings that differ in one character, which the alphabet bounds.
     bucket = [*block, "_rest"]
     replaced = F.min("_spelling").over(Window.partitionBy(*bucket, "_cut"))
-    shorter = F.min(F.when(F.col("_cut") == 0, F.col("_spelling"))).over(Window.partitionBy(*bucket))
+    if_whole = F.when(F.col("_cut") == 0, F.col("_spelling"))
+    shorter = F.min(if_whole).over(Window.partitionBy(*bucket))
     links = (
         _shared_deletions(spellings, text, block)
         .withColumn("_shorter", shorter)
@@ -93,7 +94,7 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str, block: Sequence[st
 
 def _spellings(df: DataFrame, key: str, text: str, block: Sequence[str]) -> DataFrame:
     """Fold equal records into one spelling, which goes by their lowest key."""
-    equal = with_keys(df, [*block, text]).groupBy(*block, text)
+    equal = where_known(df, [*block, text]).groupBy(*block, text)
     return materialize(equal.agg(F.min(key).alias("_spelling"), F.count("*").alias("_records")))
 
 

@@ -134,7 +134,9 @@ class Ordering:
                 {name: column.over(self.by, self.order_by) for name, column in columns.items()}
             )
         block = [*self.by, BLOCK]
-        carried = self._carried(df, {f"_carried_{name}": column for name, column in columns.items()})
+        carried = self._carried(
+            df, {f"_carried_{name}": column for name, column in columns.items()}
+        )
         results = {
             name: column.combine(column.over(block, self.order_by), F.col(f"_carried_{name}"))
             for name, column in columns.items()
@@ -170,7 +172,8 @@ class Ordering:
         paged = df.withColumn("_page", F.explode(F.sequence(page(-after), page(before))))
         window = Window.partitionBy(*self.by, "_page").orderBy(position)
         is_own_page = F.col("_page") == page(0)
-        return paged.withColumns(dict(columns(window))).where(is_own_page).drop("_page", "_position")
+        windowed = paged.withColumns(dict(columns(window)))
+        return windowed.where(is_own_page).drop("_page", "_position")
 
     def _with_block(self, df: DataFrame) -> DataFrame:
         """Add the number of fences at or before each row, found by binary search."""
@@ -197,7 +200,10 @@ class Ordering:
             .agg(*(each.block_total(self.order_by).alias(name) for name, each in columns.items()))
         )
         return totals.withColumns(
-            {name: each.across_blocks(name).over(self.by, [BLOCK]) for name, each in columns.items()}
+            {
+                name: each.across_blocks(name).over(self.by, [BLOCK])
+                for name, each in columns.items()
+            }
         )
 
 

@@ -6,8 +6,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftloom.operators.aggregation import drill_down, summarize, with_keys
+from driftloom.operators.aggregation import drill_down, summarize
 from driftloom.operators.joins import join_many_to_many, repeat_for_each
+from driftloom.operators.selection import where_known
 from driftloom.scratch import checkpoint
 
 
@@ -31,7 +32,7 @@ def pivot_table(
             cells[f"{value}_{level}"] = aggregate(F.when(F.col(column) == level, F.col(value)))
         if margins:
             cells[f"{value}_all"] = aggregate(F.col(value))
-    rows = with_keys(df, [index, column])
+    rows = where_known(df, [index, column])
     if not margins:
         return summarize(rows, [index], cells)
     is_total = (F.col("depth") == 0).alias("is_total")

@@ -118,7 +118,9 @@ def sketch_profile(df: DataFrame, measures: Sequence[str]) -> DataFrame:
             quartiles.alias("quartiles"),
         )
 
-    summaries = df.agg(F.count("*").alias("n_rows"), F.array(*map(summary, df.columns)).alias("_all"))
+    summaries = df.agg(
+        F.count("*").alias("n_rows"), F.array(*map(summary, df.columns)).alias("_all")
+    )
     return summaries.select("n_rows", F.inline("_all")).selectExpr(
         "column_name",
         "n_rows - n AS n_null",
@@ -156,8 +158,10 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def training_set_reports(df: DataFrame, features: Sequence[str], label: str) -> dict[str, DataFrame]:
-    """Return the checks to read before training: ``shape``, ``label_shares``, ``feature_summary``."""
+def training_set_reports(
+    df: DataFrame, features: Sequence[str], label: str
+) -> dict[str, DataFrame]:
+    """Return what to read before training: ``shape``, ``label_shares``, ``feature_summary``."""
     missing = " + ".join(f"count(*) - count({quoted(name)})" for name in features)
     numeric = columns_of_type(df.select(*features), NumericType)
     spread = {

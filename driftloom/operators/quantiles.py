@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftloom.functions.columns import quoted
+from driftloom.functions.numeric import magnitude_bin
 from driftloom.operators.joins import join_null_safe, stack, with_single_row
 from driftloom.scratch import checkpoint
 from driftloom.session import task_rows
 
-# The first histogram needs no knowledge of the data: its bins are each 0.4% wide, and their numbers
-# rise with the value. The logarithm of any positive double lies above -750.
-COARSE_BIN = "IF(_value = 0, 0, signum(_value) * rint(250 * (ln(abs(_value)) + 750)))"
 FINE_BINS = 4096
 
 
@@ -98,7 +96,7 @@ def _by_searching(df: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quan
     values = (
         df.select(*by, F.posexplode(F.array(*map(_number, slots))).alias("_slot", "_value"))
         .where(F.isnotnull("_value"))
-        .withColumn("_bin", F.expr(COARSE_BIN))
+        .withColumn("_bin", magnitude_bin("_value"))
     )
     ranks = sorted({quantile.rank_sql("_n") for quantile in quantiles.values()})
     wanted = f"exists(array({', '.join(ranks)}), r -> r > _before - 1 AND r < _before + _count)"
@@ -116,7 +114,8 @@ def _by_searching(df: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quan
             return _read_ranks(stack(settled), by, quantiles)
         if n_unsettled <= limit:
             unsettled = F.broadcast(unsettled)
-        part = f"IF(_count <= {limit}, _value, rint((_value - _low) / (_high - _low) * {FINE_BINS}))"
+        fine_bin = f"rint((_value - _low) / (_high - _low) * {FINE_BINS})"
+        part = f"IF(_count <= {limit}, _value, {fine_bin})"
         inside = (
             join_null_safe(values, unsettled, [*series, "_bin"])
             .where("_value BETWEEN _low AND _high")
@@ -141,7 +140,9 @@ def _histogram(values: DataFrame, whole: Sequence[str], part: str) -> DataFrame:
     )
 
 
-def _read_ranks(ranges: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+def _read_ranks(
+    ranges: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]
+) -> DataFrame:
     """Interpolate the quantiles from single-valued ranges, at most two per group and quantile."""
     slots = _slots(quantiles.values())
     asked = ", ".join(

@@ -28,6 +28,11 @@ def columns_between(df: DataFrame, first: str, last: str) -> list[str]:
     return df.columns[df.columns.index(first) : df.columns.index(last) + 1]
 
 
+def where_known(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the rows in which none of the columns is null, as a filter that can reach the scan."""
+    return df.where(~any_of(map(F.isnull, columns))) if columns else df
+
+
 def rows_with_labels(
     df: DataFrame, label: str, labels: Sequence[Any], columns: Sequence[str] = ("*",)
 ) -> DataFrame:
@@ -80,7 +85,7 @@ def top_per_group(
     """Return each group's first ``k`` distinct rows, numbered from 1.
 
     Every input partition first picks its own leaders, which Spark does before shuffling. Only
-    those are made distinct and ranked, so neither a hot group nor a run of copies meets in one task.
+    those are made distinct and ranked, so that no hot group or run of copies meets in one task.
     """
     local_place = F.dense_rank().over(Window.partitionBy(*by, "_partition").orderBy(*order_by))
     leaders = (

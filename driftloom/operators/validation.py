@@ -16,7 +16,9 @@ from driftloom.operators.resampling import resample
 
 PASSED = "passed"
 NOT_ALLOWED = "not_allowed"
-SCHEMA_PROBLEM_SCHEMA = "column_name string, problem string, expected_type string, found_type string"
+SCHEMA_PROBLEM_SCHEMA = (
+    "column_name string, problem string, expected_type string, found_type string"
+)
 
 
 @dataclass(frozen=True)

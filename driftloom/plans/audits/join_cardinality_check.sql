@@ -8,7 +8,8 @@ WITH keys AS (
     UNION ALL SELECT 'label_feedback', 'call', prediction_id FROM label_feedback
 ), joins (left_table, right_table, kind) AS (
     VALUES ('user_profiles', 'user_events', 'user'), ('user_events', 'prediction_logs', 'user'),
-           ('model_registry', 'prediction_logs', 'model'), ('prediction_logs', 'label_feedback', 'call')
+           ('model_registry', 'prediction_logs', 'model'),
+           ('prediction_logs', 'label_feedback', 'call')
 ), counts AS (
     SELECT left_table, right_table, count(*) FILTER (source = left_table) AS l,
            count(*) FILTER (source = right_table) AS r
@@ -17,5 +18,6 @@ WITH keys AS (
 SELECT left_table, right_table, max(l) AS max_left_rows, max(r) AS max_right_rows,
        if(max(l) > 1, 'many', '1') || ':' || if(max(r) > 1, 'many', '1') AS cardinality,
        sum(l * r)::BIGINT AS inner_rows,
-       sum(if(r = 0, l, 0))::BIGINT AS left_only_rows, sum(if(l = 0, r, 0))::BIGINT AS right_only_rows
+       sum(if(r = 0, l, 0))::BIGINT AS left_only_rows,
+       sum(if(l = 0, r, 0))::BIGINT AS right_only_rows
 FROM counts GROUP BY left_table, right_table

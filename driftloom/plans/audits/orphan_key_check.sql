@@ -3,7 +3,8 @@ WITH orphans AS (
            user_id::VARCHAR AS orphan_value
     FROM prediction_logs ANTI JOIN user_profiles USING (user_id)
     UNION ALL
-    SELECT 'user_events', 'user_id', user_id FROM user_events ANTI JOIN user_profiles USING (user_id)
+    SELECT 'user_events', 'user_id', user_id FROM user_events
+    ANTI JOIN user_profiles USING (user_id)
     UNION ALL
     SELECT 'loan_records', 'user_id', user_id
     FROM loan_records ANTI JOIN user_profiles USING (user_id)

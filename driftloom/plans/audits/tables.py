@@ -51,7 +51,7 @@ def raw_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Report each raw column's missing values, and write the tables without the emptiest columns."""
+    """Report each raw column's missing values, and write the tables without half-empty ones."""
     tables = {name: read_table(spark, data_dir, name) for name in FORM_TABLES}
     reports = {name: missing_report(table) for name, table in tables.items()}
     report = checkpoint(stack_labelled(reports, "table_name"))
@@ -81,7 +81,9 @@ def orphan_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the foreign key values that point to no user, model or prediction."""
 
     def orphans(link: Link) -> DataFrame:
-        child, parent = (read_table(spark, data_dir, name) for name in (link.table, link.other_table))
+        child, parent = (
+            read_table(spark, data_dir, name) for name in (link.table, link.other_table)
+        )
         return orphan_keys(child, link.column, parent, link.other_column).select(
             F.lit(link.table).alias("child_table"),
             F.lit(link.column).alias("child_column"),

@@ -9,6 +9,7 @@ from driftloom.functions.conditions import first_match, holds
 from driftloom.operators.duplicates import keep_last
 from driftloom.operators.joins import flag_matches
 from driftloom.operators.selection import cut_into_batches
+from driftloom.scratch import checkpoint
 from driftloom.sources.outputs import concurrently, output_folder, write_output
 from driftloom.sources.stores import KeyedTable
 from driftloom.sources.tables import read_table
@@ -40,8 +41,8 @@ def merge_predictions(store: KeyedTable, logs: DataFrame) -> None:
 
 def merge_feedback(store: KeyedTable, feedback: DataFrame) -> None:
     """Apply one batch of feedback to the predictions that the store knows."""
-    calls = store.rows_for(feedback).select(*CALL_COLUMNS)
-    store.merge(calls.join(newest_labels(feedback), "prediction_id"))
+    labels = checkpoint(newest_labels(feedback))
+    store.merge(store.rows_for(labels).select(*CALL_COLUMNS).join(labels, "prediction_id"))
 
 
 def unusable_feedback(feedback: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -76,4 +77,5 @@ def late_label_upsert(
 
     concurrently(spark, [merge_all, set_aside])
     sources = [("feedback_id IS NOT NULL", "feedback"), ("true_label IS NOT NULL", "log")]
-    return store.read().withColumn("label_source", first_match(sources, "pending")).drop("feedback_id")
+    labelled = store.read().withColumn("label_source", first_match(sources, "pending"))
+    return labelled.drop("feedback_id")

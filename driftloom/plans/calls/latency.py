@@ -18,13 +18,13 @@ from driftloom.functions.series import (
     rolling_std,
     shift,
 )
-from driftloom.operators.aggregation import summarize, with_keys
+from driftloom.operators.aggregation import summarize
 from driftloom.operators.monitoring import DATE, LATENCY_PERCENTILES, SERVICE_LEVEL_MS
 from driftloom.operators.outliers import mark_outliers, outlier_summary, treat_outliers
 from driftloom.operators.profiling import sketch_percentiles
 from driftloom.operators.quantiles import Quantile
 from driftloom.operators.resampling import resample
-from driftloom.operators.selection import mark_highest, top_per_group
+from driftloom.operators.selection import mark_highest, top_per_group, where_known
 from driftloom.operators.windows import trailing_extreme
 from driftloom.scratch import checkpoint, materialize
 from driftloom.sources.outputs import output_folder, write_outputs
@@ -34,7 +34,7 @@ LATENCY = "latency_ms"
 
 
 def _timed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_keys(read_table(spark, data_dir, "prediction_logs"), [LATENCY])
+    return where_known(read_table(spark, data_dir, "prediction_logs"), [LATENCY])
 
 
 def _daily_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,11 @@ def latency_outliers(
     fences = F.col("lower_fence"), F.col("upper_fence")
     tables = {
         "latency_outliers": marked.where("is_outlier").select(
-            "prediction_id", "model", LATENCY, *fences, clip(LATENCY, *fences).alias("clipped_latency")
+            "prediction_id",
+            "model",
+            LATENCY,
+            *fences,
+            clip(LATENCY, *fences).alias("clipped_latency"),
         ),
         "outlier_summary": outlier_summary(marked, LATENCY),
         "treated_log": treat_outliers(marked, LATENCY, treatment),

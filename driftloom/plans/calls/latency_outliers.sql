@@ -1,5 +1,6 @@
 WITH calls AS (
-    SELECT DISTINCT prediction_id, model, latency_ms FROM prediction_logs WHERE NOT isnan(latency_ms)
+    SELECT DISTINCT prediction_id, model, latency_ms FROM prediction_logs
+    WHERE NOT isnan(latency_ms)
 ), quartiles AS (
     SELECT model, quantile_cont(latency_ms, 0.25) AS q1, quantile_cont(latency_ms, 0.75) AS q3
     FROM calls GROUP BY model

@@ -14,7 +14,8 @@ WITH cells AS (
 )
 SELECT column_name, data_type,
        count(*) - count(x) - count(other) AS n_null, 100 * n_null / count(*) AS null_pct,
-       count(DISTINCT x) + count(DISTINCT other) AS n_unique, 100 * n_unique / count(*) AS unique_pct,
+       count(DISTINCT x) + count(DISTINCT other) AS n_unique,
+       100 * n_unique / count(*) AS unique_pct,
        avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS p25,
        median(x) AS median, quantile_cont(x, 0.75) AS p75, max(x) AS max,
        CASE WHEN count(x) < 3 THEN NULL WHEN min(x) = max(x) THEN 0 ELSE skewness(x) END AS skew

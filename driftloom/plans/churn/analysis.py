@@ -50,7 +50,9 @@ def churn_rate_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
         labels[name] = F.lit(quantile_labels(QUANTILE_BINS[name]))
 
     binned = subscribers.select("churn", *numbers).unpivot("churn", None, "binning", "bin_no")
-    bins = summarize(binned, ["binning", "bin_no"], {"n": F.count("*"), "churn_rate": F.avg("churn")})
+    bins = summarize(
+        binned, ["binning", "bin_no"], {"n": F.count("*"), "churn_rate": F.avg("churn")}
+    )
     worst_first = Window.partitionBy("binning").orderBy(F.desc("churn_rate"), "bin_no")
     return bins.select(
         "binning",

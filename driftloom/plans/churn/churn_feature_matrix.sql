@@ -16,7 +16,8 @@ SELECT
     total_charges / months AS charge_per_month,
     n_support_calls / months AS support_per_month,
     CASE WHEN total_charges > -1 THEN ln(1 + total_charges) END AS log_total_charges,
-    coalesce(monthly_charge > quantile_cont(monthly_charge, 0.75) OVER (), false)::INT AS high_value,
+    coalesce(monthly_charge > quantile_cont(monthly_charge, 0.75) OVER (), false)::INT
+        AS high_value,
     coalesce(tenure_months > 24, false)::INT AS veteran,
     coalesce(n_support_calls > 5, false)::INT AS at_risk,
     floor((epoch_us(TIMESTAMP '2024-01-01') - epoch_us(last_login)) / 86400e6)::INT

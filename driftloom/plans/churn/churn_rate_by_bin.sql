@@ -1,6 +1,7 @@
 WITH cuts AS (
     SELECT churn, age, tenure_months, if(isnan(monthly_charge), NULL, monthly_charge) AS charge,
-           quantile_cont(if(isnan(monthly_charge), NULL, monthly_charge), [0.25, 0.5, 0.75]) OVER () AS charge_cuts,
+           quantile_cont(if(isnan(monthly_charge), NULL, monthly_charge),
+               [0.25, 0.5, 0.75]) OVER () AS charge_cuts,
            quantile_cont(tenure_months, [0.2, 0.4, 0.6, 0.8]) OVER () AS tenure_cuts
     FROM subscribers
 ), binned AS (

@@ -4,7 +4,8 @@ WITH scored AS (
     FROM subscribers
 )
 SELECT customer_id, churn_risk,
-       coalesce(if(isnan(total_charges), NULL, total_charges) / nullif(churn_risk, 0), 0) AS lifetime_value,
+       coalesce(if(isnan(total_charges), NULL, total_charges) / nullif(churn_risk, 0), 0)
+           AS lifetime_value,
        idle AS days_since_login,
        CASE WHEN idle <= 7 THEN 3 WHEN idle <= 30 THEN 2 WHEN idle <= 90 THEN 1 ELSE 0 END
            AS recency_score

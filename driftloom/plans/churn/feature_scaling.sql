@@ -15,4 +15,5 @@ WITH cells AS (
 )
 SELECT * FROM scaled
 PIVOT (max(a) AS minmax, max(b) AS standard, max(c) AS robust
-       FOR feature IN ('age', 'tenure_months', 'monthly_charge', 'total_charges', 'n_support_calls'))
+       FOR feature IN ('age', 'tenure_months', 'monthly_charge', 'total_charges',
+           'n_support_calls'))

@@ -1,12 +1,14 @@
 WITH days AS (
     SELECT feed, load_date, count(*) AS n,
            (6 * count(*) - count(if(isnan(age), NULL, age)) - count(if(isnan(income), NULL, income))
-            - count(credit_score) - count(if(isnan(loan_amount), NULL, loan_amount)) - count(approved)
+            - count(credit_score) - count(if(isnan(loan_amount), NULL, loan_amount))
+                - count(approved)
             - count(category)) / (6 * count(*)) AS null_rate
     FROM loan_records GROUP BY ALL
 ), calendar AS (
     SELECT feed,
-           unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+           unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE
+               AS load_date
     FROM days GROUP BY feed
 ), log AS (
     SELECT feed, load_date, coalesce(n, 0) AS produced, null_rate,

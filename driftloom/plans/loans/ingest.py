@@ -30,7 +30,7 @@ def _delivered(spark: SparkSession, data_dir: str, folder: str | None, *formats:
 def csv_loan_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Load CSV files, whatever their column order, into one typed table; quarantine broken lines."""
+    """Load CSV files of any column order into one typed table, and quarantine broken lines."""
     files = _delivered(spark, data_dir, folder, "csv")
     parsed = parse_delimited(files, RECORD_FIELDS)
     return store_records(parsed, output_folder(spark, out_dir), "csv_loans")

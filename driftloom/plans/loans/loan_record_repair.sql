@@ -3,9 +3,11 @@ WITH filled AS (
         record_id,
         user_id,
         coalesce(if(isnan(age), NULL, age), median(if(isnan(age), NULL, age)) OVER ()) AS age,
-        coalesce(if(isnan(income), NULL, income), median(if(isnan(income), NULL, income)) OVER ()) AS raw_income,
+        coalesce(if(isnan(income), NULL, income), median(if(isnan(income), NULL, income)) OVER ())
+            AS raw_income,
         coalesce(credit_score, median(credit_score) OVER ()) AS credit_score,
-        coalesce(if(isnan(loan_amount), NULL, loan_amount), median(if(isnan(loan_amount), NULL, loan_amount)) OVER ())
+        coalesce(if(isnan(loan_amount), NULL, loan_amount),
+            median(if(isnan(loan_amount), NULL, loan_amount)) OVER ())
             AS loan_amount,
         coalesce(approved, median(approved) OVER ()) <> 0 AS approved,
         coalesce(category, 'UNKNOWN') AS category

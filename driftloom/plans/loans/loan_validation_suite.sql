@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT * REPLACE (if(isnan(age), NULL, age) AS age, if(isnan(income), NULL, income) AS income) FROM loan_records
+    SELECT * REPLACE (if(isnan(age), NULL, age) AS age, if(isnan(income), NULL, income) AS income)
+    FROM loan_records
 ), checks AS (
     SELECT feed, load_date, unnest([
         ('age', 'not_nullable', age IS NULL, NULL),

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from driftloom.catalog import job
 from driftloom.functions.classification import is_binary
-from driftloom.operators.aggregation import with_keys
 from driftloom.operators.logistic import fit_logistic
 from driftloom.operators.missing import fit_fill_values
 from driftloom.operators.positions import POSITION, chunk_number, share_label, with_position
 from driftloom.operators.scaling import SCALER_SCHEMA, Scaler, fit_scalers
+from driftloom.operators.selection import where_known
 from driftloom.plans.loans.rules import NUMERIC_FEATURES, TRAINING_FEED
 from driftloom.sources.outputs import output_folder, read_records, records_table, write_output
 from driftloom.sources.tables import read_table
@@ -46,7 +46,7 @@ def fitted_transform_reuse(
 def approval_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic approval score to all complete, labelled loans and list its terms."""
     labelled = read_table(spark, data_dir, "loan_records").where(is_binary("approved"))
-    loans = with_keys(labelled, NUMERIC_FEATURES)
+    loans = where_known(labelled, NUMERIC_FEATURES)
     model = fit_logistic(loans, NUMERIC_FEATURES, "approved")
     terms = F.map_from_arrays(F.lit([*model.features, "bias"]), F.lit([*model.weights, model.bias]))
     fit = loans.agg(F.avg(model.loss("approved")).alias("log_loss"), F.count("*").alias("n_rows"))
@@ -58,4 +58,6 @@ def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the export in its own order: 60/20/20 sets, and three nearly equal chunks."""
     lines = with_position(read_table(spark, data_dir, "raw_loans"), ["line_no"])
     split = share_label({"train": 60, "val": 20, "test": 20})
-    return lines.select("line_no", POSITION, split.alias("split"), chunk_number(3).alias("chunk_no"))
+    return lines.select(
+        "line_no", POSITION, split.alias("split"), chunk_number(3).alias("chunk_no")
+    )

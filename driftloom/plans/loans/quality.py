@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from driftloom.catalog import job
 from driftloom.functions.conditions import holds
 from driftloom.functions.numeric import clip
-from driftloom.operators.aggregation import statistics, with_keys
+from driftloom.operators.aggregation import statistics
 from driftloom.operators.drift import fit_bin_profiles, interpolated_gap, population_stability
 from driftloom.operators.duplicates import repeated_rows
 from driftloom.operators.missing import fill_missing, fit_fill_values, missing_report
+from driftloom.operators.selection import where_known
 from driftloom.operators.validation import (
     SCHEMA_PROBLEM_SCHEMA,
     Constraint,
@@ -64,7 +65,9 @@ def loan_validation_suite(
 
 
 @job
-def feed_health_check(spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 31)) -> DataFrame:
+def feed_health_check(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 31)
+) -> DataFrame:
     """Raise alerts for days on which a feed was thin or full of nulls, and for stale feeds."""
     records = read_table(spark, data_dir, "loan_records")
     values = [name for name in RECORD_FIELDS if name != "user_id"]
@@ -74,7 +77,7 @@ def feed_health_check(spark: SparkSession, data_dir: str, as_of: date = date(202
 @job
 def income_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each production feed's incomes with the training sample's, by index and by gap."""
-    incomes = with_keys(read_table(spark, data_dir, "loan_records"), ["income"])
+    incomes = where_known(read_table(spark, data_dir, "loan_records"), ["income"])
     is_training = F.col("feed") == TRAINING_FEED
     profiles, gaps = concurrently(
         spark,
@@ -84,7 +87,9 @@ def income_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     stability = population_stability(incomes.where(~is_training), profiles, ["feed"])
-    return stability.join(gaps, "feed").selectExpr("feed", "n_values AS n_current", "psi", "ks", "status")
+    return stability.join(gaps, "feed").selectExpr(
+        "feed", "n_values AS n_current", "psi", "ks", "status"
+    )
 
 
 @job
@@ -121,5 +126,5 @@ def loan_record_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def duplicate_loan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the export lines that repeat a loan id, telling exact copies from amendments."""
-    loans = with_keys(read_table(spark, data_dir, "raw_loans"), ["loan_id"])
+    loans = where_known(read_table(spark, data_dir, "raw_loans"), ["loan_id"])
     return repeated_rows(loans, ["loan_id"], "line_no")

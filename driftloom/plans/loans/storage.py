@@ -43,7 +43,9 @@ def format_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
     records = read_table(spark, data_dir, "loan_records")
     folder = output_folder(spark, out_dir)
     paths = {kind: f"{folder}/loans_{kind}" for kind in FORMATS}
-    writes = [partial(write_files, records, path, kind, "overwrite") for kind, path in paths.items()]
+    writes = [
+        partial(write_files, records, path, kind, "overwrite") for kind, path in paths.items()
+    ]
     concurrently(spark, writes)
 
     sizes = {kind: folder_size(spark, path) for kind, path in paths.items()}
@@ -72,10 +74,14 @@ def approved_loans_export(
 
 
 @job
-def type_narrowing_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def type_narrowing_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find each loan column's narrowest lossless type, and write the table converted to them."""
     records = read_table(spark, data_dir, "loan_records")
     plan = plan_narrowing(records)
     narrowed = cast_columns(records, {each.column_name: each.narrow_type for each in plan})
-    tables = {"narrowing_plan": records_table(spark, plan, NARROWING_SCHEMA), "narrow_loans": narrowed}
+    tables = {
+        "narrowing_plan": records_table(spark, plan, NARROWING_SCHEMA), "narrow_loans": narrowed
+    }
     return write_outputs(output_folder(spark, out_dir), tables)["narrowing_plan"]

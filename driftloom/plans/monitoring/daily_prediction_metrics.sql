@@ -4,7 +4,8 @@ WITH days AS (
            count(*) FILTER (pred_label = 1 AND true_label = 0) AS fp,
            count(*) FILTER (pred_label = 0 AND true_label = 0) AS tn,
            count(*) FILTER (pred_label = 0 AND true_label = 1) AS fn,
-           avg(if(isnan(pred_score), NULL, pred_score)) AS mean_pred_score, avg(pred_label) AS positive_rate,
+           avg(if(isnan(pred_score), NULL, pred_score)) AS mean_pred_score,
+           avg(pred_label) AS positive_rate,
            quantile_cont(if(isnan(latency_ms), NULL, latency_ms), [0.5, 0.95, 0.99]) AS q
     FROM prediction_logs GROUP BY 1
 )

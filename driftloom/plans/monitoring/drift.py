@@ -80,7 +80,9 @@ def concept_drift_check(
     )
     feedback = newest_labels(read_table(spark, data_dir, "label_feedback"))
     labelled = (
-        calls.join(feedback.selectExpr("prediction_id", "true_label AS newer"), "prediction_id", "left")
+        calls.join(
+            feedback.selectExpr("prediction_id", "true_label AS newer"), "prediction_id", "left"
+        )
         .withColumn("label", F.coalesce("newer", "true_label"))
         .where(is_binary("label"))
     )

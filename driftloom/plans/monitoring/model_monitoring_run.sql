@@ -3,7 +3,8 @@ WITH counts AS (
            avg((pred_label = true_label)::INT)
                FILTER (pred_label IN (0, 1) AND true_label IN (0, 1)) AS accuracy,
            2 * count(*) FILTER (pred_label = 1 AND true_label = 1) AS hits,
-           sum(pred_label + true_label) FILTER (pred_label IN (0, 1) AND true_label IN (0, 1)) AS ones,
+           sum(pred_label + true_label) FILTER (pred_label IN (0, 1) AND true_label IN (0, 1))
+               AS ones,
            quantile_cont(if(isnan(latency_ms), NULL, latency_ms), 0.95) AS p95_latency
     FROM prediction_logs GROUP BY ALL
 ), days AS (

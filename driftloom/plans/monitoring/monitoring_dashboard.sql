@@ -27,6 +27,7 @@ SELECT
         CASE WHEN count(acc) FILTER (back <= 7) >= 3
               AND accuracy < avg(acc) FILTER (early) - 2 * stddev_samp(acc) FILTER (early) - 1e-12
              THEN 'ACCURACY_DEGRADATION' END,
-        CASE WHEN count(q[2]) FILTER (back <= 7) = 7 AND p95_latency > 1.5 * avg(q[2]) FILTER (early)
+        CASE WHEN count(q[2]) FILTER (back <= 7) = 7
+            AND p95_latency > 1.5 * avg(q[2]) FILTER (early)
              THEN 'HIGH_LATENCY' END], lambda alert: alert IS NOT NULL) AS active_alerts
 FROM days GROUP BY model

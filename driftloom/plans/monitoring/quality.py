@@ -8,10 +8,11 @@ from driftloom.functions.aggregates import last_known
 from driftloom.functions.classification import binary_metrics
 from driftloom.functions.conditions import first_match, holds
 from driftloom.functions.numeric import ratio
-from driftloom.operators.aggregation import summarize, with_keys
+from driftloom.operators.aggregation import summarize
 from driftloom.operators.evaluation import confusion_matrix, score_quality
 from driftloom.operators.ordering import Ordering
 from driftloom.operators.positions import POSITION, with_position
+from driftloom.operators.selection import where_known
 from driftloom.sources.tables import read_table
 
 # The leaderboard's weights on accuracy and on inverse latency.
@@ -47,7 +48,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         "observed_accuracy": binary_metrics("pred_label", "true_label")["accuracy"],
         "mean_latency": F.avg("latency_ms"),
     }
-    score = ACCURACY_WEIGHT * F.col("observed_accuracy") + ratio(F.lit(SPEED_WEIGHT), "mean_latency")
+    score = ACCURACY_WEIGHT * F.col("observed_accuracy") + ratio(
+        F.lit(SPEED_WEIGHT), "mean_latency"
+    )
     board = (
         registry.join(summarize(logs, ["model_id"], observed), "model_id", "left")
         .fillna({"n_predictions": 0})
@@ -71,5 +74,5 @@ def model_head_to_head(
         column: last_known(F.when(model == name, F.col("pred_score")), ["ts", "prediction_id"])
         for column, name in {"pred_score_a": model_a, "pred_score_b": model_b}.items()
     }
-    both = with_keys(summarize(logs, ["user_id"], latest), list(latest))
+    both = where_known(summarize(logs, ["user_id"], latest), list(latest))
     return both.withColumn("winner", first_match([("pred_score_a >= pred_score_b", "a")], "b"))

@@ -1,6 +1,7 @@
 WITH calendar AS (
     SELECT replica_id,
-           unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE AS report_date
+           unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE
+               AS report_date
     FROM serving_stats GROUP BY replica_id
 ), days AS (
     SELECT c.replica_id, report_date, coalesce(sum(error_count), 0)::BIGINT AS daily_errors

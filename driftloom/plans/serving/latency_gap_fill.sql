@@ -3,8 +3,10 @@ WITH reports AS (
            CASE WHEN NOT isnan(latency_ms) THEN epoch_us(ts) END AS t
     FROM serving_stats
 ), neighbours AS (
-    SELECT *, last_value(x IGNORE NULLS) OVER past AS x0, last_value(t IGNORE NULLS) OVER past AS t0,
-           first_value(x IGNORE NULLS) OVER ahead AS x1, first_value(t IGNORE NULLS) OVER ahead AS t1
+    SELECT *, last_value(x IGNORE NULLS) OVER past AS x0,
+           last_value(t IGNORE NULLS) OVER past AS t0,
+           first_value(x IGNORE NULLS) OVER ahead AS x1,
+           first_value(t IGNORE NULLS) OVER ahead AS t1
     FROM reports
     WINDOW past AS (PARTITION BY replica_id ORDER BY ts, report_id),
            ahead AS (PARTITION BY replica_id ORDER BY ts, report_id

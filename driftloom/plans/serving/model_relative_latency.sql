@@ -1,5 +1,6 @@
 WITH reports AS (
-    SELECT report_id, model, error_count, if(isnan(latency_ms), NULL, latency_ms) AS x FROM serving_stats
+    SELECT report_id, model, error_count, if(isnan(latency_ms), NULL, latency_ms) AS x
+    FROM serving_stats
 ), models AS (
     SELECT model, avg(x) AS mean, CASE WHEN min(x) < max(x) THEN stddev_samp(x) END AS std,
            median(error_count) AS errors

@@ -25,14 +25,18 @@ from driftloom.operators.aggregation import (
     drill_down,
     summarize,
     with_group_statistics,
-    with_keys,
 )
 from driftloom.operators.conversion import round_columns
 from driftloom.operators.joins import merge, stack_labelled
 from driftloom.operators.monitoring import SERVICE_LEVEL_MS
 from driftloom.operators.pivoting import crosstab, pivot_table
 from driftloom.operators.quantiles import Quantile, median
-from driftloom.operators.selection import mark_highest, rows_in_label_range, rows_with_labels
+from driftloom.operators.selection import (
+    mark_highest,
+    rows_in_label_range,
+    rows_with_labels,
+    where_known,
+)
 from driftloom.sources.tables import read_table
 
 ENVIRONMENTS = ("prod", "staging", "dev")
@@ -93,7 +97,7 @@ def model_env_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total requests, accuracy and error rate overall, by region, environment and model."""
     levels = ["region", "env", "model"]
-    reports = with_keys(read_table(spark, data_dir, "serving_stats"), ["region"])
+    reports = where_known(read_table(spark, data_dir, "serving_stats"), ["region"])
     # Rolling up sums, not reports, keeps each report from being copied once per depth.
     sums = reports.groupBy(*levels).agg(
         F.count("*").alias("reports"),
@@ -113,7 +117,9 @@ def serving_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot mean latency and accuracy by model and environment, with margins."""
     reports = read_table(spark, data_dir, "serving_stats")
-    return pivot_table(reports, "model", "env", ENVIRONMENTS, ["latency_ms", "accuracy"], margins=True)
+    return pivot_table(
+        reports, "model", "env", ENVIRONMENTS, ["latency_ms", "accuracy"], margins=True
+    )
 
 
 @job

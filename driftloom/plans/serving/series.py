@@ -13,10 +13,11 @@ from driftloom.functions.series import (
     rolling_std,
     rows_since,
 )
-from driftloom.operators.aggregation import summarize, with_keys
+from driftloom.operators.aggregation import summarize
 from driftloom.operators.monitoring import DATE, MAX_DAILY_ERRORS, degradation_periods
 from driftloom.operators.ordering import Ordering
 from driftloom.operators.resampling import resample
+from driftloom.operators.selection import where_known
 from driftloom.operators.windows import fill_gaps
 from driftloom.sources.tables import read_table
 
@@ -24,7 +25,7 @@ from driftloom.sources.tables import read_table
 @job
 def accuracy_drift_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each model's seven-day reported accuracy lay below its baseline band."""
-    reports = with_keys(read_table(spark, data_dir, "serving_stats"), ["accuracy"])
+    reports = where_known(read_table(spark, data_dir, "serving_stats"), ["accuracy"])
     dated = reports.withColumn(DATE, F.to_date("ts"))
     daily = summarize(dated, ["model", DATE], {"accuracy": steady_mean("accuracy")})
     return degradation_periods(daily, "accuracy", ["model"])
@@ -51,9 +52,13 @@ def days_since_high_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each replica and day the days since it last had more than two errors."""
     reports = read_table(spark, data_dir, "serving_stats")
     errors = {"daily_errors": F.sum("error_count")}
-    days = resample(reports, "ts", DAY, "report_date", errors, ["replica_id"], zero_when_empty=errors)
+    days = resample(
+        reports, "ts", DAY, "report_date", errors, ["replica_id"], zero_when_empty=errors
+    )
     history = Window.partitionBy("replica_id").orderBy("report_date")
-    return days.withColumn("days_since", rows_since(F.col("daily_errors") > MAX_DAILY_ERRORS, history))
+    return days.withColumn(
+        "days_since", rows_since(F.col("daily_errors") > MAX_DAILY_ERRORS, history)
+    )
 
 
 @job

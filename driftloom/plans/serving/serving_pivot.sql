@@ -7,6 +7,7 @@ SELECT coalesce(s.model, 'All') AS model, grouping(s.model) = 1 AS is_total,
        avg(a) FILTER (env = 'staging') AS accuracy_staging,
        avg(a) FILTER (env = 'dev') AS accuracy_dev,
        avg(a) AS accuracy_all
-FROM (SELECT *, if(isnan(latency_ms), NULL, latency_ms) AS l, if(isnan(accuracy), NULL, accuracy) AS a FROM serving_stats) s
+FROM (SELECT *, if(isnan(latency_ms), NULL, latency_ms) AS l,
+             if(isnan(accuracy), NULL, accuracy) AS a FROM serving_stats) s
 WHERE s.model IS NOT NULL AND env IS NOT NULL
 GROUP BY ROLLUP (s.model)

@@ -1,5 +1,6 @@
 WITH reports AS (
-    SELECT model, date_trunc('week', ts)::DATE + 6 AS week_end, if(isnan(accuracy), NULL, accuracy) AS x
+    SELECT model, date_trunc('week', ts)::DATE + 6 AS week_end,
+           if(isnan(accuracy), NULL, accuracy) AS x
     FROM serving_stats WHERE model IS NOT NULL
 ), calendar AS (
     SELECT model,

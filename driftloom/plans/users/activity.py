@@ -9,11 +9,11 @@ from driftloom.catalog import job
 from driftloom.functions.aggregates import last_known, total
 from driftloom.functions.numeric import round_half_even
 from driftloom.functions.series import rolling_mean
-from driftloom.operators.aggregation import summarize, value_counts, with_keys
+from driftloom.operators.aggregation import summarize, value_counts
 from driftloom.operators.joins import flag_matches, merge
 from driftloom.operators.ordering import Ordering, Running
 from driftloom.operators.positions import POSITION, ROW_COUNT, in_slice, with_position
-from driftloom.scratch import materialize
+from driftloom.operators.selection import where_known
 from driftloom.sources.outputs import output_folder, write_output
 from driftloom.sources.tables import read_distinct, read_table
 
@@ -47,7 +47,7 @@ def user_prediction_join(
     out_dir: str | None = None,
     how: Literal["inner", "left", "right", "full"] = "full",
 ) -> DataFrame:
-    """Join users with their predictions, saying which side each row came from, and count the kinds."""
+    """Join users with their predictions, marking and counting which side each row came from."""
     users = read_distinct(spark, data_dir, "user_profiles", "name", "tier")
     calls = read_distinct(spark, data_dir, "prediction_logs", "user_id", "model", "pred_score")
     joined = merge(
@@ -55,16 +55,20 @@ def user_prediction_join(
     )
     folder = output_folder(spark, out_dir)
     stored = write_output(folder, "user_predictions", joined)
-    write_output(folder, "match_counts", summarize(stored, ["match_kind"], {"n_rows": F.count("*")}))
+    write_output(
+        folder, "match_counts", summarize(stored, ["match_kind"], {"n_rows": F.count("*")})
+    )
     return stored
 
 
 @job
-def prediction_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prediction_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Report, by tier, the share of users that a model has scored, and write those it missed."""
     users = read_distinct(spark, data_dir, "user_profiles", "tier").fillna({"tier": "UNKNOWN"})
-    scored = with_keys(read_table(spark, data_dir, "prediction_logs"), ["pred_score"])
-    flagged = materialize(flag_matches(users, scored, ["user_id"], "is_scored"))
+    scored = where_known(read_table(spark, data_dir, "prediction_logs"), ["pred_score"])
+    flagged = flag_matches(users, scored, ["user_id"], "is_scored")
     missed = flagged.where("NOT is_scored").drop("is_scored")
     write_output(output_folder(spark, out_dir), "unscored_users", missed)
 
@@ -82,7 +86,7 @@ def prediction_coverage(spark: SparkSession, data_dir: str, out_dir: str | None
 def running_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each user's purchases with a cumulative total and the mean of the last three."""
     events = read_table(spark, data_dir, "user_events").where(F.col("event") == PURCHASE)
-    purchases = with_keys(events, ["user_id", "amount"]).drop("event")
+    purchases = where_known(events, ["user_id", "amount"]).drop("event")
     order = Ordering.measure(purchases, ["ts", "event_id"], ["user_id"])
     totals = {"purchase_no": Running("sum", F.lit(1)), "cumulative_spend": Running("sum", "amount")}
     spend = order.sliding(
@@ -98,7 +102,11 @@ def running_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def positional_event_slice(
-    spark: SparkSession, data_dir: str, start: int | None = 1, stop: int | None = None, step: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    start: int | None = 1,
+    stop: int | None = None,
+    step: int = 3,
 ) -> DataFrame:
     """Select events by position in time order, as ``events[start:stop:step]`` would."""
     events = read_table(spark, data_dir, "user_events").drop("amount")

@@ -37,7 +37,9 @@ def user_audiences(
     members = write_output(folder, "audiences", matches.select("audience", "user_id").distinct())
     counts = F.array(*(F.count_if(F.col("audience") == name) for name in audiences))
     sizes = members.agg(F.map_from_arrays(F.lit(list(audiences)), counts).alias("sizes"))
-    write_output(folder, "audience_sizes", sizes.selectExpr("explode(sizes) AS (audience, n_users)"))
+    write_output(
+        folder, "audience_sizes", sizes.selectExpr("explode(sizes) AS (audience, n_users)")
+    )
     return members
 
 

@@ -108,12 +108,16 @@ def incomplete_profiles(
 
 @job
 def flagged_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill categories with their mode and negative incomes with the mean positive one, with flags."""
+    """Fill categories with their mode and negative incomes with the positive mean, with flags."""
     users = read_distinct(spark, data_dir, "user_profiles", "category", "tier", "income")
     income = F.col("income")
     fills = statistics(
         users,
-        {"category": Mode("category"), "tier": Mode("tier"), "income": F.avg(F.when(income > 0, income))},
+        {
+            "category": Mode("category"),
+            "tier": Mode("tier"),
+            "income": F.avg(F.when(income > 0, income)),
+        },
     )
     flagged = flag_missing(users, list(fills)).withColumn("income_replaced", flag(income < 0))
     replaced = update_where(flagged, income < 0, {"income": fills.pop("income")})
@@ -127,5 +131,7 @@ def city_value_codes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     folder = output_folder(spark, out_dir)
     cities = value_dictionary(export.select("user_id", "city").distinct(), "city")
     dictionary = write_output(folder, "city_codes", cities.withColumnRenamed("n", "n_users"))
-    write_output(folder, "coded_profiles", replace_with_codes(export.distinct(), "city", dictionary))
+    write_output(
+        folder, "coded_profiles", replace_with_codes(export.distinct(), "city", dictionary)
+    )
     return dictionary

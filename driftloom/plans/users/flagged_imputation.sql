@@ -1,5 +1,6 @@
 WITH users AS (
-    SELECT DISTINCT user_id, category, tier, if(isnan(income), NULL, income) AS income FROM user_profiles
+    SELECT DISTINCT user_id, category, tier, if(isnan(income), NULL, income) AS income
+    FROM user_profiles
 )
 SELECT
     user_id,

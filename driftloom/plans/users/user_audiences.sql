@@ -1,5 +1,6 @@
 WITH users AS (
-    SELECT user_id, tier, active, purchases, if(isnan(age), NULL, age) AS age, if(isnan(score), NULL, score) AS score
+    SELECT user_id, tier, active, purchases, if(isnan(age), NULL, age) AS age,
+           if(isnan(score), NULL, score) AS score
     FROM user_profiles
 )
 SELECT 'active_gold' AS audience, user_id FROM users WHERE tier = 'gold' AND active

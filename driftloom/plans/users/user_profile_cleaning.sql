@@ -2,8 +2,10 @@ WITH filled AS (
     SELECT DISTINCT
         user_id,
         coalesce(if(isnan(age), NULL, age), median(if(isnan(age), NULL, age)) OVER ()) AS age,
-        coalesce(if(isnan(income), NULL, income), avg(if(isnan(income), NULL, income)) OVER ()) AS income,
-        coalesce(if(isnan(score), NULL, score), median(if(isnan(score), NULL, score)) OVER ()) AS score,
+        coalesce(if(isnan(income), NULL, income), avg(if(isnan(income), NULL, income)) OVER ())
+            AS income,
+        coalesce(if(isnan(score), NULL, score), median(if(isnan(score), NULL, score)) OVER ())
+            AS score,
         coalesce(category, 'UNKNOWN') AS category,
         lower(regexp_replace(coalesce(city, 'UNKNOWN'),
                              '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS city,

@@ -10,5 +10,6 @@ WITH cells AS (
            sqrt(sum((x - c) * (x - c) ORDER BY k)) AS distance
     FROM cells JOIN centroids USING (k) GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY distance, class_label) = 1 AS is_nearest
+SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY distance, class_label) = 1
+           AS is_nearest
 FROM pairs

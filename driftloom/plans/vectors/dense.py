@@ -24,7 +24,9 @@ IMAGE_SHAPE = (8, 8)
 
 
 def _usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "class_predictions").where(is_complete("features", N_FEATURES))
+    return read_table(spark, data_dir, "class_predictions").where(
+        is_complete("features", N_FEATURES)
+    )
 
 
 @job

@@ -20,7 +20,8 @@ from driftloom.sources.tables import read_table
 
 
 def _entries(spark: SparkSession, data_dir: str, matrix: str) -> DataFrame:
-    return read_table(spark, data_dir, "matrix_cells").where(F.col("matrix") == matrix).drop("matrix")
+    cells = read_table(spark, data_dir, "matrix_cells")
+    return cells.where(F.col("matrix") == matrix).drop("matrix")
 
 
 @job

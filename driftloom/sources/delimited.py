@@ -55,7 +55,9 @@ def parse_delimited(
     """
     records = _records(files, list(columns), dialect, keep, limit).where(F.isnotnull("text"))
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    problems = [(quotes % 2 == 1, "open_quote"), (F.size("_fields") != F.col("_width"), "field_count")]
+    problems = [
+        (quotes % 2 == 1, "open_quote"), (F.size("_fields") != F.col("_width"), "field_count")
+    ]
     return records.select(
         *keep,
         "record_no",
@@ -87,7 +89,9 @@ def check_delimited_schema(
         fits = (value.rlike(INTEGER_PATTERN), value.rlike(DECIMAL_PATTERN), value.isNotNull())
         widest = F.max(first_match((test, rank) for rank, test in enumerate(fits)))
         found = F.get(F.lit(list(INFERRED_TYPES)), widest)
-        problems = [(F.count(f"_at_{slot}") == 0, "missing"), (found != expected[name], "wrong_type")]
+        problems = [
+            (F.count(f"_at_{slot}") == 0, "missing"), (found != expected[name], "wrong_type")
+        ]
         return F.struct(
             F.lit(name).alias("column_name"),
             first_match(problems).alias("problem"),

@@ -22,7 +22,9 @@ def evenly_spaced(
 ) -> DataFrame:
     """Return ``count`` numbers from ``first`` to exactly ``last``."""
     steps, position = max(count - 1, 1), F.col("id")
-    value = F.when(position == steps, float(last)).otherwise(first + position * ((last - first) / steps))
+    value = F.when(position == steps, float(last)).otherwise(
+        first + position * ((last - first) / steps)
+    )
     return spark.range(count).select(value.alias(name))
 
 

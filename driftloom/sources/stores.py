@@ -94,7 +94,7 @@ class KeyedTable:
         return untouched.unionByName(self.rows_for(changes))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Return the current rows of just the keys that occur in another table."""
+        """Return the current rows of just the keys in another table, which has no hot key."""
         base, changes = self._parts()
         versions = base if changes is None else base.unionByName(changes)
         matching = join_null_safe(versions, keys.select(*self.key), self.key, "left_semi")

@@ -19,7 +19,10 @@ logger = logging.getLogger(__name__)
 
 @job
 def stream_loan_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each feed's running totals and means, published after every chunk of files."""
     records = stream_table(spark, data_dir, "loan_records", files_per_batch)
@@ -35,7 +38,10 @@ def stream_loan_totals(
 
 @job
 def stream_loan_gate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Send sound applications on and the others to quarantine, and warn of null-heavy batches."""
     folder = f"{output_folder(spark, out_dir)}/loan_gate"

@@ -30,7 +30,10 @@ def _dated_logs(spark: SparkSession, data_dir: str, files_per_batch: int | None)
 
 @job
 def stream_daily_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of each model's daily quality and latency up to date, late rows included.
 
@@ -52,7 +55,10 @@ def stream_daily_metrics(
 
 @job
 def stream_sliding_latency(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each model's load, errors and latency over sliding seven-day windows.
 
@@ -87,7 +93,10 @@ def _windows(daily: DataFrame) -> DataFrame:
 
 @job
 def stream_score_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch arriving scores for daily drift from a stored baseline, and keep a list of alert days.
 
@@ -104,11 +113,12 @@ def stream_score_drift(
     logs = _dated_logs(spark, data_dir, files_per_batch)
     scores = logs.where(AFTER_BASELINE.contains("ts") & F.isnotnull("pred_score"))
     days = population_stability(scores, profiles, [DATE]).select(DATE, "n_values", "psi", "status")
-    statuses = BatchLog(spark, f"{folder}/days", days.schema)
+    statuses = KeyedTable(spark, f"{folder}/days", days.schema, key=[DATE], version=["n_values"])
     alerts = BatchLog(spark, f"{folder}/alerts", days.schema)
 
-    def publish(batch: DataFrame, _: int) -> None:
-        alerts.append(statuses.append(batch).where("status != 'OK'"))
+    def publish(touched: DataFrame, _: int) -> None:
+        statuses.merge(touched)
+        alerts.append(statuses.read().where("status != 'OK'"))
 
-    drain(days, f"{folder}/_progress", publish, "complete")
-    return statuses.latest()
+    drain(days, f"{folder}/_progress", publish, "update")
+    return statuses.read()

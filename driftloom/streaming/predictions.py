@@ -25,7 +25,10 @@ PAIR_SCHEMA = (
 
 @job
 def stream_prediction_dedup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Store every call of the prediction stream exactly once, however late its copies come."""
     logs = stream_table(spark, data_dir, "prediction_logs", files_per_batch)
@@ -37,7 +40,10 @@ def stream_prediction_dedup(
 
 @job
 def stream_label_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Pair each valid label with its prediction as soon as the later of the two has arrived."""
     call_stream = stream_table(spark, data_dir, "prediction_logs", files_per_batch)
@@ -62,7 +68,9 @@ def stream_label_join(
         for new, log in ((new_labels, calls), (new_calls, labels)):
             if earlier := earlier_batches(log, number):
                 found.append(new.join(near_keys(log.read(earlier), new, CALL_ID), CALL_ID))
-        pairs.write(stack(found).withColumn("is_correct", F.expr("pred_label = true_label")), number)
+        pairs.write(
+            stack(found).withColumn("is_correct", F.expr("pred_label = true_label")), number
+        )
 
     drain(stack([call_stream, label_stream]), f"{folder}/_progress", pair_up)
     return pairs.read()

@@ -37,7 +37,10 @@ def _error_state(days: DataFrame) -> DataFrame:
 
 @job
 def stream_replica_error_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep, for every replica, the days since its last high-error day, publishing each change.
 

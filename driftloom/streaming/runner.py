@@ -43,7 +43,13 @@ def publish_snapshots(
     no_rows = spark.read.schema(aggregates.schema).parquet()
     snapshots = BatchLog(spark, path, finish(no_rows).schema)
     # A replayed batch is published anew, since Spark commits its state only when it is computed.
-    drain(aggregates, f"{path}/_progress", lambda batch, _: snapshots.append(finish(batch)), "complete")
+    drain(
+        aggregates,
+        f"{path}/_progress",
+        lambda batch,
+        _: snapshots.append(finish(batch)),
+        "complete",
+    )
     return snapshots.latest()
 
 

@@ -19,7 +19,9 @@ from driftloom.sources.tables import SCHEMAS, table_path
 
 MODELS = ["alder"] * 4 + ["birch", "birch", "cedar", "fir", "fir ", "Oak", "All", ""]
 USERS = [1] * 14 + list(range(2, 30)) + [5_000_000_000]
-NAMES = ["ann lee", " Ann Lee", "ann le", "anne lee", "anne lea", "nan lee", "\xe9n", "en", "e", " "]
+NAMES = [
+    "ann lee", " Ann Lee", "ann le", "anne lee", "anne lea", "nan lee", "\xe9n", "en", "e", " "
+]
 NAMES += ["\U0001f600a", "\U0001f601a", "x" * 80, "x" * 81]
 
 # Deliberately broken deliveries, made up for the tests.
@@ -34,7 +36,10 @@ DELIVERIES = [
     ("txt", '\n\n1;2;3;4;5;1;"A;B"\n\n1;2\n+1;x;N/A;4.0;-5.25;0; a \n1;2;3;4;5;1;"open\n'),
     ("jsonl", None),
     ("jsonl", '{"user_id":1,"age":3,"category":"\\u00c7\\n"}\r\n\n[1]\n{"age":\n{}\nnull\n \n'),
-    ("jsonl", '{"user_id":1.0,"age":"3","credit_score":1e2,"income":1e2,"category":5}\n{"age":1} x'),
+    (
+        "jsonl",
+        '{"user_id":1.0,"age":"3","credit_score":1e2,"income":1e2,"category":5}\n{"age":1} x',
+    ),
     ("jsonl", '{"user_id":99999999999999999999,"review":{"remark":"ok","age":9}}\n{"review":[1]}'),
     ("json", json.dumps([{"approved": True, "income": -0.5}, 3, None, "{}", {"user_id": 2}])),
     ("json", '[{"user_id": 1}, {"user_id"'),
@@ -93,7 +98,8 @@ def awkward_rows(seed):
     def application():
         numbers = d.double(10, 110, 18, 25), d.double(-9, 9e4, -9999), d.double(250, 900, 300, 850)
         loan = d.double(-50, 900, 100), d.maybe(0, 12)
-        words = d.maybe("auto", " Home\xa0", "", "UNKNOWN"), d.maybe("\tEmployed", "unemployed", "x")
+        purpose = d.maybe("auto", " Home\xa0", "", "UNKNOWN")
+        words = purpose, d.maybe("\tEmployed", "unemployed", "x")
         when = d.maybe("2023-04-01 23:59:59", "2023-02-30 00:00:00", "2023-04-03", "2023-4-3 1:2:3")
         return d.maybe("L1", "", f"L{d.randrange(60)}"), *numbers, *loan, *words, d.label(), when
 
@@ -111,7 +117,8 @@ def awkward_rows(seed):
         return k, *numbers, *usage, *words, d.maybe(d.time() - timedelta(days=60)), d.maybe(0, 1)
 
     def profile(k):
-        numbers = d.double(18, 60, 30, 40), d.double(-2e4, 9e4, 0, 1e7), d.double(0, 100, 40, 70, 80)
+        score = d.double(0, 100, 40, 70, 80)
+        numbers = d.double(18, 60, 30, 40), d.double(-2e4, 9e4, 0, 1e7), score
         place = d.maybe("NYC", "\xa0new york ", "La", "", "\xc9vry", "new_york"), d.maybe("A", "B")
         joined = d.maybe("2023-01-02", "2023-01-02", "2023-01-02 03:04:05", "2023-14-01", "")
         salary = d.maybe("$41,620", " -$5.50 ", "$9k", "", "1e3")

@@ -63,7 +63,9 @@ def test_a_quantile_outside_zero_to_one_is_refused():
 @pytest.fixture
 def sales(table):
     rows = [("a", "x", 1.0), ("a", "y", 2.0), ("a", "y", 6.0), ("b", "z", 10.0), ("b", "x", None)]
-    return table("shop string, item string, price double", [*rows, (None, "x", 5.0), ("c", None, 7.0)])
+    return table(
+        "shop string, item string, price double", [*rows, (None, "x", 5.0), ("c", None, 7.0)]
+    )
 
 
 def test_null_keys_form_no_group_unless_asked(sales, either_strategy):

@@ -34,7 +34,9 @@ def test_filling_keeps_a_fractional_median_and_a_flag(gappy):
 
 
 def test_first_and_last_rows_are_kept_whole(table):
-    df = table("line int, k string, v int", [(3, "a", None), (1, "a", 5), (2, None, 6), (4, None, 7)])
+    df = table(
+        "line int, k string, v int", [(3, "a", None), (1, "a", 5), (2, None, 6), (4, None, 7)]
+    )
     assert_rows(duplicates.keep_first(df, ["k"], ["line"]), [(1, "a", 5), (2, None, 6)])
     assert_rows(duplicates.keep_last(df, ["k"], ["line"]), [(3, "a", None), (4, None, 7)])
 
@@ -50,12 +52,15 @@ def test_a_value_on_the_fence_is_no_outlier(table):
     marked = outliers.mark_outliers(table("x double", numbers), "x")
     assert_rows(outliers.outlier_summary(marked, "x"), [(9, 2, 2 / 9)])
     assert values_of(outliers.treat_outliers(marked, "x", "remove"), "x") == [*numbers[1:8], None]
-    assert values_of(outliers.treat_outliers(marked, "x", "clip"), "x") == [-1, *numbers[1:8], 7, None]
+    clipped = outliers.treat_outliers(marked, "x", "clip")
+    assert values_of(clipped, "x") == [-1, *numbers[1:8], 7, None]
 
 
 def test_narrowing_changes_no_value(table):
     schema = "a bigint, b bigint, c bigint, d double, e double, f string, g string, h bigint"
-    rows = [(-128, 128, 2**31, 0.5, 0.1, "x", "x", None)] * 3 + [(127, 0, 0, None, 1.0, "x", "X", None)]
+    rows = [(-128, 128, 2**31, 0.5, 0.1, "x", "x", None)] * 3 + [
+        (127, 0, 0, None, 1.0, "x", "X", None)
+    ]
     df = table(schema, rows)
     plan = {each.column_name: each.narrow_type for each in conversion.plan_narrowing(df)}
     kinds = "tinyint smallint bigint float double category string tinyint"

@@ -26,7 +26,9 @@ SAMPLES = {
 
 @pytest.fixture
 def samples(table):
-    rows = [(name, x) for name, xs in {"base": BASE, **SAMPLES}.items() for x in [*xs.tolist(), None]]
+    rows = [
+        (name, x) for name, xs in {"base": BASE, **SAMPLES}.items() for x in [*xs.tolist(), None]
+    ]
     return table("g string, x double", rows)
 
 
@@ -50,7 +52,9 @@ def test_the_stability_index_matches_a_direct_count(samples):
     assert_rows(found.select("g", "psi", "status"), expected)
 
 
-@pytest.mark.parametrize(("baseline", "expected"), [("single", (0.0, "OK")), ("absent", (None, None))])
+@pytest.mark.parametrize(
+    ("baseline", "expected"), [("single", (0.0, "OK")), ("absent", (None, None))]
+)
 def test_a_constant_or_empty_baseline_has_no_bins(samples, baseline, expected):
     profiles = drift.fit_bin_profiles(samples.where(F.col("g") == baseline), ["x"])
     assert_rows(drift.population_stability(samples, profiles).select("psi", "status"), [expected])
@@ -105,7 +109,8 @@ def test_a_decaying_model_is_flagged_and_a_constant_one_is_not(table):
     daily = table(schema, [day(*each) for each in product(["decaying", "constant"], range(40))])
     alerts = monitoring.alert_summary(monitoring.with_alerts(daily, ["model"]), ["model"])
     assert_rows(alerts, [("decaying", 7, 6, date(2024, 2, 3)), ("constant", 0, 0, None)])
-    scores = monitoring.retraining_scores(daily, ["model"]).select("model", "score", "recommendation")
+    signal = monitoring.retraining_scores(daily, ["model"])
+    scores = signal.select("model", "score", "recommendation")
     assert_rows(scores, [("decaying", 100, "RETRAIN"), ("constant", 0, "OK")])
 
 
@@ -122,7 +127,9 @@ def test_concept_drift_is_told_from_input_drift(spark, tmp_path):
             draws.choice("id", 1, dict.fromkeys(models, 1)).alias("model"),
             draws.normal("id", 2, 5e4, 1e4).alias("feature_income"),
         )
-        .withColumn("feature_age", 30.0 + 30 * (draws.uniform("prediction_id", 3) < older).cast("int"))
+        .withColumn(
+            "feature_age", 30.0 + 30 * (draws.uniform("prediction_id", 3) < older).cast("int")
+        )
         .withColumn("pred_label", (age > 40).cast("int"))
         .withColumn("true_label", (draws.uniform("prediction_id", 4) < chance).cast("int"))
     )

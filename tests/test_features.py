@@ -54,7 +54,8 @@ def test_histograms_match_numpy(table):
 def test_one_hot_drops_the_first_level_and_zeroes_null(table):
     df = table("plan string", ["b", "a", "c-d", None])
     levels = encoding.fit_levels(df, "plan", drop_first=True)
-    assert values_of(df, encoding.one_hot_vector("plan", levels)) == [[1, 0], [0, 0], [0, 1], [0, 0]]
+    encoded = values_of(df, encoding.one_hot_vector("plan", levels))
+    assert encoded == [[1, 0], [0, 0], [0, 1], [0, 0]]
     wide = df.withColumns(encoding.one_hot_columns("plan", levels))
     assert values_of(wide, "plan_c_d") == [False, False, True, False]
 
@@ -68,7 +69,9 @@ def test_dictionary_codes_replace_values(table):
     df = table("city string", ["b", "b", "B", "c", None])
     dictionary = encoding.value_dictionary(df, "city")
     assert_rows(dictionary, [("B", 0, 1, 0.25, 2), ("b", 1, 2, 0.5, 1), ("c", 2, 1, 0.25, 3)])
-    assert_rows(encoding.replace_with_codes(df, "city", dictionary), [(1,), (1,), (0,), (2,), (None,)])
+    assert_rows(
+        encoding.replace_with_codes(df, "city", dictionary), [(1,), (1,), (0,), (2,), (None,)]
+    )
 
 
 def test_a_logistic_fit_recovers_group_rates_and_ignores_constants(table):

@@ -94,7 +94,13 @@ def test_whole_days_round_toward_minus_infinity(table):
 
 @pytest.mark.parametrize(
     ("period", "code"),
-    [(dates.DAY, "D"), (dates.WEEK, "W"), (dates.MONTH, "M"), (dates.QUARTER, "Q"), (dates.YEAR, "Y")],
+    [
+        (dates.DAY, "D"),
+        (dates.WEEK, "W"),
+        (dates.MONTH, "M"),
+        (dates.QUARTER, "Q"),
+        (dates.YEAR, "Y"),
+    ],
 )
 def test_calendar_periods_are_labelled_by_their_last_day(table, period, code):
     times = [datetime(1969, 12, 28, 23), datetime(2024, 3, 31, 23, 59), datetime(2024, 4, 1)]
@@ -113,7 +119,9 @@ def test_fixed_periods_ignore_daylight_saving(table, configure):
 def test_a_date_span_reaches_the_scan(spark, small_data):
     assert dates.DateSpan.month(2023, 12) == dates.DateSpan(date(2023, 12, 1), date(2023, 12, 31))
     logs = spark.read.parquet(f"{small_data}/prediction_logs.parquet")
-    assert "GreaterThanOrEqual(ts" in plan_of(logs.where(dates.DateSpan.month(2024, 2).contains("ts")))
+    assert "GreaterThanOrEqual(ts" in plan_of(
+        logs.where(dates.DateSpan.month(2024, 2).contains("ts"))
+    )
 
 
 def test_equal_values_have_exactly_their_value_as_mean_and_no_spread(table):

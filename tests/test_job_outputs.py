@@ -14,7 +14,7 @@ from driftloom.plans.loans.etl import run_loan_etl
 from driftloom.sources.files import write_files
 from driftloom.sources.stores import BatchLog
 from driftloom.sources.tables import SCHEMAS, read_table
-from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql, values_of
+from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql
 
 JOBS = all_jobs()
 # For each job, the folders that it writes besides its result, with a statement of their size.
@@ -96,7 +96,9 @@ def test_the_loan_etl_cleans_stores_logs_and_reports(spark, table, tmp_path, cap
             ("L3", 18, 300.0, None, 100.0, 0),
         ],
     )
-    assert rows_of(run.log.orderBy("step_no").select("step", "input_rows", "dropped", "n_warnings")) == [
+    assert rows_of(
+        run.log.orderBy("step_no").select("step", "input_rows", "dropped", "n_warnings")
+    ) == [
         ("extract", 5, 0, 0),
         ("validate", 5, 1, 3),
         ("clean", 4, 1, 0),
@@ -134,7 +136,9 @@ def test_an_etl_run_after_a_stop_replaces_the_unfinished_version(spark, awkward_
         ("json_loan_ingest", "json_loans", 11),
     ],
 )
-def test_files_in_a_folder_load_like_the_table(spark, awkward_data, tmp_path, name, output, n_quarantined):
+def test_files_in_a_folder_load_like_the_table(
+    spark, awkward_data, tmp_path, name, output, n_quarantined
+):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for file in read_table(spark, awkward_data, "loan_files").where("content != ''").collect():
@@ -150,13 +154,15 @@ def test_outliers_are_removed_from_the_log_or_clipped(spark, awkward_data, tmp_p
     n_outliers = JOBS["latency_outliers"](spark, awkward_data, str(tmp_path), treatment).count()
     treated = spark.read.parquet(f"{tmp_path}/treated_log")
     assert treated.count() == (600 - n_outliers if treatment == "remove" else 600)
-    assert values_of(spark.read.parquet(f"{tmp_path}/outlier_summary"), "n_outliers") == [n_outliers]
+    assert spark.read.parquet(f"{tmp_path}/outlier_summary").first().n_outliers == n_outliers
     assert treated.where("model = 'alder' AND latency_ms = 5000").isEmpty()
 
 
 def test_callers_add_their_own_figures_to_the_model_report(spark, awkward_data):
     in_pandas = GroupFunction(lambda rows: {"theirs": rows.accuracy.median()}, "theirs double")
-    report = JOBS["serving_model_report"](spark, awkward_data, {"ours": median("accuracy")}, in_pandas)
+    report = JOBS["serving_model_report"](
+        spark, awkward_data, {"ours": median("accuracy")}, in_pandas
+    )
     assert_rows(report.select("model", "ours"), rows_of(report.select("model", "theirs")))
 
 

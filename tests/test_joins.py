@@ -66,8 +66,12 @@ def test_matches_are_flagged_without_multiplying_rows(left, right):
 
 
 def test_stacking_goes_by_name_and_widens_types(table):
-    parts = {"old": table("x int, y int", [(1, 2)]), "new": table("z string, x double", [("z", 0.5)])}
-    assert_rows(joins.stack_labelled(parts, "part"), [("old", 1.0, 2, None), ("new", 0.5, None, "z")])
+    parts = {
+        "old": table("x int, y int", [(1, 2)]), "new": table("z string, x double", [("z", 0.5)])
+    }
+    assert_rows(
+        joins.stack_labelled(parts, "part"), [("old", 1.0, 2, None), ("new", 0.5, None, "z")]
+    )
 
 
 def test_a_key_with_many_pairs_is_spread_over_tasks(spark, configure):

@@ -30,14 +30,18 @@ def test_pairs_match_a_comparison_of_all_with_all(table, either_strategy):
         if day == other_day and edit_distance(x, y) <= 1
     ]
     unmatchable = [(100, None, 0), (101, None, 0), (102, "a", None), (103, "a", None)]
-    assert_rows(near_duplicate_pairs(table(SCHEMA, rows + unmatchable), "id", "name", ["day"]), expected)
+    assert_rows(
+        near_duplicate_pairs(table(SCHEMA, rows + unmatchable), "id", "name", ["day"]), expected
+    )
 
 
 def test_groups_follow_chains_but_not_swaps(table):
     names = ["cart", "ab", "cat", "ba", "cut", "cut", "cute", None]
     df = table(SCHEMA, [(k, name, 1) for k, name in enumerate(names)])
     chain = [(k, 0, 5) for k in (0, 2, 4, 5, 6)]
-    assert_rows(near_duplicate_groups(df, "id", "name", ["day"]), [*chain, (1, 1, 1), (3, 3, 1), (7, 7, 1)])
+    assert_rows(
+        near_duplicate_groups(df, "id", "name", ["day"]), [*chain, (1, 1, 1), (3, 3, 1), (7, 7, 1)]
+    )
 
 
 def test_a_huge_group_of_copies_is_resolved_without_pairs(spark):

@@ -28,7 +28,8 @@ def frame(data_dir, name):
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark, data):
-    latencies = frame(data, "prediction_logs").dropna(subset="latency_ms").groupby("model").latency_ms
+    timed = frame(data, "prediction_logs").dropna(subset="latency_ms")
+    latencies = timed.groupby("model").latency_ms
     found = approx_latency_percentiles(spark, data).collect()
     assert {row.model: row.n for row in found} == latencies.size().to_dict()
     for model, _, *estimates in found:

@@ -90,10 +90,14 @@ def test_a_large_table_is_numbered_without_gathering_it(spark, configure, monkey
 
 def test_slices_count_as_python_does(table, either_strategy):
     ids = list(range(100, 160, 3))
-    slices = [(None, 5, 1), (-5, None, 1), (1, None, 3), (None, None, -1), (-2, 3, -4), (-99, 99, 7)]
+    slices = [
+        (None, 5, 1), (-5, None, 1), (1, None, 3), (None, None, -1), (-2, 3, -4), (-99, 99, 7)
+    ]
     slices += [(99, -99, -3), (5, 2, 1)]
     positioned = with_position(table("id int", ids[::-1]), ["id"]).orderBy("id")
-    flags = positioned.select(*(in_slice(*each) for each in slices), at_positions([0, -2])).collect()
+    flags = positioned.select(
+        *(in_slice(*each) for each in slices), at_positions([0, -2])
+    ).collect()
     chosen = [[i for i, row in zip(ids, flags) if row[k]] for k in range(len(slices) + 1)]
     assert chosen == [sorted(ids[slice(*each)]) for each in slices] + [[ids[0], ids[-2]]]
 
@@ -155,7 +159,9 @@ def test_rows_since_an_event(table):
 
 def test_resampling_emits_empty_periods_within_each_span(table):
     rows = [("a", datetime(2024, 1, 7, 23), 1.0), ("a", datetime(2024, 1, 15), 3.0)]
-    df = table("g string, t timestamp_ntz, x double", [*rows, ("b", START, None), (None, START, 9.0)])
+    df = table(
+        "g string, t timestamp_ntz, x double", [*rows, ("b", START, None), (None, START, 9.0)]
+    )
     figures = {"n": F.count("x"), "mean": F.avg("x")}
     assert_rows(
         resample(df, "t", WEEK, "week", figures, ["g"], zero_when_empty=["n"]),

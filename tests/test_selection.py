@@ -24,7 +24,8 @@ def test_rows_are_chosen_by_label(table):
 
 def test_a_row_is_listed_under_every_condition_it_meets(table):
     conditions = {"gold": "tier = 'gold'", "older": F.col("age") > 25}
-    found = selection.rows_by_condition(table(SCHEMA, USERS), conditions, "set").select("set", "name")
+    users = table(SCHEMA, USERS)
+    found = selection.rows_by_condition(users, conditions, "set").select("set", "name")
     assert_rows(found, [("gold", "ann"), ("gold", "cy"), ("older", "ann")])
 
 

@@ -83,7 +83,11 @@ def test_a_file_s_columns_are_typed_by_their_widest_value(table):
     found = check_delimited_schema(checked, {"a": "bigint", "b": "double"}, keep=["file_id"])
     assert_rows(
         found.drop("expected_type"),
-        [(0, "a", "wrong_type", "double"), (1, "b", "wrong_type", "bigint"), (2, "b", "missing", None)],
+        [
+            (0, "a", "wrong_type", "double"),
+            (1, "b", "wrong_type", "bigint"),
+            (2, "b", "missing", None),
+        ],
     )
 
 

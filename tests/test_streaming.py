@@ -49,7 +49,9 @@ def assert_daily_metrics(result, data_dir):
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_a_stream_resumes_after_a_crash_between_write_and_commit(spark, tmp_path, monkeypatch, name):
+def test_a_stream_resumes_after_a_crash_between_write_and_commit(
+    spark, tmp_path, monkeypatch, name
+):
     data_dir, write = f"{tmp_path}/data", BatchLog.write
 
     def deliver(number):
@@ -109,7 +111,9 @@ def test_only_replicas_whose_state_changed_are_published(spark, tmp_path):
         return number, replica, pd.Timestamp(2024, 1, day), *[None] * 5, errors, 1
 
     data_dir, out_dir = f"{tmp_path}/data", f"{tmp_path}/out"
-    write_part(data_dir, "serving_stats", [report(1, 1, 1, 2), report(2, 1, 5, 0), report(3, 2, 5, 0)])
+    write_part(
+        data_dir, "serving_stats", [report(1, 1, 1, 2), report(2, 1, 5, 0), report(3, 2, 5, 0)]
+    )
     JOBS["stream_replica_error_state"](spark, data_dir, out_dir)
     write_part(data_dir, "serving_stats", [report(4, 1, 1, 1), report(5, 2, 5, 1)])
     JOBS["stream_replica_error_state"](spark, data_dir, out_dir)
