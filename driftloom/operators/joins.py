@@ -39,10 +39,10 @@ def merge(
     nulls_match: bool = True,
     skewed: Literal["left", "right"] | None = None,
 ) -> DataFrame:
-    """Join two tables on equal keys, which come out once under their left names.
+    """Join two tables on equal keys, which come out once, from whichever side has them.
 
     Args:
-        right_on: The right table's names for the keys, if they differ.
+        right_on: The right table's names for the keys, if they differ; those columns stay too.
         suffixes: Appended to the other columns that both tables have.
         indicator: Name of an added column that says ``both``, ``left_only`` or ``right_only``.
         nulls_match: Whether a null key matches a null key.
@@ -50,11 +50,13 @@ def merge(
             but a full one, so that is then run as a one-sided join plus the unmatched rows.
     """
     keys = list(on)
-    right_keys = list(right_on or on)
-    clashes = set(left.columns) & (set(right.columns) - set(right_keys))
+    twins = {key: twin for key, twin in zip(keys, right_on or keys, strict=True) if key != twin}
+    clashes = set(left.columns) & set(right.columns) - (set(keys) - set(twins))
+    renamed = {name: name + suffixes[1] for name in clashes}
     left = left.withColumnsRenamed({name: name + suffixes[0] for name in clashes - set(keys)})
-    right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashes})
-    right = right.withColumnsRenamed(dict(zip(right_keys, keys, strict=True)))
+    right = right.withColumnsRenamed(renamed).withColumns(
+        {key: F.col(renamed.get(twin, twin)) for key, twin in twins.items()}
+    )
     columns = [*left.columns, *(name for name in right.columns if name not in keys)]
     left, right = left.withColumn("_left", F.lit(True)), right.withColumn("_right", F.lit(True))
 

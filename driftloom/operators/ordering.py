@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from driftloom.functions.columns import ColumnOrName
+from driftloom.functions.columns import ColumnOrName, quoted
 from driftloom.functions.numeric import floor_divide
 from driftloom.operators.joins import join_null_safe
 from driftloom.session import task_rows
@@ -175,10 +175,18 @@ class Ordering:
         windowed = paged.withColumns(dict(columns(window)))
         return windowed.where(is_own_page).drop("_page", "_position")
 
+    def _is_cut(self) -> Column:
+        hashes = ", ".join(map(str, sorted({fence.group_hash for fence in self.fences})))
+        return F.expr(f"{_group_hash(self.by)} IN ({hashes})")
+
     def _with_block(self, df: DataFrame) -> DataFrame:
-        """Add the number of fences at or before each row, found by binary search."""
+        """Add each row's block: 0 in a whole group, else the number of fences at or before it.
+
+        The binary search is unrolled into one projection per level, so that Spark compiles it.
+        """
         place = df.select(*self.by, *self.order_by).schema
-        df = df.withColumns({"_place": F.struct(*place.names), BLOCK: F.lit(0)})
+        if_cut = F.when(self._is_cut(), F.struct(*place.names))
+        df = df.withColumns({"_place": if_cut, BLOCK: F.lit(0)})
         for level in reversed(range(len(self.fences).bit_length())):
             step = 1 << level
             pivots = ",".join(fence.place for fence in self.fences[step - 1 :: 2 * step])
@@ -192,10 +200,8 @@ class Ordering:
 
         A fence lies in one group, so the result has at most two rows per fence.
         """
-        hashes = ", ".join(map(str, sorted({fence.group_hash for fence in self.fences})))
-        cut = df.withColumn("_group", _group_hash(self.by)).where(f"_group IN ({hashes})")
         totals = (
-            self._with_block(cut)
+            self._with_block(df.where(self._is_cut()))
             .groupBy(*self.by, BLOCK)
             .agg(*(each.block_total(self.order_by).alias(name) for name, each in columns.items()))
         )
@@ -207,8 +213,8 @@ class Ordering:
         )
 
 
-def _group_hash(by: Sequence[str]) -> Column:
-    return F.hash(*by) if by else F.lit(0)
+def _group_hash(by: Sequence[str]) -> str:
+    return f"hash({', '.join(map(quoted, by))})" if by else "0"
 
 
 def _sample_fences(
@@ -224,5 +230,5 @@ def _sample_fences(
         .agg(F.sort_array(F.collect_list(place)).alias("_sample"))
     )
     fences = sample.select(F.inline(F.filter("_sample", lambda _, i: (i + 1) % stride == 0)))
-    rows = fences.select(_group_hash(by), F.to_json(place, _FENCE_FORMAT)).collect()
+    rows = fences.select(F.expr(_group_hash(by)), F.to_json(place, _FENCE_FORMAT)).collect()
     return [Fence(*row) for row in rows]

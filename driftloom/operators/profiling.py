@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from driftloom.functions.aggregates import sample_skew, sample_std
 from driftloom.functions.columns import quoted
+from driftloom.functions.conditions import lookup
 from driftloom.functions.numeric import clip, ratio
 from driftloom.operators.aggregation import Aggregate, summarize, value_counts
 from driftloom.operators.joins import stack
@@ -25,14 +26,8 @@ SKETCH_REGISTER_BITS = 14
 
 def table_info(df: DataFrame) -> DataFrame:
     """Return each column's ``data_type``, with the table's ``n_rows`` and its ``n_null``."""
-    names, types = zip(*df.dtypes)
-    type_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(types)))
-    return missing_report(df).select(
-        "column_name",
-        type_of[F.col("column_name")].alias("data_type"),
-        "n_rows",
-        F.col("n_missing").alias("n_null"),
-    )
+    report = missing_report(df).withColumnRenamed("n_missing", "n_null")
+    return report.select("column_name", _data_type(df), "n_rows", "n_null")
 
 
 def summarize_columns(
@@ -61,39 +56,41 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Return each column's exact number of distinct non-null values, ``n_unique``.
+    """Return each column's ``n_rows``, ``n_null`` and exact number of other values, ``n_unique``.
 
-    Columns of one type are stacked and counted together. The shuffled rows are then two fields
-    wide, where several ``count_distinct`` in one aggregation would make them as wide as the table.
+    Columns of one type are stacked and counted together. The shuffled rows then hold one value,
+    where several ``count_distinct`` in one aggregation would make them as wide as the table.
     """
     by_type: dict[str, list[str]] = {}
     for name, kind in df.dtypes:
         by_type.setdefault(kind, []).append(name)
-    distinct = stack(
-        df.unpivot([], names, "column_name", "_value")
-        .distinct()
-        .select("column_name", F.isnotnull("_value").alias("_known"))
+    rows = _never_empty(df.withColumn("_real", F.lit(True)))
+    values = stack(
+        rows.unpivot("_real", names, "column_name", "_value")
+        .groupBy("column_name", "_value")
+        .agg(F.count("_real").alias("_rows"))
+        .select("column_name", "_rows", F.isnull("_value").alias("_null"))
         for names in by_type.values()
     )
-    return distinct.groupBy("column_name").agg(F.count_if("_known").alias("n_unique"))
+    return values.groupBy("column_name").agg(
+        F.sum("_rows").alias("n_rows"),
+        F.sum(F.when(F.col("_null"), F.col("_rows"))).alias("n_null"),
+        F.count_if(~F.col("_null")).alias("n_unique"),
+    )
 
 
 def profile(df: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """Profile every column exactly; ``measures`` (default: all numbers) are also described."""
     moments = describe(df, measures).drop("n")
-    # Each of the three tables has one row per column.
-    joined = (
-        table_info(df)
-        .join(F.broadcast(distinct_counts(df)), "column_name", "left")
-        .join(F.broadcast(moments), "column_name", "left")
-    )
-    return joined.selectExpr(
+    # Both tables have one row per column.
+    joined = distinct_counts(df).join(F.broadcast(moments), "column_name", "left")
+    return joined.select(
         "column_name",
-        "data_type",
+        _data_type(df),
         "n_null",
-        "try_divide(100 * n_null, n_rows) AS null_pct",
-        "coalesce(n_unique, 0) AS n_unique",
-        "try_divide(100 * n_unique, n_rows) AS unique_pct",
+        ratio(100 * F.col("n_null"), "n_rows").alias("null_pct"),
+        "n_unique",
+        ratio(100 * F.col("n_unique"), "n_rows").alias("unique_pct"),
         *moments.columns[1:],
     )
 
@@ -179,6 +176,10 @@ def training_set_reports(
     }
 
 
+def _data_type(df: DataFrame) -> Column:
+    return lookup("column_name", dict(df.dtypes)).alias("data_type")
+
+
 def _never_empty(df: DataFrame) -> DataFrame:
     """Add a row of nulls, which aggregates skip, so that an empty table still gets its summary."""
     return stack([df, df.sparkSession.range(1, numPartitions=1).drop("id")])

@@ -41,8 +41,8 @@ def test_merge_keeps_the_unmatched_rows_asked_for(left, right, how, skewed, unma
 
 def test_keys_may_differ_in_name_and_nulls_need_not_match(left, right):
     merged = joins.merge(left, right.toDF("id", "k"), ["k"], right_on=["id"], nulls_match=False)
-    assert merged.columns == ["k", "v", "k_y"]
-    assert_rows(merged, [(1, "a", "p"), (1, "a", "q")])
+    assert merged.columns == ["k", "v", "id", "k_y"]
+    assert_rows(merged, [(1, "a", 1, "p"), (1, "a", 1, "q")])
 
 
 def test_a_full_join_on_a_hot_key_can_be_split(spark, configure):
