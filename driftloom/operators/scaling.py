@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from driftloom.functions.aggregates import population_std, sample_std
 from driftloom.functions.numeric import ratio
-from driftloom.operators.aggregation import Aggregate, statistics
+from driftloom.operators.aggregation import Aggregate
 from driftloom.operators.missing import fill_missing
+from driftloom.operators.profiling import summarize_columns
 from driftloom.operators.quantiles import Quantile, median
 
 Method = Literal["minmax", "standard", "standard_population", "robust"]
 
+LANDMARKS = ("center", "low", "high")
 SCALER_SCHEMA = "column string, method string, center double, spread double, fill double"
 
 
@@ -44,33 +46,33 @@ def fit_scalers(
 ) -> list[Scaler]:
     """Fit every method to every column in one aggregation, after filling nulls from ``fill``."""
     fill = fill or {}
-    pairs = [(column, method) for column in columns for method in methods]
     wanted = {
-        (column, method, name): aggregate
-        for column, method in pairs
-        for name, aggregate in _landmarks(column, method).items()
+        f"{method}_{name}": aggregate
+        for method in methods
+        for name, aggregate in _landmarks(method).items()
     }
-    found = statistics(fill_missing(df, fill), wanted)
+    summary = summarize_columns(fill_missing(df, fill), columns, wanted)
+    found = {row.column_name: row for row in summary.collect()}
 
     def scaler(column: str, method: Method) -> Scaler:
-        high, low = found[column, method, "high"], found.get((column, method, "low"), 0.0)
+        center, low, high = (found[column][f"{method}_{name}"] for name in LANDMARKS)
         spread = None if high is None else high - low
-        return Scaler(column, method, found[column, method, "center"], spread, fill.get(column))
+        return Scaler(column, method, center, spread, fill.get(column))
 
-    return [scaler(*pair) for pair in pairs]
+    return [scaler(column, method) for column in columns for method in methods]
 
 
-def _landmarks(column: str, method: Method) -> dict[str, Aggregate]:
-    """Return a method's center and the two ends of its spread; ``low`` defaults to 0."""
+def _landmarks(method: Method) -> dict[str, Aggregate]:
+    """Return a method's center and the two ends of its spread."""
     match method:
         case "minmax":
-            low, high = F.min(column).cast("double"), F.max(column).cast("double")
-            return {"center": low, "low": low, "high": high}
+            marks = F.min("value"), F.min("value"), F.max("value")
         case "standard":
-            return {"center": F.avg(column), "high": sample_std(column)}
+            marks = F.avg("value"), F.lit(0.0), sample_std("value")
         case "standard_population":
-            return {"center": F.avg(column), "high": population_std(column)}
+            marks = F.avg("value"), F.lit(0.0), population_std("value")
         case "robust":
-            low, high = Quantile(column, 0.25), Quantile(column, 0.75)
-            return {"center": median(column), "low": low, "high": high}
-    raise ValueError(f"unknown scaling method {method!r}")
+            marks = median("value"), Quantile("value", 0.25), Quantile("value", 0.75)
+        case _:
+            raise ValueError(f"unknown scaling method {method!r}")
+    return dict(zip(LANDMARKS, marks, strict=True))

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ from driftloom.sources.tables import SCHEMAS, table_path
 
 logger = logging.getLogger(__name__)
 
+SourceFormat = Literal["parquet", "csv"]
+
 # The source system's code for an unknown income.
 UNKNOWN_INCOME = -9999
 # Plausible ranges. A credit score above its range is a typing error, not an excellent score.
@@ -104,15 +106,15 @@ class EtlRun:
 
 
 def read_export(
-    spark: SparkSession, source: str, source_format: Literal["parquet", "csv"] = "parquet"
+    spark: SparkSession, source: str, source_format: SourceFormat = "parquet", **options: Any
 ) -> DataFrame:
     """Read an export under the declared schema; a missing column stops the run before any work."""
     declared = StructType.fromDDL(SCHEMAS["raw_loans"])
     types = {field.name: field.dataType.simpleString() for field in declared}
     if source_format == "csv":
-        export = read_csv(spark, source, declared, multiLine=True)
+        export = read_csv(spark, source, declared, **options)
     else:
-        export = read_files(spark, source, source_format)
+        export = read_files(spark, source, source_format, **options)
     problems = check_schema(export, types)
     if missing := [each.column_name for each in problems if each.problem == "missing"]:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
@@ -173,15 +175,17 @@ def run_loan_etl(
     source: str,
     store: str,
     log_dir: str,
-    source_format: Literal["parquet", "csv"] = "parquet",
+    source_format: SourceFormat = "parquet",
+    **options: Any,
 ) -> EtlRun:
     """Turn an export into a new version of the feature store, and log the run.
 
     Consumers read ``BatchLog(spark, store).latest()`` and so see the previous version until the
     new one is complete. The log and the reports go to a folder of ``log_dir`` named for the run.
+    ``options`` go to Spark's reader; CSV whose fields span lines needs ``multiLine=True``.
     """
     log = RunLog()
-    export = read_export(spark, source, source_format)
+    export = read_export(spark, source, source_format, **options)
     gate, plausible = concurrently(
         spark,
         [

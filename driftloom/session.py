@@ -40,6 +40,6 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of few files out to all cores, ahead of work that is heavy for its bytes."""
+    """Deal a scan of few splits out to all cores, ahead of work that is heavy for its bytes."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

@@ -1,19 +1,19 @@
 """Folders of uniform CSV, JSON and Parquet files."""
 
-import math
 from collections.abc import Sequence
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from driftloom.functions.numeric import floor_divide
 from driftloom.operators.missing import nan_to_null
 
 FileFormat = Literal["csv", "jsonl", "json", "parquet"]
 FORMATS: tuple[FileFormat, ...] = ("csv", "jsonl", "json", "parquet")
 
-# A JSON array is parsed whole by whoever reads it, so each file holds about this many records.
+# A JSON array is parsed whole by whoever reads it, so each file holds at most so many records.
 RECORDS_PER_ARRAY = 20_000
 
 _TIME_FORMATS = {
@@ -67,19 +67,14 @@ def read_csv(
     settings = {**_CSV_OPTIONS, "enforceSchema": False, **options}
     header = spark.read.options(**settings).csv(path).columns
     as_text = StructType([StructField(name, StringType()) for name in header])
-    return nan_to_null(
-        spark.read.options(**settings)
-        .csv(path, as_text)
-        .select(
-            *(
-                F.when(~F.col(field.name).isin(list(null_tokens)), F.col(field.name))
-                .try_cast(field.dataType)
-                .alias(field.name)
-                for field in schema
-                if field.name in header
-            )
-        )
-    )
+
+    def typed(field: StructField) -> Column:
+        text = F.col(field.name)
+        known = F.when(~text.isin(list(null_tokens)), text)
+        return known.try_cast(field.dataType).alias(field.name)
+
+    present = [typed(field) for field in schema if field.name in header]
+    return nan_to_null(spark.read.options(**settings).csv(path, as_text).select(*present))
 
 
 def write_files(
@@ -107,13 +102,16 @@ def folder_size(spark: SparkSession, path: str) -> DataFrame:
 def _json_arrays(df: DataFrame) -> DataFrame:
     """Pack rows into JSON arrays of bounded length.
 
-    Records are dealt to arrays by hash, and the copies of one record in turn from there, so that
-    no array grows with the table and a rerun task packs the same arrays.
+    Each partition is cut into runs of records. They are sorted first, so that a task which is run
+    again cuts the same runs.
     """
-    arrays = max(1, math.ceil(df.count() / RECORDS_PER_ARRAY))
-    record = F.to_json(F.struct(*df.columns), _TIME_FORMATS).alias("record")
-    copies = df.groupBy(record, F.spark_partition_id().alias("origin")).count()
-    dealt = copies.selectExpr("*", "explode(sequence(1, count)) AS copy")
-    packed = dealt.groupBy(F.pmod(F.xxhash64("record", "origin", "copy"), F.lit(arrays)))
+    records = df.select(F.to_json(F.struct("*"), _TIME_FORMATS).alias("record"))
+    run = floor_divide("number", RECORDS_PER_ARRAY)
     text = F.concat(F.lit("["), F.array_join(F.collect_list("record"), ",\n"), F.lit("]"))
-    return packed.agg(text.alias("text")).select("text")
+    return (
+        records.sortWithinPartitions(F.xxhash64("record"), "record")
+        .withColumn("number", F.monotonically_increasing_id())
+        .groupBy(run)
+        .agg(text.alias("text"))
+        .select("text")
+    )

@@ -1,0 +1,36 @@
+"""Seeded tables of any size and deliberate faults, to rehearse validation and load on."""
+
+import random
+from collections.abc import Callable, Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from driftloom.functions.draws import bernoulli
+from driftloom.operators.selection import update_where
+
+
+def generate(
+    spark: SparkSession, rows: int, columns: Mapping[str, Callable[[str, int], Column]], seed: int
+) -> DataFrame:
+    """Return rows with an ``id`` from 0 and the given columns, which may use earlier ones.
+
+    Each column is a function of the key column and a seed of its own, like those in
+    :mod:`driftloom.functions.draws`.
+    """
+    seeds, table = random.Random(seed), spark.range(rows)
+    for name, draw in columns.items():
+        table = table.withColumn(name, draw("id", seeds.getrandbits(31)))
+    return table
+
+
+def with_faults(
+    df: DataFrame, key: str, values: Mapping[str, Any], share: float, seed: int
+) -> DataFrame:
+    """Overwrite columns in a random share of the rows: with null, a sentinel or a drifted value."""
+    return update_where(df, bernoulli(key, seed, share), values)
+
+
+def with_repeats(df: DataFrame, key: str, share: float, seed: int) -> DataFrame:
+    """Deliver a random share of the rows a second time."""
+    return df.unionByName(df.where(bernoulli(key, seed, share)))

@@ -74,7 +74,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as a stream, as they arrive, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that arrives over a week after it was written.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder unless it is a pattern; this one also matches a file.

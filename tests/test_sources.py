@@ -5,9 +5,11 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from driftloom import scratch
-from driftloom.sources import files, spines
+from driftloom.functions import draws
+from driftloom.sources import files, spines, synthetic
 from driftloom.sources.delimited import Dialect, check_delimited_schema, parse_delimited
 from driftloom.sources.json_records import parse_json_records
 from driftloom.sources.stores import BatchLog, KeyedTable
@@ -35,7 +37,7 @@ def test_json_arrays_stay_short_even_for_copies(spark, tmp_path, monkeypatch):
     files.write_files(spark.range(1000).selectExpr("1 AS x"), f"{tmp_path}/out", "json")
     lengths = [len(json.loads(file.read_text() or "[]")) for file in tmp_path.glob("out/part-*")]
     assert sum(lengths) == 1000
-    assert max(lengths) < 150
+    assert max(lengths) <= 100
 
 
 def test_csv_columns_are_found_by_name_with_several_null_tokens(spark, tmp_path):
@@ -152,3 +154,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_generated_table_has_its_faults_at_the_asked_rates(spark):
+    columns = {
+        "age": lambda key, seed: draws.integer(key, seed, 18, 80),
+        "income": lambda key, seed: draws.normal(key, seed, 1000 * F.col("age"), 5000),
+    }
+    clean = synthetic.generate(spark, 20_000, columns, seed=1)
+    messy = (
+        clean.transform(synthetic.with_faults, "id", {"age": None}, share=0.1, seed=2)
+        .transform(synthetic.with_faults, "id", {"income": -9999}, share=0.05, seed=3)
+        .transform(synthetic.with_repeats, "id", share=0.02, seed=4)
+    )
+    rates = messy.selectExpr(
+        "avg(int(age IS NULL))", "avg(int(income = -9999))", "count(*) / count(DISTINCT id) - 1"
+    )
+    assert list(rates.first()) == pytest.approx([0.1, 0.05, 0.02], rel=0.15)
+    assert messy.agg(F.avg("age")).first()[0] == pytest.approx(48.5, abs=0.5)
+    assert clean.corr("age", "income") == pytest.approx(0.963, abs=0.01)
+    assert clean.exceptAll(synthetic.generate(spark, 20_000, columns, seed=1)).isEmpty()

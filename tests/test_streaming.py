@@ -1,5 +1,6 @@
 """Streams must reach the batch result however rows arrive, and wherever they are stopped."""
 
+import os
 import random
 
 import pandas as pd
@@ -119,3 +120,14 @@ def test_only_replicas_whose_state_changed_are_published(spark, tmp_path):
     JOBS["stream_replica_error_state"](spark, data_dir, out_dir)
     changes = BatchLog(spark, f"{out_dir}/replica_errors/state/changes").read()
     assert_rows(changes.select("replica_id", "n_high_days", "days_since"), [(1, 1, 4)])
+
+
+def test_a_file_written_long_before_it_arrives_still_counts(spark, tmp_path):
+    data_dir, out_dir = f"{tmp_path}/data", f"{tmp_path}/out"
+    first, second, *_ = awkward_rows(seed=11)["loan_records"]
+    write_part(data_dir, "loan_records", [first])
+    JOBS["stream_loan_totals"](spark, data_dir, out_dir)
+    write_part(data_dir, "loan_records", [second])
+    os.utime(f"{table_path(data_dir, 'loan_records')}/part-1.parquet", (1e9, 1e9))
+    totals = JOBS["stream_loan_totals"](spark, data_dir, out_dir)
+    assert sum(row.n_rows for row in totals.collect()) == 2
