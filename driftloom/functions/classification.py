@@ -1,4 +1,4 @@
-"""Aggregates that judge a binary classifier, with 1 as the positive class."""
+"""Aggregates that evaluate a binary classifier, with 1 as the positive class."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -2,19 +2,17 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import TYPE_CHECKING, Any
+from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftloom.functions.conditions import any_of
 from driftloom.operators.joins import join_lookup, join_null_safe, stack, with_single_row
 from driftloom.operators.quantiles import Quantile, aggregate_with_quantiles
 from driftloom.operators.selection import where_known
-from driftloom.session import TASK_ROWS_SETTING, task_rows
-
-if TYPE_CHECKING:
-    import pandas as pd
 
 TOTAL_LABEL = "All"
 
@@ -93,11 +91,11 @@ def drill_down(df: DataFrame, levels: Sequence[str], aggregates: Mapping[str, Co
     group at its own level but still counts above it.
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    prefixes = [levels[:depth] for depth in range(1, len(levels) + 1)]
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    # Unlike a rollup's, a total of its own also has its row when the input is empty.
-    grand_total = df.agg(F.lit(0).alias("depth"), *named)
-    rows = stack([df.groupingSets(prefixes, *levels).agg(depth, *named), grand_total])
+    rows = df.rollup(*levels).agg(depth, *named)
+    if df.isEmpty():
+        # A rollup of no rows lacks even its grand total.
+        rows = stack([rows, df.agg(F.lit(0).alias("depth"), *named)])
     labels = [
         F.when(F.col("depth") > i, F.col(level).cast("string")).otherwise(TOTAL_LABEL).alias(level)
         for i, level in enumerate(levels)
@@ -110,11 +108,12 @@ class GroupFunction:
     """Python code that needs a whole group as a pandas frame, and the DDL of what it returns.
 
     This is the last resort for logic that aggregates cannot express: the group must fit in one
-    task, so its size is checked first and a larger one is refused.
+    task, so sizes are checked first and a group of over ``max_rows`` is refused.
     """
 
-    function: Callable[["pd.DataFrame"], Mapping[str, Any]]
+    function: Callable[[pd.DataFrame], Mapping[str, Any]]
     returns: str
+    max_rows: int = 2_000_000
 
     def per_group(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
         """Return one row per group; the function gives a mapping of single values."""
@@ -125,7 +124,7 @@ class GroupFunction:
         """Add columns; the function gives a mapping of series as long as the group."""
         function = self.function
         grouped = self._apply(df, by, df.columns, lambda rows: rows.assign(**function(rows)))
-        keyless = df.where(F.array_contains(F.array(*map(F.isnull, by)), True))
+        keyless = df.where(any_of(map(F.isnull, by)))
         return stack([grouped, keyless])
 
     def _apply(
@@ -133,14 +132,14 @@ class GroupFunction:
         df: DataFrame,
         by: Sequence[str],
         kept: Sequence[str],
-        function: Callable[["pd.DataFrame"], "pd.DataFrame"],
+        function: Callable[[pd.DataFrame], pd.DataFrame],
     ) -> DataFrame:
         sizes = summarize(df, by, {"_n": F.count("*")})
         largest = statistics(sizes, {"largest": F.max("_n")})["largest"] or 0
-        if largest > task_rows(df.sparkSession):
+        if largest > self.max_rows:
             raise ValueError(
-                f"a group of {largest} rows exceeds {TASK_ROWS_SETTING}; "
-                "raise the setting or express the function with aggregates"
+                f"a group of {largest} rows exceeds max_rows; "
+                "raise it or express the function with aggregates"
             )
         schema = StructType([*df.select(*kept).schema, *StructType.fromDDL(self.returns)])
         return where_known(df, by).groupBy(*by).applyInPandas(function, schema)

@@ -16,6 +16,7 @@ from driftloom.operators.ordering import Ordering, Running
 from driftloom.operators.pivoting import feature_values
 from driftloom.operators.selection import where_known
 from driftloom.scratch import checkpoint, materialize
+from driftloom.session import task_rows
 
 # The customary limits of the population stability index, and the share added to every bin so
 # that an empty one has a logarithm.
@@ -26,6 +27,13 @@ PSI_EPSILON = 1e-6
 BIN_PROFILE_SCHEMA = "feature string, n bigint, edges array<double>, shares array<double>"
 RANKS_PER_PAGE = 256
 
+# In the two-sample statistic, _a counts baseline values and _b current ones.
+_SIDES_SO_FAR = {"_a_so_far": Running("sum", "_a"), "_b_so_far": Running("sum", "_b")}
+_SAMPLE_SIZES = {
+    "n_baseline": Running("sum", "_a", "all"),
+    "n_current": Running("sum", "_b", "all"),
+}
+
 
 @dataclass(frozen=True)
 class BinProfile:
@@ -109,32 +117,17 @@ def ks_statistic(
     the others are shuffled and ranked.
     """
     sample, cell = [*by, "feature"], [*by, "feature", "_bin"]
-    sides = {"_a": F.count_if("_old"), "_b": F.count_if(~F.col("_old"))}
     values = feature_values(df.withColumn("_old", holds(is_baseline)), features, [*by, "_old"])
     values = values.withColumn("_bin", magnitude_bin("value"))
-    so_far = {"_a_so_far": Running("sum", "_a"), "_b_so_far": Running("sum", "_b")}
-    sizes = {"n_baseline": Running("sum", "_a", "all"), "n_current": Running("sum", "_b", "all")}
+    bins = materialize(_bins_that_may_peak(values, sample))
+    inside = values.join(bins, cell)
 
-    def lead(baseline: str, current: str) -> Column:
-        return F.expr(f"try_divide({baseline}, n_baseline) - try_divide({current}, n_current)")
-
-    # The range of doubles bounds the number of bins, so they need no fences.
-    bins = Ordering(["_bin"], sample).running(summarize(values, cell, sides), so_far | sizes)
-    bins = bins.selectExpr("*", "_a_so_far - _a AS _a_below", "_b_so_far - _b AS _b_below")
-    reached = F.max(F.abs(lead("_a_so_far", "_b_so_far"))).over(Window.partitionBy(*sample))
-    possible = F.greatest(lead("_a_so_far", "_b_below"), -lead("_a_below", "_b_so_far"))
-    candidates = materialize(
-        bins.withColumn("_open", possible >= reached)
-        .where("_open")
-        .select(*cell, *sizes, "_a_below", "_b_below", F.expr("_a + _b AS _rows"))
-    )
-
-    inside = values.join(candidates, cell)
-    n_inside = statistics(candidates, {"rows": total("_rows")})["rows"]
-    counts = summarize(inside, [*cell, *sizes, "_a_below", "_b_below", "value"], sides)
-    steps = Ordering.measure(inside, ["value"], cell, n_inside).running(counts, so_far)
-    gap = F.abs(lead("_a_below + _a_so_far", "_b_below + _b_so_far"))
-    return steps.groupBy(*sample, *sizes).agg(F.max(gap).alias("ks"))
+    is_crowded = F.col("_rows") > task_rows(df.sparkSession)
+    n_crowded = statistics(bins.where(is_crowded), {"rows": total("_rows")})["rows"]
+    order = Ordering.measure(inside.where(is_crowded), ["value"], cell, n_crowded)
+    steps = order.running(_count_sides(inside, [*bins.columns, "value"]), _SIDES_SO_FAR)
+    gap = F.abs(_lead("_a_below + _a_so_far", "_b_below + _b_so_far"))
+    return steps.groupBy(*sample, *_SAMPLE_SIZES).agg(F.max(gap).alias("ks"))
 
 
 def interpolated_gap(df: DataFrame, column: str, group: str, baseline: str) -> DataFrame:
@@ -200,6 +193,30 @@ def mean_shift(
     )
 
 
+def _count_sides(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    return summarize(values, by, {"_a": F.count_if("_old"), "_b": F.count_if(~F.col("_old"))})
+
+
+def _lead(baseline: str, current: str) -> Column:
+    """Return one count's share of the baseline minus another's share of the current sample."""
+    return F.expr(f"try_divide({baseline}, n_baseline) - try_divide({current}, n_current)")
+
+
+def _bins_that_may_peak(values: DataFrame, sample: Sequence[str]) -> DataFrame:
+    """Keep the bins inside which the gap could reach the largest one seen at any bin's end."""
+    counts = _count_sides(values, [*sample, "_bin"])
+    # The range of doubles bounds the number of bins, so they need no fences.
+    bins = Ordering(["_bin"], sample).running(counts, _SIDES_SO_FAR | _SAMPLE_SIZES)
+    bins = bins.selectExpr("*", "_a_so_far - _a AS _a_below", "_b_so_far - _b AS _b_below")
+    reached = F.max(F.abs(_lead("_a_so_far", "_b_so_far"))).over(Window.partitionBy(*sample))
+    possible = F.greatest(_lead("_a_so_far", "_b_below"), -_lead("_a_below", "_b_so_far"))
+    return (
+        bins.withColumns({"_open": possible >= reached, "_rows": F.expr("_a + _b")})
+        .where("_open")
+        .select(*sample, "_bin", *_SAMPLE_SIZES, "_a_below", "_b_below", "_rows")
+    )
+
+
 def _ranked_stretches(
     df: DataFrame, column: str, group: str, baseline: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Judging a model's scores and classes against the ground truth."""
+"""Measuring a model's scores and classes against the ground truth."""
 
 from collections.abc import Sequence
 

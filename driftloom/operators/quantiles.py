@@ -17,7 +17,7 @@ from driftloom.functions.columns import quoted
 from driftloom.functions.numeric import magnitude_bin
 from driftloom.operators.joins import join_null_safe, stack, with_single_row
 from driftloom.scratch import checkpoint
-from driftloom.session import task_rows
+from driftloom.session import fits_one_task, task_rows
 
 FINE_BINS = 4096
 
@@ -52,15 +52,14 @@ def aggregate_with_quantiles(
 ) -> DataFrame:
     """Return one row per group with both ordinary aggregates and quantiles."""
     plain = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    limit = task_rows(df.sparkSession)
-    if df.count() <= limit:
+    if fits_one_task(df):
         return _by_sorting(df, by, quantiles, plain)
     if not by:
         found = _by_searching(df, by, quantiles)
         return with_single_row(df.agg(*plain), found) if plain else found
 
     groups = checkpoint(df.groupBy(*by).agg(F.count("*").alias("_rows"), *plain))
-    all_small = groups.where(F.col("_rows") > limit).isEmpty()
+    all_small = groups.where(F.col("_rows") > task_rows(df.sparkSession)).isEmpty()
     found = (_by_sorting if all_small else _by_searching)(df, by, quantiles)
     return join_null_safe(groups.drop("_rows"), found, by, "left")
 

@@ -10,8 +10,7 @@ from driftloom.operators.integrity import join_cardinality, orphan_keys
 from driftloom.operators.joins import stack, stack_labelled
 from driftloom.operators.missing import drop_sparse_columns, missing_report
 from driftloom.operators.profiling import table_info
-from driftloom.scratch import checkpoint
-from driftloom.sources.outputs import output_folder, write_outputs
+from driftloom.sources.outputs import output_folder, write_output, write_outputs
 from driftloom.sources.tables import SCHEMAS, read_table
 
 
@@ -54,12 +53,13 @@ def missing_value_report(
     """Report each raw column's missing values, and write the tables without half-empty ones."""
     tables = {name: read_table(spark, data_dir, name) for name in FORM_TABLES}
     reports = {name: missing_report(table) for name, table in tables.items()}
-    report = checkpoint(stack_labelled(reports, "table_name"))
+    folder = output_folder(spark, out_dir)
+    report = write_output(folder, "missing_by_column", stack_labelled(reports, "table_name"))
     trimmed = {
         f"trimmed_{name}": drop_sparse_columns(table, report.where(F.col("table_name") == name))
         for name, table in tables.items()
     }
-    write_outputs(output_folder(spark, out_dir), trimmed)
+    write_outputs(folder, trimmed)
     return report
 
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftloom.catalog import job
@@ -75,7 +75,7 @@ class ChurnEncodings:
         read = spark.read.parquet
         return cls(read(f"{folder}/plan_churn"), read(f"{folder}/high_charge"))
 
-    def with_features(self, subscribers: DataFrame) -> DataFrame:
+    def with_features(self, subscribers: DataFrame, as_of: date) -> DataFrame:
         """Add those of ``MATRIX_FEATURES`` that are not raw columns."""
         return subscribers.join(self.plan_churn, "plan", "left").withColumns(
             {
@@ -87,23 +87,19 @@ class ChurnEncodings:
                 "high_value": flag(F.col("monthly_charge") > self.high_charge.scalar()),
                 "veteran": flag(F.col("tenure_months") > VETERAN_MONTHS),
                 "at_risk": flag(F.col("n_support_calls") > AT_RISK_SUPPORT_CALLS),
-                "days_since_login": _days_since_login(),
+                "days_since_login": whole_days_between("last_login", instant(as_of)),
                 "login_is_weekend": flag(is_weekend("last_login")),
             }
         )
 
 
-def _days_since_login() -> Column:
-    return whole_days_between("last_login", instant(SNAPSHOT))
-
-
 @job
 def churn_feature_matrix(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = SNAPSHOT
 ) -> DataFrame:
     """Build and store the labelled training matrix, with reports on its shape and features."""
     subscribers, folder = read_table(spark, data_dir, "subscribers"), output_folder(spark, out_dir)
-    featured = ChurnEncodings.fit(subscribers, folder).with_features(subscribers)
+    featured = ChurnEncodings.fit(subscribers, folder).with_features(subscribers, as_of)
     matrix = featured.select("customer_id", *MATRIX_FEATURES, "churn")
     stored = write_output(folder, "churn_features", matrix)
     write_outputs(folder, training_set_reports(stored, MATRIX_FEATURES, "churn"))
@@ -152,7 +148,7 @@ def category_encoding(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 @job
-def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_scores(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT) -> DataFrame:
     """Score each subscriber's charges against their plan's churn risk, and their login recency."""
     subscribers = read_table(spark, data_dir, "subscribers")
     days = F.col("days_since_login")
@@ -163,7 +159,7 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             "customer_id",
             "churn_risk",
             ratio("total_charges", "churn_risk", default=0.0).alias("lifetime_value"),
-            _days_since_login().alias("days_since_login"),
+            whole_days_between("last_login", instant(as_of)).alias("days_since_login"),
         )
         .withColumn("recency_score", recency)
     )

@@ -1,7 +1,8 @@
-"""Splitting subscribers, and training and judging a churn model."""
+"""Splitting subscribers, and training and testing a churn model."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from driftloom.operators.conversion import cast_columns
 from driftloom.operators.evaluation import score_quality
 from driftloom.operators.logistic import LOGISTIC_MODEL_SCHEMA, LogisticModel, fit_logistic
 from driftloom.operators.positions import split_at_random
-from driftloom.plans.churn.features import MATRIX_FEATURES, ChurnEncodings
+from driftloom.plans.churn.features import MATRIX_FEATURES, SNAPSHOT, ChurnEncodings
 from driftloom.scratch import materialize
 from driftloom.sources.outputs import output_folder, read_records, records_table, write_output
 from driftloom.sources.tables import read_table
@@ -33,10 +34,10 @@ class ChurnModel:
     classifier: LogisticModel
 
     @classmethod
-    def train(cls, subscribers: DataFrame, folder: str) -> "ChurnModel":
+    def train(cls, subscribers: DataFrame, folder: str, as_of: date = SNAPSHOT) -> "ChurnModel":
         """Fit everything on these labelled subscribers alone, and save it in ``folder``."""
         encodings = ChurnEncodings.fit(subscribers, folder)
-        examples = _as_numbers(encodings.with_features(subscribers))
+        examples = _as_numbers(encodings.with_features(subscribers, as_of))
         examples = materialize(examples.select(*MODEL_FEATURES, "churn"))
         classifier = fit_logistic(examples, MODEL_FEATURES, "churn", RIDGE_PENALTY, tolerance=1e-4)
         weights = records_table(subscribers.sparkSession, [classifier], LOGISTIC_MODEL_SCHEMA)
@@ -50,9 +51,9 @@ class ChurnModel:
         [classifier] = read_records(spark, path, LogisticModel, LOGISTIC_MODEL_SCHEMA)
         return cls(ChurnEncodings.load(spark, folder), classifier)
 
-    def score(self, subscribers: DataFrame, *keep: str) -> DataFrame:
+    def score(self, subscribers: DataFrame, *keep: str, as_of: date = SNAPSHOT) -> DataFrame:
         """Return the ``keep`` columns and ``churn_probability``, also for incomplete rows."""
-        examples = _as_numbers(self.encodings.with_features(subscribers))
+        examples = _as_numbers(self.encodings.with_features(subscribers, as_of))
         return examples.select(*keep, self.classifier.probability().alias("churn_probability"))
 
 
@@ -80,7 +81,7 @@ def train_val_test_split(
 def churn_model_holdout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 99
 ) -> DataFrame:
-    """Train a churn model on 80% of the labelled subscribers, judge it on the rest, score everyone.
+    """Train a churn model on 80% of the labelled subscribers, test it on the rest, score everyone.
 
     The model is saved with its encodings, next to its held-out cross-entropy and area under the
     curve.

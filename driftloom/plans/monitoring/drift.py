@@ -2,12 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftloom.catalog import job
 from driftloom.functions.classification import is_binary
-from driftloom.functions.dates import WEEK, DateSpan
+from driftloom.functions.dates import WEEK, instant
 from driftloom.operators.binning import cut, quantile_edges
 from driftloom.operators.concept_drift import concept_drift
 from driftloom.operators.drift import (
@@ -22,43 +22,53 @@ from driftloom.sources.tables import read_distinct, read_table
 
 MODEL_INPUTS = ("feature_age", "feature_income")
 WATCHED_FEATURES = (*MODEL_INPUTS, "pred_score")
-# The first thirty days in production are what later traffic is compared with.
-BASELINE = DateSpan(last=date(2024, 1, 30))
-AFTER_BASELINE = DateSpan(first=BASELINE.last + timedelta(days=1))
-FIRST_REPORTED_WEEK_END = date(2024, 2, 1)
+# The last of the first thirty days in production, which later traffic is compared with.
+BASELINE_END = date(2024, 1, 30)
 # A thinner week's bin shares are mostly noise.
 MIN_WEEKLY_ROWS = 100
 
 
-def weekly_stability(logs: DataFrame) -> DataFrame:
-    """Return the stability index of each watched feature by week, the week ending on Sunday."""
-    profiles = fit_bin_profiles(logs.where(BASELINE.contains("ts")), WATCHED_FEATURES)
-    first_monday = FIRST_REPORTED_WEEK_END - timedelta(days=FIRST_REPORTED_WEEK_END.weekday())
-    reported = logs.where(DateSpan(first=first_monday).contains("ts"))
+def in_baseline(baseline_end: date) -> Column:
+    """Return whether a call was made on or before the baseline's last day."""
+    return F.col("ts") < instant(baseline_end + timedelta(days=1))
+
+
+def weekly_stability(logs: DataFrame, baseline_end: date) -> DataFrame:
+    """Return each watched feature's stability index for the weeks that end after the baseline."""
+    profiles = fit_bin_profiles(logs.where(in_baseline(baseline_end)), WATCHED_FEATURES)
+    first_day = baseline_end + timedelta(days=1)
+    first_monday = first_day - timedelta(days=first_day.weekday())
+    reported = logs.where(F.col("ts") >= instant(first_monday))
     weeks = reported.withColumn("week_end", WEEK.label(WEEK.number("ts")))
     stability = population_stability(weeks, profiles, ["week_end"])
     return stability.where(F.col("n_rows") >= MIN_WEEKLY_ROWS).drop("n_rows")
 
 
 @job
-def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_feature_drift(
+    spark: SparkSession, data_dir: str, baseline_end: date = BASELINE_END
+) -> DataFrame:
     """Track the population stability index of inputs and scores, week by week."""
-    return weekly_stability(read_table(spark, data_dir, "prediction_logs"))
+    return weekly_stability(read_table(spark, data_dir, "prediction_logs"), baseline_end)
 
 
 @job
-def feature_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_ks_drift(
+    spark: SparkSession, data_dir: str, baseline_end: date = BASELINE_END
+) -> DataFrame:
     """Measure each model's input and score drift by the exact Kolmogorov-Smirnov statistic."""
     logs = read_table(spark, data_dir, "prediction_logs")
-    return ks_statistic(logs, WATCHED_FEATURES, BASELINE.contains("ts"), ["model"])
+    return ks_statistic(logs, WATCHED_FEATURES, in_baseline(baseline_end), ["model"])
 
 
 @job
-def feature_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_mean_shift(
+    spark: SparkSession, data_dir: str, baseline_end: date = BASELINE_END
+) -> DataFrame:
     """Alert on days when a feature's mean lies over half a deviation from the baseline's."""
     logs = read_table(spark, data_dir, "prediction_logs").withColumn(DATE, F.to_date("ts"))
-    baseline, current = (logs.where(span.contains("ts")) for span in (BASELINE, AFTER_BASELINE))
-    return mean_shift(baseline, current, WATCHED_FEATURES, [DATE])
+    is_early = in_baseline(baseline_end)
+    return mean_shift(logs.where(is_early), logs.where(~is_early), WATCHED_FEATURES, [DATE])
 
 
 @job
@@ -79,10 +89,9 @@ def concept_drift_check(
         spark, data_dir, "prediction_logs", "model", "ts", "pred_label", "true_label", *MODEL_INPUTS
     )
     feedback = newest_labels(read_table(spark, data_dir, "label_feedback"))
+    corrections = feedback.selectExpr("prediction_id", "true_label AS newer")
     labelled = (
-        calls.join(
-            feedback.selectExpr("prediction_id", "true_label AS newer"), "prediction_id", "left"
-        )
+        calls.join(corrections, "prediction_id", "left")
         .withColumn("label", F.coalesce("newer", "true_label"))
         .where(is_binary("label"))
     )

@@ -1,5 +1,7 @@
 """Daily performance of the binary models, and what to do about it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from driftloom.catalog import job
@@ -14,7 +16,7 @@ from driftloom.operators.monitoring import (
 )
 from driftloom.operators.profiling import profile
 from driftloom.plans.calls.profiles import MEASURES
-from driftloom.plans.monitoring.drift import weekly_stability
+from driftloom.plans.monitoring.drift import BASELINE_END, weekly_stability
 from driftloom.sources.outputs import concurrently, output_folder, write_output, write_outputs
 from driftloom.sources.tables import read_table
 
@@ -22,7 +24,7 @@ BY_MODEL = ("model",)
 
 
 def run_monitoring(
-    logs: DataFrame, folder: str, policy: AlertPolicy = AlertPolicy()
+    logs: DataFrame, folder: str, baseline_end: date, policy: AlertPolicy = AlertPolicy()
 ) -> dict[str, DataFrame]:
     """Write the full set of monitoring reports to ``folder``, replacing those of an earlier run.
 
@@ -42,7 +44,7 @@ def run_monitoring(
 
     parts = [
         performance,
-        lambda: write_outputs(folder, {"weekly_drift": weekly_stability(logs)}),
+        lambda: write_outputs(folder, {"weekly_drift": weekly_stability(logs, baseline_end)}),
         lambda: write_outputs(folder, {"log_profile": profile(logs, MEASURES)}),
     ]
     written = concurrently(logs.sparkSession, parts)
@@ -51,11 +53,14 @@ def run_monitoring(
 
 @job
 def model_monitoring_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    baseline_end: date = BASELINE_END,
 ) -> DataFrame:
     """Write all monitoring reports and return each model's daily metrics with their alerts."""
     logs = read_table(spark, data_dir, "prediction_logs")
-    daily = run_monitoring(logs, output_folder(spark, out_dir))["daily_metrics"]
+    daily = run_monitoring(logs, output_folder(spark, out_dir), baseline_end)["daily_metrics"]
     metrics = ["accuracy", "f1", "p95_latency"]
     alerts = ["acc_threshold", "latency_threshold", "acc_alert", "latency_alert"]
     return daily.select("model", DATE, *metrics, *(f"{name}_7d" for name in metrics), *alerts)

@@ -1,4 +1,4 @@
-"""Judging models against the ground truth and against one another."""
+"""Measuring models against the ground truth and against one another."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ FAST_BELOW_MS = 100
 
 @job
 def model_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each model's scores by month: cross-entropy and exact area under the ROC curve."""
+    """Rate each model's scores by month: cross-entropy and exact area under the ROC curve."""
     logs = read_table(spark, data_dir, "prediction_logs")
     monthly = logs.withColumn("month_start", F.trunc("ts", "month"))
     return score_quality(monthly, "pred_score", "true_label", ["model", "month_start"])

@@ -177,19 +177,25 @@ def model_relative_latency(
 
 
 @job
-def monthly_serving_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each deployment's January and March side by side, also if it ran in only one."""
+def monthly_serving_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    first: tuple[int, int] = (2024, 1),
+    second: tuple[int, int] = (2024, 3),
+    suffixes: tuple[str, str] = ("_jan", "_mar"),
+) -> DataFrame:
+    """Set two months of each deployment side by side, also if it ran in only one of them."""
     reports, deployment = read_table(spark, data_dir, "serving_stats"), ["model", "env", "region"]
     figures = {
         "n_reports": F.count("*"),
         "latency_ms": F.avg("latency_ms"),
         "accuracy": F.avg("accuracy"),
     }
-    january, march = (
+    months = (
         summarize(reports.where(month.contains("ts")), deployment, figures, keep_null_keys=True)
-        for month in (DateSpan.month(2024, 1), DateSpan.month(2024, 3))
+        for month in (DateSpan.month(*first), DateSpan.month(*second))
     )
-    return merge(january, march, deployment, "full", suffixes=("_jan", "_mar"))
+    return merge(*months, deployment, "full", suffixes=suffixes)
 
 
 @job

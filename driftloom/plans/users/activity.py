@@ -14,7 +14,7 @@ from driftloom.operators.joins import flag_matches, merge
 from driftloom.operators.ordering import Ordering, Running
 from driftloom.operators.positions import POSITION, ROW_COUNT, in_slice, with_position
 from driftloom.operators.selection import where_known
-from driftloom.sources.outputs import output_folder, write_output
+from driftloom.sources.outputs import output_folder, write_output, write_outputs
 from driftloom.sources.tables import read_distinct, read_table
 
 PURCHASE = "purchase"
@@ -69,9 +69,6 @@ def prediction_coverage(
     users = read_distinct(spark, data_dir, "user_profiles", "tier").fillna({"tier": "UNKNOWN"})
     scored = where_known(read_table(spark, data_dir, "prediction_logs"), ["pred_score"])
     flagged = flag_matches(users, scored, ["user_id"], "is_scored")
-    missed = flagged.where("NOT is_scored").drop("is_scored")
-    write_output(output_folder(spark, out_dir), "unscored_users", missed)
-
     n_users, n_scored = F.count("*"), F.count_if("is_scored")
     coverage = {
         "n_users": n_users,
@@ -79,7 +76,11 @@ def prediction_coverage(
         "n_without_prediction": n_users - n_scored,
         "coverage_pct": 100 * n_scored / n_users,
     }
-    return summarize(flagged, ["tier"], coverage)
+    tables = {
+        "coverage": summarize(flagged, ["tier"], coverage),
+        "unscored_users": flagged.where("NOT is_scored").drop("is_scored"),
+    }
+    return write_outputs(output_folder(spark, out_dir), tables)["coverage"]
 
 
 @job

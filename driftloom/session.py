@@ -39,6 +39,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Return whether a table is within :func:`task_rows`, scanning no further than it takes."""
+    return df.offset(task_rows(df.sparkSession)).isEmpty()
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan of few splits out to all cores, ahead of work that is heavy for its bytes."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

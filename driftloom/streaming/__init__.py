@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables up to date as files arrive.
 
 Each job takes in all files that have arrived and then stops. Run again with the same ``out_dir``,
-it continues where it left off, also after a crash, without losing or doubling a row.
+it continues where it left off, also after a crash, without losing or doubling a row. With
+``spark.driftloom.streamInterval`` set, say to ``1 minute``, it keeps looking for files instead.
 
 There are no watermarks, because every row must count however late it is. The state store holds
 only aggregates per model, feed or day; whatever grows with the rows is kept in Parquet tables.

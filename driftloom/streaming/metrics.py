@@ -1,5 +1,7 @@
 """Continuous monitoring of the prediction stream."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from driftloom.operators.drift import (
 )
 from driftloom.operators.monitoring import DATE, prediction_counters
 from driftloom.operators.profiling import sketch_percentiles
-from driftloom.plans.monitoring.drift import AFTER_BASELINE, BASELINE
+from driftloom.plans.monitoring.drift import BASELINE_END, in_baseline
 from driftloom.sources.outputs import output_folder, records_table
 from driftloom.sources.stores import BatchLog, KeyedTable
 from driftloom.sources.tables import read_table, stream_table
@@ -97,6 +99,7 @@ def stream_score_drift(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    baseline_end: date = BASELINE_END,
 ) -> DataFrame:
     """Watch arriving scores for daily drift from a stored baseline, and keep a list of alert days.
 
@@ -105,13 +108,13 @@ def stream_score_drift(
     folder = f"{output_folder(spark, out_dir)}/score_drift"
     baseline = BatchLog(spark, f"{folder}/baseline", BIN_PROFILE_SCHEMA)
     if not baseline.numbers():
-        early = read_table(spark, data_dir, "prediction_logs").where(BASELINE.contains("ts"))
+        early = read_table(spark, data_dir, "prediction_logs").where(in_baseline(baseline_end))
         fitted = fit_bin_profiles(early, ["pred_score"])
         baseline.append(records_table(spark, fitted, BIN_PROFILE_SCHEMA))
     profiles = [BinProfile(*row) for row in baseline.latest().collect()]
 
     logs = _dated_logs(spark, data_dir, files_per_batch)
-    scores = logs.where(AFTER_BASELINE.contains("ts") & F.isnotnull("pred_score"))
+    scores = logs.where(~in_baseline(baseline_end) & F.isnotnull("pred_score"))
     days = population_stability(scores, profiles, [DATE]).select(DATE, "n_values", "psi", "status")
     statuses = KeyedTable(spark, f"{folder}/days", days.schema, key=[DATE], version=["n_values"])
     alerts = BatchLog(spark, f"{folder}/alerts", days.schema)

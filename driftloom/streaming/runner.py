@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from driftloom.sources.stores import BatchLog
 
+INTERVAL_SETTING = "spark.driftloom.streamInterval"
+
 
 def drain(
     stream: DataFrame,
@@ -15,15 +17,17 @@ def drain(
     handle_batch: Callable[[DataFrame, int], object],
     mode: Literal["append", "update", "complete"] = "append",
 ) -> None:
-    """Hand every waiting micro-batch and its number to ``handle_batch``, then stop.
+    """Hand every micro-batch and its number to ``handle_batch``, until the stream ends.
 
     After a crash the unfinished batch is handed over again, with the same number and rows.
     """
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(mode)
         .option("checkpointLocation", progress_dir)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:

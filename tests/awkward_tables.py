@@ -171,7 +171,10 @@ def write_part(data_dir, table, rows):
     folder.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     name = f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / name, write_statistics=False)
+    # A running stream must not see the file until it is whole.
+    hidden = folder / f".{name}"
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden, write_statistics=False)
+    hidden.rename(folder / name)
 
 
 def write_awkward_tables(data_dir, seed=7):

@@ -1,8 +1,6 @@
 """Comparing tables regardless of row order and of rounding in the last digits."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -33,9 +31,7 @@ def values_of(df, column):
 
 def plan_of(df):
     """Return the physical plan, which is the final one if the table has been collected."""
-    with redirect_stdout(StringIO()) as text:
-        df.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def same(found, expected):

@@ -115,10 +115,10 @@ def test_group_functions_see_whole_groups(sales):
     assert_rows(found.select("price", "place"), [(2.0, 2.0), (6.0, 3.0), (5.0, None)])
 
 
-def test_a_group_function_refuses_a_group_too_large_for_a_task(sales, configure):
-    configure({TASK_ROWS_SETTING: 2})
+def test_a_group_function_refuses_a_group_too_large_for_a_task(sales):
+    counting = GroupFunction(lambda rows: {"n": len(rows)}, "n int", max_rows=2)
     with pytest.raises(ValueError, match="group of 3 rows"):
-        GroupFunction(lambda rows: {"n": len(rows)}, "n int").per_group(sales, ["shop"])
+        counting.per_group(sales, ["shop"])
 
 
 def test_a_profile_covers_every_column_even_of_an_empty_table(sales):

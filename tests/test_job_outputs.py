@@ -2,11 +2,12 @@
 
 import json
 import math
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from driftloom.__main__ import main, run_job
+from driftloom.__main__ import main, parse_option, run_job
 from driftloom.catalog import all_jobs, expected_sql
 from driftloom.operators.aggregation import GroupFunction
 from driftloom.operators.quantiles import median
@@ -14,7 +15,7 @@ from driftloom.plans.loans.etl import run_loan_etl
 from driftloom.sources.files import write_files
 from driftloom.sources.stores import BatchLog
 from driftloom.sources.tables import SCHEMAS, read_table
-from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql, values_of
 
 JOBS = all_jobs()
 # For each job, the folders that it writes besides its result, with a statement of their size.
@@ -186,3 +187,23 @@ def test_the_command_line_lists_describes_and_keeps_results(spark, small_data, t
     assert "retrain" in capsys.readouterr().out
     result = run_job(spark, JOBS["user_segments"], small_data, str(tmp_path))
     assert_rows(spark.read.parquet(f"{tmp_path}/user_segments"), rows_of(result))
+
+
+def test_command_line_options_are_typed_and_checked(spark, small_data, capsys):
+    texts = ["as_of=2024-10-10", "k=2", "rows=(1, None)", "how=left", "folder=/a=b"]
+    assert [parse_option(text)[1] for text in texts] == [
+        date(2024, 10, 10), 2, (1, None), "left", "/a=b"
+    ]
+    assert run_job(spark, JOBS["top_spenders"], small_data, None, k=2).count() == 2
+    with pytest.raises(SystemExit):
+        main(["run", "top_spenders", "--data", small_data, "--set", "n=2"])
+    assert "no option n" in capsys.readouterr().err
+
+
+def test_the_run_log_counts_what_the_tables_hold(spark, sample_data):
+    valid = "loan_id NOT NULL AND approved IN (0, 1)"
+    counts = f"count(*), count_if({valid}), count(DISTINCT loan_id) FILTER ({valid})"
+    _, [(n_rows, n_valid, n_loans)] = run_sql(sample_data, f"SELECT {counts} FROM raw_loans")
+    log = JOBS["loan_etl_run_log"](spark, sample_data).orderBy("step_no")
+    assert values_of(log, "input_rows") == [n_rows, n_rows, n_valid, n_loans, n_loans]
+    assert values_of(log, "output_rows") == [n_rows, n_valid, n_loans, n_loans, n_loans]

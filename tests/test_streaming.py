@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
@@ -11,6 +13,7 @@ from driftloom.catalog import all_jobs, expected_sql
 from driftloom.operators.monitoring import daily_metrics
 from driftloom.sources.stores import BatchLog
 from driftloom.sources.tables import read_table, table_path
+from driftloom.streaming.runner import INTERVAL_SETTING
 from tests.awkward_tables import awkward_rows, write_part
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, within_rank_error
 
@@ -131,3 +134,26 @@ def test_a_file_written_long_before_it_arrives_still_counts(spark, tmp_path):
     os.utime(f"{table_path(data_dir, 'loan_records')}/part-1.parquet", (1e9, 1e9))
     totals = JOBS["stream_loan_totals"](spark, data_dir, out_dir)
     assert sum(row.n_rows for row in totals.collect()) == 2
+
+
+def test_with_an_interval_a_stream_keeps_taking_in_files(spark, tmp_path, configure):
+    configure({INTERVAL_SETTING: "200 milliseconds"})
+    data_dir, rows = f"{tmp_path}/data", awkward_rows(seed=11)["loan_records"]
+    published = BatchLog(spark, f"{tmp_path}/loan_totals")
+
+    def wait_for(n_snapshots):
+        deadline = time.monotonic() + 120
+        while len(published.numbers()) < n_snapshots and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    write_part(data_dir, "loan_records", rows[:10])
+    with ThreadPoolExecutor(1) as pool:
+        totals = pool.submit(JOBS["stream_loan_totals"], spark, data_dir, str(tmp_path))
+        try:
+            wait_for(1)
+            write_part(data_dir, "loan_records", rows[10:])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sum(row.n_rows for row in totals.result().collect()) == len(rows)
