@@ -8,7 +8,7 @@ Equal texts are folded into one *spelling* first, so copies add nothing to the s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftloom.operators.components import connected_components
@@ -17,6 +17,8 @@ from driftloom.operators.selection import where_known
 from driftloom.scratch import checkpoint, materialize
 from driftloom.session import spread
 
+PIECE_LENGTH = 256
+
 
 def near_duplicate_pairs(df: DataFrame, key: str, text: str, block: Sequence[str]) -> DataFrame:
     """Return ``<key>_a`` < ``<key>_b`` and ``distance``, 0 or 1, for every pair that matches.
@@ -104,14 +106,44 @@ def _shared_deletions(spellings: DataFrame, text: str, block: Sequence[str]) ->
     Nearly all deletions are unique. A short hash sifts them out cheaply, and those left are told
     apart by their SHA-256, so that a long text is never shuffled once per character.
     """
-    without = F.overlay(text, F.lit(""), F.col("_cut"), 1)
-    rest = F.when(F.col("_cut") > 0, without).otherwise(F.col(text))
     recurring = (
-        spread(spellings, "_spelling")
-        .withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select("_spelling", "_cut", F.xxhash64(*block, rest).alias("_hash"))
+        _hashed_deletions(spread(spellings, "_spelling"), text, block)
         .withColumn("_uses", F.count("*").over(Window.partitionBy("_hash")))
         .where("_uses > 1")
     )
+    rest = F.sha2(_without(text, "_cut", whole=F.col(text)), 256).alias("_rest")
     texts = recurring.join(spellings, "_spelling")
-    return checkpoint(texts.select(*block, F.sha2(rest, 256).alias("_rest"), "_cut", "_spelling"))
+    return checkpoint(texts.select(*block, rest, "_cut", "_spelling"))
+
+
+def _hashed_deletions(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
+    """Hash every deletion, without reading a long text again for each of its characters.
+
+    The text is taken piece by piece, and what surrounds a piece is hashed once. A deletion pulls
+    one more character into its piece, so it has other surroundings than the piece left whole.
+    """
+    start, offset = F.col("_start"), F.col("_offset")
+
+    def surroundings(length: int) -> Column:
+        return F.xxhash64(*block, start, F.left(text, start), F.substr(text, start + length + 1))
+
+    starts = F.sequence(F.lit(0), F.length(text), F.lit(PIECE_LENGTH))
+    pieces = spellings.withColumn("_start", F.explode(starts)).select(
+        "_spelling",
+        start,
+        F.substring(text, start + 1, PIECE_LENGTH + 1).alias("_piece"),
+        surroundings(PIECE_LENGTH).alias("_around_whole"),
+        surroundings(PIECE_LENGTH + 1).alias("_around_cut"),
+    )
+    whole = F.substring("_piece", 1, PIECE_LENGTH)
+    around = F.when(offset > 0, F.col("_around_cut")).otherwise(F.col("_around_whole"))
+    return pieces.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.length(whole)))).select(
+        "_spelling",
+        F.when(offset > 0, start + offset).otherwise(0).alias("_cut"),
+        F.xxhash64(around, _without("_piece", "_offset", whole)).alias("_hash"),
+    )
+
+
+def _without(text: str, position: str, whole: Column) -> Column:
+    """Delete the character at a position counted from 1; position 0 gives ``whole``."""
+    return F.when(F.col(position) > 0, F.overlay(text, F.lit(""), position, 1)).otherwise(whole)

@@ -55,7 +55,7 @@ def parse_json_records(
         (F.col("_index").cast("bigint") + 1).alias("record_no"),
         *(_typed(path, kind).alias(path.rpartition(".")[2]) for path, kind in columns.items()),
         first_match(problems).alias("problem"),
-        F.coalesce("text", F.to_json("_value")).alias("text"),
+        F.coalesce("text", F.when(~is_object, F.to_json("_value"))).alias("text"),
     )
 
 

@@ -14,7 +14,7 @@ from driftloom.plans.calls.labels import CALL_COLUMNS
 from driftloom.sources.outputs import concurrently, output_folder
 from driftloom.sources.stores import BatchLog
 from driftloom.sources.tables import stream_table
-from driftloom.streaming.runner import drain, earlier_batches, near_keys, store_unseen
+from driftloom.streaming.runner import drain, earlier_batches, store_unseen, within_range_of
 
 CALL_ID = "prediction_id"
 PAIR_SCHEMA = (
@@ -34,7 +34,7 @@ def stream_prediction_dedup(
     logs = stream_table(spark, data_dir, "prediction_logs", files_per_batch)
     calls = BatchLog(spark, f"{output_folder(spark, out_dir)}/unique_calls", logs.schema)
     progress = f"{calls.path}/_progress"
-    drain(logs, progress, lambda batch, number: store_unseen(calls, batch, number, CALL_ID))
+    drain(logs, progress, lambda batch, number: store_unseen(calls, batch, number, CALL_ID, "ts"))
     return calls.read()
 
 
@@ -60,14 +60,14 @@ def stream_label_join(
         new_calls, new_labels = concurrently(
             spark,
             [
-                lambda: store_unseen(calls, arrived_calls, number, CALL_ID),
-                lambda: store_unseen(labels, arrived_labels, number, "feedback_id"),
+                lambda: store_unseen(calls, arrived_calls, number, CALL_ID, "ts"),
+                lambda: store_unseen(labels, arrived_labels, number, "feedback_id", "labeled_at"),
             ],
         )
         found = [new_labels.join(new_calls, CALL_ID)]
         for new, log in ((new_labels, calls), (new_calls, labels)):
             if earlier := earlier_batches(log, number):
-                found.append(new.join(near_keys(log.read(earlier), new, CALL_ID), CALL_ID))
+                found.append(new.join(within_range_of(log.read(earlier), new, CALL_ID), CALL_ID))
         pairs.write(
             stack(found).withColumn("is_correct", F.expr("pred_label = true_label")), number
         )

@@ -9,7 +9,7 @@ from driftloom.operators.monitoring import MAX_DAILY_ERRORS
 from driftloom.sources.outputs import output_folder
 from driftloom.sources.stores import BatchLog, KeyedTable
 from driftloom.sources.tables import stream_table
-from driftloom.streaming.runner import drain, earlier_batches, near_keys
+from driftloom.streaming.runner import drain, earlier_batches, within_range_of
 
 REPLICA = "replica_id"
 DAY_SCHEMA = "replica_id bigint, day date, error_count bigint"
@@ -54,7 +54,7 @@ def stream_replica_error_state(
     def update(batch: DataFrame, number: int) -> None:
         new = sums.write(_daily_errors(batch.withColumn("day", F.to_date("ts"))), number)
         if earlier := earlier_batches(sums, number):
-            old = near_keys(sums.read(earlier), new, REPLICA).join(new, REPLICA, "left_semi")
+            old = within_range_of(sums.read(earlier), new, REPLICA).join(new, REPLICA, "left_semi")
             touched = _error_state(_daily_errors(new.unionByName(old)))
             changed = join_null_safe(touched, states.read(), touched.columns, "left_anti")
         else:

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftloom.operators.aggregation import statistics
 from driftloom.sources.stores import BatchLog
 
 INTERVAL_SETTING = "spark.driftloom.streamInterval"
@@ -57,10 +58,14 @@ def publish_snapshots(
     return snapshots.latest()
 
 
-def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a stored table to the range of a batch's keys, so that old files are skipped."""
-    [(lowest, highest)] = batch.agg(F.min(key), F.max(key)).collect()
-    return stored.where(F.col(key).between(lowest, highest))
+def within_range_of(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """Narrow a stored table to a batch's range in each column, so that old files are skipped."""
+    # As text, the ends come back from Python unmoved by its time zone.
+    ranges = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns}
+    for name, ends in statistics(batch, ranges).items():
+        kind = stored.schema[name].dataType
+        stored = stored.where(F.col(name).between(*(F.lit(end).cast(kind) for end in ends)))
+    return stored
 
 
 def earlier_batches(log: BatchLog, number: int) -> Sequence[int]:
@@ -68,9 +73,13 @@ def earlier_batches(log: BatchLog, number: int) -> Sequence[int]:
     return [each for each in log.numbers() if each < number]
 
 
-def store_unseen(log: BatchLog, batch: DataFrame, number: int, key: str) -> DataFrame:
-    """Store and return one copy of each of a batch's rows whose key no earlier batch held."""
+def store_unseen(log: BatchLog, batch: DataFrame, number: int, key: str, time: str) -> DataFrame:
+    """Store and return one copy of each of a batch's rows whose key no earlier batch held.
+
+    Copies also share their ``time``, which limits the search even if keys are random.
+    """
     fresh = batch.distinct()
     if earlier := earlier_batches(log, number):
-        fresh = fresh.join(near_keys(log.read(earlier), batch, key), key, "left_anti")
+        seen = within_range_of(log.read(earlier), batch, key, time)
+        fresh = fresh.join(seen, key, "left_anti")
     return log.write(fresh, number)

@@ -1,6 +1,9 @@
 import random
 from itertools import combinations, pairwise
 
+import pytest
+
+from driftloom.operators import near_duplicates
 from driftloom.operators.components import connected_components
 from driftloom.operators.near_duplicates import near_duplicate_groups, near_duplicate_pairs
 from tests.helpers import assert_rows
@@ -18,7 +21,11 @@ def edit_distance(a, b):
     return previous[-1]
 
 
-def test_pairs_match_a_comparison_of_all_with_all(table, either_strategy):
+@pytest.mark.parametrize("piece_length", [256, 2])
+def test_pairs_match_a_comparison_of_all_with_all(
+    table, either_strategy, monkeypatch, piece_length
+):
+    monkeypatch.setattr(near_duplicates, "PIECE_LENGTH", piece_length)
     dice = random.Random(5)
     rows = [
         (k, "".join(dice.choices("a\xe9\U0001f600", k=dice.randint(1, 4))), dice.randrange(2))
@@ -44,6 +51,13 @@ def test_groups_follow_chains_but_not_swaps(table):
     )
 
 
+def test_long_texts_are_compared_to_their_last_character(table):
+    long = "abc" * 7000
+    names = [long, long + "d", long[:9000] + long[9001:], long + "xy"]
+    df = table(SCHEMA, [(k, name, 1) for k, name in enumerate(names)])
+    assert_rows(near_duplicate_pairs(df, "id", "name", ["day"]), [(0, 1, 1), (0, 2, 1)])
+
+
 def test_a_huge_group_of_copies_is_resolved_without_pairs(spark):
     df = spark.range(200_000).selectExpr("id", "IF(id % 2 = 0, 'ann', 'anne') AS name", "1 AS day")
     groups = near_duplicate_groups(df, "id", "name", ["day"])
