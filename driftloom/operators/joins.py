@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from driftloom.functions.conditions import first_match, holds
 from driftloom.scratch import checkpoint, materialize
-from driftloom.session import task_rows
+from driftloom.session import SHUFFLE_PARTITIONS, task_rows
 
 MEMBERS_PER_LIST = 1000
 
@@ -136,7 +136,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
 
     tile = [*on, "_row", "_column"]
     # An explicit count keeps the small inputs from being coalesced into a few tasks.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
     def tiled(table: DataFrame, own: str, other: str) -> DataFrame:
         own_count, other_count = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_ROWS_SETTING = "spark.driftloom.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 

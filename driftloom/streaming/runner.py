@@ -1,15 +1,21 @@
 """Running a stream into stored tables."""
 
+import threading
 from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driftloom.operators.aggregation import statistics
+from driftloom.session import SHUFFLE_PARTITIONS
 from driftloom.sources.stores import BatchLog
 
 INTERVAL_SETTING = "spark.driftloom.streamInterval"
+MAX_STATE_PARTITIONS = 256
+
+_starting = threading.Lock()
 
 
 def drain(
@@ -22,15 +28,16 @@ def drain(
 
     After a crash the unfinished batch is handed over again, with the same number and rows.
     """
-    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    spark = stream.sparkSession
+    interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(mode)
         .option("checkpointLocation", progress_dir)
         .trigger(**trigger)
-        .start()
     )
+    query = writer.start() if mode == "append" else _start_with_small_state(spark, writer)
     try:
         query.awaitTermination()
     finally:
@@ -83,3 +90,19 @@ def store_unseen(log: BatchLog, batch: DataFrame, number: int, key: str, time: s
         seen = within_range_of(log.read(earlier), batch, key, time)
         fresh = fresh.join(seen, key, "left_anti")
     return log.write(fresh, number)
+
+
+def _start_with_small_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start an aggregation of few keys on few state partitions.
+
+    A stream copies the session's shuffle partitions when it starts, never coalesces them, and
+    writes files for each in every batch. A count meant for large shuffles would swamp it.
+    """
+    with _starting:
+        configured = spark.conf.get(SHUFFLE_PARTITIONS)
+        fewer = min(int(configured), spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, fewer)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)

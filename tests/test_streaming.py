@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from driftloom.catalog import all_jobs, expected_sql
 from driftloom.operators.monitoring import daily_metrics
+from driftloom.session import SHUFFLE_PARTITIONS
 from driftloom.sources.stores import BatchLog
 from driftloom.sources.tables import read_table, table_path
 from driftloom.streaming.runner import INTERVAL_SETTING
@@ -157,3 +158,13 @@ def test_with_an_interval_a_stream_keeps_taking_in_files(spark, tmp_path, config
             for query in spark.streams.active:
                 query.stop()
     assert sum(row.n_rows for row in totals.result().collect()) == len(rows)
+
+
+def test_a_small_state_is_not_spread_over_all_shuffle_partitions(
+    spark, small_data, tmp_path, configure
+):
+    configure({SHUFFLE_PARTITIONS: 4000})
+    JOBS["stream_loan_totals"](spark, small_data, str(tmp_path))
+    partitions = list(tmp_path.glob("loan_totals/_progress/state/0/[0-9]*"))
+    assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "4000"
