@@ -68,9 +68,9 @@ def natural_log(column: ColumnOrName) -> Column:
     return F.when(value == 0, float("-inf")).otherwise(F.ln(value))
 
 
-def magnitude_bin(column: ColumnOrName) -> Column:
-    """Number bins of 0.4% width in the order of their values, without knowing the range."""
+def magnitude_bin(column: ColumnOrName, width: float = 0.004) -> Column:
+    """Number bins of a relative ``width`` in the order of their values, whatever their range."""
     value = as_column(column)
     # The logarithm of every positive double lies above -750.
-    steps = F.rint(250 * (F.ln(F.abs(value)) + 750))
+    steps = F.rint((F.ln(F.abs(value)) + 750) / width)
     return F.when(value == 0, 0.0).otherwise(F.signum(value) * steps)

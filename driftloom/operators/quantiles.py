@@ -6,6 +6,7 @@ instead: a histogram tells which value ranges hold the wanted ranks, and only th
 looked at more closely. Nothing but counters is shuffled, and two or three scans usually suffice.
 """
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -19,6 +20,8 @@ from driftloom.operators.joins import join_null_safe, stack, with_single_row
 from driftloom.scratch import checkpoint
 from driftloom.session import fits_one_task, task_rows
 
+FIRST_BIN_WIDTH = 0.002
+MAX_BIN_WIDTH = 0.05
 FINE_BINS = 4096
 
 
@@ -55,12 +58,15 @@ def aggregate_with_quantiles(
     if fits_one_task(df):
         return _by_sorting(df, by, quantiles, plain)
     if not by:
-        found = _by_searching(df, by, quantiles)
+        found = _by_searching(df, by, quantiles, n_groups=1)
         return with_single_row(df.agg(*plain), found) if plain else found
 
     groups = checkpoint(df.groupBy(*by).agg(F.count("*").alias("_rows"), *plain))
-    all_small = groups.where(F.col("_rows") > task_rows(df.sparkSession)).isEmpty()
-    found = (_by_sorting if all_small else _by_searching)(df, by, quantiles)
+    [(n_groups, largest)] = groups.agg(F.count("*"), F.max("_rows")).collect()
+    if largest <= task_rows(df.sparkSession):
+        found = _by_sorting(df, by, quantiles)
+    else:
+        found = _by_searching(df, by, quantiles, n_groups)
     return join_null_safe(groups.drop("_rows"), found, by, "left")
 
 
@@ -84,7 +90,9 @@ def _by_sorting(
     return df.groupBy(*by).agg(*plain, *sorting).withColumns(results).drop(*lists.values())
 
 
-def _by_searching(df: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+def _by_searching(
+    df: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile], n_groups: int
+) -> DataFrame:
     """Narrow value ranges down until each wanted rank lies in a range of a single value.
 
     A range runs from ``_low`` to ``_high`` and holds ``_count`` values; ``_before`` of the ``_n``
@@ -92,10 +100,12 @@ def _by_searching(df: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quan
     """
     limit, slots = task_rows(df.sparkSession), _slots(quantiles.values())
     series = [*by, "_slot"]
+    # The more groups share a task's rows, the wider their bins must be to combine map-side.
+    width = min(FIRST_BIN_WIDTH * math.sqrt(n_groups), MAX_BIN_WIDTH)
     values = (
         df.select(*by, F.posexplode(F.array(*map(_number, slots))).alias("_slot", "_value"))
         .where(F.isnotnull("_value"))
-        .withColumn("_bin", magnitude_bin("_value"))
+        .withColumn("_bin", magnitude_bin("_value", width))
     )
     ranks = sorted({quantile.rank_sql("_n") for quantile in quantiles.values()})
     wanted = f"exists(array({', '.join(ranks)}), r -> r > _before - 1 AND r < _before + _count)"

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftloom.functions.dates import epoch_micros, micros
@@ -63,30 +63,38 @@ def trailing_extreme(
     Each value is therefore listed a second time, when it expires. A running extreme of the values
     and one of the expiries still to come in the tile give the result in linear time.
     """
-    span, arrives, value = micros(length), F.col("_arrives"), F.col(column)
+    arrives, sign = F.col("_arrives"), -1 if function == "max" else 1
 
     def events(rows: DataFrame) -> DataFrame:
-        timed = rows.withColumn("_time", epoch_micros(time))
-        twice = timed.withColumn("_arrives", F.explode(F.lit([False, True])))
-        at = F.col("_time") + F.when(arrives, 0).otherwise(span)
-        return twice.select(
-            *by,
-            floor_divide(at, span).alias("_tile"),
-            at.alias("_at"),
-            arrives,
-            F.when(at.isNotNull(), -value if function == "max" else value).alias("_cost"),
-            F.when(arrives, F.struct(*rows.columns)).alias("_row"),
-        ).withColumns({"_unknown": F.isnull("_cost"), "_tie": F.hash("_row")})
+        return _arrivals_and_expiries(rows, by, time, sign * F.col(column), micros(length))
 
     # At one instant the expiries come first, and so are outside the window. The arrivals follow,
     # the extreme one first, so that all of them see it.
-    order = Ordering.measure(
-        events(df), ["_at", "_arrives", "_unknown", "_cost", "_tie"], [*by, "_tile"], 2 * df.count()
-    )
-    extremes = {
+    order_by = ["_at", "_arrives", "_unknown", "_cost", "_tie"]
+    order = Ordering.measure(events(df), order_by, [*by, "_tile"], n_rows=2 * df.count())
+    lowest = {
         "_new": Running("min", F.when(arrives, F.col("_cost"))),
         "_old": Running("min", F.when(~arrives, F.col("_cost")), "onward"),
     }
-    best = F.least("_new", "_old")
-    arrivals = order.running(events(df.distinct()), extremes).where(arrives)
-    return arrivals.select("_row.*", (-best if function == "max" else best).alias(name))
+    arrivals = order.running(events(df.distinct()), lowest).where(arrives)
+    return arrivals.select("_row.*", (sign * F.least("_new", "_old")).alias(name))
+
+
+def _arrivals_and_expiries(
+    df: DataFrame, by: Sequence[str], time: str, cost: Column, span: int
+) -> DataFrame:
+    """List each row at its own time, and just its cost again ``span`` microseconds later."""
+    cost = F.when(F.isnotnull(time), cost)
+    once = df.select(
+        *by,
+        epoch_micros(time).alias("_at"),
+        cost.alias("_cost"),
+        cost.isNull().alias("_unknown"),
+        F.hash(*df.columns).alias("_tie"),
+        F.struct(*df.columns).alias("_row"),
+    )
+    arrives = F.col("_arrives")
+    at = F.col("_at") + F.when(arrives, 0).otherwise(span)
+    return once.withColumn("_arrives", F.explode(F.lit([False, True]))).withColumns(
+        {"_at": at, "_tile": floor_divide(at, span), "_row": F.when(arrives, F.col("_row"))}
+    )

@@ -34,9 +34,10 @@ def newest_labels(feedback: DataFrame) -> DataFrame:
 
 
 def merge_predictions(store: KeyedTable, logs: DataFrame) -> None:
-    """Add logged calls to the store, leaving the feedback that it already holds in place."""
+    """Add the logged calls that the store does not hold yet."""
     unversioned = "CAST(NULL AS timestamp_ntz) AS labeled_at", "bigint(NULL) AS feedback_id"
-    store.merge(logs.selectExpr(*CALL_COLUMNS, "true_label", *unversioned).distinct())
+    calls = logs.selectExpr(*CALL_COLUMNS, "true_label", *unversioned).distinct()
+    store.merge(calls.join(store.read(), "prediction_id", "left_anti"))
 
 
 def merge_feedback(store: KeyedTable, feedback: DataFrame) -> None:

@@ -70,9 +70,8 @@ def train_val_test_split(
     seed: int = 42,
 ) -> DataFrame:
     """Split subscribers at random into sets of exact sizes, each stored with features and label."""
-    assigned = split_at_random(
-        read_table(spark, data_dir, "subscribers"), "customer_id", shares, seed
-    )
+    subscribers = read_table(spark, data_dir, "subscribers")
+    assigned = split_at_random(subscribers, "customer_id", shares, seed)
     sets = write_output(output_folder(spark, out_dir), "subscriber_sets", assigned, ["split"])
     return sets.select("customer_id", "split", "churn")
 
@@ -93,9 +92,8 @@ def churn_model_holdout(
     everyone = materialize(labelled.unionByName(unlabelled))
 
     model = ChurnModel.train(everyone.where("split = 'train'"), f"{folder}/churn_model")
-    scores = write_output(
-        folder, "churn_scores", model.score(everyone, "customer_id", "split", "churn")
-    )
+    scored = model.score(everyone, "customer_id", "split", "churn")
+    scores = write_output(folder, "churn_scores", scored)
     quality = score_quality(scores.where("split = 'test'"), "churn_probability", "churn")
     write_output(folder, "holdout_quality", quality)
     return scores

@@ -53,14 +53,21 @@ def validate_loan_batches(
 
 @job
 def loan_validation_suite(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Check the schema, then list the rules that each loaded batch breaks, or that it passed."""
+    """Check the schema, then list the rules that each loaded batch breaks, or that it passed.
+
+    A failing verdict is logged or, with ``strict``, raised once the findings are stored.
+    """
     # The files' own schema is under test here, so the declared one is not imposed on them.
     records = read_files(spark, table_path(data_dir, "loan_records"), "parquet")
-    outcome = validate_loan_batches(records, output_folder(spark, out_dir))
+    folder = output_folder(spark, out_dir)
+    outcome = validate_loan_batches(records, folder)
     if not outcome.passed():
-        logger.warning("loan validation failed; schema problems: %s", outcome.schema_problems)
+        verdict = f"the loans failed validation; the findings are in {folder}"
+        if strict:
+            raise ValueError(verdict)
+        logger.warning(verdict)
     return outcome.report
 
 

@@ -1,4 +1,4 @@
-"""What jobs write beside their result, their options, and running them again."""
+"""What jobs write beside their result, and running them again."""
 
 import json
 import math
