@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftloom.functions.columns import ColumnOrName, as_column, quoted
+from driftloom.functions.columns import ColumnOrName, as_column
 from driftloom.functions.conditions import holds
 
 
@@ -61,18 +61,14 @@ def softmax(vector: ColumnOrName) -> Column:
     return _using(powers, lambda p: with_scalar(p, vector_sum(p), lambda x, whole: x / whole))
 
 
-def linear_layer(vector: str, weights: str, bias: str, inputs: int, outputs: int) -> Column:
-    """Return ``vector @ weights + bias`` for columns that have the stated shape.
+def linear_layer(vector: ColumnOrName, weights: ColumnOrName, bias: ColumnOrName) -> Column:
+    """Return ``vector @ weights + bias``, where ``weights`` has one list per element."""
 
-    The sums are written out term by term, because Spark compiles plain arithmetic but interprets
-    lambdas over arrays.
-    """
-    x, w, b = quoted(vector), quoted(weights), quoted(bias)
+    def add(sums: Column, term: Column) -> Column:
+        return F.zip_with(sums, term["weights"], lambda so_far, w: so_far + term["x"] * w)
 
-    def output(k: int) -> str:
-        return " + ".join([*(f"{x}[{j}] * {w}[{j}][{k}]" for j in range(inputs)), f"{b}[{k}]"])
-
-    return F.array(*(F.expr(output(k)) for k in range(outputs)))
+    terms = F.arrays_zip(as_column(vector).alias("x"), as_column(weights).alias("weights"))
+    return F.aggregate(terms, bias, add)
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -35,8 +35,8 @@ def linear_softmax_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     is_layer = has_shape("weights", N_FEATURES, N_CLASSES) & is_complete("bias", N_CLASSES)
     registry = read_table(spark, data_dir, "model_registry")
     layers = registry.where(is_layer).selectExpr("model_id AS model", "weights", "bias")
-    scorable = is_complete("features", N_FEATURES) & F.isnotnull("weights")
-    logits = linear_layer("features", "weights", "bias", N_FEATURES, N_CLASSES)
+    scorable = is_complete("features", N_FEATURES)
+    logits = linear_layer("features", "weights", "bias")
     return (
         read_table(spark, data_dir, "class_predictions")
         .join(layers, "model", "left")

@@ -174,7 +174,7 @@ def test_vector_arithmetic_matches_numpy(table):
         vectors.distance("a", "b"),
         vectors.argmax("a"),
         vectors.softmax("a"),
-        vectors.linear_layer("a", "w", "b", 3, 3),
+        vectors.linear_layer("a", "w", "b"),
     )
     softmax = np.exp(a) / np.exp(a).sum()
     assert same(results.first(), [a @ b, np.linalg.norm(a - b), 0, [*softmax], [*(a @ w + b)]])
