@@ -60,7 +60,7 @@ def merge(
     columns = [*left.columns, *(name for name in right.columns if name not in keys)]
     left, right = left.withColumn("_left", F.lit(True)), right.withColumn("_right", F.lit(True))
 
-    join = join_null_safe if nulls_match else type(left).join
+    join = join_null_safe if nulls_match else DataFrame.join
     if how == "full" and skewed:
         hot, other = (left, right) if skewed == "left" else (right, left)
         unmatched = join(other, hot.select(*keys).distinct(), keys, "left_anti")

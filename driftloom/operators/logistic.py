@@ -23,7 +23,7 @@ MAX_BIAS = 30.0
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Weights on standardised features. A missing value counts as the feature's training mean."""
+    """Weights on standardised features. A missing or infinite value counts as the mean."""
 
     features: Sequence[str]
     means: Sequence[float | None]
@@ -56,9 +56,10 @@ def fit_logistic(
 ) -> LogisticModel:
     """Minimise the cross-entropy of a 0/1 label, with an optional ridge ``penalty``.
 
-    A feature that is constant or empty gets weight 0.
+    A feature that is constant, empty or so large that its deviation overflows gets weight 0.
     """
-    *scalers, labels = fit_scalers(df, [*features, label], ["standard_population"])
+    finite = df.withColumns({name: _finite(name) for name in features})
+    *scalers, labels = fit_scalers(finite, [*features, label], ["standard_population"])
     means, deviations = [each.center for each in scalers], [each.spread for each in scalers]
     if not labels.spread:
         bias = 0.0 if labels.center is None else math.copysign(MAX_BIAS, labels.center - 0.5)
@@ -73,6 +74,10 @@ def fit_logistic(
 
 
 def _standardized(feature: str, mean: float | None, deviation: float | None) -> Column:
-    if not deviation:
+    if not deviation or not math.isfinite(deviation):
         return F.lit(0.0)
-    return F.coalesce((F.col(feature) - mean) / deviation, F.lit(0.0))
+    return F.coalesce((_finite(feature) - mean) / deviation, F.lit(0.0))
+
+
+def _finite(feature: str) -> Column:
+    return F.when(F.abs(feature) < math.inf, F.col(feature))

@@ -33,7 +33,11 @@ def table_info(df: DataFrame) -> DataFrame:
 def summarize_columns(
     df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, Aggregate]
 ) -> DataFrame:
-    """Apply aggregates, written for a column called ``value``, to each of the numeric columns."""
+    """Apply aggregates, written for a column called ``value``, to each of the numeric columns.
+
+    Every column gets a row, even in an empty table. For that one null is added to its values, so
+    count with ``count("value")``.
+    """
     numbers = F.array(*(F.col(name).cast("double") for name in columns)).cast("array<double>")
     values = _never_empty(df).select(F.posexplode(numbers).alias("_column", "value"))
     name = F.get(F.lit(list(columns)).cast("array<string>"), "_column").alias("column_name")

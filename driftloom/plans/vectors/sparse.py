@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftloom.catalog import job
-from driftloom.operators.aggregation import statistics
 from driftloom.operators.matrices import (
     IndexRange,
     block,
@@ -56,5 +55,8 @@ def matrix_row_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_reshape(spark: SparkSession, data_dir: str, columns: int = 64) -> DataFrame:
     """Lay matrix a out again, row after row, in rows of a fixed number of columns."""
     entries = _entries(spark, data_dir, "a")
-    last_column = statistics(entries, {"j": F.max("j")})["j"] or 0
-    return reshape(consolidate(entries), last_column + 1, columns)
+    [last_indexes] = entries.agg(F.max("i"), F.max("j")).collect()
+    height, width = ((last or 0) + 1 for last in last_indexes)
+    if height * width // columns >= 2**63:
+        raise ValueError(f"in {columns} columns, the row numbers would not fit 64 bits")
+    return reshape(consolidate(entries), width, columns)

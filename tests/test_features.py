@@ -79,8 +79,8 @@ def test_a_logistic_fit_recovers_group_rates_and_ignores_constants(table):
     schema = "x double, flat double, y int"
     model = fit_logistic(table(schema, rows), ["x", "flat"], "y")
     assert model.weights[1] == 0
-    probes = table(schema, [rows[0], rows[-1], (None, 7.0, 0)])
-    assert values_of(probes, model.probability()) == pytest.approx([0.25, 0.75, 0.5], abs=1e-6)
+    probes = table(schema, [rows[0], rows[-1], (None, 7.0, 0), (np.inf, 7.0, 0)])
+    assert values_of(probes, model.probability()) == pytest.approx([0.25, 0.75, 0.5, 0.5], abs=1e-6)
 
 
 @pytest.mark.parametrize("labels", [(1, 1, 1), (0, 0, 0), (0, 0, 1)])
