@@ -83,9 +83,19 @@ def chunk_number(chunks: int) -> Column:
 def split_at_random(
     df: DataFrame, key: str, shares: Mapping[str, float], seed: int, name: str = "split"
 ) -> DataFrame:
-    """Assign rows to parts of exactly the given shares, repeatably for one seed and set of keys."""
-    shuffled = with_position(df.withColumn("_ticket", uniform(key, seed)), ["_ticket", key])
-    return shuffled.select(*df.columns, share_label(shares).alias(name))
+    """Assign rows to parts of exactly the given shares, repeatably for one seed and set of keys.
+
+    The unique keys alone are put in a seeded order, to find the last one of each part. A row's
+    part then follows from its own key, so the table itself is never shuffled.
+    """
+    ticket = uniform(key, seed)
+    shuffled = with_position(df.select(ticket.alias("_ticket"), key), ["_ticket", key])
+    ends = shuffled.groupBy(share_label(shares)).agg(F.max("_ticket"), F.max_by(key, POSITION))
+    cases = [
+        ((ticket < last_ticket) | ((ticket == last_ticket) & (F.col(key) <= last_key)), part)
+        for part, last_ticket, last_key in sorted(ends.collect(), key=lambda end: end[1:])
+    ]
+    return df.withColumn(name, first_match(cases).cast("string"))
 
 
 def side_by_side(

@@ -89,7 +89,7 @@ def churn_model_holdout(
     has_label = holds(is_binary("churn"))
     labelled = split_at_random(subscribers.where(has_label), "customer_id", HOLDOUT_SHARES, seed)
     unlabelled = subscribers.where(~has_label).withColumn("split", F.lit("unlabeled"))
-    everyone = materialize(labelled.unionByName(unlabelled))
+    everyone = labelled.unionByName(unlabelled)
 
     model = ChurnModel.train(everyone.where("split = 'train'"), f"{folder}/churn_model")
     scored = model.score(everyone, "customer_id", "split", "churn")

@@ -79,6 +79,12 @@ def test_a_random_split_is_exact_repeatable_and_unrelated_to_the_key(spark):
     assert 650 < sum(parts[key] == "a" for key in range(1000)) < 750
 
 
+def test_a_random_split_does_not_shuffle_the_table_and_may_leave_a_part_empty(spark):
+    assigned = split_at_random(spark.range(2), "id", {"a": 70, "b": 15, "c": 15}, seed=1)
+    assert sorted(values_of(assigned, "split")) == ["a", "c"]
+    assert "Exchange" not in plan_of(assigned)
+
+
 def test_batches_cover_every_row_once(table):
     batches = selection.cut_into_batches(table("n bigint", [-4, 0, 1, 5, 5]), "n", 3)
     assert [values_of(batch, "n") for batch in batches] == [[-4], [0, 1], [5, 5]]
