@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftloom.scratch import checkpoint, materialize
-from driftloom.session import task_rows
+from driftloom.session import ship_library, task_rows
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -39,6 +39,16 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     return roots.join(lowest, "leader").select("node", "component")
 
 
+def local_roots(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Return the lowest node that each node reaches, for a task's links as two rows of ends."""
+    roots = np.arange(n_nodes)
+    while np.any((tops := roots[ends])[0] != tops[1]):
+        np.minimum.at(roots, tops.max(axis=0), tops.min(axis=0))
+        while np.any(roots != roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
 def _distinct_edges(links: DataFrame, left: str, right: str) -> DataFrame:
     proper = links.where(F.col(left) != F.col(right))
     ends = proper.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
@@ -63,11 +73,8 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
         if not ends:
             return
         nodes, places = np.unique(np.hstack(ends), return_inverse=True)
-        places, root = places.reshape(2, -1), np.arange(len(nodes))
-        while np.any((tops := root[places])[0] != tops[1]):
-            np.minimum.at(root, tops.max(axis=0), tops.min(axis=0))
-            while np.any(root != root[root]):
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "leader": nodes[root]})
+        roots = local_roots(len(nodes), places.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "leader": nodes[roots]})
 
+    ship_library(edges.sparkSession)
     return edges.coalesce(1).mapInArrow(resolve, edges.toDF("node", "leader").schema)

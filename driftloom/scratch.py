@@ -55,5 +55,5 @@ def materialize(df: DataFrame) -> DataFrame:
     broadcasts the table in a join if and only if it turned out small.
     """
     path = f"{scratch_folder(df.sparkSession)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

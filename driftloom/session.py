@@ -1,7 +1,10 @@
 """Session defaults, and how much work a task is given."""
 
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -49,3 +52,17 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan of few splits out to all cores, ahead of work that is heavy for its bytes."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can import it uninstalled."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")
+    # A package that is itself imported from an archive came with the application.
+    if archive.exists() or not package.is_dir():
+        return
+    archive.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(archive, "w") as sources:
+        for module in sorted(package.rglob("*.py")):
+            sources.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    spark.sparkContext.addPyFile(str(archive))
