@@ -1,14 +1,24 @@
 """Each text operator applied to its whole table, with a compact report as the result."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftloom.llm.chat import format_conversations
+from driftloom.llm.html_text import extract_main_text, train_extractor
+from driftloom.llm.jaccard_join import JaccardJoin
+from driftloom.llm.language_model import encode_documents, score_documents, train_model
 from driftloom.llm.mixing import Recipe, allocate_words
+from driftloom.llm.neighbours import search, tune, usable_vectors
 from driftloom.llm.packing import pack_documents
+from driftloom.llm.personal_data import KINDS, TERM_KIND, find_personal_data
 from driftloom.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality, plan_cascade
 from driftloom.llm.token_store import read_token_store, write_token_store
 from driftloom.llm.tokenizing import Vocabulary
-from driftloom.scratch import scratch_folder
+from driftloom.llm.unigram import unigram_scores
+from driftloom.scratch import materialize, scratch_folder
 from driftloom.session import spread
 from driftloom.sources.tables import table_path
 
@@ -16,6 +26,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 TRAINING_MIX = Recipe(weights=(5, 2, 1), scale=1.5, max_epochs=2)
 
+logger = logging.getLogger(__name__)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read a table of texts; if it has fewer splits than there are cores, deal it out by id."""
@@ -70,3 +82,69 @@ def packing_report(
 def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = TRAINING_MIX) -> DataFrame:
     """Say how many words of every document go into the training mix."""
     return allocate_words(read_corpus(spark, data_dir), recipe).drop("row_key")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return JaccardJoin.build(spark.read.parquet(table_path(data_dir, "documents"))).groups()
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's personal data by kind, and list the spans as ``kind:start:end``.
+
+    ``base_sha256`` is the hash of the list of pattern matches; ``spans`` adds the revealing terms.
+    """
+
+    def of_kind(kind: str) -> Column:
+        spans = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    def listed(kinds: Iterable[str]) -> Column:
+        return F.array_join(F.concat(*map(of_kind, kinds)), ",")
+
+    return find_personal_data(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(KINDS), 256).alias("base_sha256"),
+        listed([*KINDS, TERM_KIND]).alias("spans"),
+    )
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every logged conversation that is neither a copy nor the start of another."""
+    return format_conversations(spark.read.parquet(table_path(data_dir, "conversations")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with an extractor trained on the spot."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(pages))
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKENIZER
+) -> DataFrame:
+    """Train the attention model on six documents in seven, and score all of them.
+
+    ``score`` is its log10 probability of a text's subwords, which this tokenizer puts in lower
+    case. ``base_score`` and the counts are those of the unigram baseline over words.
+    """
+    docs = read_corpus(spark, data_dir)
+    is_training = ~F.expr("crc32(CAST(doc_id AS string)) % 7 <=> 2")
+    baseline = materialize(unigram_scores(docs, is_training))
+    vocabulary = Vocabulary.load(spark, tokenizer)
+    encoded = encode_documents(docs, vocabulary, vocabulary.size - 1, is_training)
+    scores = score_documents(encoded, vocabulary, train_model(encoded, vocabulary))
+    held_out = (~F.col("is_training")).alias("held_out")
+    return scores.join(baseline, "row_key").select(
+        "doc_id", held_out, *baseline.drop("row_key").columns, "score", "n_subwords"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """Find the ``k`` nearest embeddings of each one whose id is a multiple of ``every``."""
+    vectors = usable_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    queries = vectors.where(F.col("vec_id") % every == 0)
+    hashing, recall = tune(vectors, queries, k)
+    logger.info("%s reaches a recall of %.3f on the sampled queries", hashing, recall)
+    return search(vectors, queries, k, hashing)
