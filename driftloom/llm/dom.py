@@ -218,7 +218,6 @@ class Forest:
         # A run of text is described by the element that holds it, and by that one's container.
         element = np.where(is_text, parent, number)
         container = self.nearest(~np.isin(self.role, range(Role.TEXT, Role.MAIN)))
-        mark = self.nearest(self.is_marked)
         main = self.nearest((self.role == Role.MAIN) | (self.cues == CONTENT))
 
         chars, linked, runs, size, titles, mains, paragraphs = map(
@@ -236,6 +235,11 @@ class Forest:
         link_density = linked / np.maximum(chars, 1)
         share = (chars - linked) / np.maximum(chars - linked, 1)[root]
 
+        # A box or form around the title and most of the text is a wrapper, whatever it is called.
+        surrounds = (chars == chars[root]) | ((titles > 0) & ((share > 0.5) | (mains > 0)))
+        is_part = ~(surrounds & np.isin(self.role, [Role.BOX, Role.FORM, Role.MAIN, Role.TABLE]))
+        mark = self.nearest(self.is_marked & is_part)
+
         # The core is the container with the most unlinked text of its own.
         prose = (self.chars - self.link_chars) * np.where(mark == root, 1, 0.02)
         own_prose = np.bincount(container, prose, len(parent)) * (1 + 2 * (titles > 0))
@@ -248,8 +252,12 @@ class Forest:
         like_siblings = np.bincount(kin)[kin]
         columns = [is_text, self.chars, self.depth, (number - root) / size[root]]
         columns += [self.role[element] == role for role in Role if role != Role.TEXT]
-        columns += [self.nearest(self.cues & cue > 0) != root for cue in _WORDS]
-        columns += [self.nearest(self.role == role) != root for role in Role if role >= Role.MAIN]
+        columns += [self.nearest((self.cues & cue > 0) & is_part) != root for cue in _WORDS]
+        for role in (Role.HEADER, Role.FORM, Role.CLUTTER):
+            columns.append(self.nearest((self.role == role) & is_part) != root)
+        for named in (self.nearest(self.role == Role.MAIN), main):
+            columns += [named != root, (named > mark) & holds_core[named]]
+        columns += [self.subtree_sum(mark == number)[root], mark > fork, container == parent[core]]
         columns += [np.where(mark == root, 2, share[mark]), titles[mark], mains[mark], holds_core[mark]]
         columns += [self.depth[mark] - self.depth[main], mains[root], paragraphs[container]]
         columns += [fork == core, holds_core, container == core, np.sign(number - core)]

@@ -53,16 +53,25 @@ class _Layout:
         columns = [self.wrap(0.5, "column", middle), maybe(0.6, self.sidebar())]
         self.draw.shuffle(columns)
         footer = self.part("footer", maybe(0.5, self.links("menu")) + self.loose(60))
-        body = top + self.wrap(0.5, "wrapper", "".join(columns)) + maybe(0.8, footer)
-        return f"<html><body>{self.wrap(0.3, 'wrapper', body + maybe(0.2, self.insert()))}"
+        footer = maybe(0.8, footer)
+        if self.draw.random() < 0.1:
+            cells = "".join(self.tag("td", column) for column in columns)
+            body = top + self.tag("table", self.tag("tr", cells) + f"<tr><td>{footer}")
+        else:
+            body = top + self.wrap(0.5, "wrapper", "".join(columns)) + footer
+        body = self.wrap(0.3, "wrapper", body + maybe(0.2, self.insert()))
+        return maybe(0.9, "<html><body>") + self.wrap(0.05, "form", body)
 
     def article(self, ending: str) -> str:
-        title = self.tag(self.draw.choice(["h1", "h1", "h1", "h2"]), self.main(45))
+        level = self.draw.choice(["h1"] * 6 + ["h2", "h2", ""])
+        title = level and self.tag(level, self.main(45))
         sections = []
         for _ in range(self.draw.choice([1, 1, 1, 2, 4])):
             blocks = "".join(self.block() for _ in range(self.draw.choice([1, 2, 3, 5, 8, 14])))
             sections.append(self.wrap(0.4, "body", blocks))
-        return self.part("article", self.wrap(0.2, "headline", title) + "".join(sections) + ending)
+        title = self.wrap(0.2, "headline", title)
+        above, within = (title, "") if self.draw.random() < 0.1 else ("", title)
+        return above + self.wrap(0.92, "article", within + "".join(sections) + ending)
 
     def block(self) -> str:
         def several(tag: str, chars: int) -> str:
@@ -89,7 +98,8 @@ class _Layout:
     def comments(self) -> str:
         def comment() -> str:
             author = self.tag("div", self.tag("a", self.text(10))) if is_signed else ""
-            return self.tag(item, author + self.loose(130)) if item else self.part("comment", author + self.loose(130))
+            said = author + self.loose(130)
+            return self.tag(item, said) if item else self.part("comment", said)
 
         is_signed, item = self.draw.random() < 0.7, self.draw.choice(["", "", "", "li"])
         thread = "".join(comment() for _ in range(self.draw.choice([1, 2, 4, 9])))
@@ -102,11 +112,15 @@ class _Layout:
 
     def insert(self) -> str:
         kind = self.draw.choice(["insert", "insert", "insert", "form", "sidebar", "footer"])
+        if kind == "insert" and self.style != "bare" and self.draw.random() < 0.2:
+            return f'<p class="{self.draw.choice(PARTS[kind][1:])}">{self.text(80)}</p>'
         return self.part(kind, self.loose(80))
 
     def links(self, part: str) -> str:
         links = [self.tag("a", self.text(14)) for _ in range(self.draw.randint(2, 6))]
         listed = self.tag("ul", "".join(self.tag("li", link) for link in links))
+        if self.draw.random() < 0.25:
+            return listed
         return self.part(part, self.draw.choice([listed, listed, " | ".join(links)]))
 
     def part(self, name: str, inner: str) -> str:
