@@ -1,13 +1,4 @@
-"""Seeded random columns for samples, splits, load tests and fault drills.
-
-A draw is a hash of the row's key and the seed. Unlike ``rand()``, it therefore does not change
-with the partitioning or when a lost task is run again. Use one seed per independent column.
-"""
-
-import math
-from collections.abc import Mapping
-from itertools import accumulate
-from typing import Any
+"""Seeded random numbers for samples and splits."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,50 +8,10 @@ from driftloom.functions.columns import ColumnOrName
 MANTISSA_BITS = 52
 
 
-def uniform(key: ColumnOrName, seed: int, low: float = 0.0, high: float = 1.0) -> Column:
-    """Draw evenly between ``low`` and ``high``."""
-    return low + (high - low) * _unit(key, seed)
-
-
-def integer(key: ColumnOrName, seed: int, low: int, high: int) -> Column:
-    """Draw a whole number from ``low`` up to but not including ``high``."""
-    return low + F.floor(_unit(key, seed) * (high - low))
-
-
-def bernoulli(key: ColumnOrName, seed: int, chance: float) -> Column:
-    """Draw true with the given chance."""
-    return _unit(key, seed) < chance
-
-
-def normal(key: ColumnOrName, seed: int, mean: Column | float = 0.0, std: float = 1.0) -> Column:
-    """Draw from a normal distribution, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.ln(_unit(key, seed)))
-    return mean + std * radius * F.cos(2 * math.pi * _unit(key, seed, part=1))
-
-
-def gamma(key: ColumnOrName, seed: int, shape: int, scale: float) -> Column:
-    """Draw from a gamma distribution of whole shape, as a sum of exponential draws."""
-    return -scale * sum(F.ln(_unit(key, seed, part)) for part in range(shape))
-
-
-def choice(key: ColumnOrName, seed: int, weights: Mapping[Any, float]) -> Column:
-    """Draw one of the listed values, with chances in proportion to their weights."""
-    *limits, whole = accumulate(map(float, weights.values()))
-    point = _unit(key, seed) * whole
-    passed = F.size(F.filter(F.lit(limits), lambda limit: limit <= point))
-    return F.lit(list(weights))[passed]
-
-
-def poisson(key: ColumnOrName, seed: int, rate: float) -> Column:
-    """Draw a count of events that occur at the given mean rate."""
-    # Counts further than this from the rate are rarer than the resolution of a draw.
-    reach = 10 * math.sqrt(rate) + 20
-    counts = range(max(0, int(rate - reach)), int(rate + reach))
-    chances = {k: math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in counts}
-    return choice(key, seed, chances)
-
+def uniform(key: ColumnOrName, seed: int) -> Column:
+    """Draw a number strictly between 0 and 1, as a hash of the row's key and the seed.
 
-def _unit(key: ColumnOrName, seed: int, part: int = 0) -> Column:
-    """Return a number strictly between 0 and 1."""
-    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed), F.lit(part)), 64 - MANTISSA_BITS)
+    Unlike ``rand()``, it does not change with the partitioning or when a lost task is run again.
+    """
+    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed), F.lit(0)), 64 - MANTISSA_BITS)
     return (bits + 0.5) / 2.0**MANTISSA_BITS

@@ -166,11 +166,10 @@ def repeat_for_each(df: DataFrame, members: DataFrame) -> DataFrame:
     packed = members.groupBy(F.pmod(F.xxhash64(member), F.lit(lists)).alias("_list")).agg(
         F.collect_list(member).alias("_members")
     )
-    numbered = df.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
-    return numbered.join(packed, "_list").select(*df.columns, F.inline("_members"))
-
-
-def replicate(df: DataFrame, times: int, name: str = "copy_no") -> DataFrame:
-    """Return ``times`` copies of a table, numbered from 0, without a shuffle."""
-    copies = F.posexplode(F.array_repeat(F.lit(True), times)).alias(name, "_copy")
-    return df.select("*", copies).drop("_copy")
+    # Every row meets every list, so a list is copied to enough lanes to keep all tasks busy.
+    lanes = math.ceil(int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS)) / lists)
+    numbered = df.withColumn("_lane", F.pmod(F.hash(*df.columns), F.lit(lanes))).withColumn(
+        "_list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1)))
+    )
+    copies = packed.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return numbered.join(copies, ["_list", "_lane"]).select(*df.columns, F.inline("_members"))

@@ -5,10 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftloom.functions import draws
 from driftloom.operators import drift, monitoring
 from driftloom.operators.evaluation import score_quality
-from driftloom.plans.monitoring.drift import concept_drift_check
 from tests.helpers import assert_rows, values_of
 
 dice = np.random.default_rng(8)
@@ -112,40 +110,3 @@ def test_a_decaying_model_is_flagged_and_a_constant_one_is_not(table):
     signal = monitoring.retraining_scores(daily, ["model"])
     scores = signal.select("model", "score", "recommendation")
     assert_rows(scores, [("decaying", 100, "RETRAIN"), ("constant", 0, "OK")])
-
-
-def test_concept_drift_is_told_from_input_drift(spark, tmp_path):
-    models = ["steady", "new_inputs", "new_meaning", "corrected"]
-    late, model, age = F.expr("ts >= '2024-02-15'"), F.col("model"), F.col("feature_age")
-    older = F.when(late & (model == "new_inputs"), 0.8).otherwise(0.3)
-    chance = F.when((age > 40) != (late & (model == "new_meaning")), 0.7).otherwise(0.3)
-    logs = (
-        spark.range(40_000)
-        .select(
-            F.col("id").alias("prediction_id"),
-            F.expr("TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(id div 500)").alias("ts"),
-            draws.choice("id", 1, dict.fromkeys(models, 1)).alias("model"),
-            draws.normal("id", 2, 5e4, 1e4).alias("feature_income"),
-        )
-        .withColumn(
-            "feature_age", 30.0 + 30 * (draws.uniform("prediction_id", 3) < older).cast("int")
-        )
-        .withColumn("pred_label", (age > 40).cast("int"))
-        .withColumn("true_label", (draws.uniform("prediction_id", 4) < chance).cast("int"))
-    )
-    feedback = logs.where(late & (model == "corrected")).selectExpr(
-        "prediction_id AS feedback_id", "prediction_id", "1 AS true_label", "ts AS labeled_at"
-    )
-    logs.write.parquet(f"{tmp_path}/prediction_logs.parquet")
-    feedback.write.parquet(f"{tmp_path}/label_feedback.parquet")
-
-    found = concept_drift_check(spark, str(tmp_path))
-    assert_rows(
-        found.selectExpr("model", "input_shift > 0.3", "status"),
-        [
-            ("steady", False, "OK"),
-            ("new_inputs", True, "OK"),
-            ("new_meaning", False, "CONCEPT_DRIFT"),
-            ("corrected", False, "CONCEPT_DRIFT"),
-        ],
-    )

@@ -185,22 +185,10 @@ def test_softmax_does_not_overflow(table):
     assert values_of(df, vectors.softmax("v")) == [[0.5, 0.5, 0.0]]
 
 
-@pytest.mark.parametrize(
-    ("draw", "arguments", "mean", "variance"),
-    [
-        (draws.uniform, (2, 8), 5, 3),
-        (draws.integer, (1, 7), 3.5, 35 / 12),
-        (draws.bernoulli, (0.3,), 0.3, 0.21),
-        (draws.normal, (10, 2), 10, 4),
-        (draws.gamma, (2, 50), 100, 5000),
-        (draws.poisson, (3,), 3, 3),
-        (draws.choice, ({0: 1, 10: 3},), 7.5, 18.75),
-    ],
-)
-def test_draws_have_the_moments_of_their_distribution(spark, draw, arguments, mean, variance):
-    value = draw("id", 42, *arguments).cast("double")
+def test_draws_are_uniform(spark):
+    value = draws.uniform("id", 42)
     found = spark.range(50_000).agg(F.avg(value), F.var_pop(value)).first()
-    assert list(found) == pytest.approx([mean, variance], rel=0.04)
+    assert list(found) == pytest.approx([1 / 2, 1 / 12], rel=0.02)
 
 
 def test_draws_depend_on_key_and_seed_but_not_on_partitioning(spark):

@@ -91,11 +91,6 @@ def test_rows_are_repeated_for_each_member_however_many(spark, monkeypatch, list
     assert_rows(grid, product(range(3), range(7)))
 
 
-def test_replication_numbers_the_copies(spark):
-    assert_rows(joins.replicate(spark.range(2), 3), product(range(2), range(3)))
-    assert joins.replicate(spark.range(2), 0).isEmpty()
-
-
 def test_a_join_is_diagnosed_from_key_counts(left, right):
     assert_rows(join_cardinality(left, right, ["k"]), [(1, 2, "1:many", 3, 1, 1)])
     assert_rows(orphan_keys(right, "k", left.toDF("id", "v"), "id"), [(3, 1)])
