@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from driftloom.catalog import job
 from driftloom.plans.loans.rules import RECORD_FIELDS, REQUIRED_FIELDS
-from driftloom.session import spread
+from driftloom.session import own_session, spread
 from driftloom.sources.delimited import Dialect, check_delimited_schema, parse_delimited
 from driftloom.sources.deliveries import read_deliveries, store_records
-from driftloom.sources.json_records import parse_json_records
+from driftloom.sources.json_records import PARSER_SETTINGS, parse_json_records
 from driftloom.sources.outputs import output_folder
 from driftloom.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def csv_loan_ingest(
     """Load CSV files of any column order into one typed table, and quarantine broken lines."""
     files = _delivered(spark, data_dir, folder, "csv")
     parsed = parse_delimited(files, RECORD_FIELDS)
-    return store_records(parsed, output_folder(spark, out_dir), "csv_loans")
+    return store_records(spark, parsed, output_folder(spark, out_dir), "csv_loans")
 
 
 @job
@@ -48,7 +48,7 @@ def headerless_loan_ingest(
     """Load semicolon files with title lines and no header, and store them compressed."""
     parsed = parse_delimited(_delivered(spark, data_dir, folder, "txt"), RECORD_FIELDS, dialect)
     target = output_folder(spark, out_dir)
-    return store_records(parsed, target, "headerless_loans", compression=compression)
+    return store_records(spark, parsed, target, "headerless_loans", compression=compression)
 
 
 @job
@@ -56,11 +56,11 @@ def json_loan_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Load JSON lines and JSON arrays into one typed table; quarantine what is malformed."""
-    files = _delivered(spark, data_dir, folder, "jsonl", "json")
+    files = _delivered(own_session(spark, PARSER_SETTINGS), data_dir, folder, "jsonl", "json")
     columns = {**RECORD_FIELDS, "review.remark": "string"}
     parsed = parse_json_records(files, columns, keep=["file_id", "file_format"])
     key = ["file_id", "record_no"]
-    loans = store_records(parsed, output_folder(spark, out_dir), "json_loans")
+    loans = store_records(spark, parsed, output_folder(spark, out_dir), "json_loans")
     return loans.select(*key, *loans.drop(*key).columns)
 
 

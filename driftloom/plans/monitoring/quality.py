@@ -24,7 +24,7 @@ FAST_BELOW_MS = 100
 @job
 def model_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each model's scores by month: cross-entropy and exact area under the ROC curve."""
-    logs = read_table(spark, data_dir, "prediction_logs")
+    logs = read_table(spark, data_dir, "prediction_logs", where="pred_score BETWEEN 0 AND 1")
     monthly = logs.withColumn("month_start", F.trunc("ts", "month"))
     return score_quality(monthly, "pred_score", "true_label", ["model", "month_start"])
 

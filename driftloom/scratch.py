@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 
-    Only a local session may leave it unset, and is then given a temporary one.
+    Only a local session may leave it unset, and is then given a temporary one until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -20,7 +21,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="driftloom-"))
+    made = Path(tempfile.mkdtemp(prefix="driftloom-")).as_uri()
+    file_system, location = hadoop_path(spark, made)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 

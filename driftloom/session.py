@@ -35,6 +35,16 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a session like ``spark`` but for ``settings``, which no other job then sees."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def task_rows(spark: SparkSession) -> int:
     """Return how many rows of one group a task may be given before the group is split.
 

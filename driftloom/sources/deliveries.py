@@ -30,8 +30,10 @@ def content_lines(skip: int = 0) -> Column:
     return F.array_remove(F.slice(lines, skip + 1, F.size(lines)) if skip else lines, "")
 
 
-def store_records(parsed: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
-    """Write parsed records as Parquet, in one pass, and return the sound ones as stored.
+def store_records(
+    spark: SparkSession, parsed: DataFrame, folder: str, name: str, **options: str
+) -> DataFrame:
+    """Write parsed records as Parquet, in one pass, and return the sound ones as ``spark`` reads them.
 
     They go to ``name/status=loaded``. The others go to ``name/status=quarantined``, with their
     file, record number, problem and original text.
@@ -43,5 +45,6 @@ def store_records(parsed: DataFrame, folder: str, name: str, **options: str) ->
             "status": F.when(is_sound, "loaded").otherwise("quarantined"),
         }
     )
-    stored = write_output(folder, name, sorted_out, partition_by=["status"], **options)
+    write_output(folder, name, sorted_out, partition_by=["status"], **options)
+    stored = spark.read.schema(sorted_out.schema).parquet(f"{folder}/{name}")
     return stored.where("status = 'loaded'").drop("problem", "text", "status")

@@ -15,6 +15,8 @@ ACCEPTED_KINDS = {
     "string": ("STRING",),
     "boolean": ("BOOLEAN",),
 }
+# Without this setting Spark takes an object that repeats a key for malformed.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def parse_json_records(
@@ -25,6 +27,7 @@ def parse_json_records(
     A dotted name reaches into a nested object and gives a column named after its last part.
     Nothing is coerced: a value of another JSON type is null. ``problem`` is ``malformed_line``,
     ``not_an_object``, or ``malformed_file`` for an array that does not parse as a whole.
+    In a session with ``PARSER_SETTINGS``, the last value of a repeated key counts.
     """
     files = files.where(F.isnotnull("content"))
     lines = (
@@ -32,7 +35,7 @@ def parse_json_records(
         .select(*keep, F.posexplode(content_lines()).alias("_index", "text"))
         .withColumn("_value", _parse_whole(F.col("text")))
     )
-    elements = F.try_variant_get(_parse_whole(F.col("content")), "$", "array<variant>")
+    elements = _parse_elements(F.col("content"))
     # A file that does not parse is given one null element, so that it is reported.
     unreadable = F.array(F.lit(None).cast("variant"))
     arrays = (
@@ -75,6 +78,22 @@ def _parse_whole(text: Column) -> Column:
     return F.transform(F.array(pair), unwrap)[0]
 
 
+def _parse_elements(text: Column) -> Column:
+    """Parse text that is exactly one JSON array, else give null; sealed as in `_parse_whole`.
+
+    Every element becomes a variant of its own, so the size limit of one does not bind the file.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def unwrap(pair: Column) -> Column:
+        intact = F.get(F.get(pair, 1), 0).try_cast("bigint") == seal
+        return F.when(intact, F.get(pair, 0))
+
+    return F.transform(F.array(F.from_json(sealed, "array<array<variant>>", strict)), unwrap)[0]
+
+
 def _typed(path: str, kind: str) -> Column:
     value = F.try_variant_get("_value", f"$.{path}", "variant")
     json_kind = F.substring_index(F.schema_of_variant(value), "(", 1)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftloom.functions.conditions import Condition
 from driftloom.operators.missing import nan_to_null
 
 # Where a table has an id, it is the first column.
@@ -59,9 +60,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared schema, with NaN as null."""
-    return nan_to_null(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, where: Condition | None = None
+) -> DataFrame:
+    """Read a table under its declared schema, with NaN as null.
+
+    Spark cannot push a filter on a double past that replacement. Pass it as ``where``, which is
+    also applied to the raw values, and which must therefore not select missing ones.
+    """
+    raw = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return nan_to_null(raw) if where is None else nan_to_null(raw.where(where)).where(where)
 
 
 def read_distinct(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:

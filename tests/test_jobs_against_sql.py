@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with that statement, run by DuckDB."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -36,6 +37,7 @@ def outcomes(request, spark):
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
         if item.module is request.module
+        and ("TEST_DATA_DIR" in os.environ or item.callspec.params["data"] != "sample_data")
     ]
     pool = ThreadPoolExecutor(4)
     yield {
@@ -47,5 +49,6 @@ def outcomes(request, spark):
 
 @pytest.mark.parametrize("data", SETTINGS)
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(outcomes, name, data):
+def test_job_matches_its_sql(request, outcomes, name, data):
+    request.getfixturevalue(data)
     outcomes[name, data].result()

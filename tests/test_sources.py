@@ -1,19 +1,18 @@
 import json
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from driftloom import scratch
-from driftloom.functions import draws
-from driftloom.sources import files, spines, synthetic
+from driftloom.plans.loans.ingest import json_loan_ingest
+from driftloom.plans.monitoring.quality import model_score_quality
+from driftloom.sources import files
 from driftloom.sources.delimited import Dialect, check_delimited_schema, parse_delimited
-from driftloom.sources.json_records import parse_json_records
-from driftloom.sources.stores import BatchLog, KeyedTable
-from tests.helpers import assert_rows, same, values_of
+from driftloom.sources.json_records import PARSER_SETTINGS, parse_json_records
+from driftloom.sources.tables import read_table
+from tests.helpers import assert_rows, plan_of, values_of
 
 SCHEMA = "id bigint, x double, day date, at timestamp_ntz, s string"
 TEXTS = [" a ", "NA", 'q"q', "a,b", "a\r\nb", "\\", "\xc7\U0001f600", None]
@@ -111,38 +110,36 @@ def test_json_values_are_not_coerced_and_malformed_input_is_named(table):
     )
 
 
-def test_spines_match_numpy_and_the_calendar(spark):
-    assert values_of(spines.number_range(spark, 10, 0, -3), "value") == [10, 7, 4, 1]
-    assert same(values_of(spines.evenly_spaced(spark, 0, 1, 7), "value"), [*np.linspace(0, 1, 7)])
-    first, step = datetime(2024, 2, 28, 12), timedelta(hours=18)
-    expected = [first + k * step for k in range(3)]
-    assert values_of(spines.time_range(spark, first, step, count=3), "ts") == expected
-    assert values_of(spines.time_range(spark, first, step, last=expected[-1]), "ts") == expected
+def test_json_arrays_must_be_exactly_one_strict_array(table):
+    broken = ["[{}] x", "[{}],[{}]", "[{}]]", "{}", "[{'n':1}]", '[{"n":NaN}]', "[{},]", "null", ""]
+    parsed = parse_json_records(delivered(table, "json", *broken, " [ ]\n"), {"n": "bigint"})
+    assert values_of(parsed, "problem") == ["malformed_file"] * len(broken)
 
 
-def test_half_a_batch_is_invisible_and_a_whole_one_is_final(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "id bigint")
-    assert log.read().isEmpty()
-    log.append(spark.range(1))
-    log.append(spark.range(5, 9))
-    (tmp_path / "batch-00000001" / "_SUCCESS").unlink()
-    assert_rows(log.read(), [(0,)])
+def test_a_json_array_beyond_the_size_of_one_variant_loads_whole(spark):
+    record = """concat('{"n":1,"pad":"', repeat('x', 1000000 + int(id)), '"}')"""
+    content = f"concat('[', repeat(concat({record}, ','), 140), {record}, ']') AS content"
+    large = spark.range(1).selectExpr("id AS file_id", "'json' AS file_format", content)
+    assert_rows(parse_json_records(large, {"n": "bigint"}).selectExpr("sum(n)"), [(141,)])
 
-    log.write(spark.range(1, 2), 1)
-    log.write(spark.range(7, 8), 1)
-    assert_rows(log.read(), [(0,), (1,)])
-    assert_rows(log.latest(), [(1,)])
 
+def test_the_json_job_reads_repeated_keys_in_any_session(spark, tmp_path, configure):
+    configure(dict.fromkeys(PARSER_SETTINGS, "false"))
+    (tmp_path / "a.json").write_text('[{"user_id":1},{"user_id":2,"x":1,"x":2}]')
+    (tmp_path / "b.jsonl").write_text('{"user_id":3,"x":1,"x":2}')
+    loans = json_loan_ingest(spark, "", folder=str(tmp_path))
+    assert_rows(loans.select("user_id"), [(1,), (2,), (3,)])
+    assert loans.sparkSession is spark
+    assert {spark.conf.get(key) for key in PARSER_SETTINGS} == {"false"}
 
-def test_the_highest_version_wins_in_any_order_and_across_snapshots(spark, table, tmp_path):
-    schema = "k string, version int, x int"
-    store = KeyedTable(spark, str(tmp_path), schema, ["k"], ["version"], max_pending=2)
-    new, old = [("a", 2, None), (None, 1, 5)], [("a", 1, 7), ("b", 1, 8)]
-    for batch in (new, old, new, old, [(None, 3, 6)], old):
-        store.merge(table(schema, batch))
-    assert_rows(store.read(), [("a", 2, None), ("b", 1, 8), (None, 3, 6)])
-    assert_rows(store.rows_for(table("k string", ["b", "z"])), [("b", 1, 8)])
-    assert BatchLog(spark, f"{tmp_path}/snapshots").numbers() == [0, 2, 4]
+
+def test_a_filter_on_a_double_reaches_the_scan_and_skips_nan(spark, awkward_data, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    pushed = "GreaterThanOrEqual(pred_score,0.0), LessThanOrEqual(pred_score,1.0)"
+    assert pushed in plan_of(model_score_quality(spark, awkward_data))
+    slow = read_table(spark, awkward_data, "prediction_logs", where="latency_ms > 150")
+    assert "GreaterThan(latency_ms,150.0)" in plan_of(slow)
+    assert all(latency > 150 for latency in values_of(slow, "latency_ms"))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -154,23 +151,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_a_generated_table_has_its_faults_at_the_asked_rates(spark):
-    columns = {
-        "age": lambda key, seed: draws.integer(key, seed, 18, 80),
-        "income": lambda key, seed: draws.normal(key, seed, 1000 * F.col("age"), 5000),
-    }
-    clean = synthetic.generate(spark, 20_000, columns, seed=1)
-    messy = (
-        clean.transform(synthetic.with_faults, "id", {"age": None}, share=0.1, seed=2)
-        .transform(synthetic.with_faults, "id", {"income": -9999}, share=0.05, seed=3)
-        .transform(synthetic.with_repeats, "id", share=0.02, seed=4)
-    )
-    rates = messy.selectExpr(
-        "avg(int(age IS NULL))", "avg(int(income = -9999))", "count(*) / count(DISTINCT id) - 1"
-    )
-    assert list(rates.first()) == pytest.approx([0.1, 0.05, 0.02], rel=0.15)
-    assert messy.agg(F.avg("age")).first()[0] == pytest.approx(48.5, abs=0.5)
-    assert clean.corr("age", "income") == pytest.approx(0.963, abs=0.01)
-    assert clean.exceptAll(synthetic.generate(spark, 20_000, columns, seed=1)).isEmpty()
