@@ -11,8 +11,8 @@ from driftloom.operators.joins import flag_matches
 from driftloom.operators.selection import cut_into_batches
 from driftloom.scratch import checkpoint
 from driftloom.sources.outputs import concurrently, output_folder, write_output
-from driftloom.sources.stores import KeyedTable
-from driftloom.sources.tables import read_table
+from driftloom.sources.stores import KeyedTable, by_id_run
+from driftloom.sources.tables import read_distinct, read_table
 
 CALL_COLUMNS = ("prediction_id", "model", "ts", "pred_label")
 # Null sorts first, so any feedback outranks the label that was logged with the call.
@@ -25,7 +25,8 @@ STORE_SCHEMA = (
 
 def labelled_predictions(spark: SparkSession, path: str) -> KeyedTable:
     """Return the stored table of predictions, each with the best label known so far."""
-    return KeyedTable(spark, path, STORE_SCHEMA, key=["prediction_id"], version=LABEL_VERSION)
+    by_call = {"layout": by_id_run(spark, "prediction_id"), "sort_by": "prediction_id"}
+    return KeyedTable(spark, path, STORE_SCHEMA, ["prediction_id"], LABEL_VERSION, **by_call)
 
 
 def newest_labels(feedback: DataFrame) -> DataFrame:
@@ -33,11 +34,21 @@ def newest_labels(feedback: DataFrame) -> DataFrame:
     return keep_last(feedback.where(is_binary("true_label")), ["prediction_id"], LABEL_VERSION)
 
 
+def labelled_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Return each call that has a valid ``label``: its newest feedback, or else the logged one."""
+    calls = read_distinct(spark, data_dir, "prediction_logs", "true_label", *columns)
+    feedback = newest_labels(read_table(spark, data_dir, "label_feedback"))
+    corrections = feedback.selectExpr("prediction_id", "true_label AS newer")
+    corrected = calls.join(corrections, "prediction_id", "left")
+    labelled = corrected.select(*columns, F.coalesce("newer", "true_label").alias("label"))
+    return labelled.where(is_binary("label"))
+
+
 def merge_predictions(store: KeyedTable, logs: DataFrame) -> None:
     """Add the logged calls that the store does not hold yet."""
     unversioned = "CAST(NULL AS timestamp_ntz) AS labeled_at", "bigint(NULL) AS feedback_id"
     calls = logs.selectExpr(*CALL_COLUMNS, "true_label", *unversioned).distinct()
-    store.merge(calls.join(store.read(), "prediction_id", "left_anti"))
+    store.merge(calls.join(store.around(logs), "prediction_id", "left_anti"))
 
 
 def merge_feedback(store: KeyedTable, feedback: DataFrame) -> None:

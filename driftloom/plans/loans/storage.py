@@ -13,13 +13,14 @@ from driftloom.operators.selection import cut_into_batches
 from driftloom.plans.loans.rules import APPLICATION_GATE
 from driftloom.sources.files import FORMATS, folder_size, read_files, write_files
 from driftloom.sources.outputs import concurrently, output_folder, records_table, write_outputs
-from driftloom.sources.stores import KeyedTable
+from driftloom.sources.stores import KeyedTable, by_hash
 from driftloom.sources.tables import SCHEMAS, read_table
 
 
 def current_loans(spark: SparkSession, path: str) -> KeyedTable:
     """Return the stored table of applications in which each loan's latest export line wins."""
-    return KeyedTable(spark, path, SCHEMAS["raw_loans"], key=["loan_id"], version=["line_no"])
+    layout = by_hash(spark, "loan_id")
+    return KeyedTable(spark, path, SCHEMAS["raw_loans"], ["loan_id"], ["line_no"], layout=layout)
 
 
 @job

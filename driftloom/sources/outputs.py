@@ -1,6 +1,7 @@
 """Writing what a job produces: tables, reports and fitted parameters."""
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from driftloom.scratch import scratch_folder
+from driftloom.sources.folders import Folder
 
 T = TypeVar("T")
 
@@ -50,6 +52,33 @@ def write_outputs(
     return dict(zip(tables, concurrently(spark, writes), strict=True))
 
 
+def publish_version(path: str, df: DataFrame) -> DataFrame:
+    """Store a table as ``path/version=<n>``, unless the last version equals it, and read it back.
+
+    A version appears whole or not at all, and a rerun on the same input adds none. Earlier
+    versions are left as they are, so a model's training data can always be read again.
+    """
+    spark, folder = df.sparkSession, Folder(df.sparkSession, path)
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    def digest(name: str) -> tuple:
+        table = spark.read.parquet(f"{path}/{name}")
+        row = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+        return table.dtypes, table.agg(F.count("*"), F.sum(row.cast("decimal(28)"))).first()
+
+    # Readers of the whole folder skip names that start with an underscore.
+    draft = folder.make(f"_draft-{uuid.uuid4().hex}")
+    df.write.mode("append").parquet(f"{path}/{draft}")
+    last = max((int(name.partition("=")[2]) for name in folder.glob("version=*")), default=0)
+    if last and digest(draft) == digest(f"version={last}"):
+        folder.discard_all_but([])
+        return stored(f"version={last}")
+    folder.reveal(draft, f"version={last + 1}")
+    return stored(f"version={last + 1}")
+
+
 def records_table(spark: SparkSession, records: Iterable[Any], schema: str) -> DataFrame:
     """Turn a few dataclass instances, such as fitted parameters, into a table."""
     text = json.dumps([asdict(record) for record in records])

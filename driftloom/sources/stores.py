@@ -1,119 +1,223 @@
 """Parquet tables that are written batch by batch and survive a stop at any point.
 
-Every batch goes to a numbered folder of its own and counts only once Spark has marked that folder
-complete. Readers never see half a batch, and no finished batch is rewritten or removed. A table
-has one writer at a time.
+A write adds a *piece*, a new folder, to each partition that it has rows for. It counts once a small
+manifest names it, so readers never see half a batch. A lookup opens only the partitions of the rows
+that it asks about, and small pieces are merged as they pile up. The cost of a batch therefore does
+not grow with the table's history. A table has one writer at a time.
+
+A writer removes the pieces that it wrote itself once they are superseded. It never removes those
+of an earlier run; :meth:`StoredTable.unreferenced` lists them for the table's owner.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftloom.operators.duplicates import keep_last
 from driftloom.operators.joins import join_null_safe
-from driftloom.scratch import hadoop_path
+from driftloom.sources.folders import Folder
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+BUCKETS_SETTING = "spark.driftloom.storeBuckets"
+DEFAULT_BUCKETS = 32
+IDS_PER_RUN = 1 << 16
 
+_PART = "_part"
 
-@dataclass(frozen=True)
-class BatchLog:
-    """A folder of numbered batches. Without a ``schema``, that of the stored files is used."""
+# For each partition its pieces, oldest first, each with how often its rows have been merged.
+Pieces = Mapping[str, Sequence[tuple[str, int]]]
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str | None = None
 
-    def numbers(self) -> list[int]:
-        """Return the numbers of the complete batches in ascending order."""
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/batch-*/_SUCCESS")
-        markers = file_system.globStatus(pattern) or []
-        names = (marker.getPath().getParent().getName() for marker in markers)
-        return sorted(int(name.removeprefix("batch-")) for name in names)
+def by_day(time: str) -> str:
+    """Return the layout with one partition per day."""
+    return f"unix_date(date({time}))"
 
-    def write(self, df: DataFrame, number: int) -> DataFrame:
-        """Store a batch, unless it is complete already, and return its stored rows."""
-        if number not in self.numbers():
-            df.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(self._folder(number))
-        return self.read([number])
 
-    def append(self, df: DataFrame) -> DataFrame:
-        """Store a batch after the last complete one and return its stored rows."""
-        return self.write(df, max(self.numbers(), default=-1) + 1)
+def by_hash(spark: SparkSession, key: str) -> str:
+    """Return the layout that deals keys of any type evenly to a fixed number of partitions."""
+    return f"pmod(xxhash64({key}), {_buckets(spark)})"
 
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """Return the rows of the given batches, by default of all complete ones."""
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*map(self._folder, self.numbers() if numbers is None else numbers))
 
-    def latest(self) -> DataFrame:
-        """Return the last complete batch, for logs in which each supersedes those before."""
-        return self.read(self.numbers()[-1:])
+def by_id_run(spark: SparkSession, key: str) -> str:
+    """Return the layout that deals runs of consecutive ids, so that recent ones lie together."""
+    return by_hash(spark, f"{key} div {IDS_PER_RUN}")
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/batch-{number:08d}"
 
+def _buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table of one row per ``key``, in which the row with the highest ``version`` wins.
 
-    A merge stores only its own rows, and reading resolves them against the last snapshot. As the
-    winner depends on versions alone, batches may come in any order and any number of times.
+class StoredTable:
+    """A table that grows by appending, or is replaced whole. It shows the state it was opened in.
 
-    Attributes:
-        max_pending: After this many merges, they are folded into a new snapshot.
+    Args:
+        layout: SQL for a row's partition, an integer. An existing table keeps the one it has.
+        sort_by: An integer column that files are sorted by, so that lookups skip most of them.
+        fan_in: This many pieces of like age in a partition are merged into one. A partition thus
+            has a logarithmic number of pieces, and a row is rewritten as many times.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    key: Sequence[str]
-    version: Sequence[str]
-    max_pending: int = 32
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        layout: str = "0",
+        sort_by: str | None = None,
+        fan_in: int = 8,
+    ) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self._layout, self._sort_by, self._fan_in = layout, sort_by, fan_in
+        self._folder = Folder(spark, path)
+        self._in_use: list[set[str]] = []
+
+    def holds(self, batch: int) -> bool:
+        """Return whether the batch of this number has been appended."""
+        return batch <= self._manifest["batch"]
+
+    def append(self, df: DataFrame, batch: int | None = None) -> None:
+        """Add rows. Given a rising ``batch`` number, a batch that comes again is skipped."""
+        if batch is None or not self.holds(batch):
+            pieces = dict(self._manifest["pieces"])
+            for part, piece in self._write(df).items():
+                pieces[part] = [*pieces.get(part, []), (piece, 0)]
+            self._commit(self._compacted(pieces), batch)
+
+    def replace(self, df: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._commit({part: [(piece, 0)] for part, piece in self._write(df).items()}, None)
+
+    def read(self) -> DataFrame:
+        """Return all rows."""
+        return self._scan(self._manifest["pieces"].values())
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """Return the stored rows that lie where ``rows`` would, and may therefore match them.
+
+        Those are the rows of the same partitions within each one's range of ``sort_by``, so one
+        very late row opens its own partition and widens no other.
+        """
+        ends = [F.min(self._sort_by), F.max(self._sort_by)] if self._sort_by else [F.count("*")]
+        touched = rows.groupBy(F.expr(self._partition)).agg(*ends).collect()
+        stored = self._scan(self._manifest["pieces"].get(str(row[0]), []) for row in touched)
+        if not self._sort_by:
+            return stored
+        ranges = [
+            f"{self._sort_by} BETWEEN {low} AND {high}" for _, low, high in touched if low is not None
+        ]
+        return stored.where(" OR ".join([f"{self._sort_by} IS NULL", *ranges]))
+
+    def unreferenced(self) -> list[str]:
+        """List the pieces that the table no longer uses, such as those of a stopped write."""
+        unused = set(self._folder.glob(f"data/*/{_PART}=*")) - _names(self._manifest["pieces"])
+        return [f"{self.path}/{piece}" for piece in sorted(unused)]
+
+    @cached_property
+    def _manifest(self) -> dict:
+        if names := self._folder.glob("manifests/*.json"):
+            return json.loads(self._folder.read(max(names)))
+        return {"number": -1, "batch": -1, "layout": self._layout, "pieces": {}}
+
+    @property
+    def _partition(self) -> str:
+        return f"coalesce(bigint({self._manifest['layout']}), 0)"
+
+    def _scan(self, partitions: Iterable[Sequence[tuple[str, int]]]) -> DataFrame:
+        folders = [f"{self.path}/{piece}" for pieces in partitions for piece, _ in pieces]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, df: DataFrame) -> dict[str, str]:
+        """Write rows under a new name, and return the piece that each partition got."""
+        name = self._folder.make(f"data/{uuid.uuid4().hex}")
+        rows = df.select(*self._scan([]).columns, F.expr(self._partition).alias(_PART))
+        order = filter(None, [_PART, self._sort_by])
+        arranged = rows.hint("rebalance", _PART).sortWithinPartitions(*order)
+        arranged.write.partitionBy(_PART).mode("append").parquet(f"{self.path}/{name}")
+        return {piece.rpartition("=")[2]: piece for piece in self._folder.glob(f"{name}/{_PART}=*")}
+
+    def _compacted(self, pieces: Pieces) -> Pieces:
+        """Merge each partition's youngest pieces as a counter carries its digits."""
+        kept, merging, levels = dict(pieces), [], {}
+        for part, own in pieces.items():
+            first, level = len(own) - 1, own[-1][1]
+            while sum(age == level for _, age in own[:first]) >= self._fan_in - 1:
+                first, level = first - (self._fan_in - 1), level + 1
+            if first < len(own) - 1:
+                kept[part], levels[part] = own[:first], level
+                merging.append(own[first:])
+        if merging:
+            for part, piece in self._write(self._resolve(self._scan(merging))).items():
+                kept[part] = [*kept[part], (piece, levels[part])]
+        return kept
+
+    def _commit(self, pieces: Pieces, batch: int | None) -> None:
+        manifest = {**self._manifest, "number": self._manifest["number"] + 1, "pieces": pieces}
+        if batch is not None:
+            manifest["batch"] = batch
+        name = f"manifests/{manifest['number']:012d}.json"
+        self._folder.write(name, json.dumps(manifest))
+        self._manifest = manifest
+        # The state before this one stays, for readers that are still at work on it.
+        self._in_use = [*self._in_use[-1:], {name, *_names(pieces)}]
+        self._folder.discard_all_but(set.union(*self._in_use))
+
+
+class KeyedTable(StoredTable):
+    """A table of one row per ``key``, in which the row with the highest ``version`` wins.
+
+    A merge stores only its own rows, and reading or compacting resolves them. As the winner depends
+    on versions alone, batches may come in any order and any number of times. The layout must be a
+    function of the key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        version: Sequence[str],
+        **arrangement: str | int,
+    ) -> None:
+        super().__init__(spark, path, schema, **arrangement)
+        self.key, self.version = key, version
 
     def merge(self, df: DataFrame) -> None:
         """Apply a batch of whole rows, at most one per key."""
-        snapshot, pending = self._state()
-        if snapshot is None:
-            self._snapshots.write(df, 0)
-            return
-        number = max(pending, default=snapshot) + 1
-        self._changes.write(df, number)
-        if len(pending) + 1 >= self.max_pending:
-            self._snapshots.write(self.read(), number)
+        self.append(df)
 
     def read(self) -> DataFrame:
         """Return the current rows. Only the keys that have changes are aggregated."""
-        base, changes = self._parts()
-        if changes is None:
+        partitions = self._manifest["pieces"].values()
+        base = self._scan(pieces[:1] for pieces in partitions)
+        if all(len(pieces) == 1 for pieces in partitions):
             return base
-        untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(self.rows_for(changes))
+        changes = self._scan(pieces[1:] for pieces in partitions)
+        pairs = join_null_safe(
+            base.select(*self.key, F.struct("*").alias("_old")),
+            self._resolve(changes).select(*self.key, F.struct("*").alias("_new")),
+            self.key,
+            "full",
+        )
+        old, new = (F.struct(*(f"{side}.{name}" for name in self.version)) for side in ("_old", "_new"))
+        winner = F.coalesce(F.when(old > new, F.col("_old")), "_new", "_old")
+        return pairs.select(winner.alias("_row")).select("_row.*")
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """Return the current rows of just the keys in another table, which has no hot key."""
-        base, changes = self._parts()
-        versions = base if changes is None else base.unionByName(changes)
-        matching = join_null_safe(versions, keys.select(*self.key), self.key, "left_semi")
-        return matching if changes is None else keep_last(matching, self.key, self.version)
+        versions = join_null_safe(self.around(keys), keys.select(*self.key), self.key, "left_semi")
+        return self._resolve(versions)
 
-    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
-        snapshot, pending = self._state()
-        base = self._snapshots.read([] if snapshot is None else [snapshot])
-        return base, self._changes.read(pending) if pending else None
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, self.key, self.version)
 
-    @property
-    def _snapshots(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/snapshots", self.schema)
-
-    @property
-    def _changes(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/changes", self.schema)
 
-    def _state(self) -> tuple[int | None, list[int]]:
-        """Return the number of the last snapshot and those of the changes since."""
-        snapshot = max(self._snapshots.numbers(), default=None)
-        return snapshot, [number for number in self._changes.numbers() if number > (snapshot or 0)]
+def _names(pieces: Pieces) -> set[str]:
+    return {piece for own in pieces.values() for piece, _ in own}

@@ -10,9 +10,9 @@ from driftloom.functions.aggregates import total
 from driftloom.operators.joins import stack_labelled
 from driftloom.plans.loans.rules import APPLICATION_GATE
 from driftloom.sources.outputs import concurrently, output_folder
-from driftloom.sources.stores import BatchLog
+from driftloom.sources.stores import StoredTable
 from driftloom.sources.tables import SCHEMAS, stream_table
-from driftloom.streaming.runner import drain, publish_snapshots
+from driftloom.streaming.runner import drain, publish_snapshots, small_state_session
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def stream_loan_totals(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each feed's running totals and means, published after every chunk of files."""
-    records = stream_table(spark, data_dir, "loan_records", files_per_batch)
+    records = stream_table(small_state_session(spark), data_dir, "loan_records", files_per_batch)
     totals = records.groupBy("feed").agg(
         F.count("*").alias("n_rows"),
         total("approved").alias("approved_total"),
@@ -33,7 +33,7 @@ def stream_loan_totals(
         F.avg("age").alias("mean_age"),
         F.avg("income").alias("mean_income"),
     )
-    return publish_snapshots(totals, f"{output_folder(spark, out_dir)}/loan_totals")
+    return publish_snapshots(spark, totals, f"{output_folder(spark, out_dir)}/loan_totals")
 
 
 @job
@@ -45,14 +45,15 @@ def stream_loan_gate(
 ) -> DataFrame:
     """Send sound applications on and the others to quarantine, and warn of null-heavy batches."""
     folder = f"{output_folder(spark, out_dir)}/loan_gate"
-    accepted = BatchLog(spark, f"{folder}/accepted", SCHEMAS["raw_loans"])
-    quarantine = BatchLog(spark, f"{folder}/quarantine", f"{SCHEMAS['raw_loans']}, reason string")
+    schema = SCHEMAS["raw_loans"]
+    accepted = StoredTable(spark, f"{folder}/accepted", schema)
+    quarantine = StoredTable(spark, f"{folder}/quarantine", f"{schema}, reason string")
 
     def route(batch: DataFrame, number: int) -> None:
         steps = [
             lambda: APPLICATION_GATE.inspect(batch),
-            lambda: accepted.write(APPLICATION_GATE.accepted(batch), number),
-            lambda: quarantine.write(APPLICATION_GATE.rejected(batch), number),
+            lambda: accepted.append(APPLICATION_GATE.accepted(batch), number),
+            lambda: quarantine.append(APPLICATION_GATE.rejected(batch), number),
         ]
         report, *_ = concurrently(spark, steps)
         for warning in report.warnings:

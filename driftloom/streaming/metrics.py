@@ -18,15 +18,15 @@ from driftloom.operators.monitoring import DATE, prediction_counters
 from driftloom.operators.profiling import sketch_percentiles
 from driftloom.plans.monitoring.drift import BASELINE_END, in_baseline
 from driftloom.sources.outputs import output_folder, records_table
-from driftloom.sources.stores import BatchLog, KeyedTable
+from driftloom.sources.stores import KeyedTable, StoredTable
 from driftloom.sources.tables import read_table, stream_table
-from driftloom.streaming.runner import drain, publish_snapshots
+from driftloom.streaming.runner import drain, publish_snapshots, small_state_session
 
 WINDOW_DAYS = 7
 
 
 def _dated_logs(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    logs = stream_table(spark, data_dir, "prediction_logs", files_per_batch)
+    logs = stream_table(small_state_session(spark), data_dir, "prediction_logs", files_per_batch)
     return logs.withColumn(DATE, F.to_date("ts"))
 
 
@@ -75,7 +75,8 @@ def stream_sliding_latency(
         "peak": F.max("latency_ms"),
     }
     daily = summarize(_dated_logs(spark, data_dir, files_per_batch), ["model", DATE], sums)
-    return publish_snapshots(daily, f"{output_folder(spark, out_dir)}/sliding_latency", _windows)
+    path = f"{output_folder(spark, out_dir)}/sliding_latency"
+    return publish_snapshots(spark, daily, path, _windows)
 
 
 def _windows(daily: DataFrame) -> DataFrame:
@@ -106,22 +107,22 @@ def stream_score_drift(
     The baseline is profiled on the first run and then stays fixed, as the state counts its bins.
     """
     folder = f"{output_folder(spark, out_dir)}/score_drift"
-    baseline = BatchLog(spark, f"{folder}/baseline", BIN_PROFILE_SCHEMA)
-    if not baseline.numbers():
+    baseline = StoredTable(spark, f"{folder}/baseline", BIN_PROFILE_SCHEMA)
+    if baseline.read().isEmpty():
         early = read_table(spark, data_dir, "prediction_logs").where(in_baseline(baseline_end))
         fitted = fit_bin_profiles(early, ["pred_score"])
-        baseline.append(records_table(spark, fitted, BIN_PROFILE_SCHEMA))
-    profiles = [BinProfile(*row) for row in baseline.latest().collect()]
+        baseline.replace(records_table(spark, fitted, BIN_PROFILE_SCHEMA))
+    profiles = [BinProfile(*row) for row in baseline.read().collect()]
 
     logs = _dated_logs(spark, data_dir, files_per_batch)
     scores = logs.where(~in_baseline(baseline_end) & F.isnotnull("pred_score"))
     days = population_stability(scores, profiles, [DATE]).select(DATE, "n_values", "psi", "status")
     statuses = KeyedTable(spark, f"{folder}/days", days.schema, key=[DATE], version=["n_values"])
-    alerts = BatchLog(spark, f"{folder}/alerts", days.schema)
+    alerts = StoredTable(spark, f"{folder}/alerts", days.schema)
 
     def publish(touched: DataFrame, _: int) -> None:
         statuses.merge(touched)
-        alerts.append(statuses.read().where("status != 'OK'"))
+        alerts.replace(statuses.read().where("status != 'OK'"))
 
     drain(days, f"{folder}/_progress", publish, "update")
     return statuses.read()

@@ -11,10 +11,11 @@ from driftloom.catalog import job
 from driftloom.functions.classification import is_binary
 from driftloom.operators.joins import stack
 from driftloom.plans.calls.labels import CALL_COLUMNS
+from driftloom.scratch import checkpoint
 from driftloom.sources.outputs import concurrently, output_folder
-from driftloom.sources.stores import BatchLog
+from driftloom.sources.stores import StoredTable, by_day, by_id_run
 from driftloom.sources.tables import stream_table
-from driftloom.streaming.runner import drain, earlier_batches, store_unseen, within_range_of
+from driftloom.streaming.runner import drain
 
 CALL_ID = "prediction_id"
 PAIR_SCHEMA = (
@@ -23,6 +24,11 @@ PAIR_SCHEMA = (
 )
 
 
+def _unseen(batch: DataFrame, table: StoredTable, key: str) -> DataFrame:
+    """Return one copy of each row that the table lacks; a replayed batch thus adds nothing."""
+    return batch.distinct().join(table.around(batch), key, "left_anti")
+
+
 @job
 def stream_prediction_dedup(
     spark: SparkSession,
@@ -32,9 +38,10 @@ def stream_prediction_dedup(
 ) -> DataFrame:
     """Store every call of the prediction stream exactly once, however late its copies come."""
     logs = stream_table(spark, data_dir, "prediction_logs", files_per_batch)
-    calls = BatchLog(spark, f"{output_folder(spark, out_dir)}/unique_calls", logs.schema)
-    progress = f"{calls.path}/_progress"
-    drain(logs, progress, lambda batch, number: store_unseen(calls, batch, number, CALL_ID, "ts"))
+    path = f"{output_folder(spark, out_dir)}/unique_calls"
+    # Copies share their time, so the day narrows the search even if ids are random.
+    calls = StoredTable(spark, path, logs.schema, by_day("ts"), sort_by=CALL_ID)
+    drain(logs, f"{path}/_progress", lambda batch, _: calls.append(_unseen(batch, calls, CALL_ID)))
     return calls.read()
 
 
@@ -50,9 +57,10 @@ def stream_label_join(
     call_stream = call_stream.select(*CALL_COLUMNS)
     label_stream = stream_table(spark, data_dir, "label_feedback", files_per_batch)
     folder = f"{output_folder(spark, out_dir)}/label_join"
-    calls = BatchLog(spark, f"{folder}/calls", call_stream.schema)
-    labels = BatchLog(spark, f"{folder}/labels", label_stream.schema)
-    pairs = BatchLog(spark, f"{folder}/pairs", PAIR_SCHEMA)
+    by_call = {"layout": by_id_run(spark, CALL_ID), "sort_by": CALL_ID}
+    calls = StoredTable(spark, f"{folder}/calls", call_stream.schema, **by_call)
+    labels = StoredTable(spark, f"{folder}/labels", label_stream.schema, **by_call)
+    pairs = StoredTable(spark, f"{folder}/pairs", PAIR_SCHEMA, **by_call)
 
     def pair_up(batch: DataFrame, number: int) -> None:
         arrived_calls = batch.where(F.isnull("feedback_id")).select(*CALL_COLUMNS)
@@ -60,17 +68,18 @@ def stream_label_join(
         new_calls, new_labels = concurrently(
             spark,
             [
-                lambda: store_unseen(calls, arrived_calls, number, CALL_ID, "ts"),
-                lambda: store_unseen(labels, arrived_labels, number, "feedback_id", "labeled_at"),
+                lambda: checkpoint(_unseen(arrived_calls, calls, CALL_ID)),
+                lambda: checkpoint(_unseen(arrived_labels, labels, "feedback_id")),
             ],
         )
-        found = [new_labels.join(new_calls, CALL_ID)]
-        for new, log in ((new_labels, calls), (new_calls, labels)):
-            if earlier := earlier_batches(log, number):
-                found.append(new.join(within_range_of(log.read(earlier), new, CALL_ID), CALL_ID))
-        pairs.write(
-            stack(found).withColumn("is_correct", F.expr("pred_label = true_label")), number
-        )
+        found = [
+            new_labels.join(stack([new_calls, calls.around(new_labels)]), CALL_ID),
+            new_calls.join(labels.around(new_calls), CALL_ID),
+        ]
+        # The pairs go first: once either side is stored, a replay no longer sees it as new.
+        judged = stack(found).withColumn("is_correct", F.expr("pred_label = true_label"))
+        pairs.append(judged, number)
+        concurrently(spark, [lambda: calls.append(new_calls), lambda: labels.append(new_labels)])
 
     drain(stack([call_stream, label_stream]), f"{folder}/_progress", pair_up)
     return pairs.read()

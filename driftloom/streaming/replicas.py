@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from driftloom.catalog import job
 from driftloom.operators.joins import join_null_safe
 from driftloom.operators.monitoring import MAX_DAILY_ERRORS
+from driftloom.scratch import checkpoint
 from driftloom.sources.outputs import output_folder
-from driftloom.sources.stores import BatchLog, KeyedTable
+from driftloom.sources.stores import KeyedTable, StoredTable, by_id_run
 from driftloom.sources.tables import stream_table
-from driftloom.streaming.runner import drain, earlier_batches, within_range_of
+from driftloom.streaming.runner import drain
 
 REPLICA = "replica_id"
 DAY_SCHEMA = "replica_id bigint, day date, error_count bigint"
@@ -48,18 +49,20 @@ def stream_replica_error_state(
     before any shuffle, so that a busy replica's reports never gather in one task.
     """
     folder = f"{output_folder(spark, out_dir)}/replica_errors"
-    sums = BatchLog(spark, f"{folder}/daily_sums", DAY_SCHEMA)
-    states = KeyedTable(spark, f"{folder}/state", STATE_SCHEMA, key=[REPLICA], version=["batch_no"])
+    by_replica = {"layout": by_id_run(spark, REPLICA), "sort_by": REPLICA}
+    sums = StoredTable(spark, f"{folder}/daily_sums", DAY_SCHEMA, **by_replica)
+    states = KeyedTable(spark, f"{folder}/state", STATE_SCHEMA, [REPLICA], ["batch_no"], **by_replica)
 
     def update(batch: DataFrame, number: int) -> None:
-        new = sums.write(_daily_errors(batch.withColumn("day", F.to_date("ts"))), number)
-        if earlier := earlier_batches(sums, number):
-            old = within_range_of(sums.read(earlier), new, REPLICA).join(new, REPLICA, "left_semi")
-            touched = _error_state(_daily_errors(new.unionByName(old)))
-            changed = join_null_safe(touched, states.read(), touched.columns, "left_anti")
-        else:
-            changed = _error_state(new)
+        # The sums are stored last, so they tell that a batch is done.
+        if sums.holds(number):
+            return
+        new = checkpoint(_daily_errors(batch.withColumn("day", F.to_date("ts"))))
+        old = sums.around(new).join(new, REPLICA, "left_semi")
+        touched = _error_state(_daily_errors(new.unionByName(old)))
+        changed = join_null_safe(touched, states.rows_for(new), touched.columns, "left_anti")
         states.merge(changed.withColumn("batch_no", F.lit(number).cast("bigint")))
+        sums.append(new, number)
 
     reports = stream_table(spark, data_dir, "serving_stats", files_per_batch)
     drain(reports, f"{folder}/_progress", update)

@@ -1,21 +1,26 @@
 """Running a stream into stored tables."""
 
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from driftloom.operators.aggregation import statistics
-from driftloom.session import SHUFFLE_PARTITIONS
-from driftloom.sources.stores import BatchLog
+from driftloom.session import SHUFFLE_PARTITIONS, own_session
+from driftloom.sources.stores import StoredTable
 
 INTERVAL_SETTING = "spark.driftloom.streamInterval"
 MAX_STATE_PARTITIONS = 256
 
-_starting = threading.Lock()
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """Return a session of its own for a stream that aggregates by few keys.
+
+    A stream copies its session's shuffle partitions when it starts, never coalesces them, and
+    writes files for each in every batch. A count meant for large shuffles would swamp it.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    fewer = min(configured, spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
+    return spark if fewer == configured else own_session(spark, {SHUFFLE_PARTITIONS: str(fewer)})
 
 
 def drain(
@@ -37,7 +42,7 @@ def drain(
         .option("checkpointLocation", progress_dir)
         .trigger(**trigger)
     )
-    query = writer.start() if mode == "append" else _start_with_small_state(spark, writer)
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -45,64 +50,17 @@ def drain(
 
 
 def publish_snapshots(
-    aggregates: DataFrame, path: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df
+    spark: SparkSession,
+    aggregates: DataFrame,
+    path: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> DataFrame:
     """Publish the whole of a small streaming aggregate after each batch, and return the last.
 
     ``finish`` shapes each snapshot with operations that a stream does not allow.
     """
-    spark = aggregates.sparkSession
     no_rows = spark.read.schema(aggregates.schema).parquet()
-    snapshots = BatchLog(spark, path, finish(no_rows).schema)
+    snapshot = StoredTable(spark, path, finish(no_rows).schema)
     # A replayed batch is published anew, since Spark commits its state only when it is computed.
-    drain(
-        aggregates,
-        f"{path}/_progress",
-        lambda batch,
-        _: snapshots.append(finish(batch)),
-        "complete",
-    )
-    return snapshots.latest()
-
-
-def within_range_of(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
-    """Narrow a stored table to a batch's range in each column, so that old files are skipped."""
-    # As text, the ends come back from Python unmoved by its time zone.
-    ranges = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns}
-    for name, ends in statistics(batch, ranges).items():
-        kind = stored.schema[name].dataType
-        stored = stored.where(F.col(name).between(*(F.lit(end).cast(kind) for end in ends)))
-    return stored
-
-
-def earlier_batches(log: BatchLog, number: int) -> Sequence[int]:
-    """Return the batches before ``number``; a replay must not see its own first attempt."""
-    return [each for each in log.numbers() if each < number]
-
-
-def store_unseen(log: BatchLog, batch: DataFrame, number: int, key: str, time: str) -> DataFrame:
-    """Store and return one copy of each of a batch's rows whose key no earlier batch held.
-
-    Copies also share their ``time``, which limits the search even if keys are random.
-    """
-    fresh = batch.distinct()
-    if earlier := earlier_batches(log, number):
-        seen = within_range_of(log.read(earlier), batch, key, time)
-        fresh = fresh.join(seen, key, "left_anti")
-    return log.write(fresh, number)
-
-
-def _start_with_small_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start an aggregation of few keys on few state partitions.
-
-    A stream copies the session's shuffle partitions when it starts, never coalesces them, and
-    writes files for each in every batch. A count meant for large shuffles would swamp it.
-    """
-    with _starting:
-        configured = spark.conf.get(SHUFFLE_PARTITIONS)
-        fewer = min(int(configured), spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, fewer)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    drain(aggregates, f"{path}/_progress", lambda rows, _: snapshot.replace(finish(rows)), "complete")
+    return snapshot.read()

@@ -4,6 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 import pandas as pd
 import pytest
@@ -12,8 +13,10 @@ from pyspark.errors import StreamingQueryException
 from driftloom.catalog import all_jobs, expected_sql
 from driftloom.operators.monitoring import daily_metrics
 from driftloom.session import SHUFFLE_PARTITIONS
-from driftloom.sources.stores import BatchLog
+from driftloom.sources.folders import Folder
+from driftloom.sources.stores import StoredTable
 from driftloom.sources.tables import read_table, table_path
+from driftloom.streaming.replicas import STATE_SCHEMA
 from driftloom.streaming.runner import INTERVAL_SETTING
 from tests.awkward_tables import awkward_rows, write_part
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, within_rank_error
@@ -53,11 +56,18 @@ def assert_daily_metrics(result, data_dir):
         assert within_rank_error(row.p95_latency, latencies, 0.95)
 
 
-@pytest.mark.parametrize("name", SOURCES)
+@pytest.mark.parametrize(
+    ("name", "survived_writes"),
+    [
+        *((name, 0) for name in SOURCES),
+        ("stream_label_join", 1),
+        ("stream_replica_error_state", 1),
+    ],
+)
 def test_a_stream_resumes_after_a_crash_between_write_and_commit(
-    spark, tmp_path, monkeypatch, name
+    spark, tmp_path, monkeypatch, name, survived_writes
 ):
-    data_dir, write = f"{tmp_path}/data", BatchLog.write
+    data_dir, write, writes = f"{tmp_path}/data", Folder.write, count()
 
     def deliver(number):
         for table in SOURCES[name]:
@@ -66,15 +76,18 @@ def test_a_stream_resumes_after_a_crash_between_write_and_commit(
     def run():
         return JOBS[name](spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
 
-    def write_and_crash(log, df, number):
-        write(log, df, number)
-        raise OSError("made-up crash")
+    def write_and_crash(*manifest):
+        number = next(writes)
+        if number <= survived_writes:
+            write(*manifest)
+        if number >= survived_writes:
+            raise OSError("made-up crash")
 
     deliver(0)
     run()
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(BatchLog, "write", write_and_crash)
+        patch.setattr(Folder, "write", write_and_crash)
         run()
     deliver(2)
     run()
@@ -90,10 +103,15 @@ def test_streamed_daily_metrics_equal_the_batch_ones(spark, sample_data):
     assert_daily_metrics(JOBS["stream_daily_metrics"](spark, sample_data), sample_data)
 
 
-def test_totals_are_published_after_each_chunk(spark, awkward_data, tmp_path):
+def test_totals_are_published_after_each_chunk(spark, awkward_data, tmp_path, monkeypatch):
+    totals, replace = [], StoredTable.replace
+
+    def replace_and_look(table, df):
+        replace(table, df)
+        totals.append(sum(row.n_rows for row in table.read().collect()))
+
+    monkeypatch.setattr(StoredTable, "replace", replace_and_look)
     JOBS["stream_loan_totals"](spark, awkward_data, str(tmp_path), files_per_batch=1)
-    published = BatchLog(spark, f"{tmp_path}/loan_totals")
-    totals = [sum(row.n_rows for row in published.read([k]).collect()) for k in published.numbers()]
     assert totals == [100, 200]
 
 
@@ -106,7 +124,7 @@ def test_the_gate_warns_of_a_batch_full_of_nulls(spark, tmp_path, caplog):
 
 def test_days_with_drift_are_kept_in_an_alert_list(spark, small_data, tmp_path):
     days = JOBS["stream_score_drift"](spark, small_data, str(tmp_path))
-    alerts = BatchLog(spark, f"{tmp_path}/score_drift/alerts").latest()
+    alerts = StoredTable(spark, f"{tmp_path}/score_drift/alerts", days.schema).read()
     assert not alerts.isEmpty()
     assert_rows(alerts, rows_of(days.where("status IN ('WARNING', 'DRIFT')")))
 
@@ -122,7 +140,8 @@ def test_only_replicas_whose_state_changed_are_published(spark, tmp_path):
     JOBS["stream_replica_error_state"](spark, data_dir, out_dir)
     write_part(data_dir, "serving_stats", [report(4, 1, 1, 1), report(5, 2, 5, 1)])
     JOBS["stream_replica_error_state"](spark, data_dir, out_dir)
-    changes = BatchLog(spark, f"{out_dir}/replica_errors/state/changes").read()
+    changes = StoredTable(spark, f"{out_dir}/replica_errors/state", STATE_SCHEMA).read()
+    changes = changes.where("batch_no = 1")
     assert_rows(changes.select("replica_id", "n_high_days", "days_since"), [(1, 1, 4)])
 
 
@@ -140,11 +159,11 @@ def test_a_file_written_long_before_it_arrives_still_counts(spark, tmp_path):
 def test_with_an_interval_a_stream_keeps_taking_in_files(spark, tmp_path, configure):
     configure({INTERVAL_SETTING: "200 milliseconds"})
     data_dir, rows = f"{tmp_path}/data", awkward_rows(seed=11)["loan_records"]
-    published = BatchLog(spark, f"{tmp_path}/loan_totals")
+    published = tmp_path / "loan_totals" / "manifests"
 
     def wait_for(n_snapshots):
         deadline = time.monotonic() + 120
-        while len(published.numbers()) < n_snapshots and time.monotonic() < deadline:
+        while len(list(published.glob("*.json"))) < n_snapshots and time.monotonic() < deadline:
             time.sleep(0.1)
 
     write_part(data_dir, "loan_records", rows[:10])
