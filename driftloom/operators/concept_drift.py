@@ -1,76 +1,154 @@
-"""Telling a change in what inputs mean from a change in which inputs arrive."""
+"""Telling a change in what inputs mean from a change in which inputs arrive.
+
+Outcomes are compared only between cases in the same fine cell of the input space, where a move of
+the inputs has no room to pass for a change of outcome. Such cells are too thin to judge one by one,
+so their surpluses are pooled by region, as in the Cochran-Mantel-Haenszel test.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftloom.functions.aggregates import total
-from driftloom.functions.conditions import first_match
-from driftloom.functions.numeric import ratio, relu
+from driftloom.functions.conditions import holds
+from driftloom.functions.numeric import clip, ratio, relu
+from driftloom.operators.aggregation import statistics
+from driftloom.operators.profiling import sketch_percentiles
+
+BIN_BITS = 6
+REGIONS_PER_INPUT = 3
+BASELINE_CASES_PER_CELL = 4
+# Below this variance of its surplus a region is too thin for the chi-square approximation.
+MIN_VARIANCE = 2.0
+
+
+@dataclass(frozen=True)
+class DriftTest:
+    """Which days are compared, and what counts as a change.
+
+    Attributes:
+        baseline_days: A group's baseline is its first so many days, or the first third of its life.
+        period_days: The days after it are cut into periods of each of these lengths. Short ones
+            catch a passing change and long ones a slight one.
+        min_z_score: How significant a change must be; high, because many periods are tested.
+        min_shift: How large it must be.
+    """
+
+    baseline_days: int = 30
+    period_days: Sequence[int] = (7, 28, 364)
+    min_z_score: float = 3.5
+    min_shift: float = 0.02
+
+
+def input_bins(df: DataFrame, inputs: Sequence[str]) -> list[Column]:
+    """Return each input's fine bin, of about equal frequency in ``df``; missing is bin -1."""
+    fractions = [number / 2**BIN_BITS for number in range(1, 2**BIN_BITS)]
+    edges = statistics(df, {name: sketch_percentiles(name, fractions) for name in inputs})
+
+    def search(name: str, low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        lower, upper = search(name, low, middle), search(name, middle + 1, high)
+        return f"IF({name} <= double('{edges[name][middle]!r}'), {lower}, {upper})"
 
-# Below this variance of its positive count a cell is too thin for the chi-square approximation.
-MIN_CELL_VARIANCE = 1.0
+    found = {name: search(name, 0, len(edges[name] or [])) for name in inputs}
+    return [F.expr(f"IF({name} IS NULL, -1, {found[name]})").alias(name) for name in inputs]
 
 
-def concept_drift(
+def outcome_drift(
     counts: DataFrame,
-    cell: Sequence[str],
-    is_baseline: Column,
+    inputs: Sequence[str],
+    outcome: str,
+    day: str,
     by: Sequence[str],
-    min_z_score: float = 3.0,
-    min_shift: float = 0.02,
+    given: Sequence[str] = (),
+    test: DriftTest = DriftTest(),
 ) -> DataFrame:
-    """Test, per group, whether like inputs are labelled differently than in the baseline.
-
-    ``counts`` holds ``n`` labelled cases and their ``positives``; the ``cell`` columns put inputs
-    into a small, fixed number of bins. Label rates are compared only within a cell, so a mere
-    change in the mix of cells raises nothing. The result has, per group:
-
-    - ``input_shift``: the share of cases that moved between cells (total variation distance).
-    - ``baseline_rate``, ``current_rate`` and ``expected_rate``, the positive rate that the current
-      mix would have under the baseline's rates.
-    - ``concept_shift``: the root mean square change of the cells' rates, less sampling noise.
-    - ``z_score``: the cells' summed chi-square in standard deviations (Wilson-Hilferty).
-    - ``status``: ``CONCEPT_DRIFT`` if the change is both significant and material, else ``OK``,
-      or ``TOO_FEW_LABELS`` if no cell can be compared.
+    """Test, for every group and period, whether like inputs have other outcomes than at first.
+
+    ``counts`` holds the number ``n`` of cases by ``day``, :func:`input_bins`, 0/1 ``outcome`` and
+    the non-null categories ``given``. Neighbouring bins are merged where a group has few cases, so
+    cells grow finer with the data. A period runs from ``first_day`` to ``last_day`` and has:
+
+    - ``input_shift``: the share of cases that moved between regions (total variation distance).
+    - ``concept_shift``: the root mean square change of the regions' rates, less sampling noise.
+    - ``z_score``: the regions' summed chi-square in standard deviations (Wilson-Hilferty), null if
+      there are too few cases.
+    - ``drifted``: whether the change is both significant and material.
     """
-    cells = counts.groupBy(*by, *cell).agg(
-        total(F.when(is_baseline, F.col("n"))).alias("_n0"),
-        total(F.when(is_baseline, F.col("positives"))).alias("_y0"),
-        total(F.when(~is_baseline, F.col("n"))).alias("_n1"),
-        total(F.when(~is_baseline, F.col("positives"))).alias("_y1"),
+    cells = _cells(counts, inputs, day, by, test)
+    regions = [*(f"_region_{name}" for name in inputs), *given]
+    cell = [*by, *inputs, *regions]
+    cases, positives = F.sum("n"), F.sum(F.col("n") * F.col(outcome))
+    baseline = (
+        cells.where("_age < 0")
+        .groupBy(*cell)
+        .agg(cases.alias("n0"), positives.alias("y0"))
+        .withColumn("_in_region", F.sum("n0").over(Window.partitionBy(*by, *regions)))
     )
-    n0, y0, n1, y1 = map(F.col, ("_n0", "_y0", "_n1", "_y1"))
-    group = Window.partitionBy(*by)
-    pooled, weight = (y0 + y1) / (n0 + n1), n0 / (n0 + n1) * n1
-    label_variance = pooled * (1 - pooled) * ratio(n0 + n1, n0 + n1 - 1)
-    comparable = label_variance * weight >= MIN_CELL_VARIANCE
-    cells = cells.withColumns(
-        {
-            "_moved": F.abs(
-                ratio(n1, F.sum(n1).over(group)) - ratio(n0, F.sum(n0).over(group))
-            ) / 2,
-            "_change": F.when(comparable, F.pow(ratio(y1, n1) - ratio(y0, n0), 2)),
-            "_noise": F.when(comparable, ratio(label_variance, weight)),
-        }
+    period = [*by, "n_baseline", "_length", "_period"]
+    span = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    later = (
+        cells.where("_age >= 0")
+        .withColumn("_length", F.explode(F.lit(list(test.period_days))))
+        .selectExpr("*", "_age div _length AS _period", f"{day} AS first_day", f"{day} AS last_day")
+        .groupBy(*period, *inputs, *regions)
+        .agg(cases.alias("n1"), positives.alias("y1"), *span)
     )
 
-    change, noise = F.col("_change"), F.col("_noise")
-    n_cells = F.count(change)
-    spread = ratio(F.lit(2 / 9), n_cells)
-    excess = ratio(F.sum(n1 * (change - noise)), F.sum(F.when(change.isNotNull(), n1)))
-    groups = cells.groupBy(*by).agg(
-        F.sum(n0).alias("n_baseline"),
-        F.sum(n1).alias("n_current"),
-        n_cells.alias("n_cells"),
-        F.sum("_moved").alias("input_shift"),
-        ratio(F.sum(y0), F.sum(n0)).alias("baseline_rate"),
-        ratio(F.sum(n1 * ratio(y0, n0)), F.sum(F.when(n0 > 0, n1))).alias("expected_rate"),
-        ratio(F.sum(y1), F.sum(n1)).alias("current_rate"),
+    weight, pooled = "n0 / (n0 + n1) * n1", "(y0 + y1) / (n0 + n1)"
+    variance = f"{weight} * {pooled} * (1 - {pooled}) * (n0 + n1) / (n0 + n1 - 1)"
+    by_region = (
+        later.join(baseline, cell, "left")
+        .groupBy(*period, *regions)
+        .agg(
+            F.sum("n1").alias("n"),
+            F.zeroifnull(F.max("_in_region")).alias("_in_region"),
+            F.expr(f"sum({weight})").alias("_weight"),
+            F.expr(f"sum({weight} * (y1 / n1 - y0 / n0))").alias("_surplus"),
+            F.expr(f"IF(sum({variance}) >= {MIN_VARIANCE}, sum({variance}), NULL)").alias("_noise"),
+            *span,
+        )
+        .withColumn("n_current", F.sum("n").over(Window.partitionBy(*period)))
+    )
+
+    spread = ratio(F.lit(2 / 9), F.count("_noise"))
+    chi_square = F.expr("avg(_surplus * _surplus / _noise)")
+    excess = F.expr("sum((_surplus * _surplus - _noise) / _weight) / sum(nvl2(_noise, _weight, NULL))")
+    periods = by_region.groupBy(*period, "n_current").agg(
+        *span,
+        F.expr("1 - sum(least(n / n_current, _in_region / n_baseline))").alias("input_shift"),
         F.sqrt(relu(excess)).alias("concept_shift"),
-        ((F.cbrt(F.avg(change / noise)) - 1 + spread) / F.sqrt(spread)).alias("z_score"),
+        ((F.cbrt(chi_square) - 1 + spread) / F.sqrt(spread)).alias("z_score"),
+    )
+    drifted = (F.col("z_score") > test.min_z_score) & (F.col("concept_shift") >= test.min_shift)
+    distinct = periods.drop("_length", "_period").dropDuplicates([*by, "first_day", "last_day"])
+    return distinct.withColumn("drifted", holds(drifted))
+
+
+def _cells(
+    counts: DataFrame, inputs: Sequence[str], day: str, by: Sequence[str], test: DriftTest
+) -> DataFrame:
+    """Add the ``_age`` in days after the baseline, and coarsen the bins to suit its size."""
+    life = Window.partitionBy(*by)
+    first, last = F.min(day).over(life), F.max(day).over(life)
+    length = F.least(F.lit(test.baseline_days), F.ceil((F.datediff(last, first) + 1) / 3))
+    days = counts.groupBy(*by, day).agg(F.sum("n").alias("n"))
+    baselines = (
+        days.withColumn("_end", F.date_add(first, length.cast("int")))
+        .where(F.col(day) < F.col("_end"))
+        .groupBy(*by, "_end")
+        .agg(F.sum("n").alias("n_baseline"))
+    )
+    bits = F.floor(F.log2(F.col("n_baseline") / BASELINE_CASES_PER_CELL) / len(inputs))
+    merged = F.pow(2, BIN_BITS - clip(bits, 1, BIN_BITS)).cast("int")
+    regions = {
+        f"_region_{name}": F.floor(F.col(name) * REGIONS_PER_INPUT / 2**BIN_BITS) for name in inputs
+    }
+    return (
+        counts.join(baselines, list(by))
+        .withColumns({name: F.col(name) - F.pmod(name, merged) for name in inputs})
+        .withColumns({**regions, "_age": F.datediff(day, "_end")})
     )
-    drifted = (F.col("z_score") > min_z_score) & (F.col("concept_shift") >= min_shift)
-    verdicts = [(F.col("n_cells") == 0, "TOO_FEW_LABELS"), (drifted, "CONCEPT_DRIFT")]
-    return groups.withColumn("status", first_match(verdicts, "OK"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from driftloom.functions.conditions import holds
 from driftloom.functions.numeric import floor_divide, magnitude_bin, ratio
 from driftloom.operators.aggregation import statistics, summarize
 from driftloom.operators.binning import bin_counts, quantile_edges
+from driftloom.operators.census import DECILES, Ranks
 from driftloom.operators.ordering import Ordering, Running
 from driftloom.operators.pivoting import feature_values
 from driftloom.operators.selection import where_known
@@ -44,6 +46,13 @@ class BinProfile:
     edges: Sequence[float]
     shares: Sequence[float]
 
+    @classmethod
+    def of(cls, feature: str, ranks: Ranks) -> "BinProfile":
+        """Read the profile off a census, with no further pass over the baseline."""
+        edges = sorted({ranks.quantile(fraction) for fraction in DECILES} - {None})
+        below = [*map(ranks.count_below, edges[:-1]), ranks.n]
+        return cls(feature, ranks.n, edges, [(high - low) / ranks.n for low, high in pairwise(below)])
+
     def stability_index(self) -> Column:
         """Return the aggregate that compares a group with the baseline; null if either is empty."""
         if self.n == 0:

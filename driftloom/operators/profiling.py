@@ -11,13 +11,15 @@ from driftloom.functions.aggregates import sample_skew, sample_std
 from driftloom.functions.columns import quoted
 from driftloom.functions.conditions import lookup
 from driftloom.functions.numeric import clip, ratio
-from driftloom.operators.aggregation import Aggregate, summarize, value_counts
+from driftloom.operators.aggregation import Aggregate, summarize
+from driftloom.operators.census import PROFILE_SCHEMA, QUARTILES, take_census
 from driftloom.operators.joins import stack
 from driftloom.operators.missing import missing_report
 from driftloom.operators.quantiles import Quantile
 from driftloom.operators.selection import columns_of_type
+from driftloom.scratch import checkpoint
+from driftloom.sources.outputs import records_table
 
-QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 # Estimated quantiles are off by at most one part in this many of the ranks.
 SKETCH_ACCURACY = 2_000
 # Distinct counts use 2**14 registers, for a standard error of 0.8%.
@@ -59,44 +61,10 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return summarize_columns(df, columns, aggregates)
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """Return each column's ``n_rows``, ``n_null`` and exact number of other values, ``n_unique``.
-
-    Columns of one type are stacked and counted together. The shuffled rows then hold one value,
-    where several ``count_distinct`` in one aggregation would make them as wide as the table.
-    """
-    by_type: dict[str, list[str]] = {}
-    for name, kind in df.dtypes:
-        by_type.setdefault(kind, []).append(name)
-    rows = _never_empty(df.withColumn("_real", F.lit(True)))
-    values = stack(
-        rows.unpivot("_real", names, "column_name", "_value")
-        .groupBy("column_name", "_value")
-        .agg(F.count("_real").alias("_rows"))
-        .select("column_name", "_rows", F.isnull("_value").alias("_null"))
-        for names in by_type.values()
-    )
-    return values.groupBy("column_name").agg(
-        F.sum("_rows").alias("n_rows"),
-        F.sum(F.when(F.col("_null"), F.col("_rows"))).alias("n_null"),
-        F.count_if(~F.col("_null")).alias("n_unique"),
-    )
-
-
 def profile(df: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """Profile every column exactly; ``measures`` (default: all numbers) are also described."""
-    moments = describe(df, measures).drop("n")
-    # Both tables have one row per column.
-    joined = distinct_counts(df).join(F.broadcast(moments), "column_name", "left")
-    return joined.select(
-        "column_name",
-        _data_type(df),
-        "n_null",
-        ratio(100 * F.col("n_null"), "n_rows").alias("null_pct"),
-        "n_unique",
-        ratio(100 * F.col("n_unique"), "n_rows").alias("unique_pct"),
-        *moments.columns[1:],
-    )
+    measures = columns_of_type(df, NumericType) if measures is None else measures
+    return records_table(df.sparkSession, take_census(df, measures).columns, PROFILE_SCHEMA)
 
 
 def sketch_percentiles(column: Column | str, fractions: Sequence[float]) -> Column:
@@ -161,22 +129,34 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def training_set_reports(
     df: DataFrame, features: Sequence[str], label: str
-) -> dict[str, DataFrame]:
-    """Return what to read before training: ``shape``, ``label_shares``, ``feature_summary``."""
+) -> tuple[int, dict[str, DataFrame]]:
+    """Return the number of rows and what to read before training, all from one scan.
+
+    The reports are ``shape``, ``label_shares`` for the 0/1 label, and ``feature_summary``.
+    """
+
+    def spread(name: str) -> str:
+        value = f"double({quoted(name)})"
+        std = f"IF(min({value}) = max({value}) AND count({value}) > 1, 0, stddev_samp({value}))"
+        return f"struct(avg({value}) AS mean, {std} AS std, min({value}) AS min, max({value}) AS max)"
+
     missing = " + ".join(f"count(*) - count({quoted(name)})" for name in features)
     numeric = columns_of_type(df.select(*features), NumericType)
-    spread = {
-        "mean": F.avg("value"),
-        "std": sample_std("value"),
-        "min": F.min("value"),
-        "max": F.max("value"),
-    }
-    return {
-        "shape": df.selectExpr(
-            "count(*) AS n_rows", f"{len(features)} AS n_features", f"{missing} AS missing_cells"
-        ),
-        "label_shares": value_counts(df, label),
-        "feature_summary": summarize_columns(df, numeric, spread),
+    figures = checkpoint(
+        df.selectExpr(
+            "count(*) AS n_rows",
+            f"{len(features)} AS n_features",
+            f"{missing} AS missing_cells",
+            f"array(count_if({quoted(label)} = 0), count_if({quoted(label)} = 1)) AS labels",
+            f"array({', '.join(map(spread, numeric))}) AS spreads",
+        )
+    )
+    labels = figures.select(F.posexplode("labels").alias(label, "n"), "labels").where("n > 0")
+    spreads = F.explode(F.map_from_arrays(F.lit(numeric), "spreads")).alias("column_name", "spread")
+    return figures.first().n_rows, {
+        "shape": figures.select("n_rows", "n_features", "missing_cells"),
+        "label_shares": labels.select(label, "n", F.expr("n / (labels[0] + labels[1]) AS share")),
+        "feature_summary": figures.select(spreads).select("column_name", "spread.*"),
     }
 
 

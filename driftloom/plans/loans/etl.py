@@ -26,8 +26,13 @@ from driftloom.operators.validation import check_schema
 from driftloom.plans.loans.rules import APPLICATION_GATE
 from driftloom.scratch import materialize
 from driftloom.sources.files import read_csv, read_files, write_files
-from driftloom.sources.outputs import concurrently, output_folder, records_table, write_outputs
-from driftloom.sources.stores import BatchLog
+from driftloom.sources.outputs import (
+    concurrently,
+    output_folder,
+    publish_version,
+    records_table,
+    write_outputs,
+)
 from driftloom.sources.tables import SCHEMAS, table_path
 
 logger = logging.getLogger(__name__)
@@ -180,8 +185,8 @@ def run_loan_etl(
 ) -> EtlRun:
     """Turn an export into a new version of the feature store, and log the run.
 
-    Consumers read ``BatchLog(spark, store).latest()`` and so see the previous version until the
-    new one is complete. The log and the reports go to a folder of ``log_dir`` named for the run.
+    The features are plain Parquet in ``store/version=<n>``. A rerun on the same export adds no
+    version. The log and the reports go to a folder of ``log_dir`` named for the run.
     ``options`` go to Spark's reader; CSV whose fields span lines needs ``multiLine=True``.
     """
     log = RunLog()
@@ -196,17 +201,15 @@ def run_loan_etl(
     log.record("extract", gate.n_rows, source)
     log.record("validate", gate.n_accepted, warnings=gate.warnings)
 
-    loans = complete_applications(plausible)
-    features = with_loan_features(loans)
-    stored = BatchLog(spark, store, features.schema).append(features)
-    n_loans, n_features, n_stored = concurrently(spark, [loans.count, features.count, stored.count])
+    stored = publish_version(store, with_loan_features(complete_applications(plausible)))
+    inputs = [name for name in stored.columns if name not in ("loan_id", "approved")]
+    n_loans, reports = training_set_reports(stored, inputs, "approved")
+    # Filling and deriving only add columns, so one count serves all three steps.
     log.record("clean", n_loans, "first row of each loan, clipped and filled")
-    log.record("transform", n_features, f"{len(features.columns)} columns")
-    log.record("load", n_stored, store)
+    log.record("transform", n_loans, f"{len(stored.columns)} columns")
+    log.record("load", n_loans, store)
 
     run_dir = f"{log_dir}/{log.run_id}"
-    inputs = [name for name in stored.columns if name not in ("loan_id", "approved")]
-    reports = training_set_reports(stored, inputs, "approved")
     saves = [lambda: log.save(spark, f"{run_dir}/steps"), lambda: write_outputs(run_dir, reports)]
     return EtlRun(stored, *concurrently(spark, saves))
 

@@ -1,24 +1,29 @@
 """Drift of what the models are given, of what they put out and of what is true."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftloom.catalog import job
 from driftloom.functions.classification import is_binary
+from driftloom.functions.conditions import first_match
 from driftloom.functions.dates import WEEK, instant
-from driftloom.operators.binning import cut, quantile_edges
-from driftloom.operators.concept_drift import concept_drift
+from driftloom.operators.aggregation import summarize
+from driftloom.operators.concept_drift import DriftTest, input_bins, outcome_drift
 from driftloom.operators.drift import (
+    BinProfile,
     fit_bin_profiles,
     ks_statistic,
     mean_shift,
     population_stability,
 )
+from driftloom.operators.joins import stack, stack_labelled
 from driftloom.operators.monitoring import DATE
-from driftloom.plans.calls.labels import newest_labels
-from driftloom.sources.tables import read_distinct, read_table
+from driftloom.plans.calls.labels import labelled_calls
+from driftloom.scratch import materialize
+from driftloom.sources.tables import read_table
 
 MODEL_INPUTS = ("feature_age", "feature_income")
 WATCHED_FEATURES = (*MODEL_INPUTS, "pred_score")
@@ -26,6 +31,8 @@ WATCHED_FEATURES = (*MODEL_INPUTS, "pred_score")
 BASELINE_END = date(2024, 1, 30)
 # A thinner week's bin shares are mostly noise.
 MIN_WEEKLY_ROWS = 100
+# Slight evidence that a model decides differently is enough to stop relying on its decision.
+CHANGED_MODEL_Z_SCORE = 2.0
 
 
 def in_baseline(baseline_end: date) -> Column:
@@ -33,9 +40,10 @@ def in_baseline(baseline_end: date) -> Column:
     return F.col("ts") < instant(baseline_end + timedelta(days=1))
 
 
-def weekly_stability(logs: DataFrame, baseline_end: date) -> DataFrame:
+def weekly_stability(
+    logs: DataFrame, profiles: Sequence[BinProfile], baseline_end: date
+) -> DataFrame:
     """Return each watched feature's stability index for the weeks that end after the baseline."""
-    profiles = fit_bin_profiles(logs.where(in_baseline(baseline_end)), WATCHED_FEATURES)
     first_day = baseline_end + timedelta(days=1)
     first_monday = first_day - timedelta(days=first_day.weekday())
     reported = logs.where(F.col("ts") >= instant(first_monday))
@@ -49,7 +57,9 @@ def weekly_feature_drift(
     spark: SparkSession, data_dir: str, baseline_end: date = BASELINE_END
 ) -> DataFrame:
     """Track the population stability index of inputs and scores, week by week."""
-    return weekly_stability(read_table(spark, data_dir, "prediction_logs"), baseline_end)
+    logs = read_table(spark, data_dir, "prediction_logs")
+    profiles = fit_bin_profiles(logs.where(in_baseline(baseline_end)), WATCHED_FEATURES)
+    return weekly_stability(logs, profiles, baseline_end)
 
 
 @job
@@ -73,39 +83,44 @@ def feature_mean_shift(
 
 @job
 def concept_drift_check(
-    spark: SparkSession,
-    data_dir: str,
-    baseline_days: int = 30,
-    recent_days: int = 21,
-    bins: int = 3,
+    spark: SparkSession, data_dir: str, baseline_days: int = 30, min_shift: float = 0.02
 ) -> DataFrame:
-    """Find the models for which like inputs now have other true labels than at their start.
+    """Find the models for which like inputs have come to have other true labels than at first.
 
-    Each model's last ``recent_days`` are compared with its own first ``baseline_days``, using the
-    newest ground truth. Calls are alike if they share a quantile bin of each logged input and the
-    model's decision, which stands in for the inputs that are not logged.
-    """
-    calls = read_distinct(
-        spark, data_dir, "prediction_logs", "model", "ts", "pred_label", "true_label", *MODEL_INPUTS
-    )
-    feedback = newest_labels(read_table(spark, data_dir, "label_feedback"))
-    corrections = feedback.selectExpr("prediction_id", "true_label AS newer")
-    labelled = (
-        calls.join(corrections, "prediction_id", "left")
-        .withColumn("label", F.coalesce("newer", "true_label"))
-        .where(is_binary("label"))
-    )
+    Every period after a model's baseline is judged, on the newest ground truth. A model's row
+    describes the period with the strongest evidence and lists all ``drifted_periods``. Its status
+    is ``CONCEPT_DRIFT``, ``OK`` or ``TOO_FEW_LABELS``.
 
+    The model's decision stands in for the inputs that are not logged, but only in periods in which
+    it still follows from the logged ones as it did. ``compared_on`` says whether it was used.
+    """
     logs = read_table(spark, data_dir, "prediction_logs")
-    edges = quantile_edges(logs, dict.fromkeys(MODEL_INPUTS, bins))
-    binned = [cut(name, edges[name], include_lowest=True).alias(name) for name in MODEL_INPUTS]
-    counts = labelled.groupBy("model", F.to_date("ts").alias(DATE), "pred_label", *binned).agg(
-        F.count("*").alias("n"), F.sum("label").alias("positives")
-    )
-    life = Window.partitionBy("model")
-    phases = {
-        "is_baseline": F.datediff(DATE, F.min(DATE).over(life)) < baseline_days,
-        "is_recent": F.datediff(F.max(DATE).over(life), DATE) < recent_days,
+    calls = labelled_calls(spark, data_dir, "model", "ts", "pred_label", *MODEL_INPUTS)
+    cells = F.to_date("ts").alias(DATE), *input_bins(logs, MODEL_INPUTS), "pred_label", "label"
+    counts = materialize(calls.groupBy("model", *cells).agg(F.count("*").alias("n")))
+    test = DriftTest(baseline_days=baseline_days, min_shift=min_shift)
+
+    def drift(cases: DataFrame, outcome: str, *given: str) -> DataFrame:
+        return outcome_drift(cases, MODEL_INPUTS, outcome, DATE, ["model"], given, test)
+
+    decided, span = counts.where(is_binary("pred_label")), ["first_day", "last_day"]
+    changed_models = drift(decided, "pred_label").where(F.col("z_score") > CHANGED_MODEL_Z_SCORE)
+    by_decision = drift(decided, "label", "pred_label")
+    comparisons = {
+        "inputs": drift(counts, "label"),
+        "inputs_and_decision": by_decision.join(changed_models, ["model", *span], "left_anti"),
     }
-    compared = counts.withColumns(phases).where("is_baseline OR is_recent")
-    return concept_drift(compared, ["pred_label", *MODEL_INPUTS], F.col("is_baseline"), ["model"])
+    periods = stack_labelled(comparisons, "compared_on")
+
+    figures = F.struct(*periods.drop("model", "drifted").columns)
+    drifted = F.collect_set(F.when(F.col("drifted"), F.concat_ws("/", *span)))
+    models = summarize(
+        stack([periods, logs.select("model").distinct()]),
+        ["model"],
+        {
+            "strongest": F.max_by(figures, F.struct("drifted", "z_score", "n_current", figures)),
+            "drifted_periods": F.sort_array(drifted),
+        },
+    ).select("model", "strongest.*", "drifted_periods")
+    verdicts = [("z_score IS NULL", "TOO_FEW_LABELS"), ("size(drifted_periods) > 0", "CONCEPT_DRIFT")]
+    return models.withColumn("status", first_match(verdicts, "OK"))

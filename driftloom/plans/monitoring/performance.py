@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from driftloom.catalog import job
+from driftloom.operators.census import PROFILE_SCHEMA, take_census
+from driftloom.operators.drift import BinProfile
 from driftloom.operators.monitoring import (
     DATE,
     AlertPolicy,
@@ -14,10 +16,20 @@ from driftloom.operators.monitoring import (
     retraining_scores,
     with_alerts,
 )
-from driftloom.operators.profiling import profile
 from driftloom.plans.calls.profiles import MEASURES
-from driftloom.plans.monitoring.drift import BASELINE_END, weekly_stability
-from driftloom.sources.outputs import concurrently, output_folder, write_output, write_outputs
+from driftloom.plans.monitoring.drift import (
+    BASELINE_END,
+    WATCHED_FEATURES,
+    in_baseline,
+    weekly_stability,
+)
+from driftloom.sources.outputs import (
+    concurrently,
+    output_folder,
+    records_table,
+    write_output,
+    write_outputs,
+)
 from driftloom.sources.tables import read_table
 
 BY_MODEL = ("model",)
@@ -42,12 +54,16 @@ def run_monitoring(
         }
         return {"daily_metrics": daily, **write_outputs(folder, summaries)}
 
-    parts = [
-        performance,
-        lambda: write_outputs(folder, {"weekly_drift": weekly_stability(logs, baseline_end)}),
-        lambda: write_outputs(folder, {"log_profile": profile(logs, MEASURES)}),
-    ]
-    written = concurrently(logs.sparkSession, parts)
+    def distributions() -> dict[str, DataFrame]:
+        census = take_census(logs, MEASURES, baseline=in_baseline(baseline_end))
+        profiles = [BinProfile.of(name, census.baseline[name]) for name in WATCHED_FEATURES]
+        reports = {
+            "weekly_drift": weekly_stability(logs, profiles, baseline_end),
+            "log_profile": records_table(logs.sparkSession, census.columns, PROFILE_SCHEMA),
+        }
+        return write_outputs(folder, reports)
+
+    written = concurrently(logs.sparkSession, [performance, distributions])
     return {name: report for part in written for name, report in part.items()}
 
 
