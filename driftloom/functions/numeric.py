@@ -57,6 +57,22 @@ def round_half_even(column: ColumnOrName, digits: int = 0) -> Column:
     return F.rint(as_column(column) * scale) / scale
 
 
+def round_down(column: ColumnOrName) -> Column:
+    """Return the floor as a double; Spark's own is an integer and so stops at 64 bits."""
+    nearest = F.rint(column)
+    return nearest - (nearest > as_column(column)).cast("int")
+
+
+def round_up(column: ColumnOrName) -> Column:
+    """Return the ceiling as a double, for values of any size."""
+    return -round_down(-as_column(column))
+
+
+def finite(column: ColumnOrName) -> Column:
+    """Turn NaN and the infinities into null."""
+    return F.when(F.abs(column) < float("inf"), as_column(column))
+
+
 def truncate(column: ColumnOrName) -> Column:
     """Cut the fraction off, giving an int, or null where the value does not fit one."""
     return as_column(column).try_cast("int")

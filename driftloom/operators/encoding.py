@@ -12,19 +12,11 @@ from driftloom.operators.ordering import Ordering, Running
 from driftloom.operators.selection import where_known
 from driftloom.scratch import checkpoint
 
-MAX_ONE_HOT_LEVELS = 10_000
 
-
-def fit_levels(df: DataFrame, column: str, drop_first: bool = False) -> list[Any]:
-    """Return a column's distinct non-null values in ascending order.
-
-    Every level widens every encoded row, so a column with too many is refused, never cut short.
-    """
-    distinct = where_known(df.select(column), [column]).distinct()
-    levels = [row[0] for row in distinct.orderBy(column).take(MAX_ONE_HOT_LEVELS + 1)]
-    if len(levels) > MAX_ONE_HOT_LEVELS:
-        raise ValueError(f"{column} has over {MAX_ONE_HOT_LEVELS} levels; use target encoding")
-    return levels[1:] if drop_first else levels
+def fit_levels(df: DataFrame, column: str, drop_first: bool = False) -> DataFrame:
+    """Return a column's distinct non-null values, each with its ``position`` in ascending order."""
+    position = (F.col("code") - int(drop_first)).cast("int").alias("position")
+    return value_dictionary(df, column).select(position, column).where("position >= 0")
 
 
 def one_hot_columns(column: str, levels: Sequence[Any]) -> dict[str, Column]:
@@ -34,10 +26,12 @@ def one_hot_columns(column: str, levels: Sequence[Any]) -> dict[str, Column]:
     }
 
 
-def one_hot_vector(column: ColumnOrName, levels: Sequence[Any]) -> Column:
-    """Return a list with 1 at the value's level and 0 elsewhere."""
-    value = as_column(column)
-    return F.transform(F.lit(list(levels)), lambda level: value.eqNullSafe(level).cast("int"))
+def with_one_hot(df: DataFrame, column: str, levels: DataFrame, name: str) -> DataFrame:
+    """Add a list with an element for each of :func:`fit_levels`: 1 at the row's level, else 0."""
+    size = levels.count()
+    hot = f"concat(array_repeat(0, _level), array(1), array_repeat(0, {size - 1} - _level))"
+    placed = df.join(levels.select(column, F.col("position").alias("_level")), column, "left")
+    return placed.select(*df.columns, F.expr(f"coalesce({hot}, array_repeat(0, {size}))").alias(name))
 
 
 def target_means(df: DataFrame, column: str, target: str, name: str) -> DataFrame:

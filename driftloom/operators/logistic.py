@@ -9,14 +9,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftloom.functions.numeric import relu
+from driftloom.functions.numeric import finite, relu
 from driftloom.operators.scaling import fit_scalers
 
 LOGISTIC_MODEL_SCHEMA = (
     "features array<string>, means array<double>, deviations array<double>, "
     "weights array<double>, bias double"
 )
-MAX_ITERATIONS = 200
+MAX_SLOPE = 1e-6
 # With one class only, the best bias is infinite; this one is within 1e-13 of certainty.
 MAX_BIAS = 30.0
 
@@ -53,13 +53,18 @@ def fit_logistic(
     label: str,
     penalty: float = 0.0,
     tolerance: float = 1e-10,
+    iteration_limits: Sequence[int] = (200, 5000),
 ) -> LogisticModel:
     """Minimise the cross-entropy of a 0/1 label, with an optional ridge ``penalty``.
 
     A feature that is constant, empty or so large that its deviation overflows gets weight 0.
+    The gradient is checked on all rows, and a fit that falls short gets the next iteration limit.
+
+    Raises:
+        ArithmeticError: If the last limit does not suffice either.
     """
-    finite = df.withColumns({name: _finite(name) for name in features})
-    *scalers, labels = fit_scalers(finite, [*features, label], ["standard_population"])
+    usable = df.withColumns({name: finite(name) for name in features})
+    *scalers, labels = fit_scalers(usable, [*features, label], ["standard_population"])
     means, deviations = [each.center for each in scalers], [each.spread for each in scalers]
     if not labels.spread:
         bias = 0.0 if labels.center is None else math.copysign(MAX_BIAS, labels.center - 0.5)
@@ -67,17 +72,26 @@ def fit_logistic(
 
     vector = array_to_vector(F.array(*map(_standardized, features, means, deviations)))
     examples = df.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
-    estimator = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=penalty, tol=tolerance)
-    fitted = estimator.fit(examples)
-    weights = fitted.coefficients.toArray().tolist()
-    return LogisticModel(list(features), means, deviations, weights, fitted.intercept)
+    estimator = LogisticRegression(regParam=penalty, tol=tolerance, standardization=False)
+    for iterations in iteration_limits:
+        fitted = estimator.setMaxIter(iterations).fit(examples)
+        weights = fitted.coefficients.toArray().tolist()
+        model = LogisticModel(list(features), means, deviations, weights, fitted.intercept)
+        if (slope := _steepest_slope(df, model, label, penalty)) <= MAX_SLOPE:
+            return model
+    raise ArithmeticError(f"no convergence in {iterations} iterations: the slope is still {slope:g}")
+
+
+def _steepest_slope(df: DataFrame, model: LogisticModel, label: str, penalty: float) -> float:
+    """Return the largest partial derivative of the mean loss, which is 0 at the optimum."""
+    inputs = [*map(_standardized, model.features, model.means, model.deviations), F.lit(1.0)]
+    errors = df.withColumn("_error", model.probability() - F.col(label))
+    slopes = errors.agg(*(F.avg(F.col("_error") * each) for each in inputs)).first()
+    terms = zip(slopes, [*model.weights, 0.0], strict=True)
+    return max(abs(slope + penalty * weight) for slope, weight in terms)
 
 
 def _standardized(feature: str, mean: float | None, deviation: float | None) -> Column:
     if not deviation or not math.isfinite(deviation):
         return F.lit(0.0)
-    return F.coalesce((_finite(feature) - mean) / deviation, F.lit(0.0))
-
-
-def _finite(feature: str) -> Column:
-    return F.when(F.abs(feature) < math.inf, F.col(feature))
+    return F.coalesce((finite(feature) - mean) / deviation, F.lit(0.0))

@@ -9,5 +9,8 @@ SELECT customer_id, age::BIGINT * tenure_months AS age_x_tenure,
             WHEN charge <= quantile_cont(charge, 0.5) OVER () THEN 'Q2'
             WHEN charge <= quantile_cont(charge, 0.75) OVER () THEN 'Q3'
             WHEN charge IS NOT NULL THEN 'Q4' END AS charge_band,
-       hour(last_login)::INT AS login_hour, (isodow(last_login) - 1)::INT AS login_weekday
+       hour(last_login)::INT AS login_hour, (isodow(last_login) - 1)::INT AS login_weekday,
+       sin(hour(last_login) * pi() / 12) AS login_hour_sin,
+       ceil(tenure_months / 12)::BIGINT AS years_begun,
+       floor(tenure_months / 12)::BIGINT AS years_completed
 FROM s

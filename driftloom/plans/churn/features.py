@@ -12,7 +12,7 @@ from driftloom.functions.dates import instant, is_weekend, whole_days_between
 from driftloom.functions.numeric import floored_ratio, ratio
 from driftloom.operators.aggregation import summarize, with_group_statistics
 from driftloom.operators.binning import cut, quantile_edges, quantile_labels
-from driftloom.operators.encoding import fit_levels, one_hot_columns, one_hot_vector, target_means
+from driftloom.operators.encoding import fit_levels, one_hot_columns, target_means, with_one_hot
 from driftloom.operators.profiling import training_set_reports
 from driftloom.operators.quantiles import Quantile
 from driftloom.operators.scaling import fit_scalers
@@ -102,7 +102,8 @@ def churn_feature_matrix(
     featured = ChurnEncodings.fit(subscribers, folder).with_features(subscribers, as_of)
     matrix = featured.select("customer_id", *MATRIX_FEATURES, "churn")
     stored = write_output(folder, "churn_features", matrix)
-    write_outputs(folder, training_set_reports(stored, MATRIX_FEATURES, "churn"))
+    _, reports = training_set_reports(stored, MATRIX_FEATURES, "churn")
+    write_outputs(folder, reports)
     return stored
 
 
@@ -118,6 +119,9 @@ def churn_candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "charge_band": cut("monthly_charge", quartiles, quantile_labels(4), include_lowest=True),
         "login_hour": F.hour("last_login"),
         "login_weekday": F.weekday("last_login"),
+        "login_hour_sin": F.sin(F.hour("last_login") * F.pi() / 12),
+        "years_begun": F.ceil(F.col("tenure_months") / 12),
+        "years_completed": F.floor(F.col("tenure_months") / 12),
     }
     return subscribers.withColumns(candidates).select("customer_id", *candidates)
 
@@ -135,16 +139,14 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One-hot encode the plan and target-encode the area, and store both encoders."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    levels = fit_levels(subscribers, "plan", drop_first=True)
-    listed = F.posexplode(F.lit(levels).cast("array<string>")).alias("position", "plan")
     encoders = {
-        "plan_levels": spark.range(1, numPartitions=1).select(listed),
+        "plan_levels": fit_levels(subscribers, "plan", drop_first=True),
         "area_churn": target_means(subscribers, "area", "churn", "area_target_enc"),
     }
-    area_churn = write_outputs(output_folder(spark, out_dir), encoders)["area_churn"]
-    return subscribers.join(area_churn, "area", "left").select(
-        "customer_id", one_hot_vector("plan", levels).alias("plan_one_hot"), "area_target_enc"
-    )
+    stored = write_outputs(output_folder(spark, out_dir), encoders)
+    with_areas = subscribers.join(stored["area_churn"], "area", "left")
+    encoded = with_one_hot(with_areas, "plan", stored["plan_levels"], "plan_one_hot")
+    return encoded.select("customer_id", "plan_one_hot", "area_target_enc")
 
 
 @job

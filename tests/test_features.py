@@ -54,15 +54,24 @@ def test_histograms_match_numpy(table):
 def test_one_hot_drops_the_first_level_and_zeroes_null(table):
     df = table("plan string", ["b", "a", "c-d", None])
     levels = encoding.fit_levels(df, "plan", drop_first=True)
-    encoded = values_of(df, encoding.one_hot_vector("plan", levels))
-    assert encoded == [[1, 0], [0, 0], [0, 1], [0, 0]]
-    wide = df.withColumns(encoding.one_hot_columns("plan", levels))
+    encoded = encoding.with_one_hot(df, "plan", levels, "hot")
+    assert_rows(encoded, [("b", [1, 0]), ("a", [0, 0]), ("c-d", [0, 1]), (None, [0, 0])])
+    wide = df.withColumns(encoding.one_hot_columns("plan", ["b", "c-d"]))
     assert values_of(wide, "plan_c_d") == [False, False, True, False]
 
 
-def test_too_many_levels_are_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="target encoding"):
-        encoding.fit_levels(spark.range(encoding.MAX_ONE_HOT_LEVELS + 1), "id")
+def test_one_hot_takes_any_number_of_levels(spark):
+    levels = encoding.fit_levels(spark.range(10_002), "id")
+    encoded = encoding.with_one_hot(spark.range(10_000, 10_001), "id", levels, "hot")
+    assert values_of(encoded, "hot") == [[0] * 10_000 + [1, 0]]
+
+
+def test_a_logistic_fit_goes_on_or_fails_until_it_has_converged(table):
+    df = table("x double, y int", [(k / 7, int(k % 5 < k / 10)) for k in range(60)])
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        fit_logistic(df, ["x"], "y", iteration_limits=[1])
+    continued = fit_logistic(df, ["x"], "y", penalty=0.1, iteration_limits=[1, 100])
+    assert same(continued.weights, fit_logistic(df, ["x"], "y", penalty=0.1).weights)
 
 
 def test_dictionary_codes_replace_values(table):
