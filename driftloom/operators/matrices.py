@@ -11,6 +11,7 @@ from driftloom.operators.aggregation import statistics
 from driftloom.operators.joins import join_lookup, join_many_to_many
 from driftloom.operators.ordering import Ordering
 from driftloom.operators.positions import POSITION, ROW_COUNT, with_position
+from driftloom.scratch import materialize
 
 AXES = ("i", "j")
 Axis = Literal["i", "j"]
@@ -86,5 +87,6 @@ def reduce_along(cells: DataFrame, axis: Axis, aggregate: Callable[[str], Column
 def softmax_along(cells: DataFrame, axis: Axis) -> DataFrame:
     """Turn the listed cells of each row or column into shares that sum to 1, without overflow."""
     peaks = reduce_along(cells, axis, F.max)
-    powers = combine_along(cells, peaks, axis, lambda value, peak: F.exp(value - peak))
+    # Stored, because Spark does not split a hot key in a join that feeds a grouping on that key.
+    powers = materialize(combine_along(cells, peaks, axis, lambda value, peak: F.exp(value - peak)))
     return combine_along(powers, reduce_along(powers, axis, F.sum), axis, F.try_divide)

@@ -36,7 +36,7 @@ def near_duplicate_pairs(df: DataFrame, key: str, text: str, block: Sequence[str
     replaced = "_first_cut = _second_cut AND _first < _second"
     inserted = "_first_cut = 0 AND _second_cut > 0"
     one_edit = (
-        first.join(second, [*block, "_rest"])
+        join_many_to_many(first, second, [*block, "_rest"])
         .where(f"({replaced}) OR ({inserted})")
         .selectExpr("_first", "_second", "1 AS distance")
         .distinct()

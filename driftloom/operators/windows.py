@@ -4,12 +4,19 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftloom.functions.aggregates import total
 from driftloom.functions.dates import epoch_micros, micros
 from driftloom.functions.numeric import floor_divide, ratio
+from driftloom.operators.joins import join_null_safe
 from driftloom.operators.ordering import Ordering, Running
+from driftloom.scratch import materialize
+from driftloom.session import task_rows
+
+# The finer cut is used where the coarser leaves a bucket too full for a task.
+BUCKETS_PER_WINDOW = (8, 720)
 
 
 def cumulative(
@@ -58,43 +65,66 @@ def trailing_extreme(
 ) -> DataFrame:
     """Give each distinct row the extreme of its group's values at times in ``(t - length, t]``.
 
-    A range frame would rescan the window for each row. Instead, time is cut into tiles as long as
-    the window, so that a window is the start of its own tile plus the end of the tile before.
-    Each value is therefore listed a second time, when it expires. A running extreme of the values
-    and one of the expiries still to come in the tile give the result in linear time.
+    A range frame would rescan the window for each row. Instead, time is cut into buckets, so that
+    a window is the start of its own bucket, some whole buckets, and the end of one more. The whole
+    ones come from a small table of bucket extremes. For the last, a value is listed a second time
+    when it expires, but only if it beats all the buckets that follow it, which few do.
+
+    The buckets are also the units of work. They are made finer for larger data, and only one that
+    is still too full, such as a burst at one instant, is cut at sampled fences.
     """
     arrives, sign = F.col("_arrives"), -1 if function == "max" else 1
+    span, limit, bucket = micros(length), task_rows(df.sparkSession), [*by, "_bucket"]
+    cost, at = F.when(F.isnotnull(time), sign * F.col(column)), epoch_micros(time)
+
+    def in_buckets(rows: DataFrame, slices: int) -> DataFrame:
+        within = floor_divide(F.pmod("_at", F.lit(span)) * slices, span)
+        timed = rows.select(*by, at.alias("_at"), cost.alias("_cost"), F.struct("*").alias("_row"))
+        return timed.withColumn("_bucket", floor_divide("_at", span) * slices + within)
+
+    for slices in BUCKETS_PER_WINDOW:
+        grouped = in_buckets(df, slices).groupBy(*bucket)
+        buckets = grouped.agg(F.count("*").alias("_n"), F.min("_cost").alias("_best"))
+        series = Window.partitionBy(*by).orderBy("_bucket")
+        neighbours = {
+            "_behind": F.min("_best").over(series.rangeBetween(1 - slices, -1)),
+            "_ahead": F.min("_best").over(series.rangeBetween(1, slices - 1)),
+        }
+        buckets = materialize(buckets.withColumns(neighbours).drop("_best"))
+        n_crowded = buckets.where(F.col("_n") > limit).agg(total("_n")).first()[0]
+        if not n_crowded:
+            break
 
     def events(rows: DataFrame) -> DataFrame:
-        return _arrivals_and_expiries(rows, by, time, sign * F.col(column), micros(length))
+        placed = join_null_safe(in_buckets(rows, slices), buckets, bucket, "left")
+        return _arrivals_and_expiries(placed, span, slices)
 
     # At one instant the expiries come first, and so are outside the window. The arrivals follow,
     # the extreme one first, so that all of them see it.
     order_by = ["_at", "_arrives", "_unknown", "_cost", "_tie"]
-    order = Ordering.measure(events(df), order_by, [*by, "_tile"], n_rows=2 * df.count())
+    if n_crowded:
+        crowded = events(df).where(F.col("_n") > limit)
+        order, listed = Ordering.measure(crowded, order_by, bucket, n_crowded), events(df.distinct())
+    else:
+        # Copies share a bucket, so one shuffle serves both to drop them and for the windows.
+        order, listed = Ordering(order_by, bucket), events(df).repartition(*bucket).distinct()
     lowest = {
         "_new": Running("min", F.when(arrives, F.col("_cost"))),
         "_old": Running("min", F.when(~arrives, F.col("_cost")), "onward"),
     }
-    arrivals = order.running(events(df.distinct()), lowest).where(arrives)
-    return arrivals.select("_row.*", (sign * F.least("_new", "_old")).alias(name))
+    arrivals = order.running(listed, lowest).where(arrives)
+    return arrivals.select("_row.*", (sign * F.least("_new", "_behind", "_old")).alias(name))
 
 
-def _arrivals_and_expiries(
-    df: DataFrame, by: Sequence[str], time: str, cost: Column, span: int
-) -> DataFrame:
-    """List each row at its own time, and just its cost again ``span`` microseconds later."""
-    cost = F.when(F.isnotnull(time), cost)
-    once = df.select(
-        *by,
-        epoch_micros(time).alias("_at"),
-        cost.alias("_cost"),
-        cost.isNull().alias("_unknown"),
-        F.hash(*df.columns).alias("_tie"),
-        F.struct(*df.columns).alias("_row"),
-    )
-    arrives = F.col("_arrives")
-    at = F.col("_at") + F.when(arrives, 0).otherwise(span)
-    return once.withColumn("_arrives", F.explode(F.lit([False, True]))).withColumns(
-        {"_at": at, "_tile": floor_divide(at, span), "_row": F.when(arrives, F.col("_row"))}
-    )
+def _arrivals_and_expiries(placed: DataFrame, span: int, slices: int) -> DataFrame:
+    """List each row at its own time and, if it may still win then, its cost a window later."""
+    may_win = "_cost IS NOT NULL AND (_ahead IS NULL OR _cost < _ahead)"
+    listings = F.expr(f"explode(IF({may_win}, array(true, false), array(true)))")
+    event = {
+        "_at": F.expr(f"IF(_arrives, _at, _at + {span})"),
+        "_bucket": F.expr(f"IF(_arrives, _bucket, _bucket + {slices})"),
+        "_unknown": F.isnull("_cost"),
+        "_tie": F.hash("_row"),
+        "_row": F.when(F.col("_arrives"), F.col("_row")),
+    }
+    return placed.withColumn("_arrives", listings).withColumns(event).drop("_ahead")
