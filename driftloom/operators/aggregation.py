@@ -1,15 +1,12 @@
-"""Grouped aggregation, and ways to bring one's own group functions."""
+"""Grouped aggregation. For your own pandas code, see ``group_functions``."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from driftloom.functions.conditions import any_of
 from driftloom.operators.joins import join_lookup, join_null_safe, stack, with_single_row
 from driftloom.operators.quantiles import Quantile, aggregate_with_quantiles
 from driftloom.operators.selection import where_known
@@ -101,45 +98,3 @@ def drill_down(df: DataFrame, levels: Sequence[str], aggregates: Mapping[str, Co
         for i, level in enumerate(levels)
     ]
     return where_known(rows.select("depth", *labels, *aggregates), levels)
-
-
-@dataclass(frozen=True)
-class GroupFunction:
-    """Python code that needs a whole group as a pandas frame, and the DDL of what it returns.
-
-    This is the last resort for logic that aggregates cannot express: the group must fit in one
-    task, so sizes are checked first and a group of over ``max_rows`` is refused.
-    """
-
-    function: Callable[[pd.DataFrame], Mapping[str, Any]]
-    returns: str
-    max_rows: int = 2_000_000
-
-    def per_group(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Return one row per group; the function gives a mapping of single values."""
-        function, keys = self.function, list(by)
-        return self._apply(df, keys, keys, lambda rows: rows[keys][:1].assign(**function(rows)))
-
-    def per_row(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add columns; the function gives a mapping of series as long as the group."""
-        function = self.function
-        grouped = self._apply(df, by, df.columns, lambda rows: rows.assign(**function(rows)))
-        keyless = df.where(any_of(map(F.isnull, by)))
-        return stack([grouped, keyless])
-
-    def _apply(
-        self,
-        df: DataFrame,
-        by: Sequence[str],
-        kept: Sequence[str],
-        function: Callable[[pd.DataFrame], pd.DataFrame],
-    ) -> DataFrame:
-        sizes = summarize(df, by, {"_n": F.count("*")})
-        largest = statistics(sizes, {"largest": F.max("_n")})["largest"] or 0
-        if largest > self.max_rows:
-            raise ValueError(
-                f"a group of {largest} rows exceeds max_rows; "
-                "raise it or express the function with aggregates"
-            )
-        schema = StructType([*df.select(*kept).schema, *StructType.fromDDL(self.returns)])
-        return where_known(df, by).groupBy(*by).applyInPandas(function, schema)

@@ -1,15 +1,29 @@
 """Pivot tables, cross-tabulations and the way back to long form."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftloom.operators.aggregation import drill_down, summarize
+from driftloom.operators.aggregation import TOTAL_LABEL, drill_down, summarize
 from driftloom.operators.joins import join_many_to_many, repeat_for_each
 from driftloom.operators.selection import where_known
-from driftloom.scratch import checkpoint
+from driftloom.scratch import checkpoint, materialize
+
+LEVEL_COLUMN_SCHEMA = "name string, measure string, position int, level string"
+
+
+@dataclass(frozen=True)
+class LevelColumn:
+    """Which measure of which level a column of a wide table holds."""
+
+    name: str
+    measure: str
+    position: int
+    level: str
 
 
 def pivot_table(
@@ -39,6 +53,50 @@ def pivot_table(
     return drill_down(rows, [index], cells).select(index, is_total, *cells)
 
 
+def unstack(
+    df: DataFrame,
+    index: str,
+    column: str,
+    measures: Mapping[str, Column],
+    zero_when_empty: Collection[str] = (),
+    total_row: bool = False,
+) -> tuple[DataFrame, list[LevelColumn]]:
+    """Return a wide table with a column per measure and level in the data, and its legend.
+
+    A row is one ``index``; rows whose index or level is null are left out. Columns are called
+    ``<measure>_<level>``, with any character but a-z and 0-9 spelt as its code, so that no two
+    levels clash. ``<measure>_all`` and the ``total_row`` aggregate the rows, never the cells.
+    Aggregation is in long form, so its cost does not depend on the number of levels.
+    """
+    sets = [[index, column], [index], *([[column], []] if total_row else [])]
+    cell = F.struct(*(measure.alias(name) for name, measure in measures.items())).alias("_cell")
+    cells = materialize(where_known(df, [index, column]).groupingSets(sets, index, column).agg(cell))
+    is_level, level = F.isnotnull(column), F.col(column).cast("string")
+    levels = cells.where(is_level).select(column).distinct().orderBy(column).select(level).collect()
+    legend = [
+        LevelColumn(f"{measure}_{_column_suffix(text)}", measure, position, text)
+        for measure in measures
+        for position, (text,) in enumerate(levels)
+    ]
+    rows = cells.groupBy(index).agg(
+        F.map_from_entries(F.collect_list(F.when(is_level, F.struct(level, "_cell")))).alias("_row"),
+        F.first(F.when(~is_level, F.col("_cell")), ignorenulls=True).alias("_all"),
+    )
+
+    def spread(each: LevelColumn) -> Column:
+        value = F.col("_row")[F.lit(each.level)][each.measure]
+        return (F.zeroifnull(value) if each.measure in zero_when_empty else value).alias(each.name)
+
+    label = F.coalesce(F.col(index).cast("string"), F.lit(TOTAL_LABEL)).alias(index)
+    keys = [label, F.isnull(index).alias("is_total")] if total_row else [index]
+    margins = (F.col("_all")[name].alias(f"{name}_all") for name in measures)
+    return rows.select(*keys, *map(spread, legend), *margins), legend
+
+
+def _column_suffix(level: str) -> str:
+    return re.sub(r"[^a-z0-9]|^a(?=ll\Z)", lambda match: f"_{ord(match[0]):x}_", level)
+
+
 def crosstab(df: DataFrame, row: str, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Count every pair of a ``row`` value and a ``column`` value, also pairs that never occur.
 

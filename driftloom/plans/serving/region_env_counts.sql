@@ -1,6 +1,7 @@
-SELECT coalesce(s.region, 'All') AS region, grouping(s.region) = 1 AS is_total,
-       count(*) FILTER (env = 'prod') AS n_prod, count(*) FILTER (env = 'staging') AS n_staging,
-       count(*) FILTER (env = 'dev') AS n_dev, count(*) AS n_all
-FROM serving_stats s
-WHERE s.region IS NOT NULL AND env IS NOT NULL
-GROUP BY ROLLUP (s.region)
+WITH reports AS (
+    SELECT unnest([region, 'All']) AS region, unnest([false, true]) AS is_total, 'n_' || env AS level
+    FROM serving_stats WHERE region IS NOT NULL AND env IS NOT NULL
+)
+SELECT *
+FROM (PIVOT reports ON level USING count(*) GROUP BY region, is_total)
+JOIN (SELECT region, is_total, count(*) AS n_all FROM reports GROUP BY ALL) USING (region, is_total)

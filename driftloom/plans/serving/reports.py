@@ -20,16 +20,16 @@ from driftloom.functions.dates import DateSpan
 from driftloom.functions.numeric import natural_log, ratio, round_half_even
 from driftloom.operators.aggregation import (
     Aggregate,
-    GroupFunction,
     Mode,
     drill_down,
     summarize,
     with_group_statistics,
 )
 from driftloom.operators.conversion import round_columns
+from driftloom.operators.group_functions import GroupFunction
 from driftloom.operators.joins import merge, stack_labelled
 from driftloom.operators.monitoring import SERVICE_LEVEL_MS
-from driftloom.operators.pivoting import crosstab, pivot_table
+from driftloom.operators.pivoting import crosstab, pivot_table, unstack
 from driftloom.operators.quantiles import Quantile, median
 from driftloom.operators.selection import (
     mark_highest,
@@ -124,9 +124,31 @@ def serving_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def region_env_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count reports in a wide table of regions by environments, with margins."""
-    reports = read_table(spark, data_dir, "serving_stats").withColumnRenamed("report_id", "n")
-    return pivot_table(reports, "region", "env", ENVIRONMENTS, ["n"], F.count, margins=True)
+    """Count reports in a wide table of regions by every environment that occurs, with margins."""
+    reports = read_table(spark, data_dir, "serving_stats")
+    wide, _ = unstack(reports, "region", "env", {"n": F.count("*")}, ["n"], total_row=True)
+    return wide
+
+
+@job
+def serving_registry_join(
+    spark: SparkSession,
+    data_dir: str,
+    report_keys: Sequence[str] = ("model",),
+    registry_keys: Sequence[str] = ("model_id",),
+    suffixes: tuple[str, str] = ("_reported", "_declared"),
+) -> DataFrame:
+    """Set each report of a registered model beside the accuracy and latency declared for it."""
+    reports = read_table(spark, data_dir, "serving_stats")
+    registry = read_table(spark, data_dir, "model_registry")
+    joined = merge(
+        reports, registry, report_keys, right_on=registry_keys, suffixes=suffixes, nulls_match=False
+    )
+    accuracies, latencies = ([name + each for each in suffixes] for name in ("accuracy", "latency_ms"))
+    gaps = {"accuracy_gap": accuracies, "latency_gap": latencies}
+    return joined.select(
+        "report_id", "model", "model_id", "version", "deployed", *accuracies, *latencies
+    ).withColumns({name: F.col(ours) - F.col(theirs) for name, (ours, theirs) in gaps.items()})
 
 
 @job

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftloom.operators.aggregation import (
-    GroupFunction,
     Mode,
     drill_down,
     statistics,
@@ -13,7 +12,8 @@ from driftloom.operators.aggregation import (
     value_counts,
     with_group_statistics,
 )
-from driftloom.operators.pivoting import crosstab, pivot_table
+from driftloom.operators.group_functions import GroupFunction
+from driftloom.operators.pivoting import crosstab, pivot_table, unstack
 from driftloom.operators.profiling import correlations, describe, profile
 from driftloom.operators.quantiles import Quantile, median
 from driftloom.session import TASK_ROWS_SETTING
@@ -107,18 +107,44 @@ def test_a_crosstab_has_the_empty_cells_too(sales):
     assert_rows(crosstab(sales, "shop", "item"), first + second)
 
 
-def test_group_functions_see_whole_groups(sales):
-    spread = GroupFunction(lambda rows: {"gap": rows.price.max() - rows.price.min()}, "gap double")
-    assert_rows(spread.per_group(sales, ["shop"]), [("a", 5.0), ("b", 0.0), ("c", 0.0)])
-    ranked = GroupFunction(lambda rows: {"place": rows.price.rank()}, "place double")
-    found = ranked.per_row(sales, ["shop"]).where("item = 'y' OR shop IS NULL")
-    assert_rows(found.select("price", "place"), [(2.0, 2.0), (6.0, 3.0), (5.0, None)])
+def price_range(finish, returns):
+    return GroupFunction(
+        summarize=lambda rows: (rows.price.min(), rows.price.max()),
+        merge=lambda a, b: (np.fmin(a[0], b[0]), np.fmax(a[1], b[1])),
+        finish=finish,
+        returns=returns,
+    )
 
 
-def test_a_group_function_refuses_a_group_too_large_for_a_task(sales):
-    counting = GroupFunction(lambda rows: {"n": len(rows)}, "n int", max_rows=2)
-    with pytest.raises(ValueError, match="group of 3 rows"):
-        counting.per_group(sales, ["shop"])
+def test_group_functions_cover_whole_groups(sales):
+    spread = price_range(lambda ends: {"gap": ends[1] - ends[0]}, "gap double")
+    assert_rows(spread.per_group(sales, ["shop"]), [("a", 5.0), ("b", 0.0), ("c", 0.0)])
+    above = price_range(lambda rows, ends: {"above": rows.price - ends[0]}, "above double")
+    found = above.per_row(sales, ["shop"]).where("item = 'y' OR shop IS NULL")
+    assert_rows(found.select("price", "above"), [(2.0, 1.0), (6.0, 5.0), (5.0, None)])
+
+
+def test_a_group_function_never_holds_a_hot_group_whole(spark, configure):
+    configure({TASK_ROWS_SETTING: 500})
+    hot = spark.range(4000, numPartitions=8).selectExpr("id", "'hot' AS shop")
+    sizes = GroupFunction(
+        summarize=lambda rows: [len(rows)],
+        merge=lambda a, b: a + b,
+        finish=lambda rows, seen: {"n": sum(seen), "most": max(*seen, len(rows))},
+        returns="n int, most int",
+    )
+    found = sizes.per_row(hot, ["shop"]).selectExpr("count(*)", "min(n)", "max(most) < 700")
+    assert_rows(found, [(4000, 4000, True)])
+
+
+def test_unstacking_gives_every_level_a_column_of_its_own(table):
+    rows = [("a", "x"), ("a", "x"), ("a", "X"), ("b", "all"), ("b", "x.y"), ("b", None), (None, "z")]
+    df = table("shop string, item string", rows)
+    wide, legend = unstack(df, "shop", "item", {"n": F.count("*")}, ["n"], total_row=True)
+    assert [column.level for column in legend] == ["X", "all", "x", "x.y"]
+    assert wide.columns == ["shop", "is_total", "n__58_", "n__61_ll", "n_x", "n_x_2e_y", "n_all"]
+    shops = [("a", False, 1, 0, 2, 0, 3), ("b", False, 0, 1, 0, 1, 2)]
+    assert_rows(wide, [*shops, ("All", True, 1, 1, 2, 1, 5)])
 
 
 def test_a_profile_covers_every_column_even_of_an_empty_table(sales):

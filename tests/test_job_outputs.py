@@ -4,16 +4,17 @@ import json
 import math
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from driftloom.__main__ import main, parse_option, run_job
 from driftloom.catalog import all_jobs, expected_sql
-from driftloom.operators.aggregation import GroupFunction
+from driftloom.operators.group_functions import GroupFunction
 from driftloom.operators.quantiles import median
 from driftloom.plans.loans.etl import run_loan_etl
 from driftloom.sources.files import write_files
-from driftloom.sources.stores import BatchLog
+from driftloom.sources.folders import Folder
 from driftloom.sources.tables import SCHEMAS, read_table
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql, values_of
 
@@ -63,6 +64,40 @@ SIDE_OUTPUTS = {
     },
 }
 
+
+def result_of(name):
+    return f"({expected_sql(JOBS[name])})"
+
+
+MATRIX = f"(SELECT * EXCLUDE (customer_id, churn) FROM {result_of('churn_feature_matrix')})"
+# The outputs whose every figure is stated too.
+SIDE_VALUES = {
+    "plan_levels": "SELECT row_number() OVER (ORDER BY plan) - 2 AS position, plan "
+    "FROM (SELECT DISTINCT plan FROM subscribers WHERE plan NOT NULL) QUALIFY position >= 0",
+    "shape": "SELECT count(*), 15, sum(list_sum([*COLUMNS(*)])) "
+    f"FROM (SELECT (COLUMNS(*) IS NULL)::INT FROM {MATRIX})",
+    "label_shares": "SELECT churn, count(*), count(*) / sum(count(*)) OVER () "
+    "FROM subscribers WHERE churn NOT NULL GROUP BY churn",
+    "feature_summary": "SELECT name, avg(value), stddev_samp(value), min(value), max(value) "
+    "FROM (UNPIVOT (SELECT COLUMNS(* EXCLUDE (contract_one_year, contract_two_year))::DOUBLE "
+    f"FROM {MATRIX}) ON COLUMNS(*)) GROUP BY name",
+    "clipped_incomes": f"SELECT count_if(income_clipped) FROM {result_of('loan_record_repair')}",
+    "alert_days": "SELECT model, count_if(acc_alert), count_if(latency_alert), "
+    f"min(log_date) FILTER (acc_alert) FROM {result_of('model_monitoring_run')} GROUP BY model",
+    "current_state": result_of("monitoring_dashboard"),
+    "retraining": result_of("retraining_signal"),
+    "weekly_drift": result_of("weekly_feature_drift"),
+    "log_profile": result_of("prediction_log_profile"),
+    "match_counts": f"SELECT match_kind, count(*) FROM {result_of('user_prediction_join')} GROUP BY 1",
+    "repeated_rows": "SELECT sum(n - 1) "
+    "FROM (SELECT count(*) AS n FROM user_profiles GROUP BY user_id)",
+    "income_outliers": "WITH filled AS (SELECT DISTINCT user_id, coalesce(x, avg(x) OVER ()) AS x "
+    "FROM (SELECT user_id, if(isnan(income), NULL, income) AS x FROM user_profiles)), "
+    "fences AS (SELECT quantile_cont(x, 0.25) AS a, quantile_cont(x, 0.75) AS b FROM filled) "
+    "SELECT count(x), count_if(x < a - 1.5 * (b - a) OR x > b + 1.5 * (b - a)) AS n, n / count(x) "
+    "FROM filled, fences",
+}
+
 EXPORT = [
     (1, "L1", 30.0, 100.0, 700.0, 600.0, 12, " Home", "EMPLOYED", 1, "2023-04-01 10:00:00"),
     (2, "L1", 99.0, 999.0, 800.0, 900.0, 12, "auto", "employed", 0, "2023-04-02 10:00:00"),
@@ -79,7 +114,10 @@ def test_a_second_run_leaves_every_output_once(spark, awkward_data, tmp_path, na
     assert_matches_sql(result, awkward_data, expected_sql(JOBS[name]))
     for output, statement in SIDE_OUTPUTS[name].items():
         _, rows = run_sql(awkward_data, statement)
-        assert spark.read.parquet(f"{tmp_path}/{output}").count() == len(rows), output
+        stored = spark.read.parquet(f"{tmp_path}/{output}")
+        assert stored.count() == len(rows), output
+        if output in SIDE_VALUES:
+            assert_rows(stored, run_sql(awkward_data, SIDE_VALUES[output])[1])
 
 
 @pytest.mark.parametrize("source_format", ["parquet", "csv"])
@@ -90,7 +128,7 @@ def test_the_loan_etl_cleans_stores_logs_and_reports(spark, table, tmp_path, cap
 
     columns = "loan_id applicant_age annual_income credit_tier monthly_payment employment_enc"
     assert_rows(
-        BatchLog(spark, store).latest().select(*columns.split()),
+        spark.read.parquet(store).select(*columns.split()),
         [
             ("L1", 30, 100.0, "good", 50.0, 2),
             ("L2", 24, 200.0, "poor", None, 1),
@@ -119,12 +157,19 @@ def test_the_loan_etl_stops_on_a_missing_column(spark, table, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
-def test_an_etl_run_after_a_stop_replaces_the_unfinished_version(spark, awkward_data, tmp_path):
-    first = JOBS["loan_etl_run_log"](spark, awkward_data, str(tmp_path)).collect()
-    (tmp_path / "loan_features" / "batch-00000000" / "_SUCCESS").unlink()
-    second = JOBS["loan_etl_run_log"](spark, awkward_data, str(tmp_path)).collect()
+def test_etl_reruns_leave_each_loan_once_also_after_a_stop(spark, awkward_data, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    def run():
+        return JOBS["loan_etl_run_log"](spark, awkward_data, str(tmp_path)).collect()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Folder, "reveal", crash)
+        run()
+    first, second = run(), run()
     assert len({row.run_id for row in first + second}) == 2
-    stored = BatchLog(spark, f"{tmp_path}/loan_features").read()
+    stored = spark.read.parquet(f"{tmp_path}/loan_features").drop("version")
     assert_matches_sql(stored, awkward_data, expected_sql(JOBS["loan_feature_etl"]))
     assert second[-1].output_rows == stored.count()
 
@@ -160,7 +205,12 @@ def test_outliers_are_removed_from_the_log_or_clipped(spark, awkward_data, tmp_p
 
 
 def test_callers_add_their_own_figures_to_the_model_report(spark, awkward_data):
-    in_pandas = GroupFunction(lambda rows: {"theirs": rows.accuracy.median()}, "theirs double")
+    in_pandas = GroupFunction(
+        summarize=lambda rows: rows.accuracy.value_counts(),
+        merge=lambda a, b: a.add(b, fill_value=0),
+        finish=lambda counts: {"theirs": counts.index.repeat(counts.astype(int)).to_series().median()},
+        returns="theirs double",
+    )
     report = JOBS["serving_model_report"](
         spark, awkward_data, {"ours": median("accuracy")}, in_pandas
     )
@@ -174,7 +224,10 @@ def test_callers_add_their_own_value_to_each_report(spark, awkward_data):
         aggregates={"best": F.max("accuracy")},
         columns={"ours": F.col("best") - F.col("accuracy")},
         group_function=GroupFunction(
-            lambda rows: {"theirs": rows.accuracy.max() - rows.accuracy}, "theirs double"
+            summarize=lambda rows: rows.accuracy.max(),
+            merge=np.fmax,
+            finish=lambda rows, best: {"theirs": best - rows.accuracy},
+            returns="theirs double",
         ),
     )
     assert_rows(reports.select("report_id", "ours"), rows_of(reports.select("report_id", "theirs")))
