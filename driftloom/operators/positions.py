@@ -2,17 +2,19 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftloom.functions.conditions import first_match
+from driftloom.functions.conditions import Condition, first_match
 from driftloom.functions.draws import uniform
 from driftloom.functions.numeric import clip, floor_divide
 from driftloom.operators.joins import merge
 from driftloom.operators.ordering import Ordering, Running
+from driftloom.operators.selection import rows_by_condition
 
 POSITION = "row_position"
 ROW_COUNT = "row_count"
@@ -57,6 +59,39 @@ def at_positions(positions: Sequence[int]) -> Column:
     return position.isin(listed) | (position - F.col(ROW_COUNT)).isin(listed)
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """Some rows and columns of a table.
+
+    Attributes:
+        rows: Any condition, such as :func:`in_slice` or one on labels or values.
+        columns: A slice of the columns, or a list of names and positions; -1 is the last.
+    """
+
+    rows: Condition
+    columns: Sequence[str | int] | slice | None = None
+
+    def names(self, columns: Sequence[str]) -> list[str]:
+        """Return the chosen ones among ``columns``, in their order; absent ones are skipped."""
+        chosen = self.columns if self.columns is not None else columns
+        chosen = set(columns[chosen] if isinstance(chosen, slice) else chosen)
+        return [name for at, name in enumerate(columns) if {name, at, at - len(columns)} & chosen]
+
+
+def excerpts(
+    df: DataFrame, selectors: Mapping[str, Excerpt], keep: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Return each ``selector``'s rows from one pass, with null outside its ``selected_columns``."""
+    names = (
+        (F.col("selector") == selector, F.lit(excerpt.names(columns)).cast("array<string>"))
+        for selector, excerpt in selectors.items()
+    )
+    rows = rows_by_condition(df, {name: each.rows for name, each in selectors.items()}, "selector")
+    cells = (F.when(F.array_contains("selected_columns", c), F.col(c)).alias(c) for c in columns)
+    named = rows.withColumn("selected_columns", first_match(names))
+    return named.select("selector", *keep, "selected_columns", *cells)
+
+
 def share_label(shares: Mapping[str, float]) -> Column:
     """Name the consecutive part that a positioned row falls in; cuts are rounded down.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftloom.functions.columns import quoted
+from driftloom.functions.conditions import any_of
 from driftloom.functions.dates import DAY
 from driftloom.operators.joins import join_null_safe
 from driftloom.operators.resampling import resample
@@ -40,6 +41,10 @@ class Rule:
     offending: Column
     tolerance: float = 0.0
 
+    def is_broken(self) -> Column:
+        """Return the aggregate that judges a batch."""
+        return F.try_divide(F.count_if(self.offending), F.count("*")) > self.tolerance
+
 
 @dataclass(frozen=True)
 class Constraint:
@@ -102,6 +107,12 @@ def check_schema(df: DataFrame, expected: Mapping[str, str]) -> list[SchemaProbl
     ]
 
 
+def breaks_any(constraints: Mapping[str, Constraint]) -> Column:
+    """Return the aggregate that says whether a batch breaks some rule."""
+    rules = (rule for column, each in constraints.items() for rule in each.rules(column))
+    return any_of(rule.is_broken() for rule in rules)
+
+
 def check_values(
     df: DataFrame, constraints: Mapping[str, Constraint], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -123,9 +134,7 @@ def check_values(
         return F.struct(*fields, n_bad.cast("bigint").alias("n_bad"))
 
     def if_broken(rule: Rule) -> Column:
-        n_bad = F.count_if(rule.offending)
-        broken = F.try_divide(n_bad, n_rows) > rule.tolerance
-        return F.when(broken, finding(rule.column, rule.name, n_bad))
+        return F.when(rule.is_broken(), finding(rule.column, rule.name, F.count_if(rule.offending)))
 
     # The finding "passed" closes every batch's list and is kept only where it stands alone.
     findings = F.array_compact(F.array(*map(if_broken, rules), finding("*", PASSED, F.lit(0))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driftloom.catalog import job
 from driftloom.functions.conditions import first_match
-from driftloom.functions.numeric import clip, relu, round_half_even
+from driftloom.functions.numeric import clip, finite, relu, round_down, round_half_even, round_up
 from driftloom.functions.vectors import (
     argmax,
     has_shape,
@@ -92,3 +92,23 @@ def image_feature_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
         "status",
         F.when(F.col("status") == "ok", joined).alias("input_vector"),
     )
+
+
+@job
+def feature_element_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every feature value its root, exponential, logarithm, sine, ceiling and floor.
+
+    A value or result that is undefined or not finite is null.
+    """
+    samples = read_table(spark, data_dir, "class_predictions")
+    elements = samples.select("sample_id", F.posexplode("features").alias("feature_no", "x"))
+    transforms = {
+        "sqrt_x": F.sqrt,
+        "exp_x": F.exp,
+        "log1p_x": F.log1p,
+        "sin_x": F.sin,
+        "ceil_x": round_up,
+        "floor_x": round_down,
+    }
+    results = {name: finite(transform("x")) for name, transform in transforms.items()}
+    return elements.withColumn("x", finite("x")).withColumns(results)
