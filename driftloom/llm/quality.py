@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,11 @@ class Measures:
         """How often the most frequent word occurs."""
         return max(Counter(self.words).values(), default=0)
 
+    @cached_property
+    def n_echoes(self) -> int:
+        """The words that equal the word before them."""
+        return sum(map(eq, self.words, self.words[1:]))
+
     @cached_property
     def n_repeat_words(self) -> int:
         """The words that lie in a window of ``REPEAT_WINDOW`` words that occurs more than once."""
@@ -120,6 +126,7 @@ DEFAULT_RULES = (
     Rule("repeated_passages", lambda m: 100 * m.n_repeat_words > MAX_REPEAT_PERCENT * m.n_words),
     Rule("repeated_lines", lambda m: m.dup_line_bytes > 0.3 * len(m.utf8)),
     Rule("one_word_dominates", lambda m: m.top_word_count > 0.4 * m.n_words),
+    Rule("stutter", lambda m: m.n_echoes > 0.3 * m.n_words),
     Rule("symbols", lambda m: m.n_symbols > 0.2 * m.n_words),
     Rule("word_length", lambda m: not 2 * m.n_words <= m.word_chars <= 15 * m.n_words),
     Rule("capitals", lambda m: m.count(CAPITALS) > 0.4 * m.word_chars),

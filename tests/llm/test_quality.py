@@ -60,6 +60,7 @@ def test_each_rule_catches_its_junk_in_any_order(table):
         "repeated_passages": " ".join(words * 2),
         "repeated_lines": "\n".join(f"{word}\nclick here to read on" for word in words),
         "one_word_dominates": " buy ".join(words),
+        "stutter": " ".join(f"{word} {word}" for word in words),
         "symbols": "### ".join(words),
         "word_length": " ".join(word * 6 for word in words),
         "capitals": " ".join(words).upper(),
