@@ -46,26 +46,32 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Slice batches to ``BLOCK_BYTES`` of one column each; a longer value is a block by itself."""
+def blocks(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Slice batches to ``max_bytes`` of one column each; a longer value is a block by itself."""
     for batch in batches:
         _, bounds = flat_bytes(batch[column])
         first = 0
         while first < batch.num_rows:
-            fitting = np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, side="right") - 1
+            fitting = np.searchsorted(bounds, bounds[first] + max_bytes, side="right") - 1
             last = max(first + 1, int(fitting))
             yield batch.slice(first, last - first)
             first = last
 
 
 def map_blocks(
-    df: DataFrame, function: Callable[[pa.RecordBatch], Columns], ddl: str, column: str = "text"
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    ddl: str,
+    column: str = "text",
+    max_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Turn every block of rows into the columns of ``ddl``, where the rows lie."""
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, column):
+        for block in blocks(batches, column, max_bytes):
             yield pa.record_batch(dict(function(block)), schema=schema)
 
     ship_library(df.sparkSession)
@@ -82,6 +88,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def byte_strings(values: pa.Array) -> list[bytes]:
+    """Return texts as a list of their UTF-8; by way of NumPy this is several times faster."""
+    return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def cut_binary(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Return the bytes of the numbers between each bound and the next, without copying them."""
     offsets = bounds.astype(np.int64) * numbers.itemsize
@@ -102,7 +113,7 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Return where runs of the given lengths start when laid end to end, and where the last ends."""
+    """Return where runs of these lengths start when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

@@ -8,6 +8,13 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import DOCUMENTS, odd_rows
 
 
+@pytest.fixture(scope="package", autouse=True)
+def tokenizer_folder():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the tokenizer files")
+    return Path(os.environ["TOKENIZER_DIR"])
+
+
 @pytest.fixture(scope="session")
 def odd_docs(table):
     return table(DOCUMENTS, odd_rows())
@@ -24,9 +31,9 @@ def sample_docs(sample_data):
     return pq.read_table(f"{sample_data}/documents.parquet").to_pylist()
 
 
-@pytest.fixture(scope="session")
-def plain_ids():
+@pytest.fixture(scope="package")
+def plain_ids(tokenizer_folder):
     """Encode a text with the tokenizer library alone."""
-    folder = Path(os.environ["TOKENIZER_DIR"])
-    tokenizers = {path.name: Tokenizer.from_file(str(path)) for path in folder.glob("*.json")}
+    files = tokenizer_folder.glob("*.json")
+    tokenizers = {path.name: Tokenizer.from_file(str(path)) for path in files}
     return lambda name, text: tokenizers[name].encode(text or "", add_special_tokens=False).ids
