@@ -37,6 +37,9 @@ DOCS_PER_CHUNK = 512
 SHINGLES_PER_DOC = 2048
 ROW_BYTES = 128
 
+_SET = ["doc_id", "content"]
+_TILE = ["hub", "tile", "is_left", "is_right", "doc_id", "n_shingles", "shared", "marks"]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -45,15 +48,14 @@ class JaccardJoin:
     Attributes:
         sizes: ``doc_id`` and ``n_shingles`` of every row.
         copies: Each ``doc_id`` whose set equals that of a lower one, its ``representative``.
-        sets: The shared shingles and prefixes of the representatives that may have a partner.
-        members: Which representatives meet at which ``hub``, and how many ``chunks`` it fills.
+        members: Which representatives meet at which ``hub``, with their shared shingles and the
+            number of ``chunks`` that the hub fills.
     """
 
     similarity: Similarity
     docs_per_chunk: int
     sizes: DataFrame
     copies: DataFrame
-    sets: DataFrame
     members: DataFrame
 
     @classmethod
@@ -67,16 +69,22 @@ class JaccardJoin:
         ship_library(docs.sparkSession)
         profiles = materialize(_profiles(id_and_text(docs), similarity))
         hopeful = profiles.where("content IS NOT NULL")
-        lowest = materialize(hopeful.groupBy("content").agg(F.min("doc_id").alias("doc_id")))
-        copies = (
-            hopeful.join(lowest.withColumnRenamed("doc_id", "representative"), "content")
+        distinct = hopeful.groupBy("content", "n_shingles").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.first(F.length("marks")).alias("n_shared"),
+            F.first("prefix").alias("prefix"),
+        )
+        sets = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+        copies = materialize(
+            hopeful.join(sets.selectExpr("content", "doc_id AS representative"), "content")
             .where("doc_id != representative")
             .select("doc_id", "representative")
         )
-        sets = hopeful.join(lowest, ["doc_id", "content"]).dropDuplicates(["doc_id", "content"])
-        members = _hub_members(sets, similarity, docs_per_chunk)
+        # The shingles join their hubs once, so that each comparison is a single shuffle.
+        tokens = hopeful.drop("prefix").repartition(*_SET).dropDuplicates(_SET)
+        members = materialize(_hub_members(sets, similarity, docs_per_chunk).join(tokens, _SET))
         sizes = profiles.select("doc_id", "n_shingles")
-        return cls(similarity, docs_per_chunk, sizes, copies, sets, members)
+        return cls(similarity, docs_per_chunk, sizes, copies, members)
 
     def links(self) -> DataFrame:
         """Return every linked pair of representatives, ``doc_a < doc_b``, with its ``jaccard``.
@@ -105,9 +113,7 @@ class JaccardJoin:
         """
         deal = F.explode(F.sequence(F.lit(0), (F.col("chunks") > 1).cast("int")))
         within_chunks = self.members.withColumn("deal", deal).select(
-            "hub",
-            "doc_id",
-            "content",
+            "*",
             F.struct("deal", F.pmod(F.xxhash64("doc_id", "hub", "deal"), "chunks")).alias("tile"),
             F.lit(True).alias("is_left"),
             F.lit(True).alias("is_right"),
@@ -126,8 +132,8 @@ class JaccardJoin:
         def link(tile: pa.Table) -> pa.Table:
             return shingles.link_tile(tile, similarity, spanning)
 
-        filled = tiles.join(self.sets.drop("prefix"), ["doc_id", "content"]).drop("content")
-        return filled.groupBy("hub", "tile").applyInArrow(link, from_arrow_schema(shingles.LINKS))
+        grouped = tiles.select(*_TILE).groupBy("hub", "tile")
+        return grouped.applyInArrow(link, from_arrow_schema(shingles.LINKS))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -150,7 +156,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     travel as packed arrays, at about four bytes each.
     """
     volume = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    n_blocks = max(math.ceil(volume / BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(volume / BLOCK_BYTES), cores)
 
     def count(block: pa.Table) -> pa.Table:
         return shingles.count_block(block, similarity, n_blocks)
@@ -175,21 +182,20 @@ def _hub_members(sets: DataFrame, similarity: Similarity, docs_per_chunk: int) -
     smallest set that holds the token. This keeps documents apart that only share boilerplate.
     """
     least, scale = similarity.threshold.as_integer_ratio()
-    postings = sets.select(
-        "doc_id",
-        "content",
-        "n_shingles",
-        F.length("marks").cast("long").alias("n_shared"),
-        F.posexplode("prefix").alias("place", "token"),
-    )
+    postings = sets.select("*", F.posexplode("prefix").alias("place", "token"))
     tokens = postings.groupBy("token").agg(
         F.min("doc_id").alias("hub"), F.min("n_shingles").alias("smallest"), F.count("*").alias("n")
     )
+    left = "bigint(n_shared - place)"
+    reach = f"{left} * {least + scale} div {least} - n_shingles AS largest_partner"
     members = materialize(
-        postings.join(materialize(tokens.where("n > 1")), "token")
-        .where(f"(n_shared - place) * {least + scale} >= {least} * (n_shingles + smallest)")
-        .selectExpr("hub", "doc_id", "content", f"ceil(n_shared / {SHINGLES_PER_DOC}) AS load")
+        postings.selectExpr("token", "set_id", reach)
+        .join(materialize(tokens.where("n > 1")), "token")
+        .where("smallest <= largest_partner")
+        .select("hub", "set_id")
         .distinct()
+        .join(sets, "set_id")
+        .selectExpr("hub", *_SET, f"ceil(n_shared / {SHINGLES_PER_DOC}) AS load")
     )
     hubs = members.groupBy("hub").agg(
         F.count("*").alias("n"), _chunks(F.sum("load"), docs_per_chunk).alias("chunks")
@@ -203,11 +209,8 @@ def _chunks(load: Column, docs_per_chunk: int) -> Column:
 
 def _split_off_core(members: DataFrame, components: DataFrame, docs_per_chunk: int) -> DataFrame:
     """Mark each hub's largest component as its core, and drop the hubs that are nothing else."""
-    labelled = materialize(
-        members.drop("chunks")
-        .join(components, "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
+    joined = members.drop("chunks").join(components, "doc_id", "left")
+    labelled = joined.withColumn("component", F.coalesce("component", "doc_id"))
     loads = labelled.groupBy("hub", "component").agg(F.sum("load").alias("load"))
     open_chunks = _chunks(F.sum("load") - F.max("load"), docs_per_chunk)
     hubs = loads.groupBy("hub").agg(
@@ -222,12 +225,11 @@ def _split_off_core(members: DataFrame, components: DataFrame, docs_per_chunk: i
 def _tiles(members: DataFrame) -> DataFrame:
     """Pair each open chunk of a hub with all its chunks; the core fills the last ones."""
     draw = "xxhash64(doc_id, hub)"
-    chunk = f"IF(is_core, open_chunks + pmod({draw}, chunks - open_chunks), pmod({draw}, open_chunks))"
+    core_chunk = f"open_chunks + pmod({draw}, chunks - open_chunks)"
+    chunk = f"IF(is_core, {core_chunk}, pmod({draw}, open_chunks))"
     other = "explode(sequence(0, IF(is_core, open_chunks, chunks) - 1))"
     return members.selectExpr("*", f"{chunk} AS chunk", f"{other} AS other").selectExpr(
-        "hub",
-        "doc_id",
-        "content",
+        "*",
         "struct(least(chunk, other), greatest(chunk, other)) AS tile",
         "chunk <= other AS is_left",
         "chunk >= other AS is_right",

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from driftloom.llm.texts import cut_binary, flat_bytes, lower_words
+from driftloom.llm.texts import byte_strings, cut_binary, flat_bytes, lower_words
 from driftloom.operators.components import local_roots
 
 COUNTS = pa.schema({"block": "int64", "bucket": "int64", "keys": "binary", "counts": "binary"})
@@ -61,7 +61,7 @@ class Similarity:
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Return each text's distinct shingles as sorted hashes; a shorter text is one shingle."""
     words, codes, bounds = lower_words(texts)
-    spellings = words.cast(pa.large_binary()).to_pylist()
+    spellings = byte_strings(words)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
     # Blanks after every text end its shingles there, and complete the one of a short text.
     padded = np.insert(word_hashes[codes], np.repeat(bounds[1:], width), 0)
