@@ -10,6 +10,7 @@ import numpy as np
 
 BINS = 32
 RIDGE = 2.0
+TRIM = 0.3
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, n_trees: int = 40, depth: int = 6, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        n_trees: int = 60,
+        depth: int = 6,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Minimise the log-loss by Newton steps, growing each tree level by level on histograms."""
         edges = np.quantile(rows, np.arange(1, BINS + 1) / BINS, axis=0, method="lower").T
@@ -39,8 +45,11 @@ class BoostedTrees:
             chances = 1 / (1 + np.exp(-logits))
             slopes, curvatures = labels - chances, chances * (1 - chances)
             node = np.zeros(len(rows), np.intp)
+            # Rows that are fitted well already would barely move a split.
+            hard = np.flatnonzero(np.abs(slopes) >= TRIM * np.abs(slopes).mean())
+            bins = binned.take(hard, axis=1)
             for width in 1 << np.arange(depth):
-                feature, cut = _best_splits(binned, node, width, slopes, curvatures)
+                feature, cut = _best_splits(bins, node[hard], width, slopes[hard], curvatures[hard])
                 features[tree, width : 2 * width] = feature
                 limits[tree, width : 2 * width] = edges[feature, cut]
                 node = 2 * node + (binned[feature[node], everyone] > cut[node])
@@ -65,11 +74,11 @@ class BoostedTrees:
 def _best_splits(
     binned: np.ndarray, node: np.ndarray, width: int, slopes: np.ndarray, curvatures: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return for each node of a level the feature and bin to cut after; the last bin cuts nothing."""
+    """Return each node's feature and the bin to cut after; the last bin cuts nothing off."""
     slots = binned + node * BINS
 
     def left_sums(values: np.ndarray) -> np.ndarray:
-        histograms = [np.bincount(each, values, width * BINS).reshape(width, BINS) for each in slots]
+        histograms = [np.bincount(each, values, width * BINS).reshape(-1, BINS) for each in slots]
         return np.stack(histograms, axis=1).cumsum(axis=2)
 
     pull, weight = left_sums(slopes), left_sums(curvatures)

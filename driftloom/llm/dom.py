@@ -1,4 +1,4 @@
-"""Pages as trees of block elements and runs of text, and the features of their nodes."""
+"""Pages as trees of block elements and runs of text."""
 
 import re
 from collections import Counter
@@ -15,7 +15,8 @@ import numpy as np
 class Role(IntEnum):
     """What a node's tag says that it is."""
 
-    BOX, TEXT, PARAGRAPH, TITLE, HEADING, LIST, TABLE, MAIN, HEADER, FORM, CLUTTER = range(11)
+    BOX, TEXT, PARAGRAPH, TITLE, HEADING, LIST, TABLE = range(7)
+    MAIN, ARTICLE, HEADER, FORM, CLUTTER = range(7, 12)
 
 
 # Tags of the HTML standard, by what they mean for a reader.
@@ -25,7 +26,8 @@ _TAGS = {
     Role.HEADING: "h2 h3 h4 h5 h6",
     Role.LIST: "ul ol li dl dt dd",
     Role.TABLE: "table caption thead tbody tfoot tr td th",
-    Role.MAIN: "article main",
+    Role.MAIN: "main",
+    Role.ARTICLE: "article",
     Role.HEADER: "header",
     Role.FORM: "form",
     Role.CLUTTER: "nav aside footer menu dialog",
@@ -34,8 +36,8 @@ _ROLES = {tag: role for role, tags in _TAGS.items() for tag in tags.split()}
 _UNREAD = set("script style title template noscript iframe svg select textarea button".split())
 _VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 _INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rt ruby "
-    "s samp small span strike strong sub sup time tt u var".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rt "
+    "ruby s samp small span strike strong sub sup time tt u var".split()
 )
 # The open elements that a start tag closes without an end tag.
 _CLOSES = {
@@ -62,6 +64,7 @@ _WORDS = {
 _CUES = {word: cue for cue, words in _WORDS.items() for word in words.split()}
 _NAMING = ("class", "id", "role", "itemprop", "aria-label")
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LETTER = re.compile(r"\w")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -134,7 +137,9 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unread:
             self._run.append(data)
-            self._link_chars += len(data) if self._open[-1].is_link else 0
+            # The bars and dots between the links of a menu belong to the menu.
+            is_linked = self._open[-1].is_link or (self._link_chars and not _LETTER.search(data))
+            self._link_chars += len(data) if is_linked else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as a browser does, where the base class may raise."""
@@ -210,60 +215,3 @@ class Forest:
         for level in self.levels:
             found[level] = np.where(is_wanted[level], level, found[self.parent[level]])
         return found
-
-    def features(self) -> np.ndarray:
-        """Describe every node by its tag, attribute words, subtree, siblings and place in the page."""
-        parent, root, number = self.parent, self.root, np.arange(len(self.parent))
-        is_text = self.role == Role.TEXT
-        # A run of text is described by the element that holds it, and by that one's container.
-        element = np.where(is_text, parent, number)
-        container = self.nearest(~np.isin(self.role, range(Role.TEXT, Role.MAIN)))
-        main = self.nearest((self.role == Role.MAIN) | (self.cues == CONTENT))
-
-        chars, linked, runs, size, titles, mains, paragraphs = map(
-            self.subtree_sum,
-            (
-                self.chars,
-                self.link_chars,
-                is_text,
-                np.ones(len(parent)),
-                self.role == Role.TITLE,
-                (main == number) & (number != root),
-                self.role == Role.PARAGRAPH,
-            ),
-        )
-        link_density = linked / np.maximum(chars, 1)
-        share = (chars - linked) / np.maximum(chars - linked, 1)[root]
-
-        # A box or form around the title and most of the text is a wrapper, whatever it is called.
-        surrounds = (chars == chars[root]) | ((titles > 0) & ((share > 0.5) | (mains > 0)))
-        is_part = ~(surrounds & np.isin(self.role, [Role.BOX, Role.FORM, Role.MAIN, Role.TABLE]))
-        mark = self.nearest(self.is_marked & is_part)
-
-        # The core is the container with the most unlinked text of its own.
-        prose = (self.chars - self.link_chars) * np.where(mark == root, 1, 0.02)
-        own_prose = np.bincount(container, prose, len(parent)) * (1 + 2 * (titles > 0))
-        core = np.lexsort((-own_prose, root))[root]
-        holds_core = self.subtree_sum(core == number) > 0
-        fork = self.nearest(holds_core)
-
-        siblings = np.bincount(parent, minlength=len(parent))[parent]
-        kin = parent * len(Role) + self.role
-        like_siblings = np.bincount(kin)[kin]
-        columns = [is_text, self.chars, self.depth, (number - root) / size[root]]
-        columns += [self.role[element] == role for role in Role if role != Role.TEXT]
-        columns += [self.nearest((self.cues & cue > 0) & is_part) != root for cue in _WORDS]
-        for role in (Role.HEADER, Role.FORM, Role.CLUTTER):
-            columns.append(self.nearest((self.role == role) & is_part) != root)
-        for named in (self.nearest(self.role == Role.MAIN), main):
-            columns += [named != root, (named > mark) & holds_core[named]]
-        columns += [self.subtree_sum(mark == number)[root], mark > fork, container == parent[core]]
-        columns += [np.where(mark == root, 2, share[mark]), titles[mark], mains[mark], holds_core[mark]]
-        columns += [self.depth[mark] - self.depth[main], mains[root], paragraphs[container]]
-        columns += [fork == core, holds_core, container == core, np.sign(number - core)]
-        columns += [self.depth[container] - self.depth[fork], self.depth[core] - self.depth[fork]]
-        for node in (element, container):
-            columns += [chars[node], link_density[node], share[node], (chars / size)[node]]
-            columns += [runs[node], titles[node], siblings[node], like_siblings[node]]
-        columns += [link_density[parent[element]], share[parent[container]], titles[parent[container]]]
-        return np.stack(columns, axis=1, dtype=np.float32)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from driftloom.llm.boosting import BoostedTrees
 from driftloom.llm.dom import Forest, Page, Role
+from driftloom.llm.dom_features import node_features
 from driftloom.llm.layouts import example_pages
 from driftloom.llm.texts import Columns, bounded_sample, map_blocks, whole_text
 
@@ -26,12 +27,12 @@ Examples = tuple[np.ndarray, np.ndarray]
 
 
 def train_extractor(
-    pages: DataFrame, truth: str | None = None, sample_pages: int = 200, layouts: int = 500
+    pages: DataFrame, truth: str | None = None, sample_pages: int = 200, layouts: int = 1000
 ) -> BoostedTrees:
     """Fit the node classifier on at most ``sample_pages`` pages and ``layouts`` built-in examples.
 
     ``truth`` may name a column with each page's main text, a block per line. Without it the
-    sampled pages that have exactly one ``article`` or ``main`` element label themselves. Those are
+    sampled pages that have exactly one ``article`` element label themselves. Those are
     learnt both as they are and stripped of all telling names, so that the trees also learn the
     corpus's layouts by shape. A page gives at most ``FITTED_NODES_PER_PAGE`` nodes.
     """
@@ -70,7 +71,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
         texts = list(main_texts(block["html"].to_pylist(), model))
         return {"page_id": block["page_id"], "url": block["url"], "text": texts}
 
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html"))
+    keys = F.col("page_id").cast("long"), F.col("url").cast("string")
+    rows = pages.select(*keys, whole_text("html"))
     texts = map_blocks(rows, extract, "page_id long, url string, text string", column="html")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -79,7 +81,7 @@ def main_texts(htmls: Iterable[str], model: BoostedTrees) -> Iterator[str]:
     """Yield the main text of each page, classifying the nodes of many pages at once."""
     for group in _groups(map(Page, htmls)):
         forest = Forest.of(group)
-        kept = decode(forest, model.logits(forest.features())).tolist()
+        kept = decode(forest, model.logits(node_features(forest))).tolist()
         for page, root in zip(group, np.flatnonzero(forest.depth == 0).tolist(), strict=True):
             yield "\n".join(text for node, text in page.texts.items() if kept[root + node])
 
@@ -120,19 +122,21 @@ def _groups(pages: Iterable[Page]) -> Iterator[list[Page]]:
 def _by_truth(page: Page, main_text: str) -> Examples:
     forest, blocks = Forest.of([page]), set(main_text.split("\n"))
     is_main = np.array([page.texts.get(node) in blocks for node in range(len(page.nodes))])
-    return forest.features(), forest.subtree_sum(is_main) > 0
+    return node_features(forest), forest.subtree_sum(is_main) > 0
 
 
 def _by_markup(page: Page) -> Examples:
     """Label as main the text in the one article that no element within it marks as clutter."""
     forest = Forest.of([page])
-    is_article = forest.role == Role.MAIN
+    is_article = forest.role == Role.ARTICLE
     is_headline = forest.subtree_sum(forest.role == Role.TITLE) > 0
     clutter = forest.nearest(forest.is_marked & ~is_headline & ~is_article)
     labels = forest.subtree_sum((forest.nearest(is_article) > clutter) & (forest.chars > 0)) > 0
 
     plain_roles = np.where(forest.role >= Role.MAIN, Role.BOX, forest.role)
     stripped = replace(forest, role=plain_roles, cues=np.zeros_like(forest.cues))
-    features = np.concatenate([forest.features(), stripped.features()])
-    usable = len(features) if is_article.sum() == 1 else 0
+    features = np.concatenate([node_features(forest), node_features(stripped)])
+    # Without its name, a box of clutter within the article could as well be a paragraph.
+    has_inserts = ((forest.nearest(is_article) > 0) & (forest.chars > 0) & ~labels).any()
+    usable = len(labels) * (0 if is_article.sum() != 1 else 1 if has_inserts else 2)
     return features[:usable], np.tile(labels, 2)[:usable]

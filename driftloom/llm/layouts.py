@@ -12,14 +12,17 @@ PARTS = {
     "menu": ("nav", "menu", "navbar", "main-nav", "breadcrumbs"),
     "header": ("header", "header", "masthead", "site-header"),
     "footer": ("footer", "footer", "site-footer", "copyright"),
-    "sidebar": ("aside", "sidebar", "widget", "related-posts"),
+    "sidebar": ("aside", "sidebar", "side-column", "rail"),
+    "widget": ("aside", "widget", "related-posts", "sidebar"),
     "insert": ("div", "ad", "cookie-notice", "promo", "share", "sponsored-content"),
     "form": ("form", "newsletter", "search", "comment-form"),
     "comments": ("section", "comments", "discussion", "responses"),
     "comment": ("article", "comment", "comment-body", "reply", "item"),
+    "teasers": ("section", "related", "more", ""),
+    "teaser": ("article", "card", "post", ""),
     "article": ("article", "content", "post", "story", "main"),
     "headline": ("header", "entry-header", "title"),
-    "body": ("section", "entry-content", "article-body", "text", "block"),
+    "body": ("section", "entry-content", "article-body", "text", "", "", ""),
     "column": ("main", "main", "content", "column"),
     "wrapper": ("div", "page", "container", "layout has-sidebar", "row"),
 }
@@ -37,6 +40,7 @@ class _Layout:
         self.draw = draw
         self.style = draw.choice(["semantic", "semantic", "named", "named", "bare"])
         self.paragraph_tag = draw.choice(["p", "p", "p", "p", "div", "br"])
+        self.is_table = draw.random() < 0.12
         self.main_blocks: list[str] = []
         self.n_texts = 0
 
@@ -47,16 +51,20 @@ class _Layout:
         site_name = self.tag(self.draw.choice(["h1", "div", "p", "p"]), self.text(15))
         header = self.part("header", site_name + maybe(0.5, self.links("menu")))
         top = maybe(0.3, self.insert()) + maybe(0.6, header) + maybe(0.7, self.links("menu"))
+        # Within an article, what bears no telling name must be taken for a part of it.
         comments = maybe(0.5, self.comments())
-        inside, after = (comments, "") if self.draw.random() < 0.25 else ("", comments)
-        middle = maybe(0.3, self.insert()) + self.article(inside) + maybe(0.3, self.insert()) + after
+        is_named = not comments.partition(">")[0].endswith('""')
+        inside, after = (comments, "") if is_named and self.draw.random() < 0.3 else ("", comments)
+        middle = maybe(0.3, self.insert()) + self.article(inside)
+        middle += maybe(0.3, self.insert()) + maybe(0.25, self.teasers()) + after
         columns = [self.wrap(0.5, "column", middle), maybe(0.6, self.sidebar())]
         self.draw.shuffle(columns)
         footer = self.part("footer", maybe(0.5, self.links("menu")) + self.loose(60))
-        footer = maybe(0.8, footer)
-        if self.draw.random() < 0.1:
+        footer = maybe(0.8, self.draw.choice([footer, self.note("footer")]))
+        if self.is_table:
             cells = "".join(self.tag("td", column) for column in columns)
-            body = top + self.tag("table", self.tag("tr", cells) + f"<tr><td>{footer}")
+            top, footer = (self.draw.choice([row, self.loose(40)]) for row in (top, footer))
+            body = self.tag("table", f"<tr><td>{top}<tr>{cells}<tr><td>{footer}")
         else:
             body = top + self.wrap(0.5, "wrapper", "".join(columns)) + footer
         body = self.wrap(0.3, "wrapper", body + maybe(0.2, self.insert()))
@@ -66,12 +74,14 @@ class _Layout:
         level = self.draw.choice(["h1"] * 6 + ["h2", "h2", ""])
         title = level and self.tag(level, self.main(45))
         sections = []
-        for _ in range(self.draw.choice([1, 1, 1, 2, 4])):
-            blocks = "".join(self.block() for _ in range(self.draw.choice([1, 2, 3, 5, 8, 14])))
-            sections.append(self.wrap(0.4, "body", blocks))
+        longest, sectioned = self.draw.choice([1, 2, 4, 8, 20]), self.draw.choice([0, 0, 0.4, 1])
+        for _ in range(self.draw.choice([1, 1, 2, 4])):
+            blocks = "".join(self.block() for _ in range(self.draw.randint(1, longest)))
+            sections.append(self.wrap(sectioned, "body", blocks))
         title = self.wrap(0.2, "headline", title)
         above, within = (title, "") if self.draw.random() < 0.1 else ("", title)
-        return above + self.wrap(0.92, "article", within + "".join(sections) + ending)
+        boxed = 0.4 if self.is_table else 0.88
+        return above + self.wrap(boxed, "article", within + "".join(sections) + ending)
 
     def block(self) -> str:
         def several(tag: str, chars: int) -> str:
@@ -91,36 +101,50 @@ class _Layout:
             case 6 | 7 if self.style != "bare":
                 return self.insert()
             case 8:
-                return self.links("sidebar")
+                return self.links("widget")
         text = self.main(170)
         return f"{text}<br>" if self.paragraph_tag == "br" else self.tag(self.paragraph_tag, text)
 
     def comments(self) -> str:
         def comment() -> str:
-            author = self.tag("div", self.tag("a", self.text(10))) if is_signed else ""
+            author = signature.format(self.text(10))
             said = author + self.loose(130)
             return self.tag(item, said) if item else self.part("comment", said)
 
-        is_signed, item = self.draw.random() < 0.7, self.draw.choice(["", "", "", "li"])
+        signature = self.draw.choice(["<div><a>{}</a></div>", "<b>{}</b> ", "<h4>{}</h4>", ""])
+        item = self.draw.choice(["", "", "", "li"])
         thread = "".join(comment() for _ in range(self.draw.choice([1, 2, 4, 9])))
         heading = self.draw.choice(["", self.tag("h3", self.text(12))])
         return self.part("comments", heading + (self.tag("ol", thread) if item else thread))
 
+    def teasers(self) -> str:
+        def teaser() -> str:
+            heading = self.tag("h3", self.tag("a", self.text(30)))
+            return self.part("teaser", heading + self.loose(120))
+
+        heading = self.draw.choice(["", self.tag("h2", self.text(12))])
+        cards = "".join(teaser() for _ in range(self.draw.randint(1, 5)))
+        return self.part("teasers", heading + cards)
+
     def sidebar(self) -> str:
-        pieces = [self.tag("h3", self.text(15)), self.links("wrapper"), self.loose(120), self.loose(120)]
+        pieces = [self.tag("h3", self.text(15)), self.links("wrapper")]
+        pieces += [self.loose(120), self.loose(120)]
         return self.part("sidebar", "".join(self.draw.sample(pieces, self.draw.randint(1, 4))))
 
     def insert(self) -> str:
-        kind = self.draw.choice(["insert", "insert", "insert", "form", "sidebar", "footer"])
-        if kind == "insert" and self.style != "bare" and self.draw.random() < 0.2:
+        kind = self.draw.choice(["insert", "insert", "insert", "form", "widget", "footer"])
+        return self.note(kind)
+
+    def note(self, kind: str) -> str:
+        if self.style != "bare" and self.draw.random() < 0.25:
             return f'<p class="{self.draw.choice(PARTS[kind][1:])}">{self.text(80)}</p>'
         return self.part(kind, self.loose(80))
 
     def links(self, part: str) -> str:
         links = [self.tag("a", self.text(14)) for _ in range(self.draw.randint(2, 6))]
         listed = self.tag("ul", "".join(self.tag("li", link) for link in links))
-        if self.draw.random() < 0.25:
-            return listed
+        if self.draw.random() < 0.3:
+            return self.draw.choice([listed, listed, self.tag("p", " | ".join(links))])
         return self.part(part, self.draw.choice([listed, listed, " | ".join(links)]))
 
     def part(self, name: str, inner: str) -> str:
@@ -128,6 +152,10 @@ class _Layout:
         is_tagged = name == "form" or (self.style == "semantic" and self.draw.random() < 0.85)
         needs_name = not is_tagged or tag in ("div", "section") or self.draw.random() < 0.3
         label = self.draw.choice(classes) if needs_name and self.style != "bare" else ""
+        # Many sites have names of their own, which tell nothing.
+        is_region = name in ("menu", "header", "comments", "sidebar", "article")
+        if is_region and self.draw.random() < 0.2:
+            label = ""
         tag = tag if is_tagged else "div"
         return f'<{tag} class="{label}">{inner}</{tag}>'
 

@@ -102,7 +102,8 @@ def test_boosted_trees_learn_an_interaction():
 
 
 def test_own_labels_teach_the_extractor(table):
-    rows = [(n, None, f"<nav>wanted {n}</nav><article>{STORY}</article>", f"wanted {n}") for n in range(60)]
+    wanted = enumerate(f"wanted {n}" for n in range(60))
+    rows = [(n, None, f"<nav>{text}</nav><article>{STORY}</article>", text) for n, text in wanted]
     pages = table(f"{PAGES}, main string", rows)
     extracted = extract_main_text(pages, train_extractor(pages, truth="main", layouts=1))
     assert_rows(extracted.select("text"), [row[3:] for row in rows])
