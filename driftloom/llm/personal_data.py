@@ -215,7 +215,7 @@ def _terms(text: str) -> Column:
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Return each ``term`` that reveals an ``entity``, its ``stem``, and if that too ``must_go``."""
+    """Return each ``term`` that reveals an ``entity``, its ``stem`` and if that ``must_go``."""
 
     def stem(term: Column) -> Column:
         return F.concat(F.left(term, F.lit(policy.stem_chars)), F.lit("*"))
@@ -232,7 +232,8 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
     contexts = materialize(holders.groupBy("entity", "context").agg(F.sum("copies").alias("n")))
     entities = materialize(_well_attested(contexts, ["entity"], "n_entity", policy))
     forms = F.array_union(_terms("context"), F.transform(_terms("context"), stem))
-    sightings = contexts.join(entities, "entity").withColumn("term", F.explode(forms))
+    # Stored, so that the contexts of a very common entity are not all expanded in its one task.
+    sightings = materialize(contexts.join(entities, "entity")).withColumn("term", F.explode(forms))
     pairs = _well_attested(sightings, ["entity", "n_entity", "term"], "n_both", policy)
 
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
@@ -257,7 +258,7 @@ def _well_attested(contexts: DataFrame, keys: list[str], count: str, policy: Pol
 
 def _term_spans(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
     """Find the revealing terms anywhere in the texts that hold the entity they reveal."""
-    holders = mentions.select("key", "entity").join(revealing.select("entity").distinct(), "entity")
+    holders = mentions.join(revealing, "entity", "left_semi")
     exposed = materialize(texts.join(holders, "key", "left_semi").distinct())
     targets = materialize(
         exposed.select("key", F.explode(_terms("text")).alias("term"))
