@@ -5,7 +5,7 @@ import ast
 import inspect
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -65,9 +65,9 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Carry out one command, by default on the catalog's jobs."""
+    jobs = jobs or all_jobs()
     parser = _parser(list(jobs))
     args = parser.parse_args(argv)
     if args.command == "list":

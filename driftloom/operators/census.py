@@ -80,7 +80,8 @@ class Census:
 
 def take_census(df: DataFrame, measures: Sequence[str], baseline: Column | None = None) -> Census:
     """Profile a table; ``baseline`` says which rows, if any, belong to that."""
-    counts = materialize(_value_counts(df, measures, F.lit(False) if baseline is None else baseline))
+    is_early = F.lit(False) if baseline is None else baseline
+    counts = materialize(_value_counts(df, measures, is_early))
     sums = {
         "below": Running("sum", "n", "before"),
         "total": Running("sum", "n", "all"),
@@ -151,7 +152,8 @@ def _profile(name: str, kind: str, row: Row | None) -> ColumnProfile:
     if row is None:
         return ColumnProfile(name, kind)
     n, n_rows = row.n, row.n + row.n_null
-    counts = name, kind, row.n_null, 100 * row.n_null / n_rows, row.n_unique, 100 * row.n_unique / n_rows
+    null_pct, unique_pct = 100 * row.n_null / n_rows, 100 * row.n_unique / n_rows
+    counts = name, kind, row.n_null, null_pct, row.n_unique, unique_pct
     if not row.marks:
         return ColumnProfile(*counts)
     low, *quartiles, high = map(Ranks(n, row.marks).quantile, [0, *QUARTILES.values(), 1])

@@ -116,7 +116,8 @@ def outcome_drift(
 
     spread = ratio(F.lit(2 / 9), F.count("_noise"))
     chi_square = F.expr("avg(_surplus * _surplus / _noise)")
-    excess = F.expr("sum((_surplus * _surplus - _noise) / _weight) / sum(nvl2(_noise, _weight, NULL))")
+    squares = F.expr("sum((_surplus * _surplus - _noise) / _weight)")
+    excess = squares / F.expr("sum(nvl2(_noise, _weight, NULL))")
     periods = by_region.groupBy(*period, "n_current").agg(
         *span,
         F.expr("1 - sum(least(n / n_current, _in_region / n_baseline))").alias("input_shift"),

@@ -51,7 +51,8 @@ class BinProfile:
         """Read the profile off a census, with no further pass over the baseline."""
         edges = sorted({ranks.quantile(fraction) for fraction in DECILES} - {None})
         below = [*map(ranks.count_below, edges[:-1]), ranks.n]
-        return cls(feature, ranks.n, edges, [(high - low) / ranks.n for low, high in pairwise(below)])
+        shares = [(high - low) / ranks.n for low, high in pairwise(below)]
+        return cls(feature, ranks.n, edges, shares)
 
     def stability_index(self) -> Column:
         """Return the aggregate that compares a group with the baseline; null if either is empty."""

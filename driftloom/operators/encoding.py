@@ -6,10 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftloom.functions.columns import ColumnOrName, as_column
 from driftloom.operators.aggregation import summarize
 from driftloom.operators.ordering import Ordering, Running
-from driftloom.operators.selection import where_known
 from driftloom.scratch import checkpoint
 
 
@@ -31,7 +29,8 @@ def with_one_hot(df: DataFrame, column: str, levels: DataFrame, name: str) -> Da
     size = levels.count()
     hot = f"concat(array_repeat(0, _level), array(1), array_repeat(0, {size - 1} - _level))"
     placed = df.join(levels.select(column, F.col("position").alias("_level")), column, "left")
-    return placed.select(*df.columns, F.expr(f"coalesce({hot}, array_repeat(0, {size}))").alias(name))
+    vector = F.expr(f"coalesce({hot}, array_repeat(0, {size}))")
+    return placed.select(*df.columns, vector.alias(name))
 
 
 def target_means(df: DataFrame, column: str, target: str, name: str) -> DataFrame:

@@ -79,7 +79,7 @@ def fit_logistic(
         model = LogisticModel(list(features), means, deviations, weights, fitted.intercept)
         if (slope := _steepest_slope(df, model, label, penalty)) <= MAX_SLOPE:
             return model
-    raise ArithmeticError(f"no convergence in {iterations} iterations: the slope is still {slope:g}")
+    raise ArithmeticError(f"no convergence in {iterations} iterations: the slope is {slope:g}")
 
 
 def _steepest_slope(df: DataFrame, model: LogisticModel, label: str, penalty: float) -> float:

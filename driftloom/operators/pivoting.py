@@ -70,7 +70,8 @@ def unstack(
     """
     sets = [[index, column], [index], *([[column], []] if total_row else [])]
     cell = F.struct(*(measure.alias(name) for name, measure in measures.items())).alias("_cell")
-    cells = materialize(where_known(df, [index, column]).groupingSets(sets, index, column).agg(cell))
+    known = where_known(df, [index, column])
+    cells = materialize(known.groupingSets(sets, index, column).agg(cell))
     is_level, level = F.isnotnull(column), F.col(column).cast("string")
     levels = cells.where(is_level).select(column).distinct().orderBy(column).select(level).collect()
     legend = [
@@ -78,8 +79,9 @@ def unstack(
         for measure in measures
         for position, (text,) in enumerate(levels)
     ]
+    entry = F.when(is_level, F.struct(level, "_cell"))
     rows = cells.groupBy(index).agg(
-        F.map_from_entries(F.collect_list(F.when(is_level, F.struct(level, "_cell")))).alias("_row"),
+        F.map_from_entries(F.collect_list(entry)).alias("_row"),
         F.first(F.when(~is_level, F.col("_cell")), ignorenulls=True).alias("_all"),
     )
 

@@ -32,6 +32,7 @@ def with_prefix_sums(
     part = [*by, RANGE]
     carried = {name: f"_carried_{name}" for name in sums}
     totals = ranged.groupBy(*part).agg(*(F.sum(sums[name]).alias(carried[name]) for name in sums))
-    bases = totals.withColumns({each: earlier(F.col(each), by, [RANGE]) for each in carried.values()})
+    before = {each: earlier(F.col(each), by, [RANGE]) for each in carried.values()}
+    bases = totals.withColumns(before)
     results = {name: F.col(carried[name]) + earlier(sums[name], part, order_by) for name in sums}
     return join_null_safe(ranged, bases, part).withColumns(results).drop(RANGE, *carried.values())

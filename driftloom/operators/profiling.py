@@ -138,7 +138,8 @@ def training_set_reports(
     def spread(name: str) -> str:
         value = f"double({quoted(name)})"
         std = f"IF(min({value}) = max({value}) AND count({value}) > 1, 0, stddev_samp({value}))"
-        return f"struct(avg({value}) AS mean, {std} AS std, min({value}) AS min, max({value}) AS max)"
+        ends = f"min({value}) AS min, max({value}) AS max"
+        return f"struct(avg({value}) AS mean, {std} AS std, {ends})"
 
     missing = " + ".join(f"count(*) - count({quoted(name)})" for name in features)
     numeric = columns_of_type(df.select(*features), NumericType)

@@ -104,7 +104,8 @@ def trailing_extreme(
     order_by = ["_at", "_arrives", "_unknown", "_cost", "_tie"]
     if n_crowded:
         crowded = events(df).where(F.col("_n") > limit)
-        order, listed = Ordering.measure(crowded, order_by, bucket, n_crowded), events(df.distinct())
+        order = Ordering.measure(crowded, order_by, bucket, n_crowded)
+        listed = events(df.distinct())
     else:
         # Copies share a bucket, so one shuffle serves both to drop them and for the windows.
         order, listed = Ordering(order_by, bucket), events(df).repartition(*bucket).distinct()

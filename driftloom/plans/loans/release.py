@@ -64,11 +64,12 @@ def release_batches(
     checked = flag_matches(records, users, ["user_id"], "_is_known").join(batches, BATCH)
     judged = materialize(checked.select(*records.columns, reasons))
 
+    sound = judged.where("size(reasons) = 0").drop("reasons")
     stale = alerts.where("alert = 'STALE_DATA'").selectExpr(*BATCH, "int(observed) AS age_days")
     published, quarantine, _ = concurrently(
         spark,
         [
-            lambda: publish_version(published_path, judged.where("size(reasons) = 0").drop("reasons")),
+            lambda: publish_version(published_path, sound),
             lambda: publish_version(quarantine_path, judged.where("size(reasons) > 0")),
             lambda: publish_version(stale_feeds_path, stale),
         ],

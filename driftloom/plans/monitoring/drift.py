@@ -122,5 +122,8 @@ def concept_drift_check(
             "drifted_periods": F.sort_array(drifted),
         },
     ).select("model", "strongest.*", "drifted_periods")
-    verdicts = [("z_score IS NULL", "TOO_FEW_LABELS"), ("size(drifted_periods) > 0", "CONCEPT_DRIFT")]
+    verdicts = [
+        ("z_score IS NULL", "TOO_FEW_LABELS"),
+        ("size(drifted_periods) > 0", "CONCEPT_DRIFT"),
+    ]
     return models.withColumn("status", first_match(verdicts, "OK"))

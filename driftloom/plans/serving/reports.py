@@ -144,7 +144,8 @@ def serving_registry_join(
     joined = merge(
         reports, registry, report_keys, right_on=registry_keys, suffixes=suffixes, nulls_match=False
     )
-    accuracies, latencies = ([name + each for each in suffixes] for name in ("accuracy", "latency_ms"))
+    accuracies = [f"accuracy{suffix}" for suffix in suffixes]
+    latencies = [f"latency_ms{suffix}" for suffix in suffixes]
     gaps = {"accuracy_gap": accuracies, "latency_gap": latencies}
     return joined.select(
         "report_id", "model", "model_id", "version", "deployed", *accuracies, *latencies

@@ -33,7 +33,7 @@ def content_lines(skip: int = 0) -> Column:
 def store_records(
     spark: SparkSession, parsed: DataFrame, folder: str, name: str, **options: str
 ) -> DataFrame:
-    """Write parsed records as Parquet, in one pass, and return the sound ones as ``spark`` reads them.
+    """Write parsed records as Parquet, in one pass, and read the sound ones back in ``spark``.
 
     They go to ``name/status=loaded``. The others go to ``name/status=quarantined``, with their
     file, record number, problem and original text.

@@ -107,7 +107,9 @@ class StoredTable:
         if not self._sort_by:
             return stored
         ranges = [
-            f"{self._sort_by} BETWEEN {low} AND {high}" for _, low, high in touched if low is not None
+            f"{self._sort_by} BETWEEN {low} AND {high}"
+            for _, low, high in touched
+            if low is not None
         ]
         return stored.where(" OR ".join([f"{self._sort_by} IS NULL", *ranges]))
 
@@ -206,7 +208,8 @@ class KeyedTable(StoredTable):
             self.key,
             "full",
         )
-        old, new = (F.struct(*(f"{side}.{name}" for name in self.version)) for side in ("_old", "_new"))
+        old = F.struct(*(f"_old.{name}" for name in self.version))
+        new = F.struct(*(f"_new.{name}" for name in self.version))
         winner = F.coalesce(F.when(old > new, F.col("_old")), "_new", "_old")
         return pairs.select(winner.alias("_row")).select("_row.*")
 

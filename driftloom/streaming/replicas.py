@@ -51,7 +51,9 @@ def stream_replica_error_state(
     folder = f"{output_folder(spark, out_dir)}/replica_errors"
     by_replica = {"layout": by_id_run(spark, REPLICA), "sort_by": REPLICA}
     sums = StoredTable(spark, f"{folder}/daily_sums", DAY_SCHEMA, **by_replica)
-    states = KeyedTable(spark, f"{folder}/state", STATE_SCHEMA, [REPLICA], ["batch_no"], **by_replica)
+    states = KeyedTable(
+        spark, f"{folder}/state", STATE_SCHEMA, key=[REPLICA], version=["batch_no"], **by_replica
+    )
 
     def update(batch: DataFrame, number: int) -> None:
         # The sums are stored last, so they tell that a batch is done.

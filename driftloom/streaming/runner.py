@@ -62,5 +62,6 @@ def publish_snapshots(
     no_rows = spark.read.schema(aggregates.schema).parquet()
     snapshot = StoredTable(spark, path, finish(no_rows).schema)
     # A replayed batch is published anew, since Spark commits its state only when it is computed.
-    drain(aggregates, f"{path}/_progress", lambda rows, _: snapshot.replace(finish(rows)), "complete")
+    progress = f"{path}/_progress"
+    drain(aggregates, progress, lambda rows, _: snapshot.replace(finish(rows)), "complete")
     return snapshot.read()

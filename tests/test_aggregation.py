@@ -138,7 +138,8 @@ def test_a_group_function_never_holds_a_hot_group_whole(spark, configure):
 
 
 def test_unstacking_gives_every_level_a_column_of_its_own(table):
-    rows = [("a", "x"), ("a", "x"), ("a", "X"), ("b", "all"), ("b", "x.y"), ("b", None), (None, "z")]
+    rows = [("a", "x"), ("a", "x"), ("a", "X"), ("b", "all"), ("b", "x.y")]
+    rows += [("b", None), (None, "z")]
     df = table("shop string, item string", rows)
     wide, legend = unstack(df, "shop", "item", {"n": F.count("*")}, ["n"], total_row=True)
     assert [column.level for column in legend] == ["X", "all", "x", "x.y"]

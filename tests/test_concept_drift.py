@@ -63,7 +63,8 @@ def test_a_changed_meaning_is_found_whenever_it_happens(spark, tmp_path):
         calls("one_day", 50, days=1),
         calls("unlabelled", 50).assign(true_label=np.int32(-1)),
     ]
-    found = check(spark, tmp_path, logs, lambda log: log.query("model == 'corrected' and ts > '2024-03'"))
+    corrected = "model == 'corrected' and ts > '2024-03'"
+    found = check(spark, tmp_path, logs, lambda log: log.query(corrected))
     drifting = [(log.model[0], "CONCEPT_DRIFT") for log in logs[:-2]]
     unknown = [("one_day", "TOO_FEW_LABELS"), ("unlabelled", "TOO_FEW_LABELS")]
     assert_rows(found.select("model", "status"), drifting + unknown)

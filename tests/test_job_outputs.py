@@ -88,7 +88,8 @@ SIDE_VALUES = {
     "retraining": result_of("retraining_signal"),
     "weekly_drift": result_of("weekly_feature_drift"),
     "log_profile": result_of("prediction_log_profile"),
-    "match_counts": f"SELECT match_kind, count(*) FROM {result_of('user_prediction_join')} GROUP BY 1",
+    "match_counts": "SELECT match_kind, count(*) "
+    f"FROM {result_of('user_prediction_join')} GROUP BY match_kind",
     "repeated_rows": "SELECT sum(n - 1) "
     "FROM (SELECT count(*) AS n FROM user_profiles GROUP BY user_id)",
     "income_outliers": "WITH filled AS (SELECT DISTINCT user_id, coalesce(x, avg(x) OVER ()) AS x "
@@ -157,7 +158,7 @@ def test_the_loan_etl_stops_on_a_missing_column(spark, table, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
-def test_etl_reruns_leave_each_loan_once_also_after_a_stop(spark, awkward_data, tmp_path, monkeypatch):
+def test_etl_reruns_and_stops_leave_each_loan_once(spark, awkward_data, tmp_path, monkeypatch):
     def crash(*_):
         raise OSError("made-up crash")
 
@@ -208,7 +209,7 @@ def test_callers_add_their_own_figures_to_the_model_report(spark, awkward_data):
     in_pandas = GroupFunction(
         summarize=lambda rows: rows.accuracy.value_counts(),
         merge=lambda a, b: a.add(b, fill_value=0),
-        finish=lambda counts: {"theirs": counts.index.repeat(counts.astype(int)).to_series().median()},
+        finish=lambda seen: {"theirs": seen.index.repeat(seen.astype(int)).to_series().median()},
         returns="theirs double",
     )
     report = JOBS["serving_model_report"](

@@ -78,7 +78,8 @@ def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path):
 @pytest.mark.parametrize("fan_in", [2, 8])
 def test_the_highest_version_wins_in_any_order(spark, table, tmp_path, fan_in):
     schema, layout = "k string, version int, x int", by_hash(spark, "k")
-    store = KeyedTable(spark, str(tmp_path), schema, ["k"], ["version"], layout=layout, fan_in=fan_in)
+    arrangement = {"layout": layout, "fan_in": fan_in}
+    store = KeyedTable(spark, str(tmp_path), schema, ["k"], ["version"], **arrangement)
     new, old = [("a", 2, None), (None, 1, 5)], [("a", 1, 7), ("b", 1, 8)]
     for batch in (new, old, old, [(None, 3, 6)], old, new, old):
         store.merge(table(schema, batch))

@@ -63,7 +63,7 @@ def test_a_table_is_inspected_by_position_label_and_condition(run):
 def test_reports_meet_the_registry_on_differently_named_keys(run):
     tables = {
         "serving_stats": [report(1, "m"), report(2, "m", latency=math.nan), report(3, "M")],
-        "model_registry": [("m", 2, False, 0.5, 40, None, None), ("n", 1, True, 1.0, 1, None, None)],
+        "model_registry": [(model, 2, False, 0.5, 40, None, None) for model in ("m", "idle")],
     }
     found = run("serving_registry_join", tables, suffixes=("_a", "_b"))
     assert found.columns[5:9] == ["accuracy_a", "accuracy_b", "latency_ms_a", "latency_ms_b"]
@@ -75,7 +75,8 @@ def test_an_unseen_environment_gets_a_column(run):
     reports = [report(1, "m"), report(2, "m", "shadow"), report(3, "m", "shadow", "south")]
     found = run("region_env_counts", {"serving_stats": reports})
     assert found.columns[2:] == ["n_prod", "n_shadow", "n_all"]
-    assert_rows(found, [("north", False, 1, 1, 2), ("south", False, 0, 1, 1), ("All", True, 1, 2, 3)])
+    regions = [("north", False, 1, 1, 2), ("south", False, 0, 1, 1)]
+    assert_rows(found, [*regions, ("All", True, 1, 2, 3)])
 
 
 def test_elements_are_transformed_one_by_one(run):
