@@ -69,7 +69,8 @@ def format_conversations(
             *place, f"(position - 1) div {turns_per_part} AS part"
         )
     )
-    turn = F.struct("turn", "digest", *(template.defuse(F.col(name)).alias(name) for name in ("role", "text")))
+    said = (template.defuse(F.col(name)).alias(name) for name in ("role", "text"))
+    turn = F.struct("turn", "digest", *said)
     parts = (
         turns.join(later_parts, place, "left")
         .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))

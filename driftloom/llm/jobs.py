@@ -43,7 +43,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus(spark, data_dir)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    failed = (F.col("n_words") < MIN_WORDS) | repeats
     judged = judge_quality(docs, plan_cascade(docs), counts)
     return judged.select("doc_id", *counts, failed.alias("base_failed"), "kept")
 
@@ -76,7 +77,8 @@ def packing_report(
     """Return the pieces that packing makes of ``docs``, with a checksum in place of their ids."""
     pieces = pack_documents(docs, Vocabulary.load(docs.sparkSession, tokenizer), end_id, length)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ["doc_tokens", "sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, *place)
 
 
 def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = TRAINING_MIX) -> DataFrame:
@@ -141,7 +143,9 @@ def language_model_scores(
     )
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 5, every: int = 50
+) -> DataFrame:
     """Find the ``k`` nearest embeddings of each one whose id is a multiple of ``every``."""
     vectors = usable_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
     queries = vectors.where(F.col("vec_id") % every == 0)

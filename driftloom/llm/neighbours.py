@@ -26,7 +26,8 @@ from driftloom.llm.texts import bounded_sample, run_positions
 from driftloom.scratch import materialize
 from driftloom.session import ship_library
 
-SHARD_NUMBERS = 1 << 20
+# The most vector components in a shard, and in a block of queries.
+SHARD_NUMBERS = 1 << 22
 QUERIES_AT_ONCE = 64
 WIDENING = 1.12
 NARROWEST_SLOT = 0.05
@@ -202,7 +203,8 @@ def _nearest(vectors: DataFrame, queries: DataFrame, k: int, selector: Selector)
 
     ship_library(vectors.sparkSession)
     tiles = dealt(vectors, "shard", "block").unionByName(dealt(queries, "block", "shard"))
-    found = tiles.groupBy("length", "shard", "block").applyInArrow(answer, from_arrow_schema(_FOUND))
+    grouped = tiles.groupBy("length", "shard", "block")
+    found = grouped.applyInArrow(answer, from_arrow_schema(_FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -221,7 +223,8 @@ def _search_tile(tile: pa.Table, k: int, selector: Selector) -> pa.Table:
 
     found = {"query_id": [], "vec_id": [], "score": []}
     for first in range(n_rows, len(ids), QUERIES_AT_ONCE):
-        for query, marked in enumerate(candidates_of(units[first : first + QUERIES_AT_ONCE]), first):
+        candidates = candidates_of(units[first : first + QUERIES_AT_ONCE])
+        for query, marked in enumerate(candidates, first):
             is_other = ids[:n_rows] != ids[query]
             rows = np.flatnonzero(marked & is_other)
             rows = rows if len(rows) >= k else np.flatnonzero(is_other)

@@ -152,7 +152,8 @@ def plan_cascade(
         }
 
     sample = bounded_sample(id_and_text(docs), sample_docs)
-    trials = map_blocks(sample, try_rules, "rejected array<boolean>, seconds array<double>").collect()
+    outcomes = "rejected array<boolean>, seconds array<double>"
+    trials = map_blocks(sample, try_rules, outcomes).collect()
     shape = len(trials), len(rules)
     rejected = np.array([row.rejected for row in trials], bool).reshape(shape)
     seconds = np.array([row.seconds for row in trials], float).reshape(shape)
@@ -168,8 +169,10 @@ def plan_cascade(
     return steps
 
 
-def judge_quality(docs: DataFrame, cascade: Sequence[Step], report: Sequence[str] = ()) -> DataFrame:
-    """Return for every row its ``doc_id``, whether it is ``kept``, and the rule it is ``rejected_by``.
+def judge_quality(
+    docs: DataFrame, cascade: Sequence[Step], report: Sequence[str] = ()
+) -> DataFrame:
+    """Return each row's ``doc_id``, whether it is ``kept``, and the rule it is ``rejected_by``.
 
     ``report`` names counts of :class:`Measures` to return for every row, rejected or not. A null
     text is judged as an empty one, whose counts are 0. Rows are judged one by one, whatever their

@@ -141,7 +141,8 @@ def _train_dictionary(
     def serialize(block: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"ids": cut_binary(*vocabulary.encode(block["text"], end_id))}
 
-    sample = bounded_sample(texts.withColumn("text", F.left("text", F.lit(SAMPLE_CHARS))), sample_docs)
+    openings = texts.withColumn("text", F.left("text", F.lit(SAMPLE_CHARS)))
+    sample = bounded_sample(openings, sample_docs)
     arrays = sorted(bytes(row.ids) for row in map_blocks(sample, serialize, "ids binary").collect())
     try:
         return zstandard.train_dictionary(size, arrays, k=256, d=6).as_bytes()

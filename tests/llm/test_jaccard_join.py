@@ -70,7 +70,8 @@ def test_groups_and_links_equal_brute_force(table, seed, similarity, docs_per_ch
 def test_the_threshold_itself_links(table):
     words = prose(0, 44).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:34])), (3, " ".join(words[-33:]))]
-    assert_rows(JaccardJoin.build(table(TEXTS, rows)).groups(), [(1, 40, 1), (2, 30, 1), (3, 29, 3)])
+    groups = JaccardJoin.build(table(TEXTS, rows)).groups()
+    assert_rows(groups, [(1, 40, 1), (2, 30, 1), (3, 29, 3)])
 
 
 def test_the_sample_equals_brute_force(spark, sample_data, sample_docs):
@@ -85,7 +86,7 @@ def test_shared_boilerplate_alone_makes_no_candidates(table):
 
 def test_odd_documents(odd_docs):
     linked = {2: 1, 7: 6}
-    expected = [(row[0], len(shingles_of(row[1])), linked.get(row[0], row[0])) for row in odd_rows()]
+    expected = [(n, len(shingles_of(text)), linked.get(n, n)) for n, text, *_ in odd_rows()]
     assert_rows(JaccardJoin.build(odd_docs).groups(), expected)
 
     by_text = sorted(odd_rows(), key=lambda row: row[1] or "", reverse=True)

@@ -16,7 +16,8 @@ def targets_by_resharing(sizes):
     order = sorted(sizes, key=lambda source: (source is None, source))
     weights, targets = dict(zip(order, cycle([5, 2, 1]))), {}
     while True:
-        rate = (Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        left = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
+        rate = left / sum(weights.values())
         full = [source for source in weights if rate * weights[source] > 2 * sizes[source]]
         if not full:
             return targets | {source: rate * weight for source, weight in weights.items()}

@@ -38,7 +38,8 @@ def recall_of(found, points, queries):
 
 def clustered(n_points):
     draw = np.random.default_rng(0)
-    return np.repeat(draw.normal(size=(n_points // 20, 32)), 20, 0) + draw.normal(0, 0.3, (n_points, 32))
+    centres = draw.normal(size=(n_points // 20, 32))
+    return np.repeat(centres, 20, axis=0) + draw.normal(0, 0.3, (n_points, 32))
 
 
 def test_the_sample_is_searched_with_high_recall(spark, data_root):
@@ -55,7 +56,8 @@ def test_tuning_on_a_few_queries_serves_all_across_shards(table, monkeypatch):
     queries = vectors.where("vec_id % 5 = 0")
     assert_rows(exact_search(vectors, queries, 5), brute_force(points, range(0, 2000, 5)))
     hashing, _ = tune(vectors, queries, 5, sample_queries=60)
-    assert recall_of(search(vectors, queries, 5, hashing).collect(), points, range(0, 2000, 5)) >= 0.9
+    found = search(vectors, queries, 5, hashing).collect()
+    assert recall_of(found, points, range(0, 2000, 5)) >= 0.9
 
 
 def test_probing_finds_more_neighbours_among_few_candidates():

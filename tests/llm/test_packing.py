@@ -66,7 +66,7 @@ def test_the_last_sequence_is_padded_unless_a_power_of_two(table, vocabulary, n_
     assert found == [[the] * 8, ([the] * (n_words - 8) + [1] + [9] * 8)[:last_size]]
 
 
-def test_the_sample_is_packed_whole_with_like_beside_like(spark, sample_data, sample_docs, plain_ids):
+def test_the_sample_is_packed_whole_like_beside_like(spark, sample_data, sample_docs, plain_ids):
     pieces = in_stream_order(packed_pieces(spark, sample_data), 2048)
     ids = {doc["doc_id"]: [*plain_ids(BYTE_TOKENIZER, doc["text"]), 1] for doc in sample_docs}
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))

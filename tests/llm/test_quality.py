@@ -23,7 +23,8 @@ def counts_of(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = {at + shift for at, each in enumerate(windows) if seen[each] > 1 for shift in range(8)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + shift for start in starts for shift in range(8)}
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -82,7 +83,8 @@ def test_rules_are_ordered_by_new_rejections_per_second(table):
     ]
     docs = table("doc_id long, text string", [(n, prose(n, n)) for n in range(1, 21)])
     steps = plan_cascade(docs, rules)
-    assert [(step.rule.name, step.rejected_share) for step in steps[:2]] == [("quick", 0.5), ("slow", 0.5)]
+    leaders = [(step.rule.name, step.rejected_share) for step in steps[:2]]
+    assert leaders == [("quick", 0.5), ("slow", 0.5)]
     assert {step.rejected_share for step in steps[2:]} == {0}
 
 

@@ -52,7 +52,7 @@ def test_the_dictionary_shrinks_short_documents(spark, sample_data, vocabulary,
     assert size("trained", 2000) < 0.9 * size("plain", 0)
 
 
-def test_a_lookup_ignores_stray_shards_and_checks_the_dictionary(spark, table, vocabulary, tmp_path):
+def test_lookups_ignore_stray_shards_and_check_the_dictionary(spark, table, vocabulary, tmp_path):
     docs = table("doc_id long, text string", [(2, "b c"), (1, "a")])
     write_token_store(docs, str(tmp_path), vocabulary, 2)
     # Made up for the test: what a lost task leaves behind, and then a damaged dictionary.
