@@ -7,10 +7,11 @@ once and sees at least a stride of what came before it. The output is factored a
 of a softmax over the vocabulary.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided, sliding_window_view
 
 from driftloom.llm.texts import bounds_of, run_positions
 
@@ -19,11 +20,15 @@ WINDOW = 2 * STRIDE
 # A run is consecutive windows that share their embeddings; a batch is several runs.
 RUN_TOKENS = 16 * STRIDE
 BATCH_RUNS = 16
+# An embedding is updated far less often than the shared weights, and so takes longer steps.
+EMBEDDING_SPEED = 4
 
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
 _IS_VISIBLE = _DISTANCE >= 0
 # Scores are clipped instead of shifted before they are exponentiated.
 _SCORE_LIMIT = 25.0
+# Powers of two are quicker to take than powers of e.
+_LOG2_E = math.log2(math.e)
 
 Weights = dict[str, np.ndarray]
 
@@ -56,12 +61,18 @@ class Runs:
 
 @dataclass(frozen=True)
 class _Pass:
-    """What the forward pass leaves for the backward one."""
+    """What the forward pass leaves for the backward one.
+
+    The two wide arrays stay unnormalised, as scaling the narrow ones next to them is cheaper:
+    ``attention`` lacks its ``total_attention``, and ``odds`` the bias and its ``total_odds``.
+    """
 
     tokens: np.ndarray
-    memory: np.ndarray
     queries: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
     attention: np.ndarray
+    total_attention: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
@@ -106,13 +117,14 @@ class AttentionModel:
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return the natural log-probability of every token, given those before it in its text."""
         runs = Runs.lay_out(ids, bounds, self.start_id)
-        found = []
-        for first in range(0, len(runs.targets), BATCH_RUNS):
-            state = self._forward(runs.inputs[first : first + BATCH_RUNS])
-            targets = runs.targets[first : first + BATCH_RUNS].ravel()
-            real = np.flatnonzero(targets != self.start_id)
-            found.append(state.odds[real, self.token_class[targets[real]]] / state.total_odds[real])
-        return np.log(np.concatenate(found)) + self.log_share[ids]
+        chances = np.empty(runs.targets.shape, self.weights["bias"].dtype)
+        for first in range(0, len(chances), BATCH_RUNS):
+            batch = slice(first, first + BATCH_RUNS)
+            state = self._forward(runs.inputs[batch])
+            odds = state.odds.take(self._target_cells(runs.targets[batch]))
+            chances[batch] = (odds / state.total_odds).reshape(-1, RUN_TOKENS)
+        own_terms = self.weights["bias"][self.token_class] + self.log_share
+        return np.log(chances[runs.targets != self.start_id]) + own_terms.take(ids)
 
     def trained(self, ids: np.ndarray, bounds: np.ndarray, rate: float) -> "AttentionModel":
         """Return a copy after one pass of Adagrad over the documents, in shuffled runs."""
@@ -124,49 +136,52 @@ class AttentionModel:
         for first in range(0, len(order), BATCH_RUNS):
             batch = order[first : first + BATCH_RUNS]
             rows, gradients = model.gradients(runs.inputs[batch], runs.targets[batch])
+            used, seen = (table["embedding"].take(rows, axis=0) for table in (weights, squares))
+            _adagrad(used, seen, gradients.pop("embedding"), EMBEDDING_SPEED * rate)
+            weights["embedding"][rows], squares["embedding"][rows] = used, seen
             for name, gradient in gradients.items():
-                at, step = (rows, 4 * rate) if name == "embedding" else (slice(None), rate)
-                squares[name][at] = seen = squares[name][at] + gradient * gradient
-                weights[name][at] -= step * gradient / np.sqrt(seen)
+                _adagrad(weights[name], squares[name], gradient, rate)
         return model
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Weights]:
         """Return the embedding rows that a batch uses, and the gradients of its summed log-loss."""
         weights, state, targets = self.weights, self._forward(inputs), targets.ravel()
         width = state.tokens.shape[-1]
-        is_real = targets != self.start_id
-        d_logits = state.odds
-        d_logits *= (is_real / state.total_odds)[:, None]
-        d_logits[np.arange(len(targets)), self.token_class[targets]] -= is_real
+        prior = np.exp(weights["bias"])
+        scale = (targets != self.start_id) / state.total_odds
+        excess = state.odds
+        wanted = state.total_odds / prior.take(self.token_class.take(targets))
+        excess.reshape(-1)[self._target_cells(targets)] -= wanted
 
-        d_sum = d_logits @ weights["output"].T
+        d_sum = _scaled(_project(excess, (weights["output"] * prior).T), scale)
         d_sum *= 1 - state.hidden * state.hidden
-        d_context = d_sum @ weights["value"].T
+        d_context = _scaled(_project(d_sum, weights["value"].T), 1 / state.total_attention)
         expected = _row_sums(d_context * state.context)
         d_context = d_context.reshape(state.queries.shape)
-        d_scores = d_context @ state.memory.mT
+        d_scores = d_context @ state.keys
         d_scores -= expected.reshape(*d_scores.shape[:-1], 1)
         d_scores *= state.attention
-        d_queries = (d_scores @ state.memory).reshape(-1, width)
+        d_queries = (d_scores @ state.values).reshape(-1, width)
         d_memory = state.attention.mT @ d_context
         d_memory += d_scores.mT @ state.queries
 
         d_embedded = np.zeros((len(inputs), inputs.shape[1] // STRIDE, STRIDE, width), d_sum.dtype)
         d_embedded[:, :-1] = d_memory[:, :, :STRIDE]
         d_embedded[:, 1:] += d_memory[:, :, STRIDE:]
-        d_embedded[:, 1:] += (d_sum + d_queries @ weights["query"].T).reshape(d_context.shape)
-        rows, places = np.unique(inputs.ravel(), return_inverse=True)
-        cells = (places[:, None] * width + np.arange(width)).ravel()
-        by_place = d_scores.reshape(-1, STRIDE, WINDOW).sum(axis=0)
+        d_tokens = d_sum + _project(d_queries, weights["query"].T)
+        d_embedded[:, 1:] += d_tokens.reshape(d_context.shape)
+        rows, d_rows = _sums_by_id(inputs.ravel(), d_embedded.reshape(-1, width))
+        by_place = _row_sums(d_scores.reshape(-1, STRIDE * WINDOW).T).reshape(STRIDE, WINDOW)
         gradients = {
-            "embedding": np.bincount(cells, d_embedded.ravel()).reshape(-1, width),
-            "query": state.tokens.T @ d_queries,
+            "embedding": d_rows,
+            "query": _outer_sum(state.tokens, d_queries),
             "distance": np.bincount(_DISTANCE[_IS_VISIBLE], by_place[_IS_VISIBLE]),
-            "value": state.context.T @ d_sum,
-            "output": state.hidden.T @ d_logits,
-            "bias": _row_sums(d_logits.T),
+            "value": _outer_sum(state.context, d_sum),
+            "output": _outer_sum(_scaled(state.hidden, scale), excess) * prior,
+            "bias": scale @ excess * prior,
         }
-        return rows, {name: each.astype(d_sum.dtype, copy=False) for name, each in gradients.items()}
+        kind = d_sum.dtype
+        return rows, {name: each.astype(kind, copy=False) for name, each in gradients.items()}
 
     def _forward(self, inputs: np.ndarray) -> _Pass:
         weights = self.weights
@@ -174,21 +189,66 @@ class AttentionModel:
         width = embedded.shape[-1]
         # Keys and values are the embeddings themselves: with a single head, their projections
         # fold into those of the query and of the result.
-        memory = sliding_window_view(embedded, WINDOW, axis=1)[:, ::STRIDE].mT
+        keys = _windows(np.ascontiguousarray(embedded.mT).mT).mT
+        values = _windows(embedded)
         tokens = embedded[:, STRIDE:].reshape(-1, width)
-        queries = (tokens @ weights["query"]).reshape(len(inputs), -1, STRIDE, width)
+        queries = _project(tokens, weights["query"]).reshape(len(inputs), -1, STRIDE, width)
 
-        attention = queries @ memory.mT
+        attention = queries @ keys
         np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
         attention *= np.exp(weights["distance"])[_DISTANCE] * _IS_VISIBLE
-        attention *= 1 / _row_sums(attention.reshape(-1, WINDOW)).reshape(*queries.shape[:-1], 1)
-        context = (attention @ memory).reshape(-1, width)
-
-        hidden = np.tanh(tokens + context @ weights["value"])
-        odds = hidden @ weights["output"]
-        odds += weights["bias"]
-        np.exp(odds, out=odds)
-        return _Pass(tokens, memory, queries, attention, context, hidden, odds, _row_sums(odds))
+        total = _row_sums(attention.reshape(-1, WINDOW))
+        context = _scaled((attention @ values).reshape(-1, width), 1 / total)
+
+        hidden = np.tanh(tokens + _project(context, weights["value"]))
+        odds = _project(hidden, weights["output"] * _LOG2_E)
+        output = np.exp2(odds, out=odds), odds @ np.exp(weights["bias"])
+        return _Pass(tokens, queries, keys, values, attention, total, context, hidden, *output)
+
+    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
+        """Return where each target's class lies in the flattened odds."""
+        rows = np.arange(targets.size) * len(self.weights["bias"])
+        return rows + self.token_class.take(targets.ravel())
+
+
+def _windows(runs: np.ndarray) -> np.ndarray:
+    """View each run's embeddings as overlapping windows, one per stride."""
+    run, token, feature = runs.strides
+    shape = len(runs), RUN_TOKENS // STRIDE, WINDOW, runs.shape[2]
+    return as_strided(runs, shape, (run, STRIDE * token, token, feature), writeable=False)
+
+
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,i->ij", rows, factors)
+
+
+def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    squares += gradient * gradient
+    weights -= rate * gradient / np.sqrt(squares)
+
+
+def _project(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Return ``rows @ matrix`` run by run, which keeps each product within the CPU's cache."""
+    runs = rows.reshape(-1, RUN_TOKENS, rows.shape[1])
+    return (runs @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return ``left.T @ right``, likewise run by run."""
+    left, right = (each.reshape(-1, RUN_TOKENS, each.shape[1]) for each in (left, right))
+    return (left.mT @ right).sum(axis=0)
+
+
+def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct ids and the sum of each one's rows, without sorting."""
+    is_used, place = np.zeros(ids.max() + 1, bool), np.empty(ids.max() + 1, np.int32)
+    is_used[ids] = True
+    used = np.flatnonzero(is_used)
+    place[used] = np.arange(len(used))
+    sums = np.zeros((len(used), rows.shape[1]), rows.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(place.take(ids), axis=0)
+    np.add.at(sums.reshape(-1), cells.ravel(), rows.ravel())
+    return used, sums
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

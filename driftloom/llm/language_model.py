@@ -21,10 +21,11 @@ from driftloom.scratch import materialize
 
 CONTEXT_BUCKETS = 61
 CLUSTERING_PASSES = 15
+SCORED_BYTES = 1 << 20
 # Changes are summed as integers, so the average does not depend on the order of the tasks.
 FIXED_POINT = 1 << 20
 
-_TOKENS = "doc_id long, row_key binary, is_training boolean, n_subwords long, ids binary"
+_DOCUMENT = "doc_id long, row_key binary, is_training boolean, n_subwords long"
 _CELLS = "cell long, amount long"
 
 
@@ -49,7 +50,9 @@ class Training:
     seed: int = 0
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, is_training: Column) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, is_training: Column
+) -> DataFrame:
     """Store the subword ``ids`` of every whole text, closed by ``end_id``, for the passes to come.
 
     A null text is the end id alone. A row for which ``is_training`` is null is not trained on.
@@ -63,7 +66,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, is_tr
 
     key = fingerprint("doc_id", "text").alias("row_key")
     texts = id_and_text(docs, key, is_training.alias("is_training"))
-    return materialize(map_blocks(texts, encode, _TOKENS))
+    return materialize(map_blocks(texts, encode, f"{_DOCUMENT}, ids binary"))
 
 
 def train_model(
@@ -97,7 +100,7 @@ def score_documents(encoded: DataFrame, vocabulary: Vocabulary, model: Attention
         carried = {name: block[name] for name in block.schema.names if name != "ids"}
         return {**carried, "score": sums / math.log(10)}
 
-    return map_blocks(encoded, score, _TOKENS.replace("ids binary", "score double"), column="ids")
+    return map_blocks(encoded, score, f"{_DOCUMENT}, score double", "ids", SCORED_BYTES)
 
 
 def _averaged(

@@ -6,6 +6,8 @@ places that no token can span, and only the pieces that are new to a worker are
 
 import hashlib
 import os
+import re
+import struct
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -16,16 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from driftloom.llm.texts import cut_binary, flat_bytes
+from driftloom.llm.texts import byte_strings, cut_binary, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_PIECES = 1_000_000
 LONGEST_REMEMBERED = 40
-PIECES_PER_CALL = 2048
 
 # UTF-8 lead bytes under which Unicode has white space.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's one, two.  Three 3.14 élan,\nNew line.\nx\n\nEnd \t of 字 text.. ok:\n (it) "
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_PROBE = f"{_LETTERS} It's one, two.  Three 3.14 élan,\nNew.\nx\n\nEnd \t of 字 it.. ok:\n (so) "
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,7 @@ class _PieceEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._id_type = id_type
         self._known: dict[bytes, bytes] = {}
 
@@ -79,14 +83,16 @@ class _PieceEncoder:
             self._opens_word[added.content.encode()[0]] = False
 
         self._may_cut = True
+        self._spelling = self._letter_spelling()
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._may_cut = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        if self.encode(pa.array([_PROBE]))[0].tolist() != whole:
+            self._may_cut, self._spelling, self._known = False, {}, {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
         cuts = self._cuts(data, text_bounds)
         pieces = cut_binary(data, cuts).dictionary_encode()
-        serialized = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
+        serialized = pa.array(self._ids_of(byte_strings(pieces.dictionary)), pa.large_binary())
         ids, piece_bounds = flat_bytes(serialized.take(pieces.indices))
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)]
         return ids.view(self._id_type), bounds // self._id_type.itemsize
@@ -113,17 +119,35 @@ class _PieceEncoder:
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, pieces))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), PIECES_PER_CALL):
-            places = missing[first : first + PIECES_PER_CALL]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._known) < REMEMBERED_PIECES
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = np.array(encoding.ids, self._id_type).tobytes()
-                if has_room and len(pieces[place]) <= LONGEST_REMEMBERED:
-                    self._known[pieces[place]] = found[place]
+        for place in missing:
+            piece = pieces[place]
+            ids = self._tokenize(piece.decode(errors="replace"))
+            found[place] = struct.pack(f"<{len(ids)}{self._id_type.char}", *ids)
+            if len(piece) <= LONGEST_REMEMBERED and len(self._known) < REMEMBERED_PIECES:
+                self._known[piece] = found[place]
         return found
 
+    def _tokenize(self, piece: str) -> list[int]:
+        """Hand a plain word straight to the model, at a third of the cost of the full pipeline."""
+        if self._spelling and _PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in self._model.tokenize(piece.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """Return what the steps before the model make of a leading space and of each letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        keeps_words = splitter is not None and len(splitter.pre_tokenize_str(_LETTERS * 2)) == 1
+        if not keeps_words or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+            return {}
+
+        def prepared(text: str) -> str:
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
+        space = prepared(" a").removesuffix(prepared("a"))
+        return str.maketrans({" ": space} | {letter: prepared(letter) for letter in _LETTERS})
+
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> _PieceEncoder:
