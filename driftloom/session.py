@@ -1,5 +1,6 @@
 """Session defaults, and how much work a task is given."""
 
+import threading
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
@@ -24,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -68,11 +71,12 @@ def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that tasks can import it uninstalled."""
     package = Path(__file__).parent
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")
-    # A package that is itself imported from an archive came with the application.
-    if archive.exists() or not package.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as sources:
-        for module in sorted(package.rglob("*.py")):
-            sources.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    spark.sparkContext.addPyFile(str(archive))
+    with _shipping:
+        # A package that is itself imported from an archive came with the application.
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as sources:
+            for module in sorted(package.rglob("*.py")):
+                sources.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
