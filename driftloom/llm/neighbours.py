@@ -186,7 +186,8 @@ def _nearest(vectors: DataFrame, queries: DataFrame, k: int, selector: Selector)
         numbers = table.agg(F.sum(F.size("embedding"))).first()[0] or 1
         return math.ceil(numbers / SHARD_NUMBERS)
 
-    parts = {"shard": n_parts(vectors), "block": n_parts(queries)}
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = {"shard": max(n_parts(vectors), cores), "block": n_parts(queries)}
 
     def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
         return table.select(
