@@ -16,7 +16,6 @@ LOGISTIC_MODEL_SCHEMA = (
     "features array<string>, means array<double>, deviations array<double>, "
     "weights array<double>, bias double"
 )
-MAX_SLOPE = 1e-6
 # With one class only, the best bias is infinite; this one is within 1e-13 of certainty.
 MAX_BIAS = 30.0
 
@@ -58,7 +57,8 @@ def fit_logistic(
     """Minimise the cross-entropy of a 0/1 label, with an optional ridge ``penalty``.
 
     A feature that is constant, empty or so large that its deviation overflows gets weight 0.
-    The gradient is checked on all rows, and a fit that falls short gets the next iteration limit.
+    ``tolerance`` bounds the loss's last change, and its root the gradient, which is checked on all
+    rows. A fit that falls short is repeated, without stopping early, to the next iteration limit.
 
     Raises:
         ArithmeticError: If the last limit does not suffice either.
@@ -77,8 +77,9 @@ def fit_logistic(
         fitted = estimator.setMaxIter(iterations).fit(examples)
         weights = fitted.coefficients.toArray().tolist()
         model = LogisticModel(list(features), means, deviations, weights, fitted.intercept)
-        if (slope := _steepest_slope(df, model, label, penalty)) <= MAX_SLOPE:
+        if (slope := _steepest_slope(df, model, label, penalty)) <= math.sqrt(tolerance):
             return model
+        estimator.setTol(0.0)
     raise ArithmeticError(f"no convergence in {iterations} iterations: the slope is {slope:g}")
 
 
