@@ -8,11 +8,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from driftloom.functions.conditions import holds
-from driftloom.functions.dates import epoch_micros
+from driftloom.functions.columns import quoted
+from driftloom.functions.conditions import any_of, holds
 from driftloom.operators.ordering import Ordering, Running
 from driftloom.operators.quantiles import Quantile
 from driftloom.scratch import materialize
@@ -81,7 +81,10 @@ class Census:
 def take_census(df: DataFrame, measures: Sequence[str], baseline: Column | None = None) -> Census:
     """Profile a table; ``baseline`` says which rows, if any, belong to that."""
     is_early = F.lit(False) if baseline is None else baseline
-    counts = materialize(_value_counts(df, measures, is_early))
+    # The size only picks a plan, so a count that a rerun task may inflate will do.
+    size = Observation()
+    counted = _value_counts(df, measures, is_early).observe(size, F.count("*").alias("rows"))
+    counts = materialize(counted)
     sums = {
         "below": Running("sum", "n", "before"),
         "total": Running("sum", "n", "all"),
@@ -89,7 +92,7 @@ def take_census(df: DataFrame, measures: Sequence[str], baseline: Column | None
         "early_total": Running("sum", "early_n", "all"),
         "mass": Running("sum", F.expr("n * value"), "all"),
     }
-    ranked = Ordering.measure(counts, ["value"], ["column"]).running(counts, sums)
+    ranked = Ordering.measure(counts, ["value"], ["column"], size.get["rows"]).running(counts, sums)
     figures = ranked.groupBy("column").agg(
         *(F.sum(name).alias(name) for name in ("n", "early_n", "n_null", "n_unique")),
         F.expr("max(try_divide(mass, total))").alias("mean"),
@@ -107,31 +110,29 @@ def take_census(df: DataFrame, measures: Sequence[str], baseline: Column | None
 
 
 def _value_counts(df: DataFrame, measures: Sequence[str], baseline: Column) -> DataFrame:
-    """Return a row for each value of a measure, and one for all values of each other column."""
-
-    def cell(name: str, kind: str) -> Column:
-        slots = {"value": "double", "whole": "bigint", "text": "string"}
-        slot, value = "text", F.col(name)
-        if name in measures or kind in ("float", "double"):
-            slot = "value"
-        elif kind == "timestamp_ntz":
-            slot, value = "whole", epoch_micros(name)
-        elif kind == "timestamp":
-            slot, value = "whole", F.unix_micros(name)
-        # Large integers that one double stands for are still told apart.
-        filled = {slot, "whole"} - {"text"} if kind.endswith("int") else {slot}
-        fields = ((value if each in filled else F.lit(None)).cast(slots[each]) for each in slots)
-        return F.struct(*(field.alias(each) for field, each in zip(fields, slots, strict=True)))
-
-    cells = F.posexplode(F.array(*(cell(*field) for field in df.dtypes))).alias("column", "cell")
+    """Return a row for each value of a measure, and one for all values of each other column.
+
+    Columns of one type share a slot. A shuffled row then holds one value, where several
+    ``count_distinct`` in one aggregation would make it as wide as the table.
+    """
+    cases: dict[str, list[str]] = {}
+    for number, (name, kind) in enumerate(df.dtypes):
+        cases.setdefault(kind, []).append(f"WHEN {number} THEN {quoted(name)}")
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(cases)}
+    cells = df.withColumn("_column", F.explode(F.lit(list(range(len(df.columns)))))).select(
+        F.col("_column").alias("column"),
+        holds(baseline).alias("is_early"),
+        *(F.expr(f"CASE _column {' '.join(cases[kind])} END").alias(slots[kind]) for kind in cases),
+    )
     distinct = (
-        df.select(holds(baseline).alias("is_early"), cells)
-        .groupBy("column", "cell.value", "cell.whole", "cell.text")
+        cells.groupBy("column", *slots.values())
         .agg(F.count("*").alias("rows"), F.count_if("is_early").alias("early"))
-        .withColumn("is_null", F.expr("value IS NULL AND whole IS NULL AND text IS NULL"))
+        .withColumn("is_null", ~any_of(map(F.isnotnull, slots.values())))
     )
     is_measure = F.col("column").isin([df.columns.index(name) for name in measures])
-    return distinct.groupBy("column", F.when(is_measure, F.col("value")).alias("value")).agg(
+    numeric = dict.fromkeys(slots[kind] for name, kind in df.dtypes if name in measures)
+    value = F.coalesce(*(F.col(slot).cast("double") for slot in numeric), F.expr("double(NULL)"))
+    return distinct.groupBy("column", F.when(is_measure, value).alias("value")).agg(
         F.expr("sum(IF(is_null, 0, rows))").alias("n"),
         F.expr("sum(IF(is_null, 0, early))").alias("early_n"),
         F.expr("sum(IF(is_null, rows, 0))").alias("n_null"),

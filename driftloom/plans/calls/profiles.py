@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftloom.catalog import job
 from driftloom.operators.binning import histograms
 from driftloom.operators.profiling import profile, sketch_profile
+from driftloom.session import spread
 from driftloom.sources.tables import read_table
 
 CONTINUOUS_MEASURES = ("pred_score", "latency_ms", "feature_age", "feature_income")
@@ -14,7 +15,8 @@ MEASURES = (*CONTINUOUS_MEASURES, "pred_label", "true_label", "errors")
 @job
 def prediction_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column exactly: type, nulls, distinct values, moments, quartiles and skew."""
-    return profile(read_table(spark, data_dir, "prediction_logs"), MEASURES)
+    logs = read_table(spark, data_dir, "prediction_logs")
+    return profile(spread(logs, "prediction_id"), MEASURES)
 
 
 @job

@@ -23,6 +23,7 @@ from driftloom.plans.monitoring.drift import (
     in_baseline,
     weekly_stability,
 )
+from driftloom.session import spread
 from driftloom.sources.outputs import (
     concurrently,
     output_folder,
@@ -55,7 +56,7 @@ def run_monitoring(
         return {"daily_metrics": daily, **write_outputs(folder, summaries)}
 
     def distributions() -> dict[str, DataFrame]:
-        census = take_census(logs, MEASURES, baseline=in_baseline(baseline_end))
+        census = take_census(spread(logs, "prediction_id"), MEASURES, in_baseline(baseline_end))
         profiles = [BinProfile.of(name, census.baseline[name]) for name in WATCHED_FEATURES]
         reports = {
             "weekly_drift": weekly_stability(logs, profiles, baseline_end),

@@ -154,6 +154,7 @@ def test_a_profile_covers_every_column_even_of_an_empty_table(sales):
     assert_rows(found, [*texts, ("price", "double", 1, 6, 5.5)])
     assert_rows(describe(sales.where("false")).select("n", "mean"), [(0, None)])
     assert profile(sales.drop("price")).count() == 2
+    assert_rows(profile(sales.where("price < 0")).select("n_unique", "mean"), [(0, None)] * 3)
 
 
 def test_correlation_uses_complete_pairs_and_is_null_for_constants(table):
