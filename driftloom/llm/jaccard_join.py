@@ -21,7 +21,7 @@ import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,6 +36,7 @@ from driftloom.session import ship_library
 DOCS_PER_CHUNK = 512
 SHINGLES_PER_DOC = 2048
 ROW_BYTES = 128
+MAX_TASKS = 200_000
 
 _SET = ["doc_id", "content"]
 _TILE = ["hub", "tile", "is_left", "is_right", "doc_id", "n_shingles", "shared", "marks"]
@@ -165,13 +166,19 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def profile(block: pa.Table, answers: pa.Table) -> pa.Table:
         return shingles.profile_block(block, answers, similarity, n_blocks)
 
-    def by_block() -> DataFrame:
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+    def evenly(df: DataFrame, number: str) -> GroupedData:
+        # Hashing so few keys would give some tasks several and others none.
+        tasks = min(n_blocks, MAX_TASKS)
+        return df.repartitionById(tasks, number).groupBy(number)
+
+    def blocks() -> GroupedData:
+        block = F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks))
+        return evenly(texts.withColumn("block", block), "block")
 
     packed = from_arrow_schema(shingles.COUNTS)
-    counts = by_block().groupBy("block").applyInArrow(count, packed)
-    totals = counts.groupBy("bucket").applyInArrow(shingles.total_bucket, packed)
-    answered = by_block().groupBy("block").cogroup(totals.groupBy("block"))
+    counts = blocks().applyInArrow(count, packed)
+    totals = evenly(counts, "bucket").applyInArrow(shingles.total_bucket, packed)
+    answered = blocks().cogroup(evenly(totals, "block"))
     return answered.applyInArrow(profile, from_arrow_schema(shingles.PROFILES))
 
 

@@ -16,7 +16,7 @@ import xxhash
 from driftloom.llm.texts import byte_strings, cut_binary, flat_bytes, lower_words
 from driftloom.operators.components import local_roots
 
-COUNTS = pa.schema({"block": "int64", "bucket": "int64", "keys": "binary", "counts": "binary"})
+COUNTS = pa.schema({"block": "int32", "bucket": "int32", "keys": "binary", "counts": "binary"})
 PROFILES = pa.schema(
     {
         "doc_id": "int64",
