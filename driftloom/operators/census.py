@@ -1,22 +1,26 @@
 """Exact profiles of all columns from one scan, by counting every distinct value once.
 
 Nulls, distinct values, moments, quartiles and a baseline's deciles are all read off those counts.
+The counts are first totalled in narrow bands of magnitude, so that only the few bands which hold a
+wanted rank have to be sorted.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftloom.functions.columns import quoted
 from driftloom.functions.conditions import any_of, holds
 from driftloom.operators.ordering import Ordering, Running
-from driftloom.operators.quantiles import Quantile
 from driftloom.scratch import materialize
+from driftloom.sources.outputs import concurrently, records_table
 
+# Doubles span 2,100 doublings of either sign, which bounds a column's bands at any size.
+BANDS_PER_DOUBLING = 32
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 DECILES = [tenths / 10 for tenths in range(11)]
 PROFILE_SCHEMA = (
@@ -25,6 +29,12 @@ PROFILE_SCHEMA = (
     "p75 double, max double, skew double"
 )
 
+_MAGNITUDE = "least(coalesce(log2(abs(value)), -1075), 1025) + 1075"
+_BAND = f"IF(value < 0, -1, 1) * floor({BANDS_PER_DOUBLING} * ({_MAGNITUDE}))"
+_SEARCH_SCHEMA = "column int, band bigint, tally string, below bigint, places array<bigint>"
+# The counts of all rows and of the baseline's, with the quantiles that are wanted of each.
+_TALLIES = {"n": [0, *QUARTILES.values(), 1], "early_n": DECILES}
+
 
 @dataclass(frozen=True)
 class Ranks:
@@ -33,12 +43,16 @@ class Ranks:
     n: int = 0
     marks: Sequence[tuple[float, int]] = ()
 
+    def rank(self, fraction: float) -> float:
+        """Return where a quantile lies among the sorted values, counted from 0."""
+        exact = Fraction(fraction).limit_denominator(10**9)
+        return (self.n - 1) * exact.numerator / exact.denominator
+
     def quantile(self, fraction: float) -> float | None:
         """Return one of the quantiles that were asked for, linearly interpolated."""
         if not self.n:
             return None
-        exact = Fraction(fraction).limit_denominator(10**9)
-        rank = (self.n - 1) * exact.numerator / exact.denominator
+        rank = self.rank(fraction)
         lower, upper = (
             max(value for value, below in self.marks if below <= place)
             for place in (math.floor(rank), math.ceil(rank))
@@ -78,34 +92,41 @@ class Census:
     baseline: dict[str, Ranks]
 
 
+@dataclass(frozen=True)
+class _Search:
+    """A band, how many values lie ``below`` it, and the wanted ``places`` among its own."""
+
+    column: int
+    band: int
+    tally: str
+    below: int
+    places: Sequence[int]
+    n_unique: int
+
+
 def take_census(df: DataFrame, measures: Sequence[str], baseline: Column | None = None) -> Census:
     """Profile a table; ``baseline`` says which rows, if any, belong to that."""
     is_early = F.lit(False) if baseline is None else baseline
-    # The size only picks a plan, so a count that a rerun task may inflate will do.
-    size = Observation()
-    counted = _value_counts(df, measures, is_early).observe(size, F.count("*").alias("rows"))
-    counts = materialize(counted)
-    sums = {
-        "below": Running("sum", "n", "before"),
-        "total": Running("sum", "n", "all"),
-        "early_below": Running("sum", "early_n", "before"),
-        "early_total": Running("sum", "early_n", "all"),
-        "mass": Running("sum", F.expr("n * value"), "all"),
-    }
-    ranked = Ordering.measure(counts, ["value"], ["column"], size.get["rows"]).running(counts, sums)
-    figures = ranked.groupBy("column").agg(
-        *(F.sum(name).alias(name) for name in ("n", "early_n", "n_null", "n_unique")),
-        F.expr("max(try_divide(mass, total))").alias("mean"),
-        F.expr("sum(n * pow(value - try_divide(mass, total), 2))").alias("squares"),
-        F.expr("sum(n * pow(value - try_divide(mass, total), 3))").alias("cubes"),
-        _marks("", [0, *QUARTILES.values(), 1]),
-        _marks("early_", DECILES),
+    counts = materialize(_value_counts(df, measures, is_early).withColumn("band", F.expr(_BAND)))
+    totals = counts.groupBy("column", "band").agg(
+        *(F.sum(name).alias(name) for name in (*_TALLIES, "n_null", "n_unique")),
+        F.expr("coalesce(sum(n * value), 0)").alias("mass"),
+    )
+    bands: list[list[Row]] = [[] for _ in df.columns]
+    for band in sorted(totals.collect()):
+        bands[band.column].append(band)
+
+    measured = {number: bands[number] for number in map(df.columns.index, measures)}
+    means = [_total(each, "mass") / max(_total(each, "n"), 1) for each in bands]
+    ranks, moments = concurrently(
+        df.sparkSession, [lambda: _find_ranks(counts, measured), lambda: _moments(counts, means)]
     )
-    found = {df.columns[row.column]: row for row in figures.collect()}
-    early = {name: Ranks(row.early_n, row.early_marks) for name, row in found.items()}
     return Census(
-        [_profile(*field, found.get(field[0])) for field in df.dtypes],
-        {name: early.get(name, Ranks()) for name in measures},
+        [
+            _profile(*field, bands[number], ranks.get((number, "n"), Ranks()), moments.get(number))
+            for number, field in enumerate(df.dtypes)
+        ],
+        {df.columns[number]: ranks[number, "early_n"] for number in measured},
     )
 
 
@@ -140,27 +161,73 @@ def _value_counts(df: DataFrame, measures: Sequence[str], baseline: Column) -> D
     )
 
 
-def _marks(prefix: str, fractions: Iterable[float]) -> Column:
-    """Collect the values whose ranks touch a quantile's: at most two for each."""
-    below, n = f"coalesce({prefix}below, 0)", f"{prefix}n"
-    ranks = (Quantile("value", fraction).rank_sql(f"{prefix}total") for fraction in fractions)
-    touches = " OR ".join(f"{rank} > {below} - 1 AND {rank} < {below} + {n}" for rank in ranks)
-    mark = f"IF(value IS NOT NULL AND {n} > 0 AND ({touches}), struct(value, {below}), NULL)"
-    return F.collect_list(F.expr(mark)).alias(f"{prefix}marks")
+def _total(bands: Iterable[Row], figure: str) -> float:
+    return sum(band[figure] for band in bands)
+
+
+def _searches(bands: Sequence[Row], tally: str) -> Iterator[_Search]:
+    """Walk up one column's bands and name those that hold a value next to a wanted quantile."""
+    ranks = map(Ranks(_total(bands, tally)).rank, _TALLIES[tally])
+    wanted = {nearest(rank) for rank in ranks for nearest in (math.floor, math.ceil)}
+    below = 0
+    for band in bands:
+        end = below + band[tally]
+        if places := [place - below for place in wanted if below <= place < end]:
+            yield _Search(band.column, band.band, tally, below, places, band.n_unique)
+        below = end
+
+
+def _find_ranks(
+    counts: DataFrame, bands: Mapping[int, Sequence[Row]]
+) -> dict[tuple[int, str], Ranks]:
+    """Return the ranks by column and tally. A quantile takes at most two bands and two values."""
+    marks = {(column, tally): [] for column in bands for tally in _TALLIES}
+    searches = [search for column, tally in marks for search in _searches(bands[column], tally)]
+    listed = F.broadcast(records_table(counts.sparkSession, searches, _SEARCH_SCHEMA))
+    values = (
+        counts.join(listed, ["column", "band"])
+        .withColumn("n", F.expr("IF(tally = 'n', n, early_n)"))
+        .where("n > 0")
+    )
+    n_values = sum(search.n_unique for search in searches)
+    ordering = Ordering.measure(values, ["value"], ["column", "tally", "band"], n_values)
+    found = (
+        ordering.running(values, {"upto": Running("sum", "n")})
+        .where("exists(places, place -> upto - n <= place AND place < upto)")
+        .selectExpr("column", "tally", "value", "below + upto - n")
+    )
+    for column, tally, value, below in found.collect():
+        marks[column, tally].append((value, below))
+    return {
+        (column, tally): Ranks(_total(bands[column], tally), tuple(sorted(each)))
+        for (column, tally), each in marks.items()
+    }
+
+
+def _moments(counts: DataFrame, means: list[float]) -> dict[int, Row]:
+    """Sum the squared and the cubed distances of each column's values from its mean."""
+    centred = counts.withColumn("mean", F.get(F.lit(means), "column")).groupBy("column", "mean")
+    sums = centred.agg(
+        F.expr("sum(n * pow(value - mean, 2))").alias("squares"),
+        F.expr("sum(n * pow(value - mean, 3))").alias("cubes"),
+    )
+    return {row.column: row for row in sums.collect()}
 
 
-def _profile(name: str, kind: str, row: Row | None) -> ColumnProfile:
-    if row is None:
+def _profile(
+    name: str, kind: str, bands: Sequence[Row], ranks: Ranks, moments: Row | None
+) -> ColumnProfile:
+    if not bands:
         return ColumnProfile(name, kind)
-    n, n_rows = row.n, row.n + row.n_null
-    null_pct, unique_pct = 100 * row.n_null / n_rows, 100 * row.n_unique / n_rows
-    counts = name, kind, row.n_null, null_pct, row.n_unique, unique_pct
-    if not row.marks:
+    n, n_null, n_unique = (_total(bands, figure) for figure in ("n", "n_null", "n_unique"))
+    null_pct, unique_pct = 100 * n_null / (n + n_null), 100 * n_unique / (n + n_null)
+    counts = name, kind, n_null, null_pct, n_unique, unique_pct
+    if not ranks.marks:
         return ColumnProfile(*counts)
-    low, *quartiles, high = map(Ranks(n, row.marks).quantile, [0, *QUARTILES.values(), 1])
+    low, *quartiles, high = map(ranks.quantile, _TALLIES["n"])
     std = skew = None
     if n > 1:
-        std = 0.0 if low == high else math.sqrt(row.squares / (n - 1))
+        std = 0.0 if low == high else math.sqrt(moments.squares / (n - 1))
     if n > 2:
-        skew = std and n / ((n - 1) * (n - 2)) * row.cubes / std / std / std
-    return ColumnProfile(*counts, row.mean, std, low, *quartiles, high, skew)
+        skew = std and n / ((n - 1) * (n - 2)) * moments.cubes / std / std / std
+    return ColumnProfile(*counts, moments.mean, std, low, *quartiles, high, skew)
