@@ -185,8 +185,8 @@ def run_loan_etl(
 ) -> EtlRun:
     """Turn an export into a new version of the feature store, and log the run.
 
-    The features are plain Parquet in ``store/version=<n>``. A rerun on the same export adds no
-    version. The log and the reports go to a folder of ``log_dir`` named for the run.
+    A plain Parquet read of ``store`` gives the latest version, and a rerun on the same export
+    adds none. The log and the reports go to a folder of ``log_dir`` named for the run.
     ``options`` go to Spark's reader; CSV whose fields span lines needs ``multiLine=True``.
     """
     log = RunLog()

@@ -11,8 +11,15 @@ from driftloom.operators.duplicates import keep_last
 from driftloom.operators.joins import stack_labelled
 from driftloom.operators.selection import cut_into_batches
 from driftloom.plans.loans.rules import APPLICATION_GATE
-from driftloom.sources.files import FORMATS, folder_size, read_files, write_files
-from driftloom.sources.outputs import concurrently, output_folder, records_table, write_outputs
+from driftloom.sources.files import FORMATS, FileFormat, folder_size, read_files, write_files
+from driftloom.sources.outputs import (
+    concurrently,
+    output_folder,
+    records_table,
+    superseding,
+    write_output,
+    write_outputs,
+)
 from driftloom.sources.stores import KeyedTable, by_hash
 from driftloom.sources.tables import SCHEMAS, read_table
 
@@ -43,12 +50,13 @@ def format_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Export the loans in four file formats, report their sizes and return each as read back."""
     records = read_table(spark, data_dir, "loan_records")
     folder = output_folder(spark, out_dir)
-    paths = {kind: f"{folder}/loans_{kind}" for kind in FORMATS}
-    writes = [
-        partial(write_files, records, path, kind, "overwrite") for kind, path in paths.items()
-    ]
-    concurrently(spark, writes)
 
+    def export(kind: FileFormat) -> tuple[FileFormat, str]:
+        with superseding(spark, folder, f"loans_{kind}") as path:
+            write_files(records, path, kind)
+        return kind, f"{folder}/loans_{kind}"
+
+    paths = dict(concurrently(spark, [partial(export, kind) for kind in FORMATS]))
     sizes = {kind: folder_size(spark, path) for kind, path in paths.items()}
     write_outputs(folder, {"format_sizes": stack_labelled(sizes, "file_format")})
     copies = {kind: read_files(spark, path, kind, records.schema) for kind, path in paths.items()}
@@ -61,9 +69,10 @@ def approved_loans_export(
 ) -> DataFrame:
     """Publish the approved loans as Parquet, verify the files and read four columns back."""
     approved = read_table(spark, data_dir, "loan_records").where(F.col("approved") == 1)
-    path = f"{output_folder(spark, out_dir)}/approved_loans"
-    write_files(approved, path, "parquet", "overwrite")
+    folder = output_folder(spark, out_dir)
+    write_output(folder, "approved_loans", approved)
 
+    path = f"{folder}/approved_loans"
     published = read_files(spark, path, "parquet")
     n_expected, n_found = concurrently(spark, [approved.count, published.count])
     if (n_found, published.dtypes) != (n_expected, approved.dtypes):

@@ -77,20 +77,18 @@ def read_csv(
     return nan_to_null(spark.read.options(**settings).csv(path, as_text).select(*present))
 
 
-def write_files(
-    df: DataFrame, path: str, file_format: FileFormat, mode: str = "error", **options: Any
-) -> None:
-    """Write a folder that :func:`read_files` reads back unchanged.
+def write_files(df: DataFrame, path: str, file_format: FileFormat, **options: Any) -> None:
+    """Write a new folder that :func:`read_files` reads back unchanged.
 
     The one exception is CSV, where empty text comes back as null. ``options``, such as
     ``compression`` or ``sep``, go to Spark's writer.
     """
     if file_format == "json":
-        _json_arrays(df).write.options(maxRecordsPerFile=1, **options).mode(mode).text(path)
+        _json_arrays(df).write.options(maxRecordsPerFile=1, **options).text(path)
         return
     defaults = {**_TIME_FORMATS, **(_CSV_OPTIONS if file_format == "csv" else {})}
     source, _ = _READERS[file_format]
-    df.write.format(source).options(**{**defaults, **options}).mode(mode).save(path)
+    df.write.format(source).options(**{**defaults, **options}).save(path)
 
 
 def folder_size(spark: SparkSession, path: str) -> DataFrame:

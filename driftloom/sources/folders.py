@@ -2,12 +2,15 @@
 
 import uuid
 from collections.abc import Collection
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from driftloom.scratch import hadoop_path
 
+ARCHIVE = "_earlier"
+
 
 class Folder:
     """A folder whose entries go by relative names. It can discard only what it has made itself."""
@@ -23,6 +26,10 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern)) or []
         return [match.getPath().toString()[skipped:] for match in matches]
 
+    def holds(self, name: str) -> bool:
+        """Return whether there is a file or folder of this name."""
+        return self._files.exists(self._at(name))
+
     def read(self, name: str) -> str:
         """Return a text file."""
         stream = self._files.open(self._at(name))
@@ -55,6 +62,12 @@ class Folder:
         if not self._files.rename(self._at(draft), self._at(name)):
             raise OSError(f"could not rename {draft} to {self._at(name).toString()}")
 
+    def archive(self, name: str) -> None:
+        """Keep an entry as ``_earlier/<time>/<name>``, where readers of the folder skip it."""
+        shelf = f"{ARCHIVE}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._files.mkdirs(self._at(shelf))
+        self.reveal(name, f"{shelf}/{name}")
+
     def discard_all_but(self, needed: Collection[str]) -> None:
         """Remove what this object has made, unless it or an entry directly in it is needed."""
         for name in self._made - {*needed, *(each.rpartition("/")[0] for each in needed)}:
@@ -62,7 +75,7 @@ class Folder:
             self._made.remove(name)
 
     def _refuse_existing(self, name: str) -> None:
-        if self._files.exists(self._at(name)):
+        if self.holds(name):
             raise FileExistsError(f"another writer has made {self._at(name).toString()}")
 
     def _at(self, name: str) -> JavaObject:

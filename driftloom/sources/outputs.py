@@ -2,8 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 from typing import Any, TypeVar
@@ -31,16 +32,31 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [each.result() for each in running]
 
 
+@contextmanager
+def superseding(spark: SparkSession, path: str, name: str) -> Iterator[str]:
+    """Yield a free path to write to; what is written there ends up as ``path/name``.
+
+    Whatever held that name stays in place until the write has succeeded, and is then archived in
+    ``path/_earlier``. Nothing is deleted.
+    """
+    folder = Folder(spark, path)
+    draft = f"_draft-{uuid.uuid4().hex}" if folder.holds(name) else name
+    yield f"{path}/{draft}"
+    if draft != name:
+        folder.archive(name)
+        folder.reveal(draft, name)
+
+
 def write_output(
     folder: str, name: str, df: DataFrame, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
     """Write a table as Parquet to ``folder/name`` and return it as read from there.
 
-    A rerun replaces that one output; nothing else in the folder is touched.
+    A rerun supersedes that one output; nothing else in the folder is touched.
     """
-    path = f"{folder}/{name}"
-    df.write.options(**options).partitionBy(*partition_by).mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with superseding(df.sparkSession, folder, name) as path:
+        df.write.options(**options).partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
 def write_outputs(
@@ -56,7 +72,8 @@ def publish_version(path: str, df: DataFrame) -> DataFrame:
     """Store a table as ``path/version=<n>``, unless the last version equals it, and read it back.
 
     A version appears whole or not at all, and a rerun on the same input adds none. Earlier
-    versions are left as they are, so a model's training data can always be read again.
+    versions are archived in ``path/_earlier``: a plain read of ``path`` gives the latest alone,
+    and a model's training data can always be read again.
     """
     spark, folder = df.sparkSession, Folder(df.sparkSession, path)
 
@@ -71,12 +88,16 @@ def publish_version(path: str, df: DataFrame) -> DataFrame:
     # Readers of the whole folder skip names that start with an underscore.
     draft = folder.make(f"_draft-{uuid.uuid4().hex}")
     df.write.mode("append").parquet(f"{path}/{draft}")
-    last = max((int(name.partition("=")[2]) for name in folder.glob("version=*")), default=0)
+    versions = {int(name.partition("=")[2]) for name in folder.glob("version=*")}
+    last = max(versions, default=0)
     if last and digest(draft) == digest(f"version={last}"):
         folder.discard_all_but([])
-        return stored(f"version={last}")
-    folder.reveal(draft, f"version={last + 1}")
-    return stored(f"version={last + 1}")
+    else:
+        last += 1
+        folder.reveal(draft, f"version={last}")
+    for number in versions - {last}:
+        folder.archive(f"version={number}")
+    return stored(f"version={last}")
 
 
 def records_table(spark: SparkSession, records: Iterable[Any], schema: str) -> DataFrame:

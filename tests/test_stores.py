@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from driftloom.sources.folders import Folder
-from driftloom.sources.outputs import publish_version
+from driftloom.sources.outputs import publish_version, write_output
 from driftloom.sources.stores import KeyedTable, StoredTable, by_day, by_hash
 from tests.helpers import assert_rows
 
@@ -88,7 +88,26 @@ def test_the_highest_version_wins_in_any_order(spark, table, tmp_path, fan_in):
     assert_rows(store.rows_for(table("k string", ["b", "z"])), [("b", 1, 8)])
 
 
-def test_only_a_changed_table_becomes_a_new_version(table, tmp_path):
+def test_only_a_changed_table_becomes_a_new_version(spark, table, tmp_path):
     for rows in ([(1, None)], [(1, None)], [(None, 1)]):
         assert_rows(publish_version(str(tmp_path), table("a int, b int", rows)), rows)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=1", "version=2"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_earlier", "version=2"]
+    assert_rows(spark.read.parquet(str(tmp_path)), [(None, 1, 2)])
+    [first] = tmp_path.glob("_earlier/*/version=1")
+    assert_rows(spark.read.parquet(str(first)), [(1, None)])
+
+
+def test_a_replaced_output_is_kept_with_all_that_lay_in_it(spark, table, tmp_path):
+    first = write_output(str(tmp_path), "report", table("a int", [1]))
+    (tmp_path / "report" / "_remarks.txt").write_text("checked")
+    assert_rows(write_output(str(tmp_path), "report", first.selectExpr("a + 1 AS a")), [(2,)])
+    [earlier] = tmp_path.glob("_earlier/*/report")
+    assert_rows(spark.read.parquet(str(earlier)), [(1,)])
+    assert (earlier / "_remarks.txt").read_text() == "checked"
+
+
+def test_a_failed_write_leaves_the_last_output_in_place(spark, table, tmp_path):
+    write_output(str(tmp_path), "report", table("a int", [1]))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_output(str(tmp_path), "report", spark.range(1).selectExpr("1 div id AS a"))
+    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(1,)])
