@@ -3,6 +3,7 @@
 Every source is shuffled by a hash of its documents and read from the start until its budget is
 spent. A budget above the source's size takes whole epochs first. Distributed prefix sums tell each
 document where it lies in its source, so even the largest source is never gathered in one task.
+Only keys and sizes are sorted; a text learns its fate from the key at which its source is cut.
 """
 
 from collections.abc import Mapping, Sequence
@@ -45,40 +46,54 @@ def allocate_words(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A null or blank text has size 0 and gives nothing. The null source is a source like any other.
     Rows with a null or repeated id count like all others. An empty table gives no rows.
     """
-    sizes = materialize(
-        docs.select(
-            F.col("doc_id").cast("long"),
-            F.col("source").cast("string"),
-            F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
-            fingerprint("doc_id", "source", "text").alias("row_key"),
-        )
-    )
-    drawn = sizes.withColumn("draw", F.xxhash64("row_key", F.lit(recipe.seed)))
-    placed = with_prefix_sums(drawn, ["draw", "row_key"], {"before": F.col("size")}, by=["source"])
-    targets = _targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
     taken = F.expr("epochs * size + greatest(0, least(size, remainder - before))").alias("taken")
-    return join_null_safe(placed, materialize(targets), ["source"]).select(
-        "doc_id", "size", "source_size", "target", taken, "source", "row_key"
-    )
+    placed = _place(docs, recipe)
+    return placed.select("doc_id", "size", "source_size", "target", taken, "source", "row_key")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Return the mix itself: the rows of ``docs``, each once for every epoch that reaches it.
 
     The one document of a source at which its budget ends is cut after the last word that fits.
-    Repeats keep their id. Rows that agree in id, source and text are taken to agree in the rest.
-    Odd rows are treated as in :func:`allocate_words`.
+    Repeats keep their id. Odd rows are treated as in :func:`allocate_words`. Where the budget ends
+    among rows that agree in id, source and text, one of them stands for all in the last epoch.
+
+    The texts meet a stored table of one row per source. While that is small enough to broadcast
+    they stay where they are; beyond that, adaptive execution splits a dominant source.
     """
-    shares = allocate_words(docs, recipe).where("taken > 0").select("row_key", "size", "taken")
-    rows = docs.select(
-        fingerprint("doc_id", "source", "text").alias("row_key"), F.struct("*").alias("row")
-    ).dropDuplicates(["row_key"])
-    words_left = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
-    copies = rows.join(shares, "row_key").select("row", "size", words_left.alias("words_left"))
+    last = F.struct("draw", "row_key", F.expr("remainder - before AS words"), "size")
+    reached = _place(docs, recipe).where("before <= remainder")
+    cuts = materialize(reached.groupBy("source", "epochs").agg(F.max(last).alias("cut")))
+    keyed = docs.select(*_sort_keys(recipe), F.struct("*").alias("row"))
+    rows = join_null_safe(keyed.where(F.col("row.text").rlike(WORD)), cuts, ["source"])
+
+    is_early = "draw < cut.draw OR (draw = cut.draw AND row_key < cut.row_key)"
+    whole = rows.selectExpr("row", f"explode(array_repeat(0, int(epochs) + int({is_early})))")
+    at_cut = (
+        rows.where("row_key = cut.row_key AND cut.words > 0")
+        .dropDuplicates(["row_key"])
+        .selectExpr("row", "cut.size", "explode(sequence(cut.words, 1, -cut.size)) AS words_left")
+    )
     first_words = F.format_string(r"^(?:\s*+\S++){%d}+", "words_left")
     text = F.when(F.expr("words_left < size"), F.regexp_substr("row.text", first_words))
-    cut = F.col("row").withField("text", text.otherwise(F.col("row.text")))
-    return copies.select(cut.alias("row")).select("row.*")
+    shortened = F.col("row").withField("text", text.otherwise(F.col("row.text")))
+    return whole.select("row").union(at_cut.select(shortened)).select("row.*")
+
+
+def _sort_keys(recipe: Recipe) -> list[Column]:
+    """Return ``source``, and the ``draw`` and ``row_key`` that order the rows within it."""
+    row_key = fingerprint("doc_id", "source", "text")
+    draw = F.xxhash64(row_key, F.lit(recipe.seed))
+    return [F.col("source").cast("string"), draw.alias("draw"), row_key.alias("row_key")]
+
+
+def _place(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Give each row its ``size``, the words ``before`` it in its source, and the source's plan."""
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
+    sizes = materialize(docs.select(F.col("doc_id").cast("long"), size, *_sort_keys(recipe)))
+    placed = with_prefix_sums(sizes, ["draw", "row_key"], {"before": F.col("size")}, by=["source"])
+    targets = _targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
+    return join_null_safe(placed, materialize(targets), ["source"])
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -67,6 +67,13 @@ def test_the_mix_holds_the_allocated_words(odd_docs):
     assert found == allocated
 
 
+@pytest.mark.parametrize(("words", "whole", "rest"), [(60, 20, None), (82, 27, "a"), (9, 3, None)])
+def test_a_budget_may_end_among_repeated_rows(table, words, whole, rest):
+    docs = table(SOURCED, [(1, "a b c", "x")] * 20 + [(2, " ", "x"), (3, None, "x")])
+    mixed = Counter(row.text for row in mix_sources(docs, Recipe({"x": 1}, words / 60)).collect())
+    assert mixed == Counter({"a b c": whole, rest: rest is not None})
+
+
 def test_named_weights_leave_out_other_sources_and_stop_at_the_limit(table):
     docs = table(SOURCED, [(1, "a b", "x"), (2, "c d e", None), (3, "f g h i j", "other")])
     allocation = allocate_words(docs, Recipe({"x": 1, None: 1}, scale=10, max_epochs=3))
