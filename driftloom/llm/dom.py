@@ -33,7 +33,14 @@ _TAGS = {
     Role.CLUTTER: "nav aside footer menu dialog",
 }
 _ROLES = {tag: role for role, tags in _TAGS.items() for tag in tags.split()}
-_UNREAD = set("script style title template noscript iframe svg select textarea button".split())
+_BOXES = set("address body center details div fieldset figure hgroup html section summary".split())
+_UNREAD = set(
+    "annotation audio button canvas datalist iframe noscript object script select style svg "
+    "template textarea title video".split()
+)
+# Stands for the enclosing block within an unread element, whose tags affect nothing outside it.
+_SEALED = "#sealed"
+_PROSE = set("p h1 h2 h3 h4 h5 h6".split())
 _VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rt "
@@ -92,6 +99,7 @@ class Page(HTMLParser):
 
     Inline tags only tell how much of a run is linked, and ``br`` ends a run. Missing end tags are
     implied as browsers do it, stray ones are ignored, and what is never displayed is left out.
+    Any other tag, such as a custom element or a formula, is inline within text and else a block.
     """
 
     def __init__(self, html: str) -> None:
@@ -112,7 +120,7 @@ class Page(HTMLParser):
             if tag in ("br", "hr"):
                 self._end_run()
             return
-        is_block = tag not in _INLINE and tag not in _UNREAD
+        is_block = self._opens_block(tag)
         while is_block and self._open[-1].block_tag in _CLOSES.get(tag, ("p",)):
             self.handle_endtag(self._open[-1].block_tag)
         _, block_tag, block, is_unread, is_link = self._open[-1]
@@ -120,6 +128,8 @@ class Page(HTMLParser):
         if is_block:
             self._end_run()
             block_tag, block = tag, self._add(_ROLES.get(tag, Role.BOX), _cues(attrs))
+        elif tag in _UNREAD:
+            block_tag = _SEALED
         self._open.append(_Open(tag, block_tag, block, is_unread, is_link or tag == "a"))
         self._n_open[tag] += 1
 
@@ -145,6 +155,14 @@ class Page(HTMLParser):
         """Skip ``<![...]>`` as a browser does, where the base class may raise."""
         return self.parse_bogus_comment(i)
 
+    def _opens_block(self, tag: str) -> bool:
+        within = self._open[-1].block_tag
+        if within == _SEALED or tag in _INLINE or tag in _UNREAD:
+            return False
+        if tag in _ROLES or tag in _BOXES:
+            return True
+        return within not in _PROSE and not any(map(str.strip, self._run))
+
     def _add(self, *fields: int) -> int:
         parent = self._open[-1].block
         self.nodes.append(Node(len(self.nodes) - parent, self.nodes[parent].depth + 1, *fields))

@@ -81,6 +81,28 @@ def test_blocks_are_cut_decoded_and_collapsed():
     assert list(page.texts.values()) == ["a bc &!", "d", "ef", "g", "h", "i"]
 
 
+@pytest.mark.parametrize(
+    "insert",
+    [
+        "<button><div>no</div></button>b",
+        "<noscript><p>no</p></noscript>b",
+        "<svg><g><path/><text>no</text></g></svg>b",
+        "<select><option>no<option>no</select>b",
+        "<video><source>no</video>b",
+        "<glossary-term>b</glossary-term>",
+        "<math><mi>b</mi><annotation>no</annotation></math>",
+    ],
+)
+def test_an_insert_neither_cuts_its_block_nor_shows_hidden_text(insert):
+    for tag in ("p", "li", "div"):
+        assert list(Page(f"<{tag}>a {insert} c</{tag}>d").texts.values()) == ["a b c", "d"]
+
+
+def test_custom_elements_outside_text_are_blocks():
+    page = Page("<site-menu>a</site-menu> <site-story>b</site-story>")
+    assert list(page.texts.values()) == ["a", "b"]
+
+
 def test_decoding_finds_the_best_consistent_choice():
     forest = Forest.of([Page("<div><p>a</p><p>b<br>c</p><div></div></div>d")])
     elements = np.flatnonzero(forest.role != Role.TEXT)
