@@ -18,21 +18,26 @@ from driftloom.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality,
 from driftloom.llm.token_store import read_token_store, write_token_store
 from driftloom.llm.tokenizing import Vocabulary
 from driftloom.llm.unigram import unigram_scores
-from driftloom.scratch import materialize, scratch_folder
-from driftloom.session import spread
+from driftloom.scratch import hadoop_path, materialize, scratch_folder
 from driftloom.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 TRAINING_MIX = Recipe(weights=(5, 2, 1), scale=1.5, max_epochs=2)
+# By default Spark cuts a file no finer than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 logger = logging.getLogger(__name__)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read a table of texts; if it has fewer splits than there are cores, deal it out by id."""
-    table = spark.read.parquet(table_path(data_dir, name))
-    return spread(table, "page_id" if name == "pages" else "doc_id")
+    path, key = table_path(data_dir, name), "page_id" if name == "pages" else "doc_id"
+    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    files, location = hadoop_path(spark, path)
+    stored = files.getContentSummary(location)
+    splits = stored.getFileCount() + stored.getLength() // SMALLEST_SPLIT_BYTES
+    return table.repartition(cores, key) if splits < cores else table
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
