@@ -7,9 +7,14 @@ Batet ("C-sanitized: a privacy model for document redaction and sanitization", 2
 
     PMI(c; t) / IC(c) = log(P(c | t) / P(c)) / -log P(c)
 
-The probabilities are document counts over the whole corpus. In the documents that hold an entity,
-a term that discloses too much of it is generalised to its first letters, or removed if those still
-disclose too much. Documents without an entity are never changed.
+The probabilities are document counts over the whole corpus. Every entity is scored, however rare;
+so that few sightings weigh less than many, ``P(c | t)`` is smoothed towards ``P(c)``::
+
+    P(c | t) = (n_both + prior_docs * P(c)) / (n_term + prior_docs)
+
+In the documents that hold an entity, a term that discloses too much of it is generalised to its
+first letters, or removed if those still disclose too much. Documents without an entity are never
+changed.
 
 Everything here is Spark SQL. Positions count code points from 0, and ends are exclusive. A null
 text holds nothing and stays null. Every input row gives one output row, whatever its id.
@@ -36,19 +41,19 @@ class Policy:
     """Which terms count as revealing.
 
     Attributes:
-        max_disclosure: A term is treated from this disclosure on; 1 means that it is only ever
-            seen with the entity.
+        max_disclosure: A term is treated from this disclosure on; 0 means that it says nothing
+            about the entity, and 1 that it makes the entity certain.
         reach: A term co-occurs with an entity if it stands within this many characters of it, and
             not beyond the next match of the same pattern. This keeps a directory of thousands of
             addresses from pairing every name with every address.
-        min_contexts: In how many different surroundings the two must co-occur. One sighting, or
-            many copies of it, would make every rare word look like proof.
+        prior_docs: Each term counts as seen in this many more documents, in which the entity is as
+            common as anywhere. One sighting is then evidence but not proof; 0 gives plain counts.
         stem_chars: The letters that a generalised term keeps.
     """
 
     max_disclosure: float = 0.8
     reach: int = 250
-    min_contexts: int = 3
+    prior_docs: float = 1.0
     stem_chars: int = 2
 
 
@@ -230,14 +235,15 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
         F.array_join(F.sort_array(F.collect_set("context")), " ").alias("context"),
     )
     contexts = materialize(holders.groupBy("entity", "context").agg(F.sum("copies").alias("n")))
-    entities = materialize(_well_attested(contexts, ["entity"], "n_entity", policy))
+    entities = materialize(contexts.groupBy("entity").agg(F.sum("n").alias("n_entity")))
     forms = F.array_union(_terms("context"), F.transform(_terms("context"), stem))
     # Stored, so that the contexts of a very common entity are not all expanded in its one task.
     sightings = materialize(contexts.join(entities, "entity")).withColumn("term", F.explode(forms))
-    pairs = _well_attested(sightings, ["entity", "n_entity", "term"], "n_both", policy)
+    pairs = sightings.groupBy("entity", "n_entity", "term").agg(F.sum("n").alias("n_both"))
 
-    information = F.log(F.lit(texts.count()) / F.col("n_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("n_term")), information)
+    share, prior = F.col("n_entity") / texts.count(), policy.prior_docs
+    given_term = (F.col("n_both") + prior * share) / (F.col("n_term") + prior)
+    disclosure = 1 - F.try_divide(F.log(given_term), F.log(share))
     risky = materialize(
         materialize(pairs)
         .join(term_counts.union(stem_counts), "term")
@@ -251,11 +257,6 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
     return treated.join(stems, ["entity", "stem"], "left").withColumn("must_go", must_go)
 
 
-def _well_attested(contexts: DataFrame, keys: list[str], count: str, policy: Policy) -> DataFrame:
-    counted = contexts.groupBy(*keys).agg(F.sum("n").alias(count), F.count("*").alias("contexts"))
-    return counted.where(F.col("contexts") >= policy.min_contexts).drop("contexts")
-
-
 def _term_spans(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
     """Find the revealing terms anywhere in the texts that hold the entity they reveal."""
     holders = mentions.join(revealing, "entity", "left_semi")

@@ -81,7 +81,7 @@ def test_revealing_terms_are_generalised_or_removed(table):
         "\U0001f600 [REDACTED], ma*: [EMAIL], or ask",
         f"ma* [REDACTED] [EMAIL]{far} [REDACTED] and zyxels",
         f"[EMAIL]{far} ma*",
-        *["Ask Quibble at [EMAIL]."] * 4,
+        *["Ask [REDACTED] at [EMAIL]."] * 4,
         *texts[8:],
     ]
     docs = table(TEXTS, enumerate(texts))
@@ -89,6 +89,13 @@ def test_revealing_terms_are_generalised_or_removed(table):
     assert spans_by_id(docs)[0] == [("email", 24, 37), ("term", 4, 9), ("term", 13, 20)]
 
 
+def test_an_entity_of_one_or_two_documents_is_protected(table):
+    texts = ["Ask Zyxel at z@example.org", "Ask Quibble at q@example.org", "Quibble: q@example.org"]
+    clean = ["Ask [REDACTED] at [EMAIL]", "Ask [REDACTED] at [EMAIL]", "[REDACTED]: [EMAIL]"]
+    others = ["ask at noon"] * 60
+    assert_rows(sanitize(table(TEXTS, enumerate(texts + others))), enumerate(clean + others))
+
+
 def test_overlaps_repeats_and_very_long_runs(table):
     cases = [
         (1, "at 10.0.0.1@example.org!", "at [EMAIL]!"),
