@@ -7,8 +7,9 @@ Batet ("C-sanitized: a privacy model for document redaction and sanitization", 2
 
     PMI(c; t) / IC(c) = log(P(c | t) / P(c)) / -log P(c)
 
-The probabilities are document counts over the whole corpus. Every entity is scored, however rare;
-so that few sightings weigh less than many, ``P(c | t)`` is smoothed towards ``P(c)``::
+The probabilities are document counts over the whole corpus: a term and an entity co-occur if one
+document holds both, however far apart. Every entity is scored, however rare; so that few sightings
+weigh less than many, ``P(c | t)`` is smoothed towards ``P(c)``::
 
     P(c | t) = (n_both + prior_docs * P(c)) / (n_term + prior_docs)
 
@@ -28,12 +29,15 @@ from pyspark.sql import functions as F
 
 from driftloom.llm.texts import fingerprint, whole_text
 from driftloom.scratch import materialize
+from driftloom.session import SHUFFLE_PARTITIONS
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 
-_TERM_CHAR = r"[\p{L}\p{M}\p{N}]"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# A document's entities meet its terms in tiles of this many; results do not depend on it.
+_TILE_ENTITIES = 64
 
 
 @dataclass(frozen=True)
@@ -43,16 +47,12 @@ class Policy:
     Attributes:
         max_disclosure: A term is treated from this disclosure on; 0 means that it says nothing
             about the entity, and 1 that it makes the entity certain.
-        reach: A term co-occurs with an entity if it stands within this many characters of it, and
-            not beyond the next match of the same pattern. This keeps a directory of thousands of
-            addresses from pairing every name with every address.
         prior_docs: Each term counts as seen in this many more documents, in which the entity is as
             common as anywhere. One sighting is then evidence but not proof; 0 gives plain counts.
         stem_chars: The letters that a generalised term keeps.
     """
 
     max_disclosure: float = 0.8
-    reach: int = 250
     prior_docs: float = 1.0
     stem_chars: int = 2
 
@@ -141,13 +141,14 @@ def _with_spans(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
     key = fingerprint("doc_id", "text").alias("key")
     is_suspect = whole_text().rlike(_ANY_HINT)
     suspects = docs.where(is_suspect).select(key, whole_text())
-    mentions = materialize(_mentions(suspects, policy.reach))
-    revealing = materialize(_revealing_terms(docs.select(whole_text()), mentions, policy))
+    mentions = materialize(_mentions(suspects))
 
     marks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     spans = mentions.select("key", "kind", "start", "end", marks)
-    if not revealing.isEmpty():
-        spans = spans.union(_term_spans(suspects, mentions, revealing))
+    if not mentions.isEmpty():
+        exposed = materialize(suspects.join(mentions, "key", "left_semi").distinct())
+        revealing = _revealing_terms(docs.select(whole_text()), exposed, mentions, policy)
+        spans = spans.union(_term_spans(exposed, materialize(revealing)))
     listed = materialize(_list_spans(spans))
     nothing = F.array().cast(listed.schema["spans"].dataType)
     searched = docs.where(is_suspect).select(key, carried.alias("row")).join(listed, "key", "left")
@@ -156,29 +157,27 @@ def _with_spans(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
     )
 
 
-def _locate(searches: DataFrame, reach: int) -> DataFrame:
-    """Turn each search's ``values`` and the ``gaps`` around them into rows with positions.
-
-    Spark's functions return matches but not where they are; the lengths of all earlier gaps and
-    matches add up to that. Rows that were searched several times are counted in ``copies``.
-    """
-    margin = F.lit(reach + 1)
-    later_gaps = F.slice("gaps", 2, F.size("gaps"))
+def _matches(searches: DataFrame) -> DataFrame:
+    """Turn each search's ``values`` into numbered rows, with the length of the ``gap`` before."""
     zipped = F.arrays_zip(
-        F.col("values").alias("value"),
-        F.transform("gaps", lambda gap: F.length(gap)).alias("gap"),
-        F.transform("gaps", lambda gap: F.right(gap, margin)).alias("before"),
-        F.transform(later_gaps, lambda gap: F.left(gap, margin)).alias("after"),
+        F.col("values").alias("value"), F.transform("gaps", lambda gap: F.length(gap)).alias("gap")
     )
-    matches = (
+    return (
         searches.select("key", "kind", F.posexplode(zipped).alias("number", "match"))
         .select("key", "kind", "number", "match.*")
         .where("value IS NOT NULL")
     )
-    distinct = matches.groupBy(*matches.columns).agg(F.count("*").alias("copies"))
+
+
+def _locate(matches: DataFrame) -> DataFrame:
+    """Add each match's ``start`` and ``end``.
+
+    Spark's functions return matches but not where they are; the lengths of all earlier gaps and
+    matches add up to that.
+    """
     so_far = Window.partitionBy("key", "kind").orderBy("number")
     end = F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")
-    return distinct.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
+    return matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
 
 
 def _search(kind: str, pattern: Column) -> Column:
@@ -189,103 +188,130 @@ def _search(kind: str, pattern: Column) -> Column:
     )
 
 
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """Return every genuine match with its position, its entity and the text around it."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Return every genuine match with its position, its entity and its row's ``copies``."""
     searches = [
         F.when(F.col("text").rlike(kind.hint), _search(name, F.lit(kind.pattern)))
         for name, kind in KINDS.items()
     ]
-    located = _locate(texts.select("key", F.inline(F.array(*searches))), reach)
+    matches = _matches(texts.select("key", F.inline(F.array(*searches))))
+    located = _locate(matches.groupBy(*matches.columns).agg(F.count("*").alias("copies")))
 
     def by_kind(result: Callable[[_Kind], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("kind") == name, result(KINDS[name])) for name in KINDS))
 
-    def whole_terms(side: str, cut_term: str) -> Column:
-        trimmed = F.regexp_replace(side, cut_term, "")
-        return F.when(F.length(side) > reach, trimmed).otherwise(F.col(side))
-
-    context = F.concat_ws(
-        " ",
-        whole_terms("before", f"^{_TERM_CHAR}+"),
-        whole_terms("after", rf"(?<!{_TERM_CHAR}){_TERM_CHAR}++\z"),
-    )
     entity = F.concat_ws(":", "kind", by_kind(lambda kind: kind.identity(F.col("value"))))
     return located.where(by_kind(lambda kind: kind.is_valid(F.col("value")))).select(
-        "key", "kind", "start", "end", "copies", entity.alias("entity"), context.alias("context")
+        "key", "kind", "start", "end", "copies", entity.alias("entity")
     )
 
 
-def _terms(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{_TERM_CHAR}+"), 0))
+def _dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply, which Spark would judge by their present size."""
+    return df.repartition(int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
+
+
+def _stem(term: Column, policy: Policy) -> Column:
+    return F.concat(F.left(term, F.lit(policy.stem_chars)), F.lit("*"))
 
 
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Return each ``term`` that reveals an ``entity``, its ``stem`` and if that ``must_go``."""
+def _forms(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Replace each ``text`` by a row for every distinct ``term`` in it, and for every stem."""
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
+    listed = texts.withColumn("terms", F.transform(words, lambda word: F.lower(word)))
+    forms = F.array_union("terms", F.transform("terms", lambda term: _stem(term, policy)))
+    return listed.withColumn("term", F.explode(forms)).drop("text", "terms")
 
-    def stem(term: Column) -> Column:
-        return F.concat(F.left(term, F.lit(policy.stem_chars)), F.lit("*"))
 
-    terms = texts.select(F.explode_outer(_terms("text")).alias("term"))
-    term_counts = materialize(terms.groupBy("term").agg(F.count("*").alias("n_term")))
-    # A stem is in at least as many documents as its commonest term, which errs towards removal.
-    stem_counts = term_counts.groupBy(stem(F.col("term"))).agg(F.max("n_term"))
+def _revealing_terms(
+    texts: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: Policy
+) -> DataFrame:
+    """Return each ``term`` that reveals an entity of the text ``key``, and its ``replacement``."""
+    n_docs, prior = texts.count(), policy.prior_docs
 
-    holders = mentions.groupBy("entity", "key").agg(
-        F.max("copies").alias("copies"),
-        F.array_join(F.sort_array(F.collect_set("context")), " ").alias("context"),
+    def reveals(n_both: Column, n_term: Column) -> Column:
+        share = F.col("n_entity") / n_docs
+        given_term = (n_both + prior * share) / (n_term + prior)
+        return 1 - F.try_divide(F.log(given_term), F.log(share)) >= policy.max_disclosure
+
+    def may_reveal(term: Column) -> Column:
+        """The two share at most the rarer one's documents, so this loses no revealing term."""
+        return reveals(F.least("n_entity", term["n_term"]), term["n_term"])
+
+    term_counts = _forms(texts, policy).groupBy("term").agg(F.count("*").alias("n_term"))
+    vocabularies = (
+        _forms(exposed, policy)
+        .join(materialize(term_counts), "term")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("term", "n_term")).alias("terms"))
+    )
+    tiles = _dealt(_tiles(_holders(mentions)).join(vocabularies, "key"), "key", "tile")
+    entities = tiles.select("key", "terms", F.inline("entities"))
+    candidates = F.inline(F.filter("terms", may_reveal))
+    sightings = materialize(entities.select("key", "entity", "n_entity", "copies", candidates))
+    risky = (
+        sightings.groupBy("entity", "n_entity", "term", "n_term")
+        .agg(F.sum("copies").alias("n_both"))
+        .where(reveals(F.col("n_both"), F.col("n_term")))
     )
-    contexts = materialize(holders.groupBy("entity", "context").agg(F.sum("copies").alias("n")))
-    entities = materialize(contexts.groupBy("entity").agg(F.sum("n").alias("n_entity")))
-    forms = F.array_union(_terms("context"), F.transform(_terms("context"), stem))
-    # Stored, so that the contexts of a very common entity are not all expanded in its one task.
-    sightings = materialize(contexts.join(entities, "entity")).withColumn("term", F.explode(forms))
-    pairs = sightings.groupBy("entity", "n_entity", "term").agg(F.sum("n").alias("n_both"))
-
-    share, prior = F.col("n_entity") / texts.count(), policy.prior_docs
-    given_term = (F.col("n_both") + prior * share) / (F.col("n_term") + prior)
-    disclosure = 1 - F.try_divide(F.log(given_term), F.log(share))
-    risky = materialize(
-        materialize(pairs)
-        .join(term_counts.union(stem_counts), "term")
-        .where(disclosure >= policy.max_disclosure)
-        .select("entity", "term")
+    found = materialize(
+        sightings.join(risky, ["entity", "term"], "left_semi").select("key", "term").distinct()
     )
     is_stem = F.col("term").endswith("*")
-    stems = risky.where(is_stem).selectExpr("entity", "term AS stem", "true AS must_go")
-    treated = risky.where(~is_stem).withColumn("stem", stem(F.col("term")))
+    stems = found.where(is_stem).selectExpr("key", "term AS stem", "true AS must_go")
+    treated = found.where(~is_stem).withColumn("stem", _stem(F.col("term"), policy))
     must_go = F.isnotnull("must_go") | (F.length("term") <= policy.stem_chars)
-    return treated.join(stems, ["entity", "stem"], "left").withColumn("must_go", must_go)
-
-
-def _term_spans(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Find the revealing terms anywhere in the texts that hold the entity they reveal."""
-    holders = mentions.join(revealing, "entity", "left_semi")
-    exposed = materialize(texts.join(holders, "key", "left_semi").distinct())
-    targets = materialize(
-        exposed.select("key", F.explode(_terms("text")).alias("term"))
-        .join(revealing, "term")
-        .join(mentions, ["key", "entity"], "left_semi")
-        .groupBy("key", "term")
-        .agg(F.when(F.bool_or("must_go"), REMOVED).otherwise(F.min("stem")).alias("replacement"))
+    replacement = F.when(must_go, REMOVED).otherwise(F.col("stem")).alias("replacement")
+    return treated.join(stems, ["key", "stem"], "left").select("key", "term", replacement)
+
+
+def _holders(mentions: DataFrame) -> DataFrame:
+    """Return each ``entity``, its ``n_entity`` documents, and the ``key`` and ``copies`` of each.
+
+    Entities that stand in just the same documents are revealed by the same terms, so one speaks
+    for them all. A directory of addresses that appear nowhere else thus costs as much as one.
+    """
+    holders = mentions.select("entity", "key", "copies").distinct()
+    # Keys are 128-bit hashes, so the sums of their quarters identify a set of them in any order.
+    quarters = (F.conv(F.hex(F.substring("key", first, 4)), 16, 10) for first in (1, 5, 9, 13))
+    documents = F.array(*(F.sum(quarter.cast("decimal(10, 0)")) for quarter in quarters))
+    entities = holders.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), documents.alias("documents")
     )
-    choices = targets.groupBy("key").agg(F.array_join(F.collect_list("term"), "|").alias("choice"))
-    pattern = F.concat(F.lit(f"(?iu)(?<!{_TERM_CHAR})(?:"), "choice", F.lit(f")(?!{_TERM_CHAR})"))
-    searches = exposed.join(choices, "key").select("key", _search(TERM_KIND, pattern).alias("it"))
-    located = _locate(searches.select("key", "it.*"), reach=0).withColumn("term", F.lower("value"))
-    replacement = F.coalesce("replacement", F.lit(REMOVED)).alias("replacement")
-    return located.join(targets, ["key", "term"], "left").select(
-        "key", "kind", "start", "end", replacement
+    speakers = entities.groupBy("documents", "n_entity").agg(F.min("entity").alias("entity"))
+    return materialize(holders.join(materialize(speakers.drop("documents")), "entity"))
+
+
+def _tiles(holders: DataFrame) -> DataFrame:
+    """Gather each document's ``entities`` in tiles, so that one with very many is shared out."""
+    place = F.row_number().over(Window.partitionBy("key").orderBy("entity")) - 1
+    return (
+        holders.withColumn("tile", F.floor(place / _TILE_ENTITIES))
+        .groupBy("key", "tile")
+        .agg(F.collect_list(F.struct("entity", "n_entity", "copies")).alias("entities"))
     )
 
 
+def _term_spans(exposed: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Find every occurrence of each text's revealing terms."""
+    searches = exposed.select("key", F.inline(F.array(_search(TERM_KIND, F.lit(_TERM)))))
+    words = _locate(_matches(searches)).withColumn("term", F.lower("value"))
+    treated = words.join(revealing, ["key", "term"])
+    return treated.select("key", "kind", "start", "end", "replacement")
+
+
 def _list_spans(spans: DataFrame) -> DataFrame:
     """List each document's spans in order; ``covered`` is how far the earlier ones extend."""
     order = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind")
     covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    is_term = F.col("kind") == TERM_KIND
+    # The stem of a term that runs into an entity could show some of the entity's characters.
+    runs_on = is_term & (F.lead("start").over(order) < F.col("end"))
+    replacement = F.when(runs_on, REMOVED).otherwise(F.col("replacement"))
     span = F.struct("start", "covered", "end", "kind", "replacement")
     return (
-        spans.withColumn("covered", F.coalesce(covered, F.lit(0)))
-        .where((F.col("kind") != TERM_KIND) | (F.col("end") > F.col("covered")))
+        spans.withColumns({"covered": F.coalesce(covered, F.lit(0)), "replacement": replacement})
+        .where(~is_term | (F.col("end") > F.col("covered")))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )

@@ -1,8 +1,10 @@
 """Every name, address and number in this file is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 from driftloom.llm.jobs import personal_data_report
 from driftloom.llm.personal_data import find_personal_data, sanitize
@@ -96,6 +98,45 @@ def test_an_entity_of_one_or_two_documents_is_protected(table):
     assert_rows(sanitize(table(TEXTS, enumerate(texts + others))), enumerate(clean + others))
 
 
+def test_a_term_counts_anywhere_in_the_document(table):
+    far = " and so on" * 40
+    texts = [f"Dear Zyxel{far * n} z@example.org" for n in (1, 2, 3)]
+    clean = [f"Dear [REDACTED]{far * n} [EMAIL]" for n in (1, 2, 3)]
+    texts += ["Dear Quibble 12 and 4111 1111 1111 1111", "and x10.0.0.1"]
+    clean += ["Dear [REDACTED] 12 and [CARD]", "and [REDACTED]"]
+    others = ["dear 12 and so on x1"] * 60
+    assert_rows(sanitize(table(TEXTS, enumerate(texts + others))), enumerate(clean + others))
+
+
+def test_term_spans_equal_a_plain_count_of_all_pairs(table):
+    draw = random.Random(0)
+    words = [f"w{n}" for n in range(600)]
+    addresses = [f"u{n}@example.org" for n in range(200)]
+    weights = [1 / (n + 1) for n in range(600)]
+    texts = [
+        " ".join(draw.choices(words, weights, k=12) + draw.sample(addresses, draw.randrange(4)))
+        for _ in range(300)
+    ]
+    rows = list(enumerate([*texts, " ".join(addresses + words[::3])]))
+    rows += rows[:20]
+    entities = [{text[start:end] for _, start, end in plain_spans(text)} for _, text in rows]
+    holders = defaultdict(set)
+    for place, (_, text) in enumerate(rows):
+        for item in {*re.findall(r"\w+", text), *entities[place]}:
+            holders[item].add(place)
+
+    def reveals(term, entity):
+        share = len(holders[entity]) / len(rows)
+        given_term = (len(holders[term] & holders[entity]) + share) / (len(holders[term]) + 1)
+        return math.log(given_term / share) / -math.log(share) >= 0.8
+
+    found = spans_by_id(table(TEXTS, rows))
+    for (doc_id, text), own in zip(rows, entities):
+        matches = re.finditer(r"w[0-9]+", text)
+        terms = [("term", *it.span()) for it in matches if any(reveals(it[0], c) for c in own)]
+        assert found[doc_id] == sorted(plain_spans(text) + terms)
+
+
 def test_overlaps_repeats_and_very_long_runs(table):
     cases = [
         (1, "at 10.0.0.1@example.org!", "at [EMAIL]!"),
