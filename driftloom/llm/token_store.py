@@ -43,8 +43,8 @@ from driftloom.operators.prefix_sums import with_prefix_sums
 from driftloom.scratch import hadoop_path, materialize
 from driftloom.session import ship_library
 
-# The dictionary learns from this much of each sampled document; it serves the start of a frame.
-SAMPLE_CHARS = 8192
+# The ids of a sampled document are cut into slices of this size, each as likely to be learnt from.
+SLICE_BYTES = 4096
 
 _ENTRIES = "doc_id long, n_tokens long, shard string, byte_offset long, n_bytes long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -67,6 +67,7 @@ def write_token_store(
     end_id: int,
     *,
     sample_docs: int = 2000,
+    sample_bytes: int = 16 << 20,
     dictionary_bytes: int = 64 << 10,
     level: int = 3,
 ) -> Manifest:
@@ -74,8 +75,9 @@ def write_token_store(
 
     A null or empty text is the end id alone. Every row is stored, also one that repeats an id:
     those follow each other in the order of their texts, and rows without an id come first. An
-    empty table gives an empty store. The dictionary is trained on at most ``sample_docs``
-    documents and is left empty if they are too few; it affects only the size of the files.
+    empty table gives an empty store. The dictionary is trained on at most ``sample_bytes`` of ids,
+    drawn from anywhere in at most ``sample_docs`` different documents, and is left empty if they
+    are too few; it affects only the size of the files.
 
     Raises:
         FileExistsError: If ``path`` already holds something; nothing is ever overwritten.
@@ -88,7 +90,8 @@ def write_token_store(
     files.create_dir(f"{root}/shards")
 
     texts = id_and_text(docs)
-    dictionary = _train_dictionary(texts, vocabulary, end_id, sample_docs, dictionary_bytes)
+    slices = _sample_slices(texts, vocabulary, end_id, sample_docs, sample_bytes)
+    dictionary = _train_dictionary(slices, dictionary_bytes)
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     entries = materialize(_write_shards(ordered, uri, vocabulary, end_id, dictionary, level))
     order = ["doc_id", "shard", "byte_offset"]
@@ -135,17 +138,27 @@ def read_token_store(spark: SparkSession, path: str, where: str = "true") -> Dat
     return spark.read.parquet(f"{uri}/index").where(where).mapInArrow(decode, _DOCUMENTS)
 
 
-def _train_dictionary(
-    texts: DataFrame, vocabulary: Vocabulary, end_id: int, sample_docs: int, size: int
-) -> bytes:
-    def serialize(block: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"ids": cut_binary(*vocabulary.encode(block["text"], end_id))}
+def _sample_slices(
+    texts: DataFrame, vocabulary: Vocabulary, end_id: int, sample_docs: int, sample_bytes: int
+) -> list[bytes]:
+    def cut(block: pa.RecordBatch) -> dict[str, pa.Array]:
+        ids, bounds = vocabulary.encode(block["text"], end_id)
+        places = [np.arange(0, length, SLICE_BYTES // ids.itemsize) for length in np.diff(bounds)]
+        cuts = np.concatenate([*map(np.add, bounds, places), bounds[-1:]])
+        return {"ids": cut_binary(ids, cuts), "place": pa.array(np.concatenate(places))}
 
-    openings = texts.withColumn("text", F.left("text", F.lit(SAMPLE_CHARS)))
-    sample = bounded_sample(openings, sample_docs)
-    arrays = sorted(bytes(row.ids) for row in map_blocks(sample, serialize, "ids binary").collect())
+    # Only hashes are sampled, so that the whole texts never gather in one task.
+    hashed = texts.select("text", F.xxhash64("doc_id", "text").alias("hash"))
+    chosen = bounded_sample(hashed.select("hash"), sample_docs)
+    sample = hashed.join(F.broadcast(chosen), "hash", "left_semi")
+    slices = map_blocks(sample, cut, "ids binary, place long")
+    drawn = slices.orderBy(F.xxhash64("ids", "place")).limit(sample_bytes // SLICE_BYTES)
+    return sorted(bytes(row.ids) for row in drawn.collect())
+
+
+def _train_dictionary(slices: list[bytes], size: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, arrays, k=256, d=6).as_bytes()
+        return zstandard.train_dictionary(size, slices, k=256, d=6).as_bytes()
     except zstandard.ZstdError:
         return b""
 

@@ -7,7 +7,7 @@ from driftloom.llm.jobs import WORD_TOKENIZER, token_store_round_trip
 from driftloom.llm.token_store import read_token_store, write_token_store
 from driftloom.llm.tokenizing import Vocabulary
 from tests.helpers import assert_rows
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,15 @@ def test_the_dictionary_shrinks_short_documents(spark, sample_data, vocabulary,
     assert size("trained", 2000) < 0.9 * size("plain", 0)
 
 
+def test_the_dictionary_learns_from_the_end_of_long_texts(table, vocabulary, plain_ids, tmp_path):
+    ending = prose(100, 100)
+    docs = table("doc_id long, text string", [(n, f"{prose(n, 2000)} {ending}") for n in range(40)])
+    write_token_store(docs, str(tmp_path), vocabulary, 2)
+    ids = np.array(plain_ids(WORD_TOKENIZER, ending), vocabulary.id_type)
+    dictionary = (tmp_path / "dictionary.zdict").read_bytes()
+    assert np.mean([ids[n : n + 8].tobytes() in dictionary for n in range(len(ids) - 8)]) > 0.5
+
+
 def test_lookups_ignore_stray_shards_and_check_the_dictionary(spark, table, vocabulary, tmp_path):
     docs = table("doc_id long, text string", [(2, "b c"), (1, "a")])
     write_token_store(docs, str(tmp_path), vocabulary, 2)
