@@ -1,6 +1,7 @@
 """Sparse matrices stored as cells ``(i, j, v)``; a cell that is not listed is 0."""
 
 from collections.abc import Callable
+from decimal import Decimal
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -58,12 +59,21 @@ def middle_indexes(entries: DataFrame) -> dict[str, int | None]:
     )
 
 
-def reshape(cells: DataFrame, columns: int, new_columns: int) -> DataFrame:
-    """Lay a matrix of ``columns`` columns out again, row after row, in ``new_columns`` columns."""
-    offset = F.col("i").cast("decimal(19,0)") * columns + F.col("j")
+def reshape(cells: DataFrame, columns: int, new_columns: int, rows: int | None = None) -> DataFrame:
+    """Lay a matrix of ``columns`` columns out again, row after row, in ``new_columns`` columns.
+
+    The new ``i`` is a bigint, unless a matrix of ``rows`` rows takes more new rows than 64 bits
+    can number. It is then a ``decimal(38,0)``, which is exact for any pair of 64-bit indexes.
+    """
+    is_tall = rows is not None and rows * columns > new_columns * 2**63
+    # Spark's whole quotients have 64 bits, so only what is left of each row is divided.
+    full_rows, left_over = divmod(columns, new_columns)
+    i = F.col("i").cast("decimal(19,0)")
+    rest = i * left_over + F.col("j")
+    new_i = i * F.lit(Decimal(full_rows)) + floor_divide(rest, new_columns)
     return cells.select(
-        floor_divide(offset, new_columns).alias("i"),
-        F.pmod(offset, F.lit(new_columns)).cast("bigint").alias("j"),
+        new_i.cast("decimal(38,0)" if is_tall else "bigint").alias("i"),
+        F.pmod(rest, F.lit(new_columns)).cast("bigint").alias("j"),
         "v",
     )
 

@@ -53,12 +53,13 @@ def matrix_row_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def matrix_reshape(spark: SparkSession, data_dir: str, columns: int = 64) -> DataFrame:
-    """Lay matrix a out again, row after row, in rows of a fixed number of columns."""
+    """Lay matrix a out again, row after row, in rows of a fixed number of columns.
+
+    ``i`` is a bigint, or a ``decimal(38,0)`` where the row numbers outgrow 64 bits.
+    """
     entries = _entries(spark, data_dir, "a")
     lowest, *last_indexes = entries.agg(F.min(F.least("i", "j")), F.max("i"), F.max("j")).first()
     if (lowest or 0) < 0:
         raise ValueError(f"a matrix with the negative index {lowest} has no row-major layout")
     height, width = ((last or 0) + 1 for last in last_indexes)
-    if height * width // columns >= 2**63:
-        raise ValueError(f"in {columns} columns, the row numbers would not fit 64 bits")
-    return reshape(consolidate(entries), width, columns)
+    return reshape(consolidate(entries), width, columns, height)

@@ -168,3 +168,13 @@ def test_a_wrong_schema_stops_a_release_before_any_output(spark, awkward_data, t
 def test_a_matrix_with_a_negative_index_is_not_reshaped(run):
     with pytest.raises(ValueError, match="negative index"):
         run("matrix_reshape", {"matrix_cells": [("a", 0, 2, 1.0), ("a", 1, -1, 1.0)]})
+
+
+@pytest.mark.parametrize(
+    ("last", "kind"), [(10**9, "bigint"), (10**12, "decimal(38,0)"), (2**63 - 1, "decimal(38,0)")]
+)
+def test_a_matrix_is_reshaped_however_far_apart_its_indexes_lie(run, last, kind):
+    cells = [(0, 70, 1.0), (3, last, 2.0), (last, 5, 3.0), (last, last, 4.0)]
+    reshaped = run("matrix_reshape", {"matrix_cells": [("a", *cell) for cell in cells]})
+    assert sorted(reshaped.collect()) == [(*divmod(i * (last + 1) + j, 64), v) for i, j, v in cells]
+    assert reshaped.dtypes == [("i", kind), ("j", "bigint"), ("v", "double")]
