@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 from driftloom.functions.columns import ColumnOrName, quoted
 from driftloom.functions.numeric import floor_divide
 from driftloom.operators.joins import join_null_safe
-from driftloom.session import task_rows
+from driftloom.session import deal, task_rows
 
 BLOCK = "_block"
 # Bounds the sample, the fences and the broadcast table of block totals, whatever the input size.
@@ -99,13 +99,15 @@ class Fence:
 class Ordering:
     """An ascending order within groups, with the fences that cut the large groups into blocks.
 
-    Fences affect only how work is spread. An ordering measured on a cheap scan can therefore be
-    used on a table derived from it, say after removing duplicates or counting equal values.
+    The fences, and ``n_rows``, which sets the number of tasks, affect only how work is spread. An
+    ordering measured on a cheap scan can therefore be used on a table derived from it, say after
+    removing duplicates or counting equal values.
     """
 
     order_by: Sequence[str]
     by: Sequence[str] = ()
     fences: Sequence[Fence] = ()
+    n_rows: int = 0
 
     @classmethod
     def measure(
@@ -119,18 +121,18 @@ class Ordering:
         limit = task_rows(df.sparkSession)
         n_rows = df.count() if n_rows is None else n_rows
         if n_rows <= limit:
-            return cls(order_by, by)
+            return cls(order_by, by, n_rows=n_rows)
         block_rows = max(limit / 2, n_rows / MAX_BLOCKS)
         fences = _sample_fences(df, order_by, by, block_rows)
         if by and 2 * block_rows <= limit:
             # A group that holds just one fence is under two blocks long and can stay whole.
             fences = [new for old, new in pairwise(fences) if new.group_hash == old.group_hash]
-        return cls(order_by, by, fences)
+        return cls(order_by, by, fences, n_rows)
 
     def running(self, df: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """Add running aggregates. The rows are shuffled once, by group and block."""
         if not self.fences:
-            return df.withColumns(
+            return deal(df, self.by, self.n_rows).withColumns(
                 {name: column.over(self.by, self.order_by) for name, column in columns.items()}
             )
         block = [*self.by, BLOCK]
@@ -141,7 +143,8 @@ class Ordering:
             name: column.combine(column.over(block, self.order_by), F.col(f"_carried_{name}"))
             for name, column in columns.items()
         }
-        joined = join_null_safe(self._with_block(df), F.broadcast(carried), block, "left")
+        blocks = deal(self._with_block(df), block, self.n_rows)
+        joined = join_null_safe(blocks, F.broadcast(carried), block, "left")
         return joined.withColumns(results).drop(BLOCK, *(f"_carried_{name}" for name in columns))
 
     def sliding(
@@ -160,7 +163,7 @@ class Ordering:
         """
         if not self.fences:
             window = Window.partitionBy(*self.by).orderBy(*self.order_by)
-            return df.withColumns(dict(columns(window)))
+            return deal(df, self.by, self.n_rows).withColumns(dict(columns(window)))
         if position is None:
             position = "_position"
             df = self.running(df, {position: Running("sum", F.lit(1))})
@@ -172,7 +175,7 @@ class Ordering:
         paged = df.withColumn("_page", F.explode(F.sequence(page(-after), page(before))))
         window = Window.partitionBy(*self.by, "_page").orderBy(position)
         is_own_page = F.col("_page") == page(0)
-        windowed = paged.withColumns(dict(columns(window)))
+        windowed = deal(paged, [*self.by, "_page"], self.n_rows).withColumns(dict(columns(window)))
         return windowed.where(is_own_page).drop("_page", "_position")
 
     def _is_cut(self) -> Column:

@@ -1,6 +1,7 @@
 """Row-by-row history within groups of any size: running totals, gap filling and time windows."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from typing import Literal
 
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftloom.functions.aggregates import total
+from driftloom.functions.columns import quoted
 from driftloom.functions.dates import epoch_micros, micros
 from driftloom.functions.numeric import floor_divide, ratio
 from driftloom.operators.joins import join_null_safe
 from driftloom.operators.ordering import Ordering, Running
 from driftloom.scratch import materialize
-from driftloom.session import task_rows
+from driftloom.session import deal, task_rows
 
 # The finer cut is used where the coarser leaves a bucket too full for a task.
 BUCKETS_PER_WINDOW = (8, 720)
@@ -71,7 +73,8 @@ def trailing_extreme(
     when it expires, but only if it beats all the buckets that follow it, which few do.
 
     The buckets are also the units of work. They are made finer for larger data, and only one that
-    is still too full, such as a burst at one instant, is cut at sampled fences.
+    is still too full, such as a burst at one instant, is cut at sampled fences. The number of
+    tasks follows the number of rows, so that a task's memory does not.
     """
     arrives, sign = F.col("_arrives"), -1 if function == "max" else 1
     span, limit, bucket = micros(length), task_rows(df.sparkSession), [*by, "_bucket"]
@@ -91,9 +94,12 @@ def trailing_extreme(
             "_ahead": F.min("_best").over(series.rangeBetween(1, slices - 1)),
         }
         buckets = materialize(buckets.withColumns(neighbours).drop("_best"))
-        n_crowded = buckets.where(F.col("_n") > limit).agg(total("_n")).first()[0]
+        in_crowded = total(F.when(F.col("_n") > limit, F.col("_n")))
+        n_buckets, n_rows, n_crowded = buckets.agg(F.count("*"), total("_n"), in_crowded).first()
         if not n_crowded:
             break
+    # Either way the rows stream past the buckets, where a merge join would sort them.
+    buckets = buckets.hint("broadcast" if n_buckets <= limit else "shuffle_hash")
 
     def events(rows: DataFrame) -> DataFrame:
         placed = join_null_safe(in_buckets(rows, slices), buckets, bucket, "left")
@@ -104,11 +110,12 @@ def trailing_extreme(
     order_by = ["_at", "_arrives", "_unknown", "_cost", "_tie"]
     if n_crowded:
         crowded = events(df).where(F.col("_n") > limit)
-        order = Ordering.measure(crowded, order_by, bucket, n_crowded)
-        listed = events(df.distinct())
+        order = replace(Ordering.measure(crowded, order_by, bucket, n_crowded), n_rows=n_rows)
+        listed = events(deal(df, [*map(quoted, df.columns)], n_rows).distinct())
     else:
         # Copies share a bucket, so one shuffle serves both to drop them and for the windows.
-        order, listed = Ordering(order_by, bucket), events(df).repartition(*bucket).distinct()
+        order = Ordering(order_by, bucket)
+        listed = deal(events(df).repartition(*bucket), bucket, n_rows).distinct()
     lowest = {
         "_new": Running("min", F.when(arrives, F.col("_cost"))),
         "_old": Running("min", F.when(~arrives, F.col("_cost")), "onward"),

@@ -1,8 +1,9 @@
 """Session defaults, and how much work a task is given."""
 
+import math
 import threading
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark import SparkFiles
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_ROWS_SETTING = "spark.driftloom.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+SHUFFLE_ROWS_SETTING = "spark.driftloom.shuffleRows"
+DEFAULT_SHUFFLE_ROWS = 400_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -67,6 +70,23 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int | None:
+    """Return how many tasks it takes to hold so many rows, or None if any shuffle has enough.
+
+    Left to the session, the number of tasks is fixed or follows the rows' compressed size, which
+    is a small part of the memory that it takes to sort or to group them.
+    """
+    share = int(spark.conf.get(SHUFFLE_ROWS_SETTING, str(DEFAULT_SHUFFLE_ROWS)))
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return math.ceil(n_rows / share) if n_rows > usual * share else None
+
+
+def deal(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle a large table into tasks of bounded size, ahead of a window or grouping on keys."""
+    tasks = tasks_for(df.sparkSession, n_rows)
+    return df.repartition(tasks, *keys) if tasks and keys else df
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that tasks can import it uninstalled."""
     package = Path(__file__).parent

@@ -34,6 +34,11 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task(df):
+    """Return how many rows the fullest task of a table's last stage gives."""
+    return max(df.rdd.glom().map(len).collect())
+
+
 def same(found, expected):
     if isinstance(found, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(found) == len(expected) and all(map(same, found, expected))

@@ -20,8 +20,8 @@ from driftloom.operators.positions import (
 )
 from driftloom.operators.resampling import resample
 from driftloom.operators.windows import cumulative, fill_gaps, trailing_extreme
-from driftloom.session import TASK_ROWS_SETTING
-from tests.helpers import assert_rows, plan_of, values_of
+from driftloom.session import SHUFFLE_ROWS_SETTING, TASK_ROWS_SETTING
+from tests.helpers import assert_rows, largest_task, plan_of, values_of
 
 START = datetime(2024, 1, 1)
 
@@ -150,6 +150,29 @@ def test_a_time_window_is_open_at_its_start_and_holds_all_ties(table, either_str
     assert_rows(found, [(*row, extreme(row[1])) for row in rows] + [(99, None, 1, None)])
 
 
+@pytest.mark.parametrize("burst", [0, 2000])
+def test_a_time_window_takes_more_tasks_for_more_rows(spark, configure, burst):
+    configure({TASK_ROWS_SETTING: 200, SHUFFLE_ROWS_SETTING: 200})
+    minute = f"greatest(id, {burst})"
+    df = spark.range(10_000).selectExpr("id AS x", f"timestamp_seconds(60 * {minute}) AS t")
+    df = df.withColumn("t", df.t.cast("timestamp_ntz"))
+    found = trailing_extreme(df, "min", "x", "t", timedelta(hours=1), "lowest").drop("t")
+    assert largest_task(found) < 1000
+    assert_rows(found, [(x, x - 59 if x - 59 > burst else 0) for x in range(10_000)])
+
+
+@pytest.mark.parametrize("size", [10, 10_000])
+def test_running_and_sliding_windows_take_more_tasks_for_more_rows(spark, configure, size):
+    configure({TASK_ROWS_SETTING: 200, SHUFFLE_ROWS_SETTING: 200})
+    df = spark.range(10_000).selectExpr("id", f"id div {size} AS g")
+    order = Ordering.measure(df, ["id"], ["g"])
+    numbered = order.running(df, {"n": Running("sum", F.lit(1))}).drop("g")
+    lagged = order.sliding(df, lambda window: {"before": shift("id", window, 1)}, 1).drop("g")
+    assert max(largest_task(numbered), largest_task(lagged)) < 1000
+    assert_rows(numbered, [(k, k % size + 1) for k in range(10_000)])
+    assert_rows(lagged, [(k, k - 1 if k % size else None) for k in range(10_000)])
+
+
 def test_rows_since_an_event(table):
     df = table("t int, high boolean", list(enumerate([False, False, True, None, True, False])))
     order = Window.orderBy("t")
