@@ -2,7 +2,8 @@
 
 Nulls, distinct values, moments, quartiles and a baseline's deciles are all read off those counts.
 The counts are first totalled in narrow bands of magnitude, so that only the few bands which hold a
-wanted rank have to be sorted.
+wanted rank have to be sorted. The counting takes more tasks as the table grows, so that none has
+to hold more values.
 """
 
 import math
@@ -17,10 +18,13 @@ from driftloom.functions.columns import quoted
 from driftloom.functions.conditions import any_of, holds
 from driftloom.operators.ordering import Ordering, Running
 from driftloom.scratch import materialize
+from driftloom.session import moved_to, sliced
 from driftloom.sources.outputs import concurrently, records_table
 
 # Doubles span 2,100 doublings of either sign, which bounds a column's bands at any size.
 BANDS_PER_DOUBLING = 32
+# About so many counted values take the memory of one row in a window.
+CELLS_PER_ROW = 6
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 DECILES = [tenths / 10 for tenths in range(11)]
 PROFILE_SCHEMA = (
@@ -107,7 +111,9 @@ class _Search:
 def take_census(df: DataFrame, measures: Sequence[str], baseline: Column | None = None) -> Census:
     """Profile a table; ``baseline`` says which rows, if any, belong to that."""
     is_early = F.lit(False) if baseline is None else baseline
-    counts = materialize(_value_counts(df, measures, is_early).withColumn("band", F.expr(_BAND)))
+    rows = sliced(df, df.count() * len(df.columns) / CELLS_PER_ROW)
+    banded = _value_counts(rows, measures, is_early).withColumn("band", F.expr(_BAND))
+    counts = moved_to(df.sparkSession, materialize(banded))
     totals = counts.groupBy("column", "band").agg(
         *(F.sum(name).alias(name) for name in (*_TALLIES, "n_null", "n_unique")),
         F.expr("coalesce(sum(n * value), 0)").alias("mass"),

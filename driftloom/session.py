@@ -2,6 +2,7 @@
 
 import math
 import threading
+import uuid
 import zipfile
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 TASK_ROWS_SETTING = "spark.driftloom.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 SHUFFLE_ROWS_SETTING = "spark.driftloom.shuffleRows"
@@ -51,6 +53,19 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     return session
 
 
+def moved_to(session: SparkSession, df: DataFrame) -> DataFrame:
+    """Return a table as one of another session of its application, under whose settings it runs."""
+    if df.sparkSession is session:
+        return df
+    view = f"driftloom_{uuid.uuid4().hex}"
+    database = session.conf.get("spark.sql.globalTempDatabase")
+    df.createGlobalTempView(view)
+    try:
+        return session.table(f"{database}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def task_rows(spark: SparkSession) -> int:
     """Return how many rows of one group a task may be given before the group is split.
 
@@ -87,6 +102,19 @@ def deal(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks and keys else df
 
 
+def sliced(df: DataFrame, n_rows: float) -> DataFrame:
+    """Cut a large table into even tasks, and give the groupings that follow just as many.
+
+    Unlike :func:`deal`, this lets each task combine its equal keys before they are shuffled, so a
+    hot key does no harm. ``n_rows`` is how many rows the groupings have to hold.
+    """
+    tasks = tasks_for(df.sparkSession, n_rows)
+    if not tasks:
+        return df
+    settings = {SHUFFLE_PARTITIONS: str(tasks), COALESCE_PARTITIONS: "false"}
+    return moved_to(own_session(df.sparkSession, settings), df.repartition(tasks))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that tasks can import it uninstalled."""
     package = Path(__file__).parent

@@ -1,6 +1,8 @@
 """Comparing tables regardless of row order and of rounding in the last digits."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,22 @@ def largest_task(df):
     return max(df.rdd.glom().map(len).collect())
 
 
+@contextmanager
+def stage_sizes(spark):
+    """Give a list that afterwards holds the number of tasks of each stage that was run."""
+    context, tag, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield sizes
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, jobs = context.statusTracker(), context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    infos = filter(None, map(tracker.getStageInfo, stages))
+    sizes.extend(info.numCompletedTasks for info in infos if info.numCompletedTasks)
+
+
 def same(found, expected):
     if isinstance(found, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(found) == len(expected) and all(map(same, found, expected))

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftloom.operators.census import DECILES, ColumnProfile, Ranks, take_census
+from driftloom.session import SHUFFLE_ROWS_SETTING
+from tests.helpers import stage_sizes
 
 RANDOM = np.random.default_rng(0)
 MEASURES = {
@@ -38,3 +40,16 @@ def test_infinite_values_are_the_extremes(table):
 def test_an_empty_table_has_no_figures(table):
     census = take_census(table("x double", []), ["x"])
     assert (census.columns, census.baseline) == ([ColumnProfile("x", "double")], {"x": Ranks()})
+
+
+def test_more_values_are_counted_by_more_tasks(spark, configure):
+    df = spark.range(6000).selectExpr("id", "double(id % 2000) AS x", "IF(id < 9, NULL, 'a') AS g")
+    usual = take_census(df, ["x"], df.id < 70)
+    configure({SHUFFLE_ROWS_SETTING: 100})
+    settings = spark.conf.getAll
+    with stage_sizes(spark) as sizes:
+        assert take_census(df, ["x"], df.id < 70) == usual
+    # The stages before, between and after the two groupings.
+    assert sizes.count(30) == 3
+    assert spark.conf.getAll == settings
+    assert not spark.catalog.listTables("global_temp")
