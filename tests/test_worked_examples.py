@@ -8,9 +8,10 @@ import pytest
 from driftloom.catalog import all_jobs
 from driftloom.operators.positions import Excerpt, at_positions
 from driftloom.plans.loans.release import ReleaseRules, release_batches
+from driftloom.session import SHUFFLE_ROWS_SETTING
 from driftloom.sources.tables import read_table
 from tests.awkward_tables import write_part
-from tests.helpers import assert_rows, values_of
+from tests.helpers import assert_rows, stage_sizes, values_of
 
 JOBS = all_jobs()
 NOON = datetime(2024, 1, 10, 12)
@@ -178,3 +179,14 @@ def test_a_matrix_is_reshaped_however_far_apart_its_indexes_lie(run, last, kind)
     reshaped = run("matrix_reshape", {"matrix_cells": [("a", *cell) for cell in cells]})
     assert sorted(reshaped.collect()) == [(*divmod(i * (last + 1) + j, 64), v) for i, j, v in cells]
     assert reshaped.dtypes == [("i", kind), ("j", "bigint"), ("v", "double")]
+
+
+def test_monitoring_profiles_a_longer_log_in_more_tasks(spark, run, configure, tmp_path):
+    configure({SHUFFLE_ROWS_SETTING: 20})
+    logs = {"prediction_logs": [call(number, number % 7) for number in range(300)]}
+    with stage_sizes(spark) as sizes:
+        daily = run("model_monitoring_run", logs, out_dir=f"{tmp_path}/out")
+    assert sizes.count(30) == 3
+    assert_rows(daily.select("model", "log_date", "accuracy"), [("m", NOON.date(), 1.0)])
+    varying = spark.read.parquet(f"{tmp_path}/out/log_profile").where("n_unique > 1")
+    assert_rows(varying.select("column_name", "n_unique"), [("prediction_id", 300), ("user_id", 7)])
