@@ -138,7 +138,8 @@ class AttentionModel:
             rows, gradients = model.gradients(runs.inputs[batch], runs.targets[batch])
             used, seen = (table["embedding"].take(rows, axis=0) for table in (weights, squares))
             _adagrad(used, seen, gradients.pop("embedding"), EMBEDDING_SPEED * rate)
-            weights["embedding"][rows], squares["embedding"][rows] = used, seen
+            _whole_rows(weights["embedding"]).put(rows, _whole_rows(used))
+            _whole_rows(squares["embedding"]).put(rows, _whole_rows(seen))
             for name, gradient in gradients.items():
                 _adagrad(weights[name], squares[name], gradient, rate)
         return model
@@ -239,16 +240,24 @@ def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.mT @ right).sum(axis=0)
 
 
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """View each row as one item, which is copied in one move."""
+    return matrix.view(f"V{matrix.strides[0]}")
+
+
 def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct ids and the sum of each one's rows, without sorting."""
-    is_used, place = np.zeros(ids.max() + 1, bool), np.empty(ids.max() + 1, np.int32)
-    is_used[ids] = True
-    used = np.flatnonzero(is_used)
+    """Return the distinct ids, in ascending order, and the sum of each one's rows."""
+    ordered = np.sort(ids)
+    used = ordered[np.append(True, ordered[1:] != ordered[:-1])].astype(np.intp)
+    place = np.empty(used[-1] + 1, np.int32)
     place[used] = np.arange(len(used))
-    sums = np.zeros((len(used), rows.shape[1]), rows.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(place.take(ids), axis=0)
-    np.add.at(sums.reshape(-1), cells.ravel(), rows.ravel())
-    return used, sums
+    places = place.take(ids).astype(np.intp)
+    # As complex numbers, two features are added at a time.
+    pairs = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+    sums = np.zeros((len(used), pairs.shape[1]), pairs.dtype)
+    for total, column in zip(sums.T, pairs.T, strict=True):
+        np.add.at(total, places, column)
+    return used, sums.view(rows.dtype)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

@@ -100,16 +100,22 @@ def cut_binary(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Return all words end to end, with A to Z in lower case, and the bounds of each text."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return lists.values, lists.offsets.to_numpy().astype(np.int64)
+
+
 def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split texts into words, with A to Z in lower case.
 
     Returns:
         The distinct words, every word as a position among those, and the bounds of each text.
     """
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    coded = lists.values.dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+    words, bounds = split_words(texts)
+    coded = words.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), bounds
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

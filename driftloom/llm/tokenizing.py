@@ -7,13 +7,14 @@ places that no token can span, and only the pieces that are new to a worker are
 import hashlib
 import os
 import re
-import struct
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -28,7 +29,10 @@ LONGEST_REMEMBERED = 40
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
-_PROBE = f"{_LETTERS} It's one, two.  Three 3.14 élan,\nNew.\nx\n\nEnd \t of 字 it.. ok:\n (so) "
+# An apostrophe, a hyphen or an underscore may be part of a word.
+_STOPS = '!"#$%&()*+,./:;<=>?@[]{|}'
+_PROBE = "".join(f"a{stop}b é{stop * 3} " for stop in _STOPS)
+_PROBE += f"{_LETTERS} It's one, two.  Three 3.14 élan,\nNew.\nx\n\nEnd \t of 字 it.. ok:\n (so) "
 
 
 @dataclass(frozen=True)
@@ -79,8 +83,11 @@ class _PieceEncoder:
         self._is_visible = (byte > 0x20) & (byte < 0x7F)
         self._is_letter = ((byte | 0x20) >= ord("a")) & ((byte | 0x20) <= ord("z"))
         self._opens_word = self._is_visible | ((byte >= 0xC0) & ~np.isin(byte, _SPACE_LEADS))
+        is_stop = np.isin(byte, list(_STOPS.encode()))
         for added in self._tokenizer.get_added_tokens_decoder().values():
             self._opens_word[added.content.encode()[0]] = False
+            is_stop[list(added.content.encode())] = False
+        self._stop_table = is_stop.tobytes()
 
         self._may_cut = True
         self._spelling = self._letter_spelling()
@@ -92,46 +99,53 @@ class _PieceEncoder:
         data, text_bounds = flat_bytes(texts)
         cuts = self._cuts(data, text_bounds)
         pieces = cut_binary(data, cuts).dictionary_encode()
-        serialized = pa.array(self._ids_of(byte_strings(pieces.dictionary)), pa.large_binary())
-        ids, piece_bounds = flat_bytes(serialized.take(pieces.indices))
+        ids, piece_bounds = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)]
         return ids.view(self._id_type), bounds // self._id_type.itemsize
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Cut before a word's space, before its comma or full stop, and around a lone newline."""
+        """Cut before a word's space, before punctuation after it, and around a lone newline."""
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
-        is_cut = is_bound.copy()
+        is_cut, is_inner = is_bound.copy(), ~(is_bound[:-1] | is_bound[1:])
 
         def inner_places(matches: np.ndarray) -> np.ndarray:
-            return np.flatnonzero(matches & ~is_bound[:-1] & ~is_bound[1:])
+            return np.flatnonzero(matches & is_inner)
 
         if self._may_cut:
             spaces = inner_places(data == ord(" "))
             is_cut[spaces[self._opens_word[data[spaces + 1]]]] = True
-            stops = inner_places((data == ord(".")) | (data == ord(",")))
-            is_cut[stops[self._is_letter[data[stops - 1]]]] = True
+            stops = inner_places(np.frombuffer(data.tobytes().translate(self._stop_table), bool))
+            last, lead = data[stops - 1], data[np.maximum(stops - 2, 0)]
+            # Under this lead byte lie the accented letters of Latin-1, and the signs × and ÷.
+            is_accented = (lead == 0xC3) & ((last | 0x20) != 0xB7)
+            is_cut[stops[self._is_letter[last] | is_accented]] = True
             breaks = inner_places(data == ord("\n"))
             breaks = breaks[self._is_visible[data[breaks - 1]] & self._opens_word[data[breaks + 1]]]
             is_cut[breaks] = is_cut[breaks + 1] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place in missing:
-            piece = pieces[place]
-            ids = self._tokenize(piece.decode(errors="replace"))
-            found[place] = struct.pack(f"<{len(ids)}{self._id_type.char}", *ids)
-            if len(piece) <= LONGEST_REMEMBERED and len(self._known) < REMEMBERED_PIECES:
-                self._known[piece] = found[place]
-        return found
-
-    def _tokenize(self, piece: str) -> list[int]:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        found = pa.array(list(map(self._known.get, byte_strings(pieces))), pa.large_binary())
+        new = byte_strings(pieces.filter(found.is_null()))
+        ids = self._tokenize(new)
+        pairs = zip(new, byte_strings(ids), strict=True)
+        short = (pair for pair in pairs if len(pair[0]) <= LONGEST_REMEMBERED)
+        self._known.update(islice(short, REMEMBERED_PIECES - len(self._known)))
+        return pc.replace_with_mask(found, found.is_null(), ids)
+
+    def _tokenize(self, pieces: list[bytes]) -> pa.Array:
         """Hand a plain word straight to the model, at a third of the cost of the full pipeline."""
-        if self._spelling and _PLAIN_WORD.fullmatch(piece):
-            return [token.id for token in self._model.tokenize(piece.translate(self._spelling))]
-        return self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        spelling, tokenize, is_plain = self._spelling, self._model.tokenize, _PLAIN_WORD.fullmatch
+        ids, bounds = [], [0]
+        for piece in pieces:
+            text = piece.decode("utf-8", "replace")
+            if spelling and is_plain(text):
+                ids += [token.id for token in tokenize(text.translate(spelling))]
+            else:
+                ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            bounds.append(len(ids))
+        return cut_binary(np.array(ids, self._id_type), np.array(bounds))
 
     def _letter_spelling(self) -> dict[int, str]:
         """Return what the steps before the model make of a leading space and of each letter."""

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftloom.llm.texts import Columns, fingerprint, id_and_text, lower_words, map_blocks
+from driftloom.llm.texts import Columns, fingerprint, id_and_text, map_blocks, split_words
 from driftloom.scratch import materialize
 
 FREQUENT_WORDS = 2_000_000
@@ -44,9 +44,10 @@ def unigram_scores(
     shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
 
     def score_frequent(block: pa.RecordBatch) -> Columns:
-        words, codes, bounds = lower_words(block["text"])
+        words, bounds = split_words(block["text"])
         places = pc.index_in(words, shared.value["word"].combine_chunks())
-        logs = np.log10(shared.value["n"].take(places).fill_null(0).to_numpy() + 1)[codes]
+        log_counts = np.log10(np.append(shared.value["n"].to_numpy(), 0) + 1)
+        logs = log_counts.take(places.fill_null(-1).to_numpy())
         rare = np.flatnonzero(logs == 0)
         rare_bounds = np.searchsorted(rare, bounds)
         lengths = np.diff(bounds)
@@ -56,7 +57,7 @@ def unigram_scores(
             "n_tokens": lengths + 1,
             "n_known": lengths - np.diff(rare_bounds) + (n_ends > 0),
             "logs": np.bincount(owners, logs, len(lengths)) + np.log10(n_ends + 1),
-            "rare": pa.ListArray.from_arrays(rare_bounds, words.take(codes[rare])),
+            "rare": pa.ListArray.from_arrays(rare_bounds, words.take(rare)),
         }
 
     texts = id_and_text(docs, fingerprint("doc_id", "text").alias("row_key"))
@@ -80,5 +81,6 @@ def unigram_scores(
 
 
 def _count_words(block: pa.RecordBatch) -> Columns:
-    words, codes, _ = lower_words(block["text"])
-    return {"word": words, "n": np.bincount(codes, minlength=len(words))}
+    words = pa.table({"word": split_words(block["text"])[0]})
+    counts = words.group_by("word", use_threads=False).aggregate([([], "count_all")])
+    return {"word": counts["word"].combine_chunks(), "n": counts["count_all"].combine_chunks()}

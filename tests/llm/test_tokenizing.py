@@ -1,3 +1,4 @@
+import string
 from itertools import pairwise
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer, models
 
 from driftloom.llm import texts
 from driftloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
-from driftloom.llm.tokenizing import Vocabulary
+from driftloom.llm.tokenizing import Vocabulary, _PieceEncoder
 from tests.llm.corpora import words_of
 
 FRAGMENTS = [*"  \n\n\t\r.,'aZs1éÉßµª<Σ字  \u0085́\x1c\U0001f600", "'ll", "<|endoftext|>"]
@@ -29,6 +30,25 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(spark, plain_ids, name):
     check()
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_a_word_is_tokenized_once_whatever_punctuation_follows(spark, plain_ids, name):
+    vocabulary = Vocabulary.load(spark, name)
+    encoder = _PieceEncoder(vocabulary.definition.value, vocabulary.id_type)
+    encoder.encode(pa.array([" zinc! zinc? zinc%% zinc; zébré. zébré) zébré: end"]))
+    remembered = {piece.decode() for piece in encoder._known if piece.startswith(b" z")}
+    assert remembered == {" zinc", " zébré"}
+
+    batch = [
+        f"{before}{mark}{after}"
+        for before in ("", "a", "it's", "É", "ÿ", "×", "÷", "—", "1", "<|endoftext")
+        for mark in string.punctuation
+        for after in ("", "s", "'s", ">", "\u0338", "\nx", mark + " b")
+    ]
+    ids, bounds = encoder.encode(pa.array(batch))
+    found = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+    assert found == [plain_ids(name, text) for text in batch]
+
+
 def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(spark, tmp_path):
     Tokenizer(models.WordLevel({"?": 0, "a b": 1, "end": 2}, "?")).save(str(tmp_path / "t.json"))
     ids, _ = Vocabulary.load(spark, str(tmp_path / "t.json")).encode(pa.array(["a b"]), 2)
