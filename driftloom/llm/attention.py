@@ -8,7 +8,9 @@ of a softmax over the vocabulary.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided, sliding_window_view
@@ -25,10 +27,16 @@ EMBEDDING_SPEED = 4
 
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
 _IS_VISIBLE = _DISTANCE >= 0
+_DISTANCE_OR_NONE = np.where(_IS_VISIBLE, _DISTANCE, WINDOW).ravel()
 # Scores are clipped instead of shifted before they are exponentiated.
 _SCORE_LIMIT = 25.0
 # Powers of two are quicker to take than powers of e.
 _LOG2_E = math.log2(math.e)
+_CACHE_LINE_BYTES = 64
+# So many numbers at a time are repeated by one row of a matrix product.
+_SPREAD_GROUP = 4
+# A pass empties the CPU's cache, so the small steps that prepare one are taken for many together.
+_PREPARED_BATCHES = 16
 
 Weights = dict[str, np.ndarray]
 
@@ -60,23 +68,128 @@ class Runs:
 
 
 @dataclass(frozen=True)
+class _Batch:
+    """All that a step of training needs of its runs, whatever the weights are.
+
+    Attributes:
+        rows: The distinct input tokens, in ascending order.
+        places: Every input token as a position among those.
+        classes: The class of each target.
+        is_target: Whether there is a token to predict.
+    """
+
+    rows: np.ndarray
+    places: np.ndarray
+    classes: np.ndarray
+    is_target: np.ndarray
+
+
 class _Pass:
-    """What the forward pass leaves for the backward one.
+    """The forward and the backward pass over a number of runs, with the weights of the moment.
 
-    The two wide arrays stay unnormalised, as scaling the narrow ones next to them is cheaper:
-    ``attention`` lacks its ``total_attention``, and ``odds`` the bias and its ``total_odds``.
+    The arrays and their views are made once and serve every batch. The two wide ones stay
+    unnormalised, as scaling the narrow ones next to them is cheaper: the attention lacks its
+    total, and the odds lack theirs and the bias.
     """
 
-    tokens: np.ndarray
-    queries: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
-    attention: np.ndarray
-    total_attention: np.ndarray
-    context: np.ndarray
-    hidden: np.ndarray
-    odds: np.ndarray
-    total_odds: np.ndarray
+    def __init__(self, weights: Weights, n_runs: int) -> None:
+        (width, n_classes), kind = weights["output"].shape, weights["output"].dtype
+        array, strides = partial(_aligned, kind, n_runs), RUN_TOKENS // STRIDE
+        self._weights = weights
+        self._by_stride = n_runs, strides, STRIDE, width
+        self._embedded = array(STRIDE + RUN_TOKENS, width)
+        self._by_feature = array(width, STRIDE + RUN_TOKENS).mT
+        self._tokens = self._embedded[:, STRIDE:]
+        # Keys and values are the embeddings themselves: with a single head, their projections
+        # fold into those of the query and of the result.
+        self._keys, self._values = _windows(self._by_feature).mT, _windows(self._embedded)
+        self._queries, self._context, self._hidden = (array(RUN_TOKENS, width) for _ in range(3))
+        self._d_sum, self._spare = (array(RUN_TOKENS, width) for _ in range(2))
+        self._attention, self._d_scores, self._wide_spare = (
+            array(strides, STRIDE, WINDOW) for _ in range(3)
+        )
+        self._odds = array(RUN_TOKENS, n_classes)
+        self._first_cells = np.arange(0, self._odds.size, n_classes)
+        self._nearness = np.zeros(WINDOW + 1, kind)
+
+    def chances(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Return the probability of each target's class, short of that class's own bias."""
+        _, total_odds = self._forward(self._weights["embedding"], inputs)
+        return self._odds.take(self._first_cells + classes) / total_odds
+
+    def gradients(self, used: np.ndarray, batch: _Batch) -> Weights:
+        """Return the gradients of the summed log-loss, given the batch's rows of the embedding."""
+        attention_scale, total_odds = self._forward(used, batch.places)
+        gradients = self._output_gradients(batch, total_odds)
+        gradients |= self._attention_gradients(attention_scale)
+        return {"embedding": _sums_by_place(batch.places, self._embedded, len(used)), **gradients}
+
+    def _forward(self, embedding: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Fill the arrays; return what normalises each token's attention, and its total odds."""
+        weights, attention, context = self._weights, self._attention, self._context
+        self._by_feature[:] = embedding.take(inputs, axis=0, out=self._embedded, mode="clip")
+        np.matmul(self._tokens, weights["query"], out=self._queries)
+
+        np.matmul(self._queries.reshape(self._by_stride), self._keys, out=attention)
+        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+        np.exp(weights["distance"], out=self._nearness[:WINDOW])
+        attention *= self._nearness.take(_DISTANCE_OR_NONE).reshape(STRIDE, WINDOW)
+        scale = 1 / _row_sums(attention)
+        np.matmul(attention, self._values, out=context.reshape(self._by_stride))
+        context *= _spread(scale, self._hidden)
+
+        hidden = np.matmul(context, weights["value"], out=self._hidden)
+        np.tanh(np.add(hidden, self._tokens, out=hidden), out=hidden)
+        odds = np.matmul(hidden, weights["output"] * _LOG2_E, out=self._odds)
+        return scale, np.exp2(odds, out=odds).reshape(len(scale), -1) @ np.exp(weights["bias"])
+
+    def _output_gradients(self, batch: _Batch, total_odds: np.ndarray) -> Weights:
+        """Go back from the loss to the sum of token and context, and leave that one's gradient."""
+        excess, hidden, d_sum = self._odds, self._hidden, self._d_sum
+        prior, scale = np.exp(self._weights["bias"]), batch.is_target / total_odds
+        wanted = total_odds / prior.take(batch.classes)
+        np.subtract.at(excess.reshape(-1), self._first_cells + batch.classes, wanted)
+
+        d_bias = scale @ excess.reshape(len(scale), -1)
+        np.matmul(excess, (self._weights["output"] * prior).T.copy(), out=d_sum)
+        scales = _spread(scale, self._spare)
+        d_sum *= scales
+        d_output = _outer_sum(np.multiply(scales, hidden, out=scales), excess)
+        d_sum *= np.subtract(1, np.multiply(hidden, hidden, out=hidden), out=hidden)
+        return {"output": d_output * prior, "bias": d_bias * prior}
+
+    def _attention_gradients(self, scale: np.ndarray) -> Weights:
+        """Go on back to the embedded tokens, and leave their gradient in their place."""
+        weights, d_sum, d_scores, spare = self._weights, self._d_sum, self._d_scores, self._spare
+        d_value = _outer_sum(self._context, d_sum)
+        # Each gradient takes the place of an array that is no longer needed.
+        d_context = np.matmul(d_sum, weights["value"].T.copy(), out=self._hidden)
+        d_context *= _spread(scale, spare)
+        expected = _row_sums(np.multiply(self._context, d_context, out=spare))
+
+        d_context, queries, as_values, as_keys = (
+            each.reshape(self._by_stride)
+            for each in (d_context, self._queries, self._context, spare)
+        )
+        np.matmul(d_context, self._keys, out=d_scores)
+        d_scores -= _spread(expected, self._wide_spare)
+        d_scores *= self._attention
+        by_place = _row_sums(d_scores.reshape(-1, STRIDE * WINDOW).T)
+        d_queries = self._context
+        np.matmul(d_scores, self._values, out=d_queries.reshape(self._by_stride))
+        d_query = _outer_sum(self._tokens, d_queries)
+        d_sum += np.matmul(d_queries, weights["query"].T.copy(), out=spare)
+
+        def d_memory(half: slice) -> np.ndarray:
+            np.matmul(self._attention[..., half].mT, d_context, out=as_values)
+            np.matmul(d_scores[..., half].mT, queries, out=as_keys)
+            return np.add(as_values, as_keys, out=as_values).reshape(d_sum.shape)
+
+        self._embedded[:, :-STRIDE], self._embedded[:, -STRIDE:] = d_memory(np.s_[:STRIDE]), 0
+        self._tokens += d_memory(np.s_[STRIDE:])
+        self._tokens += d_sum
+        d_distance = np.bincount(_DISTANCE_OR_NONE, by_place)[:WINDOW].astype(d_sum.dtype)
+        return {"query": d_query, "distance": d_distance, "value": d_value}
 
 
 @dataclass(frozen=True)
@@ -118,98 +231,57 @@ class AttentionModel:
         """Return the natural log-probability of every token, given those before it in its text."""
         runs = Runs.lay_out(ids, bounds, self.start_id)
         chances = np.empty(runs.targets.shape, self.weights["bias"].dtype)
+        pass_over = cache(partial(_Pass, self.weights))
         for first in range(0, len(chances), BATCH_RUNS):
             batch = slice(first, first + BATCH_RUNS)
-            state = self._forward(runs.inputs[batch])
-            odds = state.odds.take(self._target_cells(runs.targets[batch]))
-            chances[batch] = (odds / state.total_odds).reshape(-1, RUN_TOKENS)
+            inputs, classes = runs.inputs[batch], self.token_class.take(runs.targets[batch].ravel())
+            chances[batch] = pass_over(len(inputs)).chances(inputs, classes).reshape(-1, RUN_TOKENS)
         own_terms = self.weights["bias"][self.token_class] + self.log_share
         return np.log(chances[runs.targets != self.start_id]) + own_terms.take(ids)
 
     def trained(self, ids: np.ndarray, bounds: np.ndarray, rate: float) -> "AttentionModel":
         """Return a copy after one pass of Adagrad over the documents, in shuffled runs."""
         weights = {name: each.copy() for name, each in self.weights.items()}
-        model = AttentionModel(weights, self.token_class, self.log_share)
         squares = {name: np.ones_like(each) for name, each in weights.items()}
+        tables = weights["embedding"], squares["embedding"]
         runs = Runs.lay_out(ids, bounds, self.start_id)
         order = np.random.default_rng(len(ids)).permutation(len(runs.targets))
-        for first in range(0, len(order), BATCH_RUNS):
-            batch = order[first : first + BATCH_RUNS]
-            rows, gradients = model.gradients(runs.inputs[batch], runs.targets[batch])
-            used, seen = (table["embedding"].take(rows, axis=0) for table in (weights, squares))
+        pass_over = cache(partial(_Pass, weights))
+        for batch in self._batches(runs, order):
+            used, seen = (table.take(batch.rows, axis=0) for table in tables)
+            gradients = pass_over(len(batch.places)).gradients(used, batch)
             _adagrad(used, seen, gradients.pop("embedding"), EMBEDDING_SPEED * rate)
-            _whole_rows(weights["embedding"]).put(rows, _whole_rows(used))
-            _whole_rows(squares["embedding"]).put(rows, _whole_rows(seen))
+            for table, changed in zip(tables, (used, seen), strict=True):
+                _whole_rows(table).put(batch.rows, _whole_rows(changed))
             for name, gradient in gradients.items():
                 _adagrad(weights[name], squares[name], gradient, rate)
-        return model
+        return AttentionModel(weights, self.token_class, self.log_share)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Weights]:
         """Return the embedding rows that a batch uses, and the gradients of its summed log-loss."""
-        weights, state, targets = self.weights, self._forward(inputs), targets.ravel()
-        width = state.tokens.shape[-1]
-        prior = np.exp(weights["bias"])
-        scale = (targets != self.start_id) / state.total_odds
-        excess = state.odds
-        wanted = state.total_odds / prior.take(self.token_class.take(targets))
-        excess.reshape(-1)[self._target_cells(targets)] -= wanted
-
-        d_sum = _scaled(_project(excess, (weights["output"] * prior).T), scale)
-        d_sum *= 1 - state.hidden * state.hidden
-        d_context = _scaled(_project(d_sum, weights["value"].T), 1 / state.total_attention)
-        expected = _row_sums(d_context * state.context)
-        d_context = d_context.reshape(state.queries.shape)
-        d_scores = d_context @ state.keys
-        d_scores -= expected.reshape(*d_scores.shape[:-1], 1)
-        d_scores *= state.attention
-        d_queries = (d_scores @ state.values).reshape(-1, width)
-        d_memory = state.attention.mT @ d_context
-        d_memory += d_scores.mT @ state.queries
-
-        d_embedded = np.zeros((len(inputs), inputs.shape[1] // STRIDE, STRIDE, width), d_sum.dtype)
-        d_embedded[:, :-1] = d_memory[:, :, :STRIDE]
-        d_embedded[:, 1:] += d_memory[:, :, STRIDE:]
-        d_tokens = d_sum + _project(d_queries, weights["query"].T)
-        d_embedded[:, 1:] += d_tokens.reshape(d_context.shape)
-        rows, d_rows = _sums_by_id(inputs.ravel(), d_embedded.reshape(-1, width))
-        by_place = _row_sums(d_scores.reshape(-1, STRIDE * WINDOW).T).reshape(STRIDE, WINDOW)
-        gradients = {
-            "embedding": d_rows,
-            "query": _outer_sum(state.tokens, d_queries),
-            "distance": np.bincount(_DISTANCE[_IS_VISIBLE], by_place[_IS_VISIBLE]),
-            "value": _outer_sum(state.context, d_sum),
-            "output": _outer_sum(_scaled(state.hidden, scale), excess) * prior,
-            "bias": scale @ excess * prior,
-        }
-        kind = d_sum.dtype
-        return rows, {name: each.astype(kind, copy=False) for name, each in gradients.items()}
+        batch = self._batch(inputs, targets)
+        used = self.weights["embedding"].take(batch.rows, axis=0)
+        return batch.rows, _Pass(self.weights, len(inputs)).gradients(used, batch)
 
-    def _forward(self, inputs: np.ndarray) -> _Pass:
-        weights = self.weights
-        embedded = weights["embedding"].take(inputs, axis=0)
-        width = embedded.shape[-1]
-        # Keys and values are the embeddings themselves: with a single head, their projections
-        # fold into those of the query and of the result.
-        keys = _windows(np.ascontiguousarray(embedded.mT).mT).mT
-        values = _windows(embedded)
-        tokens = embedded[:, STRIDE:].reshape(-1, width)
-        queries = _project(tokens, weights["query"]).reshape(len(inputs), -1, STRIDE, width)
+    def _batches(self, runs: Runs, order: np.ndarray) -> Iterator[_Batch]:
+        dealt = [order[first : first + BATCH_RUNS] for first in range(0, len(order), BATCH_RUNS)]
+        for first in range(0, len(dealt), _PREPARED_BATCHES):
+            coming = dealt[first : first + _PREPARED_BATCHES]
+            yield from [self._batch(runs.inputs[each], runs.targets[each]) for each in coming]
 
-        attention = queries @ keys
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= np.exp(weights["distance"])[_DISTANCE] * _IS_VISIBLE
-        total = _row_sums(attention.reshape(-1, WINDOW))
-        context = _scaled((attention @ values).reshape(-1, width), 1 / total)
+    def _batch(self, inputs: np.ndarray, targets: np.ndarray) -> _Batch:
+        ordered, targets = np.sort(inputs, axis=None), targets.ravel()
+        rows = ordered.compress(np.append(True, ordered[1:] != ordered[:-1])).astype(np.intp)
+        place = np.empty(len(self.token_class), np.intp)
+        place[rows] = np.arange(len(rows))
+        classes = self.token_class.take(targets)
+        return _Batch(rows, place.take(inputs), classes, targets != self.start_id)
 
-        hidden = np.tanh(tokens + _project(context, weights["value"]))
-        odds = _project(hidden, weights["output"] * _LOG2_E)
-        output = np.exp2(odds, out=odds), odds @ np.exp(weights["bias"])
-        return _Pass(tokens, queries, keys, values, attention, total, context, hidden, *output)
 
-    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
-        """Return where each target's class lies in the flattened odds."""
-        rows = np.arange(targets.size) * len(self.weights["bias"])
-        return rows + self.token_class.take(targets.ravel())
+def _aligned(kind: np.dtype, *shape: int) -> np.ndarray:
+    """Return an array that starts on a cache line, so that no vector load straddles two."""
+    memory = np.empty(math.prod(shape) * kind.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, kind, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
 
 
 def _windows(runs: np.ndarray) -> np.ndarray:
@@ -219,8 +291,16 @@ def _windows(runs: np.ndarray) -> np.ndarray:
     return as_strided(runs, shape, (run, STRIDE * token, token, feature), writeable=False)
 
 
-def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,i->ij", rows, factors)
+def _spread(numbers: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Repeat each number along its row, by a product, as broadcasting is slow on short rows."""
+    repeater = _repeater(_SPREAD_GROUP, out.shape[-1], out.dtype)
+    np.matmul(numbers.reshape(-1, _SPREAD_GROUP), repeater, out=out.reshape(-1, repeater.shape[1]))
+    return out
+
+
+@cache
+def _repeater(numbers: int, times: int, kind: np.dtype) -> np.ndarray:
+    return np.eye(numbers, dtype=kind).repeat(times, axis=1)
 
 
 def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
@@ -228,15 +308,8 @@ def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rat
     weights -= rate * gradient / np.sqrt(squares)
 
 
-def _project(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Return ``rows @ matrix`` run by run, which keeps each product within the CPU's cache."""
-    runs = rows.reshape(-1, RUN_TOKENS, rows.shape[1])
-    return (runs @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
-
-
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Return ``left.T @ right``, likewise run by run."""
-    left, right = (each.reshape(-1, RUN_TOKENS, each.shape[1]) for each in (left, right))
+    """Sum the outer products of all tokens run by run, which keeps each within the CPU's cache."""
     return (left.mT @ right).sum(axis=0)
 
 
@@ -245,21 +318,17 @@ def _whole_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix.view(f"V{matrix.strides[0]}")
 
 
-def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct ids, in ascending order, and the sum of each one's rows."""
-    ordered = np.sort(ids)
-    used = ordered[np.append(True, ordered[1:] != ordered[:-1])].astype(np.intp)
-    place = np.empty(used[-1] + 1, np.int32)
-    place[used] = np.arange(len(used))
-    places = place.take(ids).astype(np.intp)
+def _sums_by_place(places: np.ndarray, rows: np.ndarray, n_places: int) -> np.ndarray:
+    """Return for each place the sum of the rows that belong there."""
     # As complex numbers, two features are added at a time.
-    pairs = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
-    sums = np.zeros((len(used), pairs.shape[1]), pairs.dtype)
-    for total, column in zip(sums.T, pairs.T, strict=True):
-        np.add.at(total, places, column)
-    return used, sums.view(rows.dtype)
+    pairs = rows if rows.shape[-1] % 2 else rows.view(np.result_type(rows, np.complex64))
+    sums = np.zeros((n_places, pairs.shape[-1]), pairs.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(places, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
+    return sums.view(rows.dtype)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
+def _row_sums(rows: np.ndarray) -> np.ndarray:
     """Sum short rows as a product, which is several times faster than a reduction."""
-    return matrix @ np.ones(matrix.shape[-1], matrix.dtype)
+    [ones] = _repeater(1, rows.shape[-1], rows.dtype)
+    return rows.reshape(-1, len(ones)) @ ones

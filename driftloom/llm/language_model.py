@@ -22,6 +22,9 @@ from driftloom.scratch import materialize
 CONTEXT_BUCKETS = 61
 CLUSTERING_PASSES = 15
 SCORED_BYTES = 1 << 20
+COUNTED_BYTES = 32 << 20
+# The cells of so many tokens fit the CPU's cache.
+CHUNK_TOKENS = 1 << 15
 # Changes are summed as integers, so the average does not depend on the order of the tasks.
 FIXED_POINT = 1 << 20
 
@@ -66,7 +69,8 @@ def encode_documents(
 
     key = fingerprint("doc_id", "text").alias("row_key")
     texts = id_and_text(docs, key, is_training.alias("is_training"))
-    return materialize(map_blocks(texts, encode, f"{_DOCUMENT}, ids binary"))
+    # Ids compress poorly, and every step of training reads them again.
+    return materialize(map_blocks(texts, encode, f"{_DOCUMENT}, ids binary"), compression="none")
 
 
 def train_model(
@@ -133,10 +137,14 @@ def _context_counts(tokens: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def count(block: pa.RecordBatch) -> Columns:
         ids, _ = vocabulary.unpack(block["ids"])
         # A block ends with an end id, which is also what precedes its first token.
-        cells = ids.astype(np.int64) * CONTEXT_BUCKETS + np.roll(ids, 1) % CONTEXT_BUCKETS
-        return _cells(np.bincount(cells))
-
-    counted = map_blocks(tokens, count, _CELLS, column="ids")
+        before, counts = np.roll(ids, 1), np.zeros(vocabulary.size * CONTEXT_BUCKETS, np.int64)
+        for first in range(0, len(ids), CHUNK_TOKENS):
+            chunk = slice(first, first + CHUNK_TOKENS)
+            cells = ids[chunk].astype(np.int64) * CONTEXT_BUCKETS + before[chunk] % CONTEXT_BUCKETS
+            np.add.at(counts, cells, 1)
+        return _cells(counts)
+
+    counted = map_blocks(tokens, count, _CELLS, "ids", COUNTED_BYTES)
     return _sum_cells(counted, vocabulary.size * CONTEXT_BUCKETS).reshape(vocabulary.size, -1)
 
 

@@ -7,9 +7,9 @@ places that no token can span, and only the pieces that are new to a worker are
 import hashlib
 import os
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +19,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from driftloom.llm.lexicon import Lexicon
 from driftloom.llm.texts import byte_strings, cut_binary, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_PIECES = 1_000_000
 LONGEST_REMEMBERED = 40
+# Adding to the lexicon copies all of its ids, so fewer pieces than this are remembered one by one.
+FEWEST_ADMITTED = 1_000
 
 # UTF-8 lead bytes under which Unicode has white space.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -77,7 +80,7 @@ class _PieceEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._id_type = id_type
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
         byte = np.arange(256)
         self._is_visible = (byte > 0x20) & (byte < 0x7F)
@@ -93,16 +96,20 @@ class _PieceEncoder:
         self._spelling = self._letter_spelling()
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE]))[0].tolist() != whole:
-            self._may_cut, self._spelling, self._known = False, {}, {}
+            self._may_cut, self._spelling = False, {}
+            self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
         cuts = self._cuts(data, text_bounds)
-        pieces = cut_binary(data, cuts).dictionary_encode()
-        ids, piece_bounds = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
+        ids, piece_bounds = flat_bytes(self._ids_of(cut_binary(data, cuts)))
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)]
         return ids.view(self._id_type), bounds // self._id_type.itemsize
 
+    def _forget(self) -> None:
+        self._known: dict[bytes, bytes] = {}
+        self._common, self._common_ids = Lexicon(REMEMBERED_PIECES), pa.array([], pa.large_binary())
+
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Cut before a word's space, before punctuation after it, and around a lone newline."""
         is_bound = np.zeros(len(data) + 1, bool)
@@ -126,24 +133,54 @@ class _PieceEncoder:
         return np.flatnonzero(is_cut)
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """Look all pieces up at once, and only the distinct ones of the rest one by one."""
+        numbers = self._common.find(pieces)
+        missing = np.flatnonzero(numbers < 0)
+        rest = pieces.take(missing).dictionary_encode()
+        numbers[missing] = len(self._common_ids) + rest.indices.to_numpy()
+        ids = self._ids_of_distinct(rest.dictionary)
+        found = pa.concat_arrays([self._common_ids, ids]).take(numbers)
+        self._remember(rest.dictionary, ids)
+        return found
+
+    def _ids_of_distinct(self, pieces: pa.Array) -> pa.Array:
         found = pa.array(list(map(self._known.get, byte_strings(pieces))), pa.large_binary())
-        new = byte_strings(pieces.filter(found.is_null()))
-        ids = self._tokenize(new)
-        pairs = zip(new, byte_strings(ids), strict=True)
-        short = (pair for pair in pairs if len(pair[0]) <= LONGEST_REMEMBERED)
-        self._known.update(islice(short, REMEMBERED_PIECES - len(self._known)))
-        return pc.replace_with_mask(found, found.is_null(), ids)
-
-    def _tokenize(self, pieces: list[bytes]) -> pa.Array:
-        """Hand a plain word straight to the model, at a third of the cost of the full pipeline."""
-        spelling, tokenize, is_plain = self._spelling, self._model.tokenize, _PLAIN_WORD.fullmatch
-        ids, bounds = [], [0]
-        for piece in pieces:
+        is_new = found.is_null()
+        return pc.replace_with_mask(found, is_new, self._tokenize(pieces.filter(is_new)))
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """Keep pieces in the lexicon, and those that it does not admit in the dictionary."""
+        is_left = pc.binary_length(pieces).to_numpy() <= LONGEST_REMEMBERED
+        if len(pieces) >= FEWEST_ADMITTED:
+            admitted = self._common.admit(pieces)
+            self._common_ids = pa.concat_arrays([self._common_ids, ids.take(admitted)])
+            is_left[admitted] = False
+        room = max(REMEMBERED_PIECES - len(self._common_ids) - len(self._known), 0)
+        left = np.flatnonzero(is_left)[:room]
+        pairs = zip(byte_strings(pieces.take(left)), byte_strings(ids.take(left)), strict=True)
+        self._known.update(pairs)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        """Hand plain words straight to the model, at a third of the cost of the full pipeline."""
+        texts = pieces.view(pa.large_string())
+        is_word = pc.match_substring_regex(texts, f"^{_PLAIN_WORD.pattern}$")
+        is_plain = pc.and_(is_word, bool(self._spelling))
+        lines = b"\n".join([*byte_strings(pieces.filter(is_plain)), b""]).decode()
+        words = lines.translate(self._spelling).split("\n")[:-1]
+        plain = ([token.id for token in tokens] for tokens in map(self._model.tokenize, words))
+
+        def piped(piece: bytes) -> list[int]:
             text = piece.decode("utf-8", "replace")
-            if spelling and is_plain(text):
-                ids += [token.id for token in tokenize(text.translate(spelling))]
-            else:
-                ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        others = map(piped, byte_strings(pieces.filter(pc.invert(is_plain))))
+        ids = pc.replace_with_mask(pieces, is_plain, self._packed(plain))
+        return pc.replace_with_mask(ids, pc.invert(is_plain), self._packed(others))
+
+    def _packed(self, id_lists: Iterable[list[int]]) -> pa.Array:
+        ids, bounds = [], [0]
+        for each in id_lists:
+            ids += each
             bounds.append(len(ids))
         return cut_binary(np.array(ids, self._id_type), np.array(bounds))
 
@@ -160,7 +197,9 @@ class _PieceEncoder:
             return "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
         space = prepared(" a").removesuffix(prepared("a"))
-        return str.maketrans({" ": space} | {letter: prepared(letter) for letter in _LETTERS})
+        letters = {letter: prepared(letter) for letter in _LETTERS}
+        # Words are spelled many at a time, a line each; a character that the table lacks is slow.
+        return str.maketrans({" ": space, "\n": "\n"} | letters)
 
 
 @lru_cache(maxsize=1)

@@ -4,21 +4,56 @@ The counts cover every training word and stay in a table. The frequent words, wh
 hot keys of a join, are broadcast instead. Only a document's rare words are joined to the table.
 """
 
+import math
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from driftloom.llm.texts import Columns, fingerprint, id_and_text, map_blocks, split_words
+from driftloom.llm.lexicon import Lexicon
+from driftloom.llm.texts import Columns, blocks, fingerprint, id_and_text, map_blocks, split_words
 from driftloom.scratch import materialize
 
 FREQUENT_WORDS = 2_000_000
 LONGEST_FREQUENT_BYTES = 32
+# The most that the frequent words may take, each with the twelve bytes of its count and offset.
+FREQUENT_BYTES = 16 << 20
+# The more text is counted together, the fewer counts are left for Spark to add up.
+COUNTED_BYTES = 32 << 20
 
 _PARTIAL = "row_key binary, n_tokens long, n_known long, logs double, rare array<string>"
 
 
+@dataclass(frozen=True)
+class _FrequentWords:
+    """The broadcast ``word`` and ``n``, which a worker indexes once for all of its blocks."""
+
+    counts: pa.Table
+
+    def logs(self, words: pa.Array) -> np.ndarray:
+        """Return ``log10(n + 1)`` of each word, which is 0 for one that is not frequent."""
+        lexicon, others, logs = self._index
+        places = lexicon.find(words)
+        missing = np.flatnonzero(places < 0)
+        among_others = pc.index_in(words.take(missing), others).fill_null(len(others)).to_numpy()
+        places[missing] = len(logs) - 1 - len(others) + among_others
+        return logs.take(places)
+
+    @cached_property
+    def _index(self) -> tuple[Lexicon, pa.Array, np.ndarray]:
+        """A lexicon, the words that it did not admit, and the logarithms of both, then a 0."""
+        ranked = self.counts.sort_by([("n", "descending")])
+        words, lexicon = ranked["word"].combine_chunks(), Lexicon(len(ranked))
+        admitted = lexicon.admit(words)
+        others = np.delete(np.arange(len(words)), admitted)
+        counts = ranked["n"].to_numpy()[np.append(admitted, others)]
+        return lexicon, words.take(others), np.log10(np.append(counts, 0) + 1)
+
+
 def unigram_scores(
     docs: DataFrame, is_training: Column, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
@@ -29,25 +64,24 @@ def unigram_scores(
     ``base_score`` sums ``log10((c + 1) / (N + V + 1))``. Also returns ``n_tokens``, ``n_known``
     (those with ``c > 0``) and ``train_tokens``. A repeated row is trained on each time.
 
-    A word is frequent if it makes up one in ``frequent_words`` tokens, so no more can be.
+    The commonest words count as frequent: at most ``frequent_words``, within ``FREQUENT_BYTES``.
     """
     training = id_and_text(docs.where(is_training))
-    counted = map_blocks(training, _count_words, "word string, n long")
+    counted = map_blocks(training, _count_words, "word string, n long", max_bytes=COUNTED_BYTES)
     counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
     n_ends = training.count()
-    n_words, n_distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    train_tokens = (n_words or 0) + n_ends
-    denominator = train_tokens + n_distinct + (n_ends > 0) + 1
-
     is_short = F.octet_length("word") <= LONGEST_FREQUENT_BYTES
-    frequent = counts.where(is_short & (F.col("n") >= train_tokens / frequent_words))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    levels = _count_levels(counts, is_short)
+    train_tokens = sum(level.tokens for level in levels) + n_ends
+    denominator = train_tokens + sum(level.words for level in levels) + (n_ends > 0) + 1
+
+    frequent = counts.where(is_short & (F.col("n") >= _least_frequent(levels, frequent_words)))
+    listed = _FrequentWords(frequent.toArrow().combine_chunks())
+    shared = docs.sparkSession.sparkContext.broadcast(listed)
 
     def score_frequent(block: pa.RecordBatch) -> Columns:
         words, bounds = split_words(block["text"])
-        places = pc.index_in(words, shared.value["word"].combine_chunks())
-        log_counts = np.log10(np.append(shared.value["n"].to_numpy(), 0) + 1)
-        logs = log_counts.take(places.fill_null(-1).to_numpy())
+        logs = shared.value.logs(words)
         rare = np.flatnonzero(logs == 0)
         rare_bounds = np.searchsorted(rare, bounds)
         lengths = np.diff(bounds)
@@ -80,7 +114,30 @@ def unigram_scores(
     return scores.dropDuplicates(["row_key"])
 
 
+def _count_levels(counts: DataFrame, is_short: Column) -> list[Row]:
+    """Total the words by their count, in eight levels for each doubling, the commonest first."""
+    levels = counts.groupBy(F.floor(8 * F.log2("n"))).agg(
+        F.min("n").alias("least"),
+        F.sum("n").alias("tokens"),
+        F.count("*").alias("words"),
+        F.sum(F.when(is_short, F.octet_length("word") + 12).otherwise(0)).alias("bytes"),
+    )
+    return sorted(levels.collect(), reverse=True)
+
+
+def _least_frequent(levels: list[Row], frequent_words: int) -> float:
+    """Return the lowest count down to which all words fit the broadcast."""
+    least, words, size = math.inf, 0, 0
+    for level in levels:
+        words, size = words + level.words, size + level.bytes
+        if words > frequent_words or size > FREQUENT_BYTES:
+            break
+        least = level.least
+    return least
+
+
 def _count_words(block: pa.RecordBatch) -> Columns:
-    words = pa.table({"word": split_words(block["text"])[0]})
+    parts = [split_words(part["text"])[0] for part in blocks([block], "text")]
+    words = pa.table({"word": pa.chunked_array(parts)})
     counts = words.group_by("word", use_threads=False).aggregate([([], "count_all")])
     return {"word": counts["word"].combine_chunks(), "n": counts["count_all"].combine_chunks()}

@@ -52,12 +52,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str = "zstd") -> DataFrame:
     """Compute a table of any size once, as Parquet.
 
     Later scans read only the columns they need, and Spark sees the table's true size, so it
     broadcasts the table in a join if and only if it turned out small.
     """
     path = f"{scratch_folder(df.sparkSession)}/table"
-    df.write.parquet(path, compression="zstd")
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftloom.llm.attention import STRIDE, AttentionModel, Runs
+from driftloom.llm import attention, unigram
+from driftloom.llm.attention import BATCH_RUNS, EMBEDDING_SPEED, STRIDE, AttentionModel, Runs
 from driftloom.llm.jobs import WORD_TOKENIZER, language_model_scores
 from driftloom.llm.language_model import Training, encode_documents, score_documents, train_model
 from driftloom.llm.tokenizing import Vocabulary
@@ -81,6 +82,27 @@ def test_gradients_equal_finite_differences(model):
         assert (gradients[name] * nudge).sum() == pytest.approx((down - up).sum() / 2, rel=1e-4)
 
 
+def test_batches_share_their_arrays_and_train_as_they_would_alone(model, monkeypatch):
+    bounds = np.array([0, 700, 13_000])
+    ids = np.random.default_rng(3).integers(N_IDS, size=bounds[-1])
+    alone = replace(model, weights={name: each.copy() for name, each in model.weights.items()})
+    squares = {name: np.ones_like(each) for name, each in model.weights.items()}
+    runs = Runs.lay_out(ids, bounds, model.start_id)
+    order = np.random.default_rng(len(ids)).permutation(len(runs.targets))
+    for batch in np.split(order, range(BATCH_RUNS, len(order), BATCH_RUNS)):
+        rows, gradients = alone.gradients(runs.inputs[batch], runs.targets[batch])
+        for name, gradient in gradients.items():
+            at, speed = (rows, EMBEDDING_SPEED) if name == "embedding" else (..., 1)
+            squares[name][at] += gradient**2
+            alone.weights[name][at] -= speed * 0.1 * gradient / np.sqrt(squares[name][at])
+
+    made, make = [], attention._Pass
+    monkeypatch.setattr(attention, "_Pass", lambda weights, n: made.append(n) or make(weights, n))
+    for name, weights in model.trained(ids, bounds, 0.1).weights.items():
+        assert weights == pytest.approx(alone.weights[name], rel=1e-9)
+    assert made == [BATCH_RUNS, len(order) % BATCH_RUNS]
+
+
 @pytest.mark.parametrize("training", [Training(), Training(shard_tokens=50_000)])
 def test_the_model_learns_what_holds_for_unseen_text(table, sample_docs, vocabulary, training):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_docs]
@@ -122,6 +144,19 @@ def test_the_baseline_on_odd_documents(odd_docs, frequent_words):
     assert_rows(found.drop("row_key"), dict(zip(rows, figures, strict=True)).values())
 
 
+@pytest.mark.parametrize(("room", "frequent"), [(0, ""), (30, "ab"), (45, "ab"), (52, "abcd")])
+def test_the_commonest_words_that_fit_are_broadcast(table, monkeypatch, room, frequent):
+    monkeypatch.setattr(unigram, "FREQUENT_BYTES", room)
+    rows = [(1, "a b a c A " + "long" * 9), (2, "b d " + "long" * 9), (3, "d e a")]
+    docs = table("doc_id long, text string", rows)
+    context = docs.sparkSession.sparkContext
+    listed, broadcast = [], context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda each: listed.append(each) or broadcast(each))
+    found = unigram_scores(docs, F.col("doc_id") < 3)
+    assert_rows(found.drop("row_key"), plain_unigram(rows, lambda doc_id: doc_id < 3))
+    assert [sorted(each.counts["word"].to_pylist()) for each in listed] == [[*frequent]]
+
+
 @pytest.mark.parametrize("trains", [True, False])
 def test_every_odd_document_gets_a_finite_score(odd_docs, vocabulary, trains):
     encoded = encode_documents(odd_docs, vocabulary, 2, F.lit(trains))

@@ -1,5 +1,6 @@
 import string
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer, models
 
 from driftloom.llm import texts
 from driftloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
-from driftloom.llm.tokenizing import Vocabulary, _PieceEncoder
+from driftloom.llm.tokenizing import FEWEST_ADMITTED, Vocabulary, _PieceEncoder
 from tests.llm.corpora import words_of
 
 FRAGMENTS = [*"  \n\n\t\r.,'aZs1éÉßµª<Σ字  \u0085́\x1c\U0001f600", "'ll", "<|endoftext|>"]
@@ -49,6 +50,18 @@ def test_a_word_is_tokenized_once_whatever_punctuation_follows(spark, plain_ids,
     assert found == [plain_ids(name, text) for text in batch]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_common_pieces_are_not_looked_up_one_by_one_again(spark, plain_ids, name):
+    vocabulary = Vocabulary.load(spark, name)
+    encoder = _PieceEncoder(vocabulary.definition.value, vocabulary.id_type)
+    text = " ".join(["Zinc, élan, incomprehensibilities", *map(str, range(FEWEST_ADMITTED))])
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(name, text)
+        encoder._model = SimpleNamespace(tokenize=pytest.fail)
+    assert b" incomprehensibilities" in encoder._known
+    assert len(encoder._known) < FEWEST_ADMITTED / 4
+
+
 def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(spark, tmp_path):
     Tokenizer(models.WordLevel({"?": 0, "a b": 1, "end": 2}, "?")).save(str(tmp_path / "t.json"))
     ids, _ = Vocabulary.load(spark, str(tmp_path / "t.json")).encode(pa.array(["a b"]), 2)
