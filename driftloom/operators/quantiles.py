@@ -1,9 +1,10 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Groups are sorted
-in memory here only after they have been counted and found small. Large groups are searched
-instead: a histogram tells which value ranges hold the wanted ranks, and only those ranges are
-looked at more closely. Nothing but counters is shuffled, and two or three scans usually suffice.
+in memory here only after they have been counted and found small, and are first dealt out to as many
+tasks as their rows need. Large groups are searched instead: a histogram tells which value ranges
+hold the wanted ranks, and only those ranges are looked at more closely. Nothing but counters is
+shuffled then, and two or three scans usually suffice.
 """
 
 import math
@@ -18,7 +19,7 @@ from driftloom.functions.columns import quoted
 from driftloom.functions.numeric import magnitude_bin
 from driftloom.operators.joins import join_null_safe, stack, with_single_row
 from driftloom.scratch import checkpoint
-from driftloom.session import fits_one_task, task_rows
+from driftloom.session import deal, fits_one_task, task_rows
 
 FIRST_BIN_WIDTH = 0.002
 MAX_BIN_WIDTH = 0.05
@@ -62,9 +63,10 @@ def aggregate_with_quantiles(
         return with_single_row(df.agg(*plain), found) if plain else found
 
     groups = checkpoint(df.groupBy(*by).agg(F.count("*").alias("_rows"), *plain))
-    [(n_groups, largest)] = groups.agg(F.count("*"), F.max("_rows")).collect()
+    sizes = groups.agg(F.count("*"), F.sum("_rows"), F.max("_rows"))
+    [(n_groups, n_rows, largest)] = sizes.collect()
     if largest <= task_rows(df.sparkSession):
-        found = _by_sorting(df, by, quantiles)
+        found = _by_sorting(deal(df, by, n_rows), by, quantiles)
     else:
         found = _by_searching(df, by, quantiles, n_groups)
     return join_null_safe(groups.drop("_rows"), found, by, "left")

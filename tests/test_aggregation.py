@@ -16,8 +16,8 @@ from driftloom.operators.group_functions import GroupFunction
 from driftloom.operators.pivoting import crosstab, pivot_table, unstack
 from driftloom.operators.profiling import correlations, describe, profile
 from driftloom.operators.quantiles import Quantile, median
-from driftloom.session import TASK_ROWS_SETTING
-from tests.helpers import assert_rows, plan_of
+from driftloom.session import SHUFFLE_ROWS_SETTING, TASK_ROWS_SETTING
+from tests.helpers import assert_rows, plan_of, stage_sizes
 
 FRACTIONS = [0, 0.1, 0.25, 0.5, 0.7, 0.99, 1]
 SAMPLES = {
@@ -165,3 +165,13 @@ def test_correlation_uses_complete_pairs_and_is_null_for_constants(table):
         found.where("feature_b = 'a'").drop("feature_b"),
         [("a", 3, 1.0, 1.0), ("b", 3, -1.0, -1.0), ("c", 3, 0.0, None)],
     )
+
+
+@pytest.mark.parametrize("n_groups", [30, 90])
+def test_more_small_groups_are_sorted_by_more_tasks(spark, configure, n_groups):
+    configure({TASK_ROWS_SETTING: 10, SHUFFLE_ROWS_SETTING: 20})
+    df = spark.range(10 * n_groups, numPartitions=2).selectExpr("nullif(id DIV 10, 0) AS g", "id")
+    with stage_sizes(spark) as sizes:
+        found = summarize(df, ["g"], {"middle": median("id")}, keep_null_keys=True)
+        assert_rows(found, [(g or None, 10 * g + 4.5) for g in range(n_groups)])
+    assert max(sizes) == n_groups // 2
