@@ -24,9 +24,11 @@ text holds nothing and stays null. Every input row gives one output row, whateve
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftloom.functions.conditions import any_of
 from driftloom.llm.texts import fingerprint, whole_text
 from driftloom.scratch import materialize
 from driftloom.session import SHUFFLE_PARTITIONS
@@ -34,10 +36,15 @@ from driftloom.session import SHUFFLE_PARTITIONS
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_TERM = f"{_LETTER}+"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # A document's entities meet its terms in tiles of this many; results do not depend on it.
 _TILE_ENTITIES = 64
+# The commonest terms are broadcast, as many as fit this size; results do not depend on it either.
+_COMMON_BYTES = 4 << 20
+# About what a broadcast row takes besides its term.
+_ROW_BYTES = 100
 
 
 @dataclass(frozen=True)
@@ -141,14 +148,17 @@ def _with_spans(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
     key = fingerprint("doc_id", "text").alias("key")
     is_suspect = whole_text().rlike(_ANY_HINT)
     suspects = docs.where(is_suspect).select(key, whole_text())
-    mentions = materialize(_mentions(suspects))
+    exposed = materialize(suspects.where(_holds_entity()))
+    mentions = materialize(_mentions(exposed))
 
     marks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     spans = mentions.select("key", "kind", "start", "end", marks)
     if not mentions.isEmpty():
-        exposed = materialize(suspects.join(mentions, "key", "left_semi").distinct())
-        revealing = _revealing_terms(docs.select(whole_text()), exposed, mentions, policy)
-        spans = spans.union(_term_spans(exposed, materialize(revealing)))
+        texts, holders = docs.select(whole_text()), _holders(mentions)
+        n_docs = texts.count()
+        rare = _rare_forms(texts, exposed, _ceilings(holders, n_docs, policy), policy)
+        revealing = _revealing_terms(rare, holders, n_docs, policy)
+        spans = spans.union(_term_spans(rare, materialize(revealing)))
     listed = materialize(_list_spans(spans))
     nothing = F.array().cast(listed.schema["spans"].dataType)
     searched = docs.where(is_suspect).select(key, carried.alias("row")).join(listed, "key", "left")
@@ -157,6 +167,15 @@ def _with_spans(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
     )
 
 
+def _holds_entity() -> Column:
+    """Return whether a ``text`` has a genuine match of any kind."""
+    return any_of(
+        F.col("text").rlike(kind.hint)
+        & F.exists(F.regexp_extract_all("text", F.lit(kind.pattern), 0), kind.is_valid)
+        for kind in KINDS.values()
+    )
+
+
 def _matches(searches: DataFrame) -> DataFrame:
     """Turn each search's ``values`` into numbered rows, with the length of the ``gap`` before."""
     zipped = F.arrays_zip(
@@ -223,11 +242,75 @@ def _forms(texts: DataFrame, policy: Policy) -> DataFrame:
     return listed.withColumn("term", F.explode(forms)).drop("text", "terms")
 
 
-def _revealing_terms(
-    texts: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: Policy
+def _placed_forms(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Replace each ``text`` by every word's ``term`` and stem, with its ``start`` and ``length``.
+
+    A word starts where a letter follows something else, so it is placed without a shuffle.
+    """
+    masked = texts.withColumn("mask", F.split(F.regexp_replace("text", _LETTER, "a"), ""))
+
+    def opens_word(place: Column) -> Column:
+        return (F.get("mask", place) == "a") & ~F.get("mask", place - 1).eqNullSafe("a")
+
+    starts = F.filter(F.sequence(F.lit(0), F.size("mask") - 1), opens_word).alias("start")
+    words = F.regexp_extract_all("text", F.lit(_TERM), 0).alias("word")
+    return (
+        masked.select(*texts.drop("text").columns, F.inline(F.arrays_zip(words, starts)))
+        .withColumns({"length": F.length("word"), "term": F.lower("word")})
+        .withColumn("term", F.explode(F.array("term", _stem(F.col("term"), policy))))
+        .drop("word")
+    )
+
+
+def _ceilings(holders: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    """Return each text's ``ceiling``: a term of more documents reveals none of its entities.
+
+    At best ``n_both`` is ``n_entity``. Solved for ``n_term``, the disclosure then gives this bound,
+    which is rounded up so that it loses no term.
+    """
+    share, prior = F.col("n_entity") / n_docs, policy.prior_docs
+    most = (n_docs + prior) * F.pow(share, policy.max_disclosure) - prior
+    return materialize(holders.groupBy("key").agg(F.ceil(F.max(most)).alias("ceiling")))
+
+
+def _commonest(term_counts: DataFrame) -> DataFrame:
+    """Keep the commonest terms, as many as fit ``_COMMON_BYTES`` whatever the corpus's size."""
+    level = F.floor(F.log2("n_term"))
+    sizes = term_counts.groupBy(level).agg(F.sum(F.octet_length("term") + _ROW_BYTES))
+    taken = 0
+    for number, size in sorted(sizes.collect(), reverse=True):
+        taken += size
+        if taken > _COMMON_BYTES:
+            return term_counts.where(level > number)
+    return term_counts
+
+
+def _rare_forms(
+    texts: DataFrame, exposed: DataFrame, ceilings: DataFrame, policy: Policy
 ) -> DataFrame:
+    """Return the placed forms whose ``n_term`` among all ``texts`` is within their text's ceiling.
+
+    Common terms are most of any text and would be the hot keys of a join, so they are judged where
+    they lie. Only the others are sent to their counts.
+    """
+    once = materialize(exposed.join(ceilings, "key").dropDuplicates(["key"]))
+    is_rare = F.col("n_term") <= F.col("ceiling")
+    term_counts = _forms(texts, policy).groupBy("term").agg(F.count("*").alias("n_term"))
+    # Unlike a stored table, this stays partitioned by term and is not shuffled again for the join.
+    term_counts.persist(StorageLevel.DISK_ONLY)
+    try:
+        common = F.broadcast(_commonest(term_counts))
+        forms = _placed_forms(once, policy).join(common, "term", "left")
+        kept = materialize(forms.where(is_rare | F.isnull("n_term")))
+        others = kept.where(F.isnull("n_term")).drop("n_term").join(term_counts, "term")
+        return materialize(kept.unionByName(others).where(is_rare).drop("ceiling"))
+    finally:
+        term_counts.unpersist()
+
+
+def _revealing_terms(rare: DataFrame, holders: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
     """Return each ``term`` that reveals an entity of the text ``key``, and its ``replacement``."""
-    n_docs, prior = texts.count(), policy.prior_docs
+    prior = policy.prior_docs
 
     def reveals(n_both: Column, n_term: Column) -> Column:
         share = F.col("n_entity") / n_docs
@@ -238,24 +321,22 @@ def _revealing_terms(
         """The two share at most the rarer one's documents, so this loses no revealing term."""
         return reveals(F.least("n_entity", term["n_term"]), term["n_term"])
 
-    term_counts = _forms(texts, policy).groupBy("term").agg(F.count("*").alias("n_term"))
-    vocabularies = (
-        _forms(exposed, policy)
-        .join(materialize(term_counts), "term")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("term", "n_term")).alias("terms"))
-    )
-    tiles = _dealt(_tiles(_holders(mentions)).join(vocabularies, "key"), "key", "tile")
+    vocabularies = rare.groupBy("key").agg(F.collect_set(F.struct("term", "n_term")).alias("terms"))
+    tiles = _dealt(_tiles(holders).join(vocabularies, "key"), "key", "tile")
     entities = tiles.select("key", "terms", F.inline("entities"))
     candidates = F.inline(F.filter("terms", may_reveal))
     sightings = materialize(entities.select("key", "entity", "n_entity", "copies", candidates))
+    # If one of a pair stands in no other text, they do share all the rarer one's documents.
+    is_settled = F.least("n_entity", "n_term") == F.col("copies")
+    unsettled = sightings.where(~is_settled)
     risky = (
-        sightings.groupBy("entity", "n_entity", "term", "n_term")
+        unsettled.groupBy("entity", "n_entity", "term", "n_term")
         .agg(F.sum("copies").alias("n_both"))
         .where(reveals(F.col("n_both"), F.col("n_term")))
     )
+    confirmed = unsettled.join(risky, ["entity", "term"], "left_semi")
     found = materialize(
-        sightings.join(risky, ["entity", "term"], "left_semi").select("key", "term").distinct()
+        sightings.where(is_settled).unionByName(confirmed).select("key", "term").distinct()
     )
     is_stem = F.col("term").endswith("*")
     stems = found.where(is_stem).selectExpr("key", "term AS stem", "true AS must_go")
@@ -292,12 +373,10 @@ def _tiles(holders: DataFrame) -> DataFrame:
     )
 
 
-def _term_spans(exposed: DataFrame, revealing: DataFrame) -> DataFrame:
+def _term_spans(rare: DataFrame, revealing: DataFrame) -> DataFrame:
     """Find every occurrence of each text's revealing terms."""
-    searches = exposed.select("key", F.inline(F.array(_search(TERM_KIND, F.lit(_TERM)))))
-    words = _locate(_matches(searches)).withColumn("term", F.lower("value"))
-    treated = words.join(revealing, ["key", "term"])
-    return treated.select("key", "kind", "start", "end", "replacement")
+    treated = rare.join(revealing, ["key", "term"]).withColumn("end", F.expr("start + length"))
+    return treated.select("key", F.lit(TERM_KIND).alias("kind"), "start", "end", "replacement")
 
 
 def _list_spans(spans: DataFrame) -> DataFrame:

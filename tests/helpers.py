@@ -4,8 +4,10 @@ import math
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 
 from driftloom.sources.tables import SCHEMAS, table_path
 
@@ -36,6 +38,36 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df):
+    """Run a table's plan and return how many rows each of its shuffles wrote."""
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place))
+
+    df.collect()
+    return list(walk(df._jdf.queryExecution().executedPlan()))
+
+
+@contextmanager
+def shuffle_sizes():
+    """Give a list that gets the rows of each shuffle in the plans of the tables being written."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def counted(writer, *args, **options):
+        sizes.extend(shuffled_rows(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", counted):
+        yield sizes
+
+
 def largest_task(df):
     """Return how many rows the fullest task of a table's last stage gives."""
     return max(df.rdd.glom().map(len).collect())

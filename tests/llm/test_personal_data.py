@@ -6,9 +6,11 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from driftloom.llm.jobs import personal_data_report
-from driftloom.llm.personal_data import find_personal_data, sanitize
-from tests.helpers import assert_rows, plan_of
+from driftloom.llm.personal_data import Policy, find_personal_data, sanitize
+from tests.helpers import assert_rows, plan_of, shuffle_sizes
 from tests.llm.corpora import odd_rows
 
 TEXTS = "doc_id long, text string"
@@ -137,6 +139,51 @@ def test_term_spans_equal_a_plain_count_of_all_pairs(table):
         assert found[doc_id] == sorted(plain_spans(text) + terms)
 
 
+def test_common_words_and_texts_without_an_entity_are_not_shuffled(table):
+    filler = " ".join("w" * n for n in range(1, 50))
+    others = [f"{filler} 7"] * 500
+    texts = [f"{filler} Zyxel{n} 10.0.0.{n}" for n in range(10)]
+    with shuffle_sizes() as sizes:
+        clean = sanitize(table(TEXTS, enumerate(texts + others)))
+    assert_rows(clean, enumerate([f"{filler} zy* [IP]"] * 10 + others))
+    assert 0 < max(sizes) < 200
+
+
+@pytest.mark.parametrize("common_bytes", [0, 1000, 1 << 20])
+def test_odd_rows_are_treated_alike_however_many_terms_are_common(table, monkeypatch, common_bytes):
+    monkeypatch.setattr("driftloom.llm.personal_data._COMMON_BYTES", common_bytes)
+    cases = [
+        *[(1, "Zyxel\n\nz@example.org zyxel", "[REDACTED]\n\n[EMAIL] [REDACTED]")] * 2,
+        (1, "a \U0001d49c\U0001d4b7c\0İzmir, 10.0.0.1", "a [REDACTED]\0[REDACTED], [IP]"),
+        (None, "\U0001f600Marle\u0301ne q@example.org ", "\U0001f600ma* [EMAIL] "),
+        (None, "q@example.org_MARLE\u0301NE", "[EMAIL]_ma*"),
+        (None, None, None),
+        (2, "", ""),
+        *[(3, "a market at noon", "a market at noon")] * 90,
+    ]
+    docs = table(TEXTS, [case[:2] for case in cases])
+    assert_rows(sanitize(docs), [(doc_id, clean) for doc_id, _, clean in cases])
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(0.5, 0), Policy(0.3, 4)])
+def test_terms_just_rare_enough_to_reveal_are_found(table, policy):
+    n_docs, n_entity = 150, 3
+    share = n_entity / n_docs
+
+    def reveals(n_term):
+        n_both = min(n_entity, n_term)
+        given_term = (n_both + policy.prior_docs * share) / (n_term + policy.prior_docs)
+        return math.log(given_term / share) / -math.log(share) >= policy.max_disclosure
+
+    # The word "w7" stands in the first seven documents, and so on.
+    texts = [" ".join(f"w{n}" for n in range(place + 1, 100)) for place in range(n_docs)]
+    texts[:n_entity] = [f"{text} z@example.org" for text in texts[:n_entity]]
+    found = find_personal_data(table(TEXTS, enumerate(texts)), policy).where("doc_id = 0").first()
+    terms = [texts[0][span.start : span.end] for span in found.spans if span.kind == "term"]
+    assert terms == [f"w{n}" for n in range(1, 100) if reveals(n)]
+    assert n_entity < len(terms) < 90
+
+
 def test_overlaps_repeats_and_very_long_runs(table):
     cases = [
         (1, "at 10.0.0.1@example.org!", "at [EMAIL]!"),
