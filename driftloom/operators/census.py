prediction_log_profile: count values by column, without moving rows

Symptom: The exact profile shuffled over four times its input, 244 MB written and 244 MB read for 0.06 GB of log.
Evidence: 113 MB only dealt whole rows out to keep tasks small, 115 MB were counts with a slot for every column type, and 15 MB regrouped values that were already distinct.
Fix: Keep tasks small by letting each read a few columns of a Parquet split, and count numeric measures apart from the other columns, in one grouping. Other sources and very full splits are still dealt out.
Effect: at 1 GB of input CPU 787 -> 711 s, shuffle 2.38 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.32 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 136 -> 134 MB; at 6 GB of input CPU 2764 -> 2572 s, shuffle 14.72 -> 4.20 GB, spill 0.45 -> 0.00 GB, read 3.71 -> 14.36 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 436 -> 185 MB; with hot keys, at 1 GB of input CPU 716 -> 640 s, shuffle 2.34 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.31 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 136 -> 134 MB.

@@ -1,21 +1,24 @@
-"""Exact profiles of all columns from one scan, by counting every distinct value once.
+"""Exact profiles of all columns, by counting every distinct value once.
 
 Nulls, distinct values, moments, quartiles and a baseline's deciles are all read off those counts.
 The counts are first totalled in narrow bands of magnitude, so that only the few bands which hold a
 wanted rank have to be sorted. The counting takes more tasks as the table grows, so that none has
-to hold more values.
+to hold more values. Where the table is Parquet, those tasks share a split by reading a few of its
+columns each, and only counts are shuffled.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftloom.functions.columns import quoted
 from driftloom.functions.conditions import any_of, holds
+from driftloom.operators.joins import stack
 from driftloom.operators.ordering import Ordering, Running
 from driftloom.scratch import materialize
 from driftloom.session import moved_to, sliced
@@ -25,6 +28,10 @@ from driftloom.sources.outputs import concurrently, records_table
 BANDS_PER_DOUBLING = 32
 # About so many counted values take the memory of one row in a window.
 CELLS_PER_ROW = 6
+# A task that reads only a few columns may find no value twice, so it gets this part of the cells.
+SCANNED_SHARE = 0.4
+# Reading a table more often than this moves more bytes than dealing its rows out.
+MAX_READS = 5
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 DECILES = [tenths / 10 for tenths in range(11)]
 PROFILE_SCHEMA = (
@@ -33,6 +40,14 @@ PROFILE_SCHEMA = (
     "p75 double, max double, skew double"
 )
 
+# Distinct values of these types stay distinct as doubles, so their counts need no second grouping.
+_EXACT = {"tinyint", "smallint", "int", "float", "double"}
+_FIGURES = {
+    "n": "IF(is_null, 0, rows)",
+    "early_n": "IF(is_null, 0, early)",
+    "n_null": "IF(is_null, rows, 0)",
+    "n_unique": "IF(is_null, 0L, 1L)",
+}
 _MAGNITUDE = "least(coalesce(log2(abs(value)), -1075), 1025) + 1075"
 _BAND = f"IF(value < 0, -1, 1) * floor({BANDS_PER_DOUBLING} * ({_MAGNITUDE}))"
 _SEARCH_SCHEMA = "column int, band bigint, tally string, below bigint, places array<bigint>"
@@ -111,8 +126,11 @@ class _Search:
 def take_census(df: DataFrame, measures: Sequence[str], baseline: Column | None = None) -> Census:
     """Profile a table; ``baseline`` says which rows, if any, belong to that."""
     is_early = F.lit(False) if baseline is None else baseline
-    rows = sliced(df, df.count() * len(df.columns) / CELLS_PER_ROW)
-    banded = _value_counts(rows, measures, is_early).withColumn("band", F.expr(_BAND))
+    n_columns = len(df.columns)
+    room = n_columns * SCANNED_SHARE
+    rows, load = sliced(df, df.count() * n_columns / CELLS_PER_ROW, max_load=room * MAX_READS)
+    width = room / load if load else n_columns
+    banded = _value_counts(rows, measures, is_early, width).withColumn("band", F.expr(_BAND))
     counts = moved_to(df.sparkSession, materialize(banded))
     totals = counts.groupBy("column", "band").agg(
         *(F.sum(name).alias(name) for name in (*_TALLIES, "n_null", "n_unique")),
@@ -136,34 +154,78 @@ def take_census(df: DataFrame, measures: Sequence[str], baseline: Column | None
     )
 
 
-def _value_counts(df: DataFrame, measures: Sequence[str], baseline: Column) -> DataFrame:
-    """Return a row for each value of a measure, and one for all values of each other column.
+def _value_counts(
+    df: DataFrame, measures: Sequence[str], baseline: Column, width: float
+) -> DataFrame:
+    """Return a row for each value of a measure, and one for all values of each other column."""
+    is_measure = F.col("column").isin([df.columns.index(name) for name in measures])
+
+    def counted(names: Sequence[str]) -> DataFrame:
+        slots = _slots(df, names)
+        numeric = _slots(df, [name for name in names if name in measures])
+        value = F.coalesce(*(F.col(it).cast("double") for it in numeric), F.expr("double(NULL)"))
+        cells = stack(_cells(rows, some, baseline) for rows, some in _pieces(df, names, width))
+        return (
+            cells.groupBy("column", *slots)
+            .agg(F.count("*").alias("rows"), F.count_if("is_early").alias("early"))
+            .withColumn("is_null", ~any_of(map(F.isnotnull, slots)))
+            .select(
+                "column",
+                F.when(is_measure, value).alias("value"),
+                *(F.expr(figure).alias(name) for name, figure in _FIGURES.items()),
+            )
+        )
+
+    exact = [name for name, kind in df.dtypes if name in measures and kind in _EXACT]
+    counts = [counted(exact)] if exact else []
+    if others := [name for name in df.columns if name not in exact]:
+        totals = (F.sum(name).alias(name) for name in _FIGURES)
+        counts.append(counted(others).groupBy("column", "value").agg(*totals))
+    return stack(counts)
+
+
+def _pieces(
+    df: DataFrame, names: Sequence[str], width: float
+) -> Iterator[tuple[DataFrame, Sequence[str]]]:
+    """Cut some columns into scans of at most ``width`` of them; yield each one's rows and columns.
+
+    If that is less than one column, several scans share out its values by hash.
+    """
+    groups, parts = math.ceil(len(names) / max(int(width), 1)), math.ceil(1 / width)
+    if parts == 1:
+        yield from ((df, names[first::groups]) for first in range(groups))
+        return
+    kinds = dict(df.dtypes)
+    for name, part in product(names, range(parts)):
+        # Spark does not hash maps.
+        value = F.expr(f"string({quoted(name)})" if "map<" in kinds[name] else quoted(name))
+        yield df.where(F.pmod(F.xxhash64(value), parts) == part), [name]
+
+
+def _slots(df: DataFrame, names: Sequence[str]) -> dict[str, dict[int, str]]:
+    """Return the slots that some columns need, each with its columns by number.
 
     Columns of one type share a slot. A shuffled row then holds one value, where several
     ``count_distinct`` in one aggregation would make it as wide as the table.
     """
-    cases: dict[str, list[str]] = {}
+    kinds, slots = [kind for _, kind in df.dtypes], {}
     for number, (name, kind) in enumerate(df.dtypes):
-        cases.setdefault(kind, []).append(f"WHEN {number} THEN {quoted(name)}")
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(cases)}
-    cells = df.withColumn("_column", F.explode(F.lit(list(range(len(df.columns)))))).select(
+        if name in names:
+            slots.setdefault(f"slot_{kinds.index(kind)}", {})[number] = name
+    return slots
+
+
+def _cells(df: DataFrame, names: Sequence[str], baseline: Column) -> DataFrame:
+    """Return a row for each cell of some columns, with its value in the slot of its type."""
+
+    def filled(columns: Mapping[int, str]) -> Column:
+        cases = (f"WHEN {number} THEN {quoted(name)}" for number, name in columns.items())
+        return F.expr(f"CASE _column {' '.join(cases)} END")
+
+    return df.withColumn("_column", F.explode(F.lit([*map(df.columns.index, names)]))).select(
         F.col("_column").alias("column"),
         holds(baseline).alias("is_early"),
-        *(F.expr(f"CASE _column {' '.join(cases[kind])} END").alias(slots[kind]) for kind in cases),
-    )
-    distinct = (
-        cells.groupBy("column", *slots.values())
-        .agg(F.count("*").alias("rows"), F.count_if("is_early").alias("early"))
-        .withColumn("is_null", ~any_of(map(F.isnotnull, slots.values())))
-    )
-    is_measure = F.col("column").isin([df.columns.index(name) for name in measures])
-    numeric = dict.fromkeys(slots[kind] for name, kind in df.dtypes if name in measures)
-    value = F.coalesce(*(F.col(slot).cast("double") for slot in numeric), F.expr("double(NULL)"))
-    return distinct.groupBy("column", F.when(is_measure, value).alias("value")).agg(
-        F.expr("sum(IF(is_null, 0, rows))").alias("n"),
-        F.expr("sum(IF(is_null, 0, early))").alias("early_n"),
-        F.expr("sum(IF(is_null, rows, 0))").alias("n_null"),
-        F.count_if(~F.col("is_null")).alias("n_unique"),
+        *(filled(columns).alias(slot) for slot, columns in _slots(df, names).items()),
     )
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -102,17 +103,33 @@ def deal(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks and keys else df
 
 
-def sliced(df: DataFrame, n_rows: float) -> DataFrame:
+def sliced(df: DataFrame, n_rows: float, max_load: float) -> tuple[DataFrame, float | None]:
     """Cut a large table into even tasks, and give the groupings that follow just as many.
 
     Unlike :func:`deal`, this lets each task combine its equal keys before they are shuffled, so a
     hot key does no harm. ``n_rows`` is how many rows the groupings have to hold.
+
+    Parquet is cheaper to read in pieces than to shuffle. Such a table is left as it lies and comes
+    with its load: how many tasks' worth, up to ``max_load``, its fullest split holds.
     """
     tasks = tasks_for(df.sparkSession, n_rows)
     if not tasks:
-        return df
+        return df, None
     settings = {SHUFFLE_PARTITIONS: str(tasks), COALESCE_PARTITIONS: "false"}
-    return moved_to(own_session(df.sparkSession, settings), df.repartition(tasks))
+    session = own_session(df.sparkSession, settings)
+    if _is_parquet_scan(df):
+        splits = df.groupBy(F.spark_partition_id()).count()
+        [load] = splits.agg(tasks * F.max("count") / F.sum("count")).first()
+        if load <= max_load:
+            return moved_to(session, df), load
+    return moved_to(session, df.repartition(tasks)), None
+
+
+def _is_parquet_scan(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftloom.operators.census import DECILES, ColumnProfile, Ranks, take_census
+from driftloom.scratch import materialize
 from driftloom.session import SHUFFLE_ROWS_SETTING
-from tests.helpers import stage_sizes
+from tests.helpers import shuffle_sizes, stage_sizes
 
 RANDOM = np.random.default_rng(0)
 MEASURES = {
@@ -53,3 +54,30 @@ def test_more_values_are_counted_by_more_tasks(spark, configure):
     assert sizes.count(30) == 3
     assert spark.conf.getAll == settings
     assert not spark.catalog.listTables("global_temp")
+
+
+@pytest.mark.parametrize("shuffle_rows", [300, 100])
+def test_only_the_counts_of_a_stored_table_are_shuffled(spark, configure, shuffle_rows):
+    columns = [f"double(id % {10 * n}) AS x{n}" for n in range(1, 7)]
+    df = materialize(spark.range(6000, numPartitions=10).selectExpr(*columns, "'a' AS g"))
+    configure({SHUFFLE_ROWS_SETTING: shuffle_rows, "spark.sql.files.minPartitionNum": 10})
+    with shuffle_sizes() as sizes:
+        census = take_census(df, df.columns[:6])
+    assert [profile.n_unique for profile in census.columns] == [10, 20, 30, 40, 50, 60, 1]
+    # Each of the ten files sends each of its values once; only the text's count moves again.
+    assert sum(sizes) == 10 * 211 + 1
+
+
+@pytest.mark.parametrize("shuffle_rows", [10_000, 60, 10, 2])
+def test_odd_rows_count_alike_however_a_table_is_cut(table, configure, shuffle_rows):
+    rows = [(1, "a", {"k": 1}, 2**53 + 1, 0.0, 7)] * 2 + [(1, "", {}, 2**53, -0.0, None)]
+    rows += [(2, "A", {"k": 1}, 0, 3.0, None), (None,) * 6]
+    ddl = "id long, g string, tags map<string,int>, big long, x double, k int"
+    df = materialize(table(ddl, rows * 120).repartition(10))
+    configure({SHUFFLE_ROWS_SETTING: shuffle_rows, "spark.sql.files.minPartitionNum": 10})
+    census = take_census(df, ["big", "x", "k"], F.col("id") == 1)
+    found = [(each.n_null, each.n_unique, each.median) for each in census.columns]
+    texts = [(120, 2, None), (120, 3, None), (120, 2, None)]
+    assert found == [*texts, (120, 3, 2.0**53), (120, 2, 0.0), (360, 1, 7.0)]
+    assert census.baseline["big"] == Ranks(360, ((2.0**53, 0),))
+    assert census.baseline["x"] == Ranks(360, ((0.0, 0),))
