user_score_unstack: group cells and rows in one shuffle by user

Symptom: The wide score table shuffled twice its input, 114 MB written and 114 MB read for 0.06 GB of log.
Evidence: After copies were removed, 1.9 million calls became 2.3 million partial cells (46 MB), since a task rarely sees a user twice, and the cells were shuffled again by user (28 MB).
Fix: Store the distinct calls and, where they would hardly combine, deal them out by user once for both groupings. Busy users, at most 10,000 and broadcast, are still combined where they lie, so none fills a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 505 s, shuffle 1.25 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.67 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 1942 -> 1676 s, shuffle 8.00 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 4.00 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 1007 -> 537 MB; with hot keys, at 1 GB of input CPU 485 -> 523 s, shuffle 1.13 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.65 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -9,11 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftloom.operators.aggregation import TOTAL_LABEL, drill_down, summarize
-from driftloom.operators.joins import join_many_to_many, repeat_for_each
+from driftloom.operators.joins import join_many_to_many, repeat_for_each, stack
 from driftloom.operators.selection import where_known
 from driftloom.scratch import checkpoint, materialize
+from driftloom.session import SHUFFLE_PARTITIONS, tasks_for
 
 LEVEL_COLUMN_SCHEMA = "name string, measure string, position int, level string"
+# A key is busy if it has more than this part of a task's rows.
+BUSY_SHARE = 0.1
+# The busy keys are broadcast, so their number is bounded at any size.
+MAX_BUSY_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -66,24 +71,34 @@ def unstack(
     A row is one ``index``; rows whose index or level is null are left out. Columns are called
     ``<measure>_<level>``, with any character but a-z and 0-9 spelt as its code, so that no two
     levels clash. ``<measure>_all`` and the ``total_row`` aggregate the rows, never the cells.
-    Aggregation is in long form, so its cost does not depend on the number of levels.
+    Aggregation is in long form, so its cost does not depend on the number of levels. The table is
+    read more than once; store one that is costly to compute.
     """
-    sets = [[index, column], [index], *([[column], []] if total_row else [])]
     cell = F.struct(*(measure.alias(name) for name, measure in measures.items())).alias("_cell")
+
+    def gather(part: DataFrame) -> DataFrame:
+        # Null stands for a margin. Grouping sets would make Spark forget how the rows are dealt.
+        owner = F.explode(F.array(index, F.lit(None))) if total_row else F.col(index)
+        level, is_level = F.explode(F.array(column, F.lit(None))), F.isnotnull("_level")
+        long = part.withColumn("_index", owner).withColumn("_level", level)
+        cells = long.groupBy("_index", "_level").agg(cell)
+        return cells.groupBy(F.col("_index").alias(index)).agg(
+            F.collect_list(F.when(is_level, F.struct("_level", "_cell"))).alias("_cells"),
+            F.first(F.when(~is_level, F.col("_cell")), ignorenulls=True).alias("_all"),
+        )
+
     known = where_known(df, [index, column])
-    cells = materialize(known.groupingSets(sets, index, column).agg(cell))
-    is_level, level = F.isnotnull(column), F.col(column).cast("string")
-    levels = cells.where(is_level).select(column).distinct().orderBy(column).select(level).collect()
+    parts = [known] if total_row else _by_index(known, index, column)
+    gathered = materialize(stack(map(gather, parts)))
+    seen = gathered.select(F.explode("_cells._level").alias("level")).distinct()
+    levels = seen.orderBy("level").select(F.col("level").cast("string")).collect()
     legend = [
         LevelColumn(f"{measure}_{_column_suffix(text)}", measure, position, text)
         for measure in measures
         for position, (text,) in enumerate(levels)
     ]
-    entry = F.when(is_level, F.struct(level, "_cell"))
-    rows = cells.groupBy(index).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("_row"),
-        F.first(F.when(~is_level, F.col("_cell")), ignorenulls=True).alias("_all"),
-    )
+    texts = F.col("_cells._level").cast("array<string>")
+    rows = gathered.withColumn("_row", F.map_from_arrays(texts, "_cells._cell"))
 
     def spread(each: LevelColumn) -> Column:
         value = F.col("_row")[F.lit(each.level)][each.measure]
@@ -95,6 +110,27 @@ def unstack(
     return rows.select(*keys, *map(spread, legend), *margins), legend
 
 
+def _by_index(df: DataFrame, index: str, column: str) -> list[DataFrame]:
+    """Return the rows in tables that share no ``index``, laid out for the least shuffling.
+
+    Rows left as they lie are shuffled twice, by cell and by index, which pays only if a task can
+    first combine many into few. Otherwise they are dealt out by index, once for both groupings.
+    The rows of a busy index would fill a task, and they do combine, so they always stay.
+    """
+    spark = df.sparkSession
+    n_rows, n_cells = df.agg(F.count("*"), F.approx_count_distinct(F.struct(index, column))).first()
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if 2 * n_cells <= n_rows / partitions:
+        return [df]
+    # Each row counts twice, for its level and for the margin.
+    tasks = tasks_for(spark, 2 * n_rows) or partitions
+    support = max(BUSY_SHARE / tasks, 1 / MAX_BUSY_KEYS)
+    frequent = df.freqItems([index], support).toDF("keys")
+    busy = F.broadcast(materialize(frequent.select(F.explode("keys").alias(index))))
+    dealt = df.join(busy, index, "left_anti").repartition(tasks, index)
+    return [dealt, df.join(busy, index, "left_semi")]
+
+
 def _column_suffix(level: str) -> str:
     return re.sub(r"[^a-z0-9]|^a(?=ll\Z)", lambda match: f"_{ord(match[0]):x}_", level)
 

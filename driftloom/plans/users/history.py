@@ -13,6 +13,7 @@ from driftloom.operators.ordering import Ordering, Running
 from driftloom.operators.pivoting import LEVEL_COLUMN_SCHEMA, unstack
 from driftloom.operators.selection import where_known
 from driftloom.plans.users.activity import PURCHASE
+from driftloom.scratch import materialize
 from driftloom.sources.outputs import output_folder, publish_version, records_table
 from driftloom.sources.tables import read_table
 
@@ -66,7 +67,8 @@ def user_score_unstack(spark: SparkSession, data_dir: str, out_dir: str | None =
     logs = where_known(read_table(spark, data_dir, "prediction_logs"), ["user_id", "pred_score"])
     calls = logs.select("prediction_id", "user_id", "model", "pred_score").distinct()
     measures = {"mean_score": F.avg("pred_score"), "n_calls": F.count("*")}
-    wide, columns = unstack(calls, "user_id", "model", measures, zero_when_empty=["n_calls"])
+    scores = materialize(calls.drop("prediction_id"))
+    wide, columns = unstack(scores, "user_id", "model", measures, zero_when_empty=["n_calls"])
     folder = output_folder(spark, out_dir)
     legend = records_table(spark, columns, LEVEL_COLUMN_SCHEMA)
     publish_version(f"{folder}/user_score_columns", legend)

@@ -17,7 +17,7 @@ from driftloom.operators.pivoting import crosstab, pivot_table, unstack
 from driftloom.operators.profiling import correlations, describe, profile
 from driftloom.operators.quantiles import Quantile, median
 from driftloom.session import SHUFFLE_ROWS_SETTING, TASK_ROWS_SETTING
-from tests.helpers import assert_rows, plan_of, stage_sizes
+from tests.helpers import assert_rows, plan_of, shuffle_sizes, stage_sizes
 
 FRACTIONS = [0, 0.1, 0.25, 0.5, 0.7, 0.99, 1]
 SAMPLES = {
@@ -148,6 +148,17 @@ def test_unstacking_gives_every_level_a_column_of_its_own(table):
     assert_rows(wide, [*shops, ("All", True, 1, 1, 2, 1, 5)])
 
 
+def test_unstacking_few_cells_combines_their_rows_first(spark):
+    df = spark.range(6000, numPartitions=2).selectExpr("id % 101 AS shop", "9 + id % 2 AS size")
+    with shuffle_sizes() as sizes:
+        wide, _ = unstack(df, "shop", "size", {"n": F.count("*")})
+    assert wide.columns == ["shop", "n_9", "n_10", "n_all"]
+    assert_rows(wide.groupBy().sum("n_9", "n_10", "n_all"), [(3000, 3000, 6000)])
+    assert sum(sizes) < 1000
+    empty, legend = unstack(df.where("false"), "shop", "size", {"n": F.count("*")})
+    assert empty.isEmpty() and not legend
+
+
 def test_a_profile_covers_every_column_even_of_an_empty_table(sales):
     found = profile(sales).select("column_name", "data_type", "n_null", "n_unique", "median")
     texts = [("shop", "string", 1, 3, None), ("item", "string", 1, 3, None)]

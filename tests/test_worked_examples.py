@@ -11,7 +11,7 @@ from driftloom.plans.loans.release import ReleaseRules, release_batches
 from driftloom.session import SHUFFLE_ROWS_SETTING
 from driftloom.sources.tables import read_table
 from tests.awkward_tables import write_part
-from tests.helpers import assert_rows, stage_sizes, values_of
+from tests.helpers import assert_rows, shuffle_sizes, stage_sizes, values_of
 
 JOBS = all_jobs()
 NOON = datetime(2024, 1, 10, 12)
@@ -124,6 +124,29 @@ def test_scores_are_spread_over_hundreds_of_models(spark, run, tmp_path):
     assert sorted(values_of(legend, "name")) == ["mean_score_m007", "n_calls_m007"]
 
 
+def test_distinct_scores_are_shuffled_once_and_a_busy_user_s_not_at_all(run):
+    calls = [call(n, n % 2000, model=f"m{n % 3}", score=0.5) for n in range(6000)]
+    calls += [call(n, -1, model="m0", score=0.25) for n in range(6000, 8000)]
+    with shuffle_sizes() as sizes:
+        found = run("user_score_unstack", {"prediction_logs": calls})
+    ordinary = [(n, [0.5] * 3, [1] * 3, 0.5, 3) for n in range(2000)]
+    assert_rows(found, [*ordinary, (-1, [0.25, None, None], [2000, 0, 0], 0.25, 2000)])
+    # Removing copies moves every call. After that the busy user's are combined where they lie.
+    copies_removed, dealt, *rest = sorted(sizes, reverse=True)
+    assert copies_removed == 8000 and 5000 < dealt <= 6000 and sum(rest) < 1000
+
+
+def test_only_whole_copies_of_a_scored_call_count_once(run):
+    def odd_calls(user_id):
+        scores = [(1, 0.25), (1, 0.25), (1, 1.0), (2, 0.25), (3, None), (4, float("nan"))]
+        calls = [call(number, user_id, model="m", score=score) for number, score in scores]
+        return [*calls, call(5, user_id, model=None, score=0.5)]
+
+    calls = [*odd_calls(1), *odd_calls(2) * 200, *odd_calls(None), call(6, 2, model="", score=0.0)]
+    found = run("user_score_unstack", {"prediction_logs": calls})
+    assert_rows(found, [(1, [None, 0.5], [0, 3], 0.5, 3), (2, [0.0, 0.5], [1, 3], 0.375, 4)])
+
+
 def test_a_segment_s_decay_is_judged_on_the_newest_labels(run):
     later = NOON + timedelta(days=5)
     tables = {
